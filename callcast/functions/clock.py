@@ -1,6 +1,8 @@
 """UTC calendar arithmetic on epoch numbers, so that results are the same in every session time zone."""
 
+from collections.abc import Iterable
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -74,6 +76,22 @@ def parse_day(text: str) -> Column:
     return F.regexp_extract(text, r"\A\d{4}-\d{2}-\d{2}\z", 0).try_cast("date")
 
 
+def covering(millis: str, spans: Iterable[tuple[int, int]], most_ranges: int = 32) -> Column:
+    """A filter on an epoch-millisecond column that passes at least the half-open ``spans``.
+
+    It consists of a few plain ranges, which a Parquet scan can use to skip files. One very late call then adds
+    a short range of its own instead of pulling in everything since.
+    """
+    ordered = sorted(spans)
+    if not ordered:
+        return F.lit(False)
+    reached = list(accumulate((end for _, end in ordered), max))
+    holes = [(end, start) for end, (start, _) in zip(reached, ordered[1:]) if end < start]
+    widest = sorted(holes, key=lambda hole: hole[0] - hole[1])[: most_ranges - 1]
+    edges = sorted([ordered[0][0], reached[-1], *(edge for hole in widest for edge in hole)])
+    return F.expr(" OR ".join(f"{millis} >= {a} AND {millis} < {b}" for a, b in zip(edges[::2], edges[1::2])))
+
+
 def nearest_bucket(instant: str | Column, width_hours: int | Column) -> Column:
     """The nearest multiple of ``width_hours`` since 1970, a tie going to the even multiple."""
     return hour_at(F.rint(F.unix_millis(instant) / (width_hours * HOUR_MS)) * width_hours)

@@ -11,16 +11,19 @@ def let_last_key_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def member(document: str | Column, name: str, kind: str) -> Column:
-    """One top-level member of a JSON object as type ``kind``; null unless the whole text is valid JSON.
+def is_json(document: str | Column) -> Column:
+    """True if the whole text is valid JSON, else null.
 
-    ``from_json`` alone ignores trailing text and salvages the start of a broken document. So the document
-    goes into an envelope whose last member the parser reaches only if everything before it is sound.
+    ``from_json`` alone ignores trailing text and salvages what it can of a broken document. So the text goes
+    into an envelope as a member to skip, and only if it is sound does the parser reach the member after it.
     """
-    envelope = F.concat(F.lit('{"document":'), document, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"document struct<{name}: {kind}>, whole boolean", _STANDARD_JSON)
-    # Naming the result in a lambda keeps its two uses from parsing the text twice.
-    return F.get(F.transform(F.array(parsed), lambda it: F.when(it["whole"], it["document"][name])), 0)
+    envelope = F.concat(F.lit('{"skipped":'), document, F.lit(',"reached":true}'))
+    return F.from_json(envelope, "reached boolean", _STANDARD_JSON)["reached"]
+
+
+def member(document: str | Column, name: str, kind: str) -> Column:
+    """One top-level member of a JSON object as type ``kind``; null unless the whole text is valid JSON."""
+    return F.when(is_json(document), F.from_json(document, f"{name} {kind}", _STANDARD_JSON)[name])
 
 
 def json_type(value: str | Column) -> Column:

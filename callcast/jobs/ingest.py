@@ -37,16 +37,16 @@ def import_calls(warehouse: Warehouse, bronze: DataFrame) -> None:
         warehouse.replace(BRONZE, bronze)
 
 
-def ingest(warehouse: Warehouse, feed: Feed, today: date, once_a_day: bool = False) -> Appended:
+def ingest(warehouse: Warehouse, feed: Feed, today: date, batch_id: str | None = None) -> Appended:
     """Append the recent records whose id is not stored; with a missing or empty table, the last 90 days.
 
     Repeated records and records without an id all go in, and the latter would go in again with the next
-    overlapping pull. With ``once_a_day``, a second run on the same day appends nothing.
+    overlapping pull. A run under a ``batch_id`` that was loaded before appends nothing.
     """
     stored = _stored(warehouse)
     start = pull_start(stored, today)
     batch = new_records(records(_pages(feed, start)), stored, start)
-    return _append(warehouse, batch, today, today.isoformat() if once_a_day else None)
+    return _append(warehouse, batch, today, batch_id)
 
 
 def ingest_distinct(warehouse: Warehouse, feed: Feed, today: date) -> Appended:

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.functions.clock import midnight_ms, utc_date, utc_month
+from callcast.functions.clock import DAY_MS, covering, midnight_ms, utc_date, utc_month
 from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import complete_days, gold_counts
 from callcast.operators.ingest import ARRIVAL, current_rows, newest_records
@@ -61,7 +61,8 @@ def merge_gold(warehouse: Warehouse, stored: DataFrame, batch: DataFrame, last_r
     completed = (last_run + timedelta(days=day) for day in range((today - last_run).days))
     dates = sorted({*partitions_of(complete_days(clean_calls(batch), today), _DATE), *completed})
     calls = clean_calls(stored.unionByName(batch, allowMissingColumns=True))
-    touched = calls.where(f"called_at >= {midnight_ms(min(dates, default=today))}").where(in_partitions(_DATE, dates))
+    spans = [(midnight_ms(day), midnight_ms(day) + DAY_MS) for day in dates]
+    touched = calls.where(covering("called_at", spans) & in_partitions(_DATE, dates))
     keys = [*SERIES_KEYS, "called_at_hour"]
     old = warehouse.read(GOLD_BY_DATE).where(in_partitions(_DATE, dates)).selectExpr(*keys, "call_count AS old_count")
     changes = materialize(

@@ -12,6 +12,7 @@ from callcast.jobs.ingest import Feed, ingest
 from callcast.models import additive
 from callcast.operators.counts import gold_counts
 from callcast.operators.panel import Panel
+from callcast.operators.serving import future_forecasts, recent_actuals
 from callcast.schema import BRONZE, FORECASTS, GOLD
 from callcast.sources.warehouse import Warehouse
 from callcast.streaming.silver import update_silver
@@ -32,6 +33,12 @@ def publish_forecasts(warehouse: Warehouse, gold: DataFrame, horizon_days: int =
     return warehouse.replace(FORECASTS, additive.forecast(Panel.of(gold), horizon_days, floor=0, decimals=2))
 
 
+def published_views(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The dashboard's actuals and forecasts, from the published tables."""
+    gold = warehouse.read(GOLD)
+    return recent_actuals(gold), future_forecasts(warehouse.read(FORECASTS), gold)
+
+
 def refresh_counts(
     warehouse: Warehouse, raw_stream: DataFrame, today: date, strict: bool = False, full_refresh: bool = False
 ) -> DataFrame:
@@ -55,8 +62,11 @@ def refresh(
     A failed ingest ends the job. The later stages are retried without ingesting again, and the whole job can
     be stopped and restarted on the same day with the same result.
     """
-    appended = ingest(warehouse, feed, today, once_a_day=True)
-    warehouse.create(BRONZE, appended.rows.schema)
+    load = today.isoformat()
+    ingested = 0 if warehouse.has_batch(BRONZE, load) else ingest(warehouse, feed, today, load).row_count
+    if not warehouse.exists(BRONZE):
+        log.warning("The feed has delivered no calls yet, so there is nothing to refresh")
+        return 0
     for retries_left in range(RETRIES, -1, -1):
         try:
             gold = refresh_counts(warehouse, warehouse.stream(BRONZE), today, strict, full_refresh)
@@ -67,4 +77,4 @@ def refresh(
                 raise
             log.exception("The refresh failed and is tried again in %s seconds", retry_wait_seconds)
             time.sleep(retry_wait_seconds)
-    return appended.row_count
+    return ingested

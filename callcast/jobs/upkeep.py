@@ -14,13 +14,15 @@ KNOWN_IDS = "known_id_filter"
 
 
 def compact(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    """Write the raw calls without repeats, a folder per call date, and check that every row is accounted for."""
+    """Write the raw calls without repeats, a folder per call date; publish them if every row is accounted for."""
+
+    def audit(written: DataFrame) -> None:
+        expected, found = bronze.count(), written.selectExpr("coalesce(sum(copies), 0)").first()[0]
+        if found != expected:
+            raise RuntimeError(f"The compacted calls stand for {found} rows instead of {expected}.")
+
     compacted = without_repeats(bronze).hint("rebalance", "called_at_date")
-    table = warehouse.replace(COMPACTED, compacted, "called_at_date")
-    expected, found = bronze.count(), table.selectExpr("coalesce(sum(copies), 0)").first()[0]
-    if found != expected:
-        raise RuntimeError(f"{warehouse.qualified(COMPACTED)} stands for {found} rows instead of {expected}.")
-    return table
+    return warehouse.replace(COMPACTED, compacted, "called_at_date", audit)
 
 
 def clean_strictly(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
         return _described(profiles.withColumn("cluster", F.xxhash64("profile")))
     # The seeded start depends on the partitions and their order, so both are made a function of the data.
     arranged = profiles.repartition(math.ceil(areas / _AREAS_PER_TASK), "patrol_area")
-    points = materialize(arranged.sortWithinPartitions("patrol_area").withColumn("features", array_to_vector("profile")))
+    points = arranged.sortWithinPartitions("patrol_area").withColumn("features", array_to_vector("profile"))
+    points = materialize(points)
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
     assigned = model.transform(points).drop("features")
     sizes = model.summary.clusterSizes
@@ -47,13 +48,14 @@ def _split_off_farthest(assigned: DataFrame, cluster: int) -> DataFrame:
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
     means = ", ".join(f"avg(profile[{hour}])" for hour in range(DAY_HOURS))
-    # One row per cluster, both in the window and in the broadcast.
-    centres = assigned.groupBy("cluster").agg(
-        F.expr(f"array({means}) AS centre"), F.expr("row_number() OVER (ORDER BY min(patrol_area)) AS cluster_no")
-    )
-    squares = "zip_with(profile, centre, (share, mean) -> pow(share - mean, 2))"
-    return assigned.join(F.broadcast(centres), "cluster").selectExpr(
-        "*", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance"
+    summary = f"struct(min(patrol_area) AS least_area, cluster AS id, array({means}) AS mean) AS centre"
+    # One entry per cluster.
+    centres = assigned.groupBy("cluster").agg(F.expr(summary)).selectExpr("sort_array(collect_list(centre))")
+    squares = "zip_with(profile, element_at(centres, cluster_no).mean, (share, mean) -> pow(share - mean, 2))"
+    return (
+        assigned.withColumn("centres", centres.scalar())
+        .selectExpr("*", "int(array_position(centres.id, cluster)) AS cluster_no")
+        .selectExpr("*", f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance")
     )
 
 

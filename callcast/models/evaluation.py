@@ -1,4 +1,4 @@
-"""How well the baseline forecasts have done."""
+"""How well the forecasts have done."""
 
 import math
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callcast.functions.clock import DAY_HOURS, HOUR_MS, WEEK_HOURS, utc_date
+from callcast.models import additive
 from callcast.models.baselines import BASELINE_WEEKS, weekly_mean
 from callcast.operators.panel import Panel
 
@@ -29,10 +30,11 @@ def backtest(panel: Panel, folds: int = 4) -> DataFrame:
         f"age div {WEEK_HOURS} AS weeks_ago",
         f"int(7 - (age % {WEEK_HOURS}) div {DAY_HOURS}) AS lead_day",
     )
+    named_models = ", ".join(f"'{name}', {name}" for name in models)
     return (
         hours.withColumns(models)
         .where(f"weeks_ago < {folds}")
-        .unpivot([*panel.keys, "lead_day", "value"], list(models), "model", "predicted")
+        .selectExpr("*", f"stack({len(models)}, {named_models}) AS (model, predicted)")
         .groupBy("model", *panel.keys, "lead_day")
         .agg(F.expr("avg(abs(value - predicted)) AS mae"), F.expr("sqrt(avg(pow(value - predicted, 2))) AS rmse"))
     )
@@ -65,6 +67,29 @@ def interval_coverage(panel: Panel, width: float = 0.9, calibration_weeks: int =
     ).selectExpr("*", f"covered / {WEEK_HOURS} AS coverage")
 
 
+def holdout_accuracy(panel: Panel, interval_width: float = 0.9) -> DataFrame:
+    """Per series, the published model's error had it been run a week ago, beside that of simple rivals.
+
+    ``rmse_last_week`` repeats the week before and ``rmse_mean`` the series' mean. ``bias`` is the model's
+    mean overshoot and ``coverage`` the share of hours within its interval.
+    """
+    known, cell = panel.up_to(panel.last - WEEK_HOURS), [*panel.keys, panel.time_col]
+    predicted = additive.forecast(known, floor=0, interval_width=interval_width)
+    compared = (
+        predicted.toDF(*cell, "model", "lower", "upper")
+        .join(weekly_mean(known, weeks=1).toDF(*cell, "last_week"), cell)
+        .join(known.cells.groupBy(*panel.keys).agg(F.expr(f"sum(value) / {known.span} AS mean")), list(panel.keys))
+        .join(panel.sparse().toDF(*cell, "truth"), cell, "left")
+        .fillna(0, ["truth"])
+    )
+    return compared.groupBy(*panel.keys).agg(
+        F.expr("sum(truth) AS calls"),
+        *(F.expr(f"sqrt(avg(pow({name} - truth, 2))) AS rmse_{name}") for name in ("model", "last_week", "mean")),
+        F.expr("avg(model - truth) AS bias"),
+        F.expr("avg(int(truth BETWEEN lower AND upper)) AS coverage"),
+    )
+
+
 def scorecard(panel: Panel, calls: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Per district and date, the panel's weekly baseline against the distinct incidents in cleaned ``calls``."""
     start, end = (panel.last + 1) * HOUR_MS, (panel.horizon(horizon_days) + 1) * HOUR_MS

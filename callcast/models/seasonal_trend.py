@@ -49,8 +49,6 @@ def forecast(panel: Panel, horizon_days: int = 7, interval_width: float = 0.9, f
         )
     )
     results = {"forecast": "fitted", "lower": "fitted - margin", "upper": "fitted + margin"}
-    return future.select(
-        *panel.keys,
-        panel.time(),
-        *(F.greatest(F.expr(value), F.lit(floor)).alias(f"{panel.value_col}_{name}") for name, value in results.items()),
-    )
+    # greatest() passes over a null floor.
+    floored = {f"{panel.value_col}_{name}": F.greatest(F.expr(value), F.lit(floor)) for name, value in results.items()}
+    return future.withColumns(floored).select(*panel.keys, panel.time(), *floored)

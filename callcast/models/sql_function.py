@@ -36,6 +36,8 @@ from callcast.functions.names import quoted
 from callcast.models.additive import AdditiveModel, normal_reach
 
 FUNCTION_NAME = "forecast_series"
+# A row costs the function far more than its few bytes suggest, so tasks should not be merged by size alone.
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def register(spark: SparkSession, name: str = FUNCTION_NAME) -> None:

@@ -21,9 +21,10 @@ from callcast.runtime import materialize
 
 # A cell's side as a share of the reach. Its diagonal is then within reach, and a link spans two cells at most.
 _SIDE, _SPAN = 0.7, 2
-# Neighbours are sought in blocks of this many cells and time slots, which bounds the size of a join group.
-_BLOCK_CELLS, _BLOCK_SLOTS = 8, 4
-_SMALL_CELL_CALLS = 64
+# Neighbours are sought in blocks of cells, which bounds the size of a join group whatever the calls do.
+# Per axis: the cells in a block, and how many cells a link reaches back and ahead.
+_BLOCKS = {"slot": (2, 0, 1), "east": (8, _SPAN, _SPAN), "north": (8, _SPAN, _SPAN)}
+_SMALL_CELL_CALLS = 16
 _SPLIT = 4
 
 
@@ -39,11 +40,9 @@ def linked_events(bronze: DataFrame, metres: float = 100.0, window_ms: int = 10
     )
     members = connected_components(_Grid(metres, window_ms).links(calls)).toDF("incident_id", "event_id")
     sized = join_lookup(members, members.groupBy("event_id").count(), ["event_id"])
-    return (
-        calls.select("incident_id")
-        .distinct()
-        .join(sized, "incident_id", "left")
-        .selectExpr("incident_id", "coalesce(event_id, incident_id) AS event_id", "coalesce(count, 1) AS event_size")
+    incidents = calls.select("incident_id").distinct().join(sized, "incident_id", "left")
+    return incidents.selectExpr(
+        "incident_id", "coalesce(event_id, incident_id) AS event_id", "coalesce(count, 1) AS event_size"
     )
 
 
@@ -56,34 +55,36 @@ class _Grid:
 
     def links(self, calls: DataFrame) -> DataFrame:
         """Enough edges between incidents to connect every event."""
-        boxes = materialize(self._boxes(self._in_cells(calls, 1)))
+        calls = self._in_cells(calls, scale=1)
+        boxes = materialize(self._boxes(calls))
         pairs = self._within_reach(self._neighbours(boxes))
         undecided = pairs.where("NOT certain").selectExpr("explode(array(p, q)) AS box")
         needed = boxes.where("box.calls > 1").union(undecided).select("box.cell", "box.lead").distinct()
-        crowded = materialize(join_lookup(self._in_cells(calls, 1), needed, ["cell"]))
+        crowded = materialize(join_lookup(calls, needed, ["cell"]))
         within_cells = crowded.selectExpr("lead AS a", "incident_id AS b")
         return reduce(DataFrame.union, self._between_cells(pairs, crowded), within_cells)
 
     def _between_cells(self, pairs: DataFrame, calls: DataFrame) -> Iterator[DataFrame]:
+        has_small_cell = f"least(p.calls, q.calls) <= {_SMALL_CELL_CALLS}"
         scale = 1
         while True:
             certain = pairs.where("certain").select("a", "b")
-            has_small_cell = f"least(p.calls, q.calls) <= {_SMALL_CELL_CALLS}"
+            undecided = pairs.where("NOT certain")
+            if scale > 1:
+                undecided = materialize(undecided.join(certain, ["a", "b"], "left_anti"))
             yield certain
-            yield self._compare_calls(pairs.where(f"NOT certain AND {has_small_cell}"), calls)
+            yield self._compare_calls(undecided.where(has_small_cell), calls)
 
-            crowds = pairs.where(f"NOT certain AND NOT {has_small_cell}")
+            crowds = undecided.where(f"NOT {has_small_cell}").selectExpr("a", "b", "p.cell AS one", "q.cell AS other")
             if crowds.isEmpty():
                 return
             scale *= _SPLIT
-            calls = self._in_cells(calls.withColumn("parent", F.col("cell")), scale)
+            cells = crowds.selectExpr("explode(array(one, other)) AS cell").distinct()
+            calls = join_lookup(calls, cells, ["cell"], "left_semi").withColumn("parent", F.col("cell"))
+            calls = materialize(self._in_cells(calls, scale))
             parts = materialize(self._boxes(calls, "parent"))
-            pairs = self._within_reach(
-                crowds.join(certain, ["a", "b"], "left_anti")
-                .selectExpr("a", "b", "p.cell AS left_cell", "q.cell AS right_cell")
-                .join(parts.toDF("left_cell", "p"), "left_cell")
-                .join(parts.toDF("right_cell", "q"), "right_cell")
-            )
+            finer = crowds.join(parts.toDF("one", "p"), "one").join(parts.toDF("other", "q"), "other")
+            pairs = self._within_reach(finer)
 
     def _in_cells(self, calls: DataFrame, scale: int) -> DataFrame:
         east, north = (f"floor({axis} / {self.metres * _SIDE}D * {scale})" for axis in "xy")
@@ -96,24 +97,27 @@ class _Grid:
         return calls.groupBy(*keep, "cell").agg(F.expr(box)).drop("cell")
 
     def _neighbours(self, boxes: DataFrame) -> DataFrame:
-        """Each cell with the later cells in the blocks that its reach touches."""
-        # Per axis: the block size, and how far a link reaches back and ahead.
-        axes = {"slot": (_BLOCK_SLOTS, 0, 1), "east": (_BLOCK_CELLS, _SPAN, _SPAN), "north": (_BLOCK_CELLS, _SPAN, _SPAN)}
-        reaching = boxes.toDF("p")
-        for axis, (size, back, ahead) in axes.items():
-            blocks = f"sequence(floor((p.cell.{axis} - {back}) / {size}), floor((p.cell.{axis} + {ahead}) / {size}))"
+        """Each cell with the later cells that a link could reach."""
+        # Plain columns for the cell's place let the join reject the rest of a block cheaply.
+        reaching, homes = (
+            boxes.selectExpr(f"box AS {side}", *(f"box.cell.{axis} AS {side}_{axis}" for axis in _BLOCKS))
+            for side in "pq"
+        )
+        nearby = []
+        for axis, (size, back, ahead) in _BLOCKS.items():
+            blocks = f"sequence(floor((p_{axis} - {back}) / {size}), floor((p_{axis} + {ahead}) / {size}))"
             reaching = reaching.selectExpr("*", f"explode({blocks}) AS {axis}")
-        homes = (f"floor(box.cell.{axis} / {size}) AS {axis}" for axis, (size, _, _) in axes.items())
-        met = reaching.join(boxes.selectExpr("box AS q", *homes).hint("merge"), list(axes))
-        return met.where("p.cell < q.cell").selectExpr("p.lead AS a", "q.lead AS b", "p", "q")
+            homes = homes.selectExpr("*", f"floor(q_{axis} / {size}) AS {axis}")
+            nearby.append(f"q_{axis} >= p_{axis} - {back} AND q_{axis} <= p_{axis} + {ahead}")
+        met = reaching.join(homes.hint("merge"), list(_BLOCKS)).where(" AND ".join([*nearby, "p.cell < q.cell"]))
+        return met.selectExpr("p.lead AS a", "q.lead AS b", "p", "q")
 
     def _within_reach(self, pairs: DataFrame) -> DataFrame:
         """Keep the pairs whose boxes allow a link; it is ``certain`` if even their far corners are in reach."""
-        nearest = " + ".join(f"pow(greatest(p.{axis}0 - q.{axis}1, q.{axis}0 - p.{axis}1, 0), 2)" for axis in "xy")
-        farthest = " + ".join(f"pow(greatest(p.{axis}1 - q.{axis}0, q.{axis}1 - p.{axis}0), 2)" for axis in "xy")
-        reach = f"{self.metres**2}D"
-        possible = pairs.where(f"a != b AND q.t0 - p.t1 <= {self.window_ms} AND {nearest} <= {reach}")
-        return materialize(possible.selectExpr("a", "b", "p", "q", f"{farthest} <= {reach} AS certain"))
+        nearest = (f"greatest(p.{axis}0 - q.{axis}1, q.{axis}0 - p.{axis}1, 0)" for axis in "xy")
+        farthest = (f"greatest(p.{axis}1 - q.{axis}0, q.{axis}1 - p.{axis}0)" for axis in "xy")
+        possible = pairs.where(f"a != b AND q.t0 - p.t1 <= {self.window_ms} AND {self._reaches(*nearest)}")
+        return materialize(possible.selectExpr("a", "b", "p", "q", f"{self._reaches(*farthest)} AS certain"))
 
     def _compare_calls(self, pairs: DataFrame, calls: DataFrame) -> DataFrame:
         """Send the few calls of each pair's smaller cell to the larger one and test them there."""
@@ -121,14 +125,17 @@ class _Grid:
             "if(p.calls <= q.calls, p.cell, q.cell) AS cell",
             "struct(if(p.calls <= q.calls, q.cell, p.cell) AS target, a, b) AS trip",
         )
-        sent = join_lookup(calls, _listed(trips, "trip"), ["cell"], weight="size(trips)")
-        visits = sent.selectExpr("x", "y", "t", "inline(trips)").selectExpr(
-            "target AS cell", "struct(x, y, t, a, b) AS visitor"
-        )
-        met = join_lookup(calls, _listed(visits, "visitor"), ["cell"], weight="size(visitors)")
-        close = f"abs(t - v.t) <= {self.window_ms} AND pow(x - v.x, 2) + pow(y - v.y, 2) <= {self.metres**2}D"
-        return met.selectExpr("x", "y", "t", "explode(visitors) AS v").where(close).select("v.a", "v.b")
+        sent = _meet(calls, trips, "trip")
+        visits = sent.selectExpr("trip.target AS cell", "struct(x, y, t, trip.a, trip.b) AS visitor")
+        close = f"abs(t - visitor.t) <= {self.window_ms} AND {self._reaches('x - visitor.x', 'y - visitor.y')}"
+        return _meet(calls, visits, "visitor").where(close).select("visitor.a", "visitor.b")
+
+    def _reaches(self, east: str, north: str) -> str:
+        return f"pow({east}, 2) + pow({north}, 2) <= {self.metres**2}D"
 
 
-def _listed(rows: DataFrame, item: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.expr(f"collect_list({item}) AS {item}s"))
+def _meet(calls: DataFrame, items: DataFrame, item: str) -> DataFrame:
+    """Each call with every ``item`` addressed to its cell. A cell gets only what its neighbours send."""
+    listed = items.groupBy("cell").agg(F.expr(f"collect_list({item}) AS items"))
+    met = join_lookup(calls, listed, ["cell"], weight="size(items)")
+    return met.selectExpr("x", "y", "t", f"explode(items) AS {item}")

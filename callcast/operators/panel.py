@@ -77,6 +77,10 @@ class Panel:
             raise ValueError("The horizon must lie after the end of the history.")
         return F.expr(f"explode(sequence({self.last + 1}L, {until}L)) AS step")
 
+    def up_to(self, last: int) -> Panel:
+        """The panel as it was known at step ``last``."""
+        return replace(self, cells=self.cells.where(f"step <= {last}"), last=last)
+
     def series(self) -> DataFrame:
         """The keys of every series."""
         return self.cells.select(*self.keys).distinct()

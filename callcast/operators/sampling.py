@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from callcast.operators.joins import join_lookup
 
-# What tells two rows of a file table apart even if they are copies. It does not depend on the partitioning.
-FILE_POSITION = ("_metadata.file_path", "_metadata.row_index")
+# What tells two copies of a row in a file table apart. It does not depend on the partitioning.
+FILE_POSITION = ("_metadata.file_name", "_metadata.row_index")
 
 
 def sample_per_series(
@@ -16,11 +16,11 @@ def sample_per_series(
 ) -> DataFrame:
     """Draw ``size`` rows from each series without replacement, with the ``weight`` that each stands for.
 
-    Every row gets a ticket from a hash of its ``identity`` columns and the lowest tickets win, so a rerun draws
-    the same rows. Tickets too high to win are dropped before the shuffle: the chance that fewer than ``size``
-    are left is below 1e-25.
+    Every row gets a ticket from a hash of its values and its ``identity``. The lowest tickets win, so a rerun
+    draws the same rows. Tickets too high to win are dropped before the shuffle: the chance that fewer than
+    ``size`` are left is below 1e-25.
     """
-    ticketed = rows.withColumn("ticket", F.xxhash64(F.lit(seed), *identity) / 2.0**64 + 0.5)
+    ticketed = rows.withColumn("ticket", F.xxhash64(F.lit(seed), *rows.columns, *identity) / 2.0**64 + 0.5)
     sized = join_lookup(ticketed, rows.groupBy(*keys).agg(F.expr("count(*) AS series_rows")), keys)
     contenders = sized.where(f"ticket * series_rows <= {3 * size + 64}")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("ticket"))

@@ -133,7 +133,11 @@ def anomalies(panel: Panel, threshold: float = 4.0) -> DataFrame:
 def weekly_profile(panel: Panel) -> DataFrame:
     """Per series, weekday (1 is Monday) and hour of day: the mean, 90th percentile and largest count."""
     slots = panel.dense().selectExpr("*", _HOUR_OF_WEEK).groupBy(*panel.keys, "hour_of_week")
-    weeks = slots.agg(F.expr("count(*) AS weeks"), F.expr("sort_array(collect_list(value)) AS counts"), F.avg("value").alias("mean_calls"))
+    weeks = slots.agg(
+        F.expr("count(*) AS weeks"),
+        F.expr("avg(value) AS mean_calls"),
+        F.expr("sort_array(collect_list(value)) AS counts"),
+    )
     return weeks.selectExpr(
         *panel.keys,
         f"weekday(date_from_unix_date(hour_of_week div {DAY_HOURS})) + 1 AS weekday",

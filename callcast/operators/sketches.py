@@ -11,10 +11,11 @@ from callcast.schema import ALL, DISTRICT_KEYS, SERIES_KEYS
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
-# The rank error of a quantile is at most one part in this many.
-_QUANTILE_ACCURACY = 2000
-# With this many counters a count is off by less than 0.03% of the rows.
-_TRACKED_LOCATIONS = 10_000
+# A sketch of this size has a rank error below 0.1%.
+_QUANTILE_SKETCH_SIZE = 4000
+# With this many counters for each location that can make the cut, a count is off by under 8% of the share.
+_COUNTERS_PER_LOCATION = 45
+_LANES = 512
 
 
 def rolling_locations(silver: DataFrame, days: int = 28) -> DataFrame:
@@ -41,17 +42,14 @@ def rolling_locations(silver: DataFrame, days: int = 28) -> DataFrame:
 
 def response_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Per series, its calls with a finite, non-negative response time, and percentiles of that time."""
-    shares = [percent / 100 for percent in percents]
-    summaries = (
-        silver.where("response_minutes >= 0 AND response_minutes < double('inf')")
-        .groupBy(*SERIES_KEYS)
-        .agg(
-            F.expr("count(*) AS calls"),
-            F.percentile_approx("response_minutes", shares, _QUANTILE_ACCURACY).alias("quantiles"),
-        )
+    summaries = _sketched(
+        silver.where("response_minutes >= 0 AND response_minutes < double('inf')"),
+        SERIES_KEYS,
+        build=f"kll_sketch_agg_double(response_minutes, {_QUANTILE_SKETCH_SIZE})",
+        merge="kll_merge_agg_double(sketch)",
     )
-    named = (f"quantiles[{place}] AS p{percent}" for place, percent in enumerate(percents))
-    return summaries.selectExpr(*SERIES_KEYS, "calls", *named)
+    quantiles = (f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}" for percent in percents)
+    return summaries.selectExpr(*SERIES_KEYS, "row_count AS calls", *quantiles)
 
 
 def frequent_locations(silver: DataFrame, share: float = 0.005) -> DataFrame:
@@ -61,15 +59,23 @@ def frequent_locations(silver: DataFrame, share: float = 0.005) -> DataFrame:
     """
     cut = 0.9 * share
     most = math.ceil(1 / cut)
-    summaries = (
-        silver.where("location_id IS NOT NULL")
-        .groupBy("council_district")
-        .agg(
-            F.expr("count(*) AS district_calls"),
-            F.expr(f"approx_top_k(location_id, {most}, {max(_TRACKED_LOCATIONS, 40 * most)}) AS top"),
-        )
-    )
-    return (
-        summaries.selectExpr("council_district", "inline(top) AS (location_id, calls)", "district_calls")
-        .where(f"calls >= {cut}D * district_calls")
+    summaries = _sketched(
+        silver.where("location_id IS NOT NULL"),
+        DISTRICT_KEYS,
+        build=f"approx_top_k_accumulate(location_id, {_COUNTERS_PER_LOCATION * most})",
+        merge=f"approx_top_k_combine(sketch, {_COUNTERS_PER_LOCATION * most})",
     )
+    top = f"inline(approx_top_k_estimate(sketch, {most})) AS (location_id, calls)"
+    estimates = summaries.selectExpr("council_district", top, "row_count AS district_calls")
+    return estimates.where(f"calls >= {cut}D * district_calls")
+
+
+def _sketched(rows: DataFrame, keys: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Per group, its ``row_count`` and ``sketch``.
+
+    With few groups, one task would have to merge a sketch from every input file. Merging them in lanes first
+    spreads that work.
+    """
+    lanes = rows.withColumn("lane", F.expr(f"spark_partition_id() % {_LANES}")).groupBy(*keys, "lane")
+    partial = lanes.agg(F.expr("count(*) AS row_count"), F.expr(f"{build} AS sketch"))
+    return partial.groupBy(*keys).agg(F.expr("sum(row_count) AS row_count"), F.expr(f"{merge} AS sketch"))

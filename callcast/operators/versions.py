@@ -1,9 +1,11 @@
 """The history of each incident's priority and district as the source corrects them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from callcast.functions.clock import MINUTE_MS, parse_day, utc_midnight
+from callcast.operators.joins import join_lookup
+from callcast.runtime import materialize
 from callcast.sources.feed import records
 
 TRACKED = ("priority", "council_district")
@@ -24,22 +26,45 @@ def sightings(bronze: DataFrame, pages: DataFrame) -> DataFrame:
 def version_history(seen: DataFrame) -> DataFrame:
     """One row per run of equal values in an incident's sightings, with the time it held from and to.
 
-    Runs are first collapsed within each minute, which spreads an incident that is on every page over many
-    tasks. What then meets in one task is that incident's versions, plus at most one row per minute.
+    An incident may be on every page, so no window takes all its sightings. Runs are found minute by minute,
+    and only each minute's first and last run meet in one task, to be joined up and numbered. The runs in
+    between count on from their minute's first.
     """
-    distinct = seen.distinct().withColumn("minute", F.expr(f"unix_millis(seen_at) div {MINUTE_MS}"))
-    changes = _run_starts(_run_starts(distinct, "incident_id", "minute"), "incident_id")
-    in_order = Window.partitionBy("incident_id").orderBy("seen_at", *TRACKED)
-    return changes.select(
-        "incident_id",
-        F.row_number().over(in_order).alias("version_no"),
-        *TRACKED,
-        F.col("seen_at").alias("valid_from"),
-        F.lead("seen_at").over(in_order).alias("valid_to"),
+    runs = materialize(_runs_per_minute(seen))
+    outer, inner = runs.where("place = 1 OR next_run IS NULL"), runs.where("place > 1 AND next_run IS NOT NULL")
+    restless = join_lookup(outer, inner.select("incident_id").distinct(), ["incident_id"], "left_semi")
+    firsts = _joined_up(restless).where("place = 1").select("incident_id", "minute", "version_no")
+    numbered = inner.join(firsts, ["incident_id", "minute"]).withColumns(
+        {"version_no": F.expr("version_no + place - 1"), "valid_to": F.col("next_run")}
     )
+    columns = ["incident_id", "version_no", *TRACKED, "seen_at AS valid_from", "valid_to"]
+    return _joined_up(outer).where("NOT repeated").selectExpr(*columns).union(numbered.selectExpr(*columns))
 
 
-def _run_starts(seen: DataFrame, *group: str) -> DataFrame:
+def _runs_per_minute(seen: DataFrame) -> DataFrame:
+    """The first sighting of each run within a minute, with its ``place`` there and the ``next_run``'s time."""
+    in_minute = Window.partitionBy("incident_id", "minute").orderBy("seen_at", *TRACKED)
+    return (
+        seen.distinct()
+        .withColumn("minute", F.expr(f"unix_millis(seen_at) div {MINUTE_MS}"))
+        .withColumn("repeated", _same_as_before(in_minute))
+        .where("NOT repeated")
+        .withColumns({"place": F.row_number().over(in_minute), "next_run": F.lead("seen_at").over(in_minute)})
+        .drop("repeated")
+    )
+
+
+def _joined_up(outer_runs: DataFrame) -> DataFrame:
+    """Add ``version_no``, ``valid_to`` and ``repeated``, which marks a run that carries on an earlier minute's."""
+    in_order = Window.partitionBy("incident_id").orderBy("minute", "place")
+    marked = outer_runs.withColumn("repeated", F.expr("place = 1") & _same_as_before(in_order))
+    versions_so_far = F.expr("sum(if(place = 1, int(NOT repeated), place - 1))").over(in_order)
+    next_version = F.expr("lead(if(repeated, next_run, seen_at)) IGNORE NULLS").over(in_order)
+    return marked.withColumns(
+        {"version_no": versions_so_far.cast("int"), "valid_to": F.coalesce("next_run", next_version)}
+    )
+
+
+def _same_as_before(order: WindowSpec) -> Column:
     values = F.struct(*TRACKED)
-    before = F.lag(values).over(Window.partitionBy(*group).orderBy("seen_at", *TRACKED))
-    return seen.withColumn("repeated", values.eqNullSafe(before)).where("NOT repeated").drop("repeated")
+    return values.eqNullSafe(F.lag(values).over(order))

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callcast.jobs.refresh import publish_forecasts
 from callcast.models import additive, baselines, evaluation, hierarchy, seasonal_trend, shared, smoothing
-from callcast.models.sql_function import register
+from callcast.models.sql_function import SMALL_TASKS, register
 from callcast.operators.cleaning import clean_calls
 from callcast.plans import inputs
 from callcast.plans.inputs import LAST_RUN
-from callcast.runtime import materialize, scratch_folder
+from callcast.runtime import default_settings, materialize, scratch_folder
 from callcast.schema import AREA_KEYS, REQUIRED_FIELDS
 from callcast.sources.feed import records
 
@@ -50,7 +50,9 @@ def forecast_intervals(
 def forecast_from_sql(spark: SparkSession, data_dir: str, today: date = LAST_RUN, horizon_days: int = 3) -> DataFrame:
     """The forecast as an analyst gets it from one SQL statement."""
     register(spark)
-    return spark.sql(FORECAST_STATEMENT, gold=materialize(inputs.gold(spark, data_dir, today)), days=horizon_days)
+    gold = materialize(inputs.gold(spark, data_dir, today))
+    with default_settings(spark, SMALL_TASKS):
+        return materialize(spark.sql(FORECAST_STATEMENT, gold=gold, days=horizon_days))
 
 
 def forecast_additive(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
@@ -104,6 +106,11 @@ def forecast_interval_coverage(spark: SparkSession, data_dir: str, today: date =
     return evaluation.interval_coverage(inputs.panel(spark, data_dir, today))
 
 
+def forecast_holdout_accuracy(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+    """How the published model would have done on the last week, per series and against simple rivals."""
+    return evaluation.holdout_accuracy(inputs.panel(spark, data_dir, today))
+
+
 def forecast_scorecard(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
     """The baseline forecast made on ``today`` against the calls that have been delivered since."""
     stored = inputs.bronze(spark, data_dir).select(*REQUIRED_FIELDS)

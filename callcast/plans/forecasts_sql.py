@@ -40,7 +40,8 @@ states AS (
     SELECT patrol_area, list_reduce(
         list_prepend(list_resize([start_level], 25, 0), counts),
         lambda state, seen: list_transform(state, lambda term, i:
-            term + (seen[1] - state[1] - state[seen[2]::INT]) * CASE i WHEN 1 THEN 0.01 WHEN seen[2] THEN 0.05 ELSE 0 END)
+            term + (seen[1] - state[1] - state[seen[2]::INT])
+                   * CASE i WHEN 1 THEN 0.01 WHEN seen[2] THEN 0.05 ELSE 0 END)
     ) AS state
     FROM histories)
 SELECT patrol_area, span_end + to_hours(ahead) AS called_at_hour,

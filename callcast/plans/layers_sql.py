@@ -2,7 +2,7 @@
 
 from callcast.plans.inputs_sql import AREA_PANEL, BATCH, FIELDS, PANEL, SERIES, cleaned, counted
 
-SILVER_STREAM = cleaned("incidents_bronze")
+SILVER_STREAM = SILVER_BATCH = cleaned("incidents_bronze")
 
 SILVER_STRICT_QUARANTINE = """
 SELECT *, concat_ws(',',

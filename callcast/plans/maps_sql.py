@@ -19,7 +19,8 @@ redrawn AS (
 def _located(calls: str, shapes: str) -> str:
     """``located``: the least label around each usable position of ``calls``, by counting ray crossings."""
     return f"""
-polygons AS (SELECT row_number() OVER () AS polygon_id, * FROM (SELECT district, unnest(coordinates) AS rings FROM {shapes})),
+polygons AS (
+    SELECT row_number() OVER () AS polygon_id, * FROM (SELECT district, unnest(coordinates) AS rings FROM {shapes})),
 rings AS (SELECT polygon_id, district, unnest(rings) AS ring, generate_subscripts(rings, 1) AS ring_no FROM polygons),
 edges AS (
     SELECT polygon_id, district, ring_no, p[1] AS x1, p[2] AS y1, q[1] AS x2, q[2] AS y2
@@ -39,7 +40,8 @@ BOUNDARIES_LON_LAT = """
 WITH polygons AS (
     SELECT district, unnest(coordinates) AS rings, generate_subscripts(coordinates, 1)::INT AS polygon_no
     FROM district_boundaries),
-rings AS (SELECT district, polygon_no, unnest(rings) AS ring, generate_subscripts(rings, 1)::INT AS ring_no FROM polygons),
+rings AS (
+    SELECT district, polygon_no, unnest(rings) AS ring, generate_subscripts(rings, 1)::INT AS ring_no FROM polygons),
 points AS (SELECT * EXCLUDE (ring), unnest(ring) AS xy, generate_subscripts(ring, 1)::INT AS point_no FROM rings)
 SELECT district, polygon_no, ring_no, point_no, degrees(xy[1] / 6378137) AS longitude,
        degrees(2 * atan(exp(xy[2] / 6378137)) - pi() / 2) AS latitude

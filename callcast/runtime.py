@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -20,6 +22,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Within the block, use ``defaults`` for the settings that the session has not chosen itself."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -2,6 +2,7 @@
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,11 @@ class BoundaryMap(NamedTuple):
 def read_boundary_folder(spark: SparkSession, folder: str) -> BoundaryMap:
     """Read every file in ``folder`` as one GeoJSON FeatureCollection."""
     files = spark.read.text(folder, wholetext=True)
-    # The name comes as it is written in a URI, where a plus sign is not a space.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return parse_boundaries(files.selectExpr(name, "value AS body"))
+    # A scan passes over empty files, so the names come from the listing. Both spell them as in a URI.
+    names = pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"name": names}))
+    documents = listed.join(files.selectExpr("_metadata.file_name AS name", "value AS body"), "name", "left")
+    return parse_boundaries(documents.selectExpr("url_decode(replace(name, '+', '%2B')) AS file_name", "body"))
 
 
 def parse_boundaries(documents: DataFrame) -> BoundaryMap:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -80,50 +80,56 @@ class Warehouse:
         if not self.exists(name):
             self._publish(name, self._root / name / _stamp(), schema, partition_by)
 
-    def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``frame`` the table's whole content and return the table."""
+    def replace(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: str | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Make ``frame`` the table's whole content and return the table.
+
+        ``audit`` gets the written rows as read back, and can stop their publication by raising.
+        """
         version = self._root / name / _stamp()
-        _write(frame, version, partition_by)
+        frame.write.parquet(version.path, partitionBy=partition_by)
+        if audit:
+            audit(self.spark.read.schema(frame.schema).parquet(version.path))
         self._publish(name, version, frame.schema, partition_by)
         return self.read(name)
 
+    def has_batch(self, name: str, batch: str | int) -> bool:
+        """Whether rows were appended to the table under this batch id."""
+        return self.exists(name) and (self._version(name) / _batch_name(batch)).exists()
+
     def append(self, name: str, frame: DataFrame, batch: str | int | None = None) -> Appended:
         """Add all rows at once, creating or widening the table as needed; without rows, change nothing.
 
         A ``batch`` id that the table has taken before is skipped, which makes a replay harmless.
         """
-        folder_name = _batch_name(batch)
-        version = self._version(name) if self.exists(name) else None
-        if version and (version / folder_name).exists():
-            return Appended(frame.limit(0), 0)
-        staged = self._stage(frame)
-        reader = self.spark.read.schema(frame.schema)
+        nothing = Appended(frame.limit(0), 0)
+        if batch is not None and self.has_batch(name, batch):
+            return nothing
+        staged, reader = self._stage(frame), self.spark.read.schema(frame.schema)
         row_count = reader.parquet(staged.path).count()
         if row_count == 0:
-            return Appended(frame.limit(0), 0)
-        if version:
-            self._widen(name, version, frame.schema)
-        else:
-            self.create(name, frame.schema)
-            version = self._version(name)
-        staged.move_to(version / folder_name)
+            return nothing
+        folder = self._ready_for(name, frame.schema) / _batch_name(batch)
+        staged.move_to(folder)
         self.spark.catalog.refreshTable(self.qualified(name))
-        return Appended(reader.parquet((version / folder_name).path), row_count)
+        return Appended(reader.parquet(folder.path), row_count)
 
     def append_stream(self, name: str, stream: DataFrame, start_over: bool = False) -> DataFrame:
         """Append what ``stream`` has gained since the last run, exactly once, and return the table.
 
         With ``start_over`` the stream is read from its beginning into a table that then replaces the old one.
         """
-        self.create(name, stream.schema)
-        version = self._root / name / _stamp() if start_over else self._version(name)
+        version = self._root / name / _stamp() if start_over else self._ready_for(name, stream.schema)
         writer = stream.writeStream.option("checkpointLocation", (version / "_progress").path)
         writer.trigger(availableNow=True).start(version.path, format="parquet").awaitTermination()
         if start_over:
             self._publish(name, version, stream.schema, None)
-        else:
-            self._widen(name, version, stream.schema)
-            self.spark.catalog.refreshTable(self.qualified(name))
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 
     def replace_partitions(
@@ -179,19 +185,21 @@ class Warehouse:
         for table in self._root.children():
             current = self._version(table.name).name if self.exists(table.name) else None
             for version in table.children():
-                unused += self._replaced_partitions(version) if version.name == current else [version]
+                unused += self._replaced_partitions(table.name, version) if version.name == current else [version]
         return [folder.path for folder in unused]
 
-    def _replaced_partitions(self, version: Folder) -> list[Folder]:
-        # The last patch may have been stopped midway, so what it replaces could still be in use.
-        layers = [version, *(version / "_patches").children()[:-1]]
-        copies = [folder for layer in layers for folder in layer.children() if "=" in folder.name]
-        newest = {folder.name: folder for folder in copies}
-        return [folder for folder in copies if newest[folder.name] is not folder]
+    def _replaced_partitions(self, name: str, version: Folder) -> list[Folder]:
+        in_use = {tuple(file.split("/")[-3:-1]) for file in self.read(name).inputFiles()}
+        return [
+            partition
+            for layer in (version, *(version / "_patches").children())
+            for partition in layer.children()
+            if "=" in partition.name and (layer.name, partition.name) not in in_use and partition.children()
+        ]
 
     def _stage(self, frame: DataFrame, partition_by: str | None = None) -> Folder:
         staged = self._root / "_staging" / _stamp()
-        _write(frame, staged, partition_by)
+        frame.write.parquet(staged.path, partitionBy=partition_by)
         return staged
 
     def _version(self, name: str) -> Folder:
@@ -208,41 +216,45 @@ class Warehouse:
         _save_definition(version, definition)
         if earlier == definition and not partition_by:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(version.path)}")
-            return
-        if earlier:
-            # The table is external, so this drops its catalog entry and none of its files.
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self._register(name, version, definition)
+        else:
+            self._register(name, version, definition)
 
     def _register(self, name: str, version: Folder, definition: dict) -> None:
-        partition_by = definition["partition_by"]
+        """Build the catalog entry under a draft name, so that readers never see it without its partitions."""
+        draft, partition_by = f"{name}_{uuid.uuid4().hex}", definition["partition_by"]
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup true)"
         columns = StructType.fromJson(definition["schema"]).toDDL()
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {layout} "
-            f"LOCATION {literal(version.path)}"
+            f"CREATE TABLE {self.qualified(draft)} ({columns}) USING parquet {layout} LOCATION {literal(version.path)}"
         )
         if partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
+            self.spark.catalog.recoverPartitions(self.qualified(draft))
+            for patch in (version / "_patches").children():
+                self._switch_partitions(draft, patch)
+        if self.exists(name):
+            # The table is external, so this drops its catalog entry and none of its files.
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {name}")
 
     def _reattach(self, table: Folder) -> None:
         """Bring back a table that the catalog has forgotten, as an in-memory one does between sessions."""
         for version in reversed(table.children()):
             if definition := _saved_definition(version):
                 self._register(table.name, version, definition)
-                for patch in (version / "_patches").children():
-                    self._switch_partitions(table.name, patch)
                 return
 
-    def _widen(self, name: str, version: Folder, schema: StructType) -> None:
-        stored = self.read(name).schema
-        for field in schema.toNullable():
+    def _ready_for(self, name: str, schema: StructType) -> Folder:
+        """Create or widen the table so that it can take rows of ``schema``, and return its folder."""
+        self.create(name, schema)
+        version = self._version(name)
+        stored, offered = self.read(name).schema, schema.toNullable()
+        for field in offered:
             if field.name in stored.names and field.dataType != stored[field.name].dataType:
                 raise ValueError(f"{name} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
-        added = StructType([field for field in schema.toNullable() if field.name not in stored.names])
-        if added.fields:
-            _save_definition(version, _definition(StructType(stored.fields + added.fields), None))
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({added.toDDL()})")
+        added = [field for field in offered if field.name not in stored.names]
+        if added:
+            self._publish(name, version, StructType(stored.fields + added), None)
+        return version
 
     def _switch_partitions(self, name: str, patch: Folder) -> None:
         table = self.qualified(name)
@@ -270,10 +282,6 @@ def in_partitions(partition_by: str, partitions: Sequence[Partition]) -> Column:
     return listed | F.isnull(partition_by) if None in partitions else listed
 
 
-def _write(frame: DataFrame, folder: Folder, partition_by: str | None) -> None:
-    frame.write.parquet(folder.path, partitionBy=partition_by)
-
-
 def _definition(schema: StructType, partition_by: str | None) -> dict:
     plain = StructType()
     for field in schema.toNullable():

@@ -7,13 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from callcast.functions.clock import HOUR_MS, covering
+from callcast.runtime import default_settings
 from callcast.sources.warehouse import Warehouse
 
 PARTITION = "part"
 AREA_BUCKETS = 8
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -51,15 +57,9 @@ class LiveTable:
             .foreachBatch(self.apply)
             .trigger(**trigger)
         )
-        settings = self.stream.sparkSession.conf
-        if not self.large_state or settings.get(_STATE_STORE, None):
-            return writer.start()
         # A query copies the session's settings as it starts, so the session can have its own back at once.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with default_settings(self.stream.sparkSession, _STATE_ON_DISK if self.large_state else {}):
             return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
 
 
 def upserted(
@@ -78,6 +78,14 @@ def upserted(
     return LiveTable(warehouse, name, changes, upsert, output_mode="update", **options)
 
 
+def hours_around(rows: DataFrame, start: str = "called_at", end: str = "called_at") -> Column:
+    """A scan filter on ``called_at`` for the whole hours that the rows' times from ``start`` to ``end`` touch."""
+    hours = rows.selectExpr(f"floor({start} / {HOUR_MS}) AS first", f"floor({end} / {HOUR_MS}) AS last")
+    # One row per hour of the calendar at most.
+    longest = hours.groupBy("first").max("last").collect()
+    return covering("called_at", [(first * HOUR_MS, (last + 1) * HOUR_MS) for first, last in longest])
+
+
 def area_bucket() -> Column:
     """The partition of a table that is keyed by patrol area."""
     return F.expr(f"pmod(hash(patrol_area), {AREA_BUCKETS})")

@@ -9,7 +9,7 @@ from callcast.operators.bursts import GAP_MS, bursts
 from callcast.operators.joins import join_lookup
 from callcast.runtime import materialize
 from callcast.sources.warehouse import Warehouse, in_partitions, partitions_of
-from callcast.streaming.live_table import PARTITION, LiveTable
+from callcast.streaming.live_table import PARTITION, LiveTable, hours_around
 
 BURSTS = "live_call_bursts"
 PLACED_CALLS = "live_placed_calls"
@@ -49,20 +49,16 @@ def _touched(stored: DataFrame, placed: DataFrame, batch: DataFrame, gap_ms: int
             F.expr(f"min(called_at) - {gap_ms} AS since"), F.expr(f"max(called_at) + {gap_ms} AS until")
         )
     )
-    nearby = join_lookup(stored.where(f"last_ms >= {_earliest(reach)}"), reach, _PLACE)
+    earliest = reach.selectExpr("coalesce(min(since), 0)").first()[0]
+    nearby = join_lookup(stored.where(f"last_ms >= {earliest}"), reach, _PLACE)
     stale = materialize(nearby.where("last_ms >= since AND first_ms <= until").select(*stored.columns))
     stretches = (
         reach.union(stale.select(*_PLACE, "first_ms", "last_ms"))
         .groupBy(*_PLACE)
         .agg(F.expr("min(since) AS since"), F.expr("max(until) AS until"))
     )
-    recent = join_lookup(placed.where(f"called_at >= {_earliest(stretches)}"), stretches, _PLACE)
-    return stale, materialize(recent.where("called_at BETWEEN since AND until").select(*placed.columns))
-
-
-def _earliest(stretches: DataFrame) -> int:
-    """A constant lower bound, which lets a scan skip the files of older calls."""
-    return stretches.selectExpr("coalesce(min(since), 0)").first()[0]
+    around = join_lookup(placed.where(hours_around(stretches, "since", "until")), stretches, _PLACE)
+    return stale, materialize(around.where("called_at BETWEEN since AND until").select(*placed.columns))
 
 
 def _with_repeats(table: DataFrame) -> DataFrame:

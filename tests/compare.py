@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame
 from callcast.sources.dataset import TABLE_SCHEMAS
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, **results: DataFrame) -> pa.Table:
+    """Run a statement over the folder's tables and any Spark ``results``, each under its name."""
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for name, result in results.items():
+        connection.register(name, result.toArrow())
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
@@ -20,6 +24,16 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     return pa.table(connection.sql(statement))
 
 
+def one_row(data_dir: str, statement: str, **results: DataFrame) -> dict:
+    (row,) = run_sql(data_dir, statement, **results).to_pylist()
+    return row
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    """A column's values in ascending order, nulls first."""
+    return [value for (value,) in rows_of(frame.select(column))]
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order, with timestamps as naive UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
