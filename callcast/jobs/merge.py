@@ -1,6 +1,7 @@
 """Jobs that merge changes into a keyed table, rewriting only the partitions that hold them."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import complete_days, gold_counts
 from callcast.operators.ingest import ARRIVAL, current_rows, newest_records
 from callcast.operators.joins import join_lookup
-from callcast.runtime import fan_out, materialize
+from callcast.runtime import fan_out, materialize, materialize_measured
 from callcast.schema import FEED_FIELDS, SERIES_KEYS
 from callcast.sources.feed import records
 from callcast.sources.warehouse import Warehouse, in_partitions, partitions_of
@@ -33,15 +34,16 @@ def merge_incidents(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     ``origin`` says where an id has been seen: 'kept' (stored only), 'inserted' (feed only) or 'matched'.
     """
     table = warehouse.read(CURRENT_INCIDENTS)
-    newest = materialize(_with_month(newest_records(records(pages, *ARRIVAL)).select(*FEED_FIELDS)))
-    ids = newest.select("incident_id")
-    earlier = materialize(join_lookup(table.select("incident_id", "origin", _MONTH), ids, ["incident_id"], "left_semi"))
+    newest = _with_month(newest_records(records(pages, *ARRIVAL)).select(*FEED_FIELDS))
+    newest, (arrivals,) = materialize_measured(newest, "count(*)")
+    by_id = partial(join_lookup, lookup=newest.select("incident_id"), on=["incident_id"], at_most=arrivals)
+    earlier = materialize(by_id(table.select("incident_id", "origin", _MONTH), how="left_semi"))
     changes = newest.join(earlier.drop(_MONTH), "incident_id", "left").withColumn(
         "origin", F.expr("if(origin IN ('kept', 'matched'), 'matched', 'inserted')")
     )
     # A corrected call time moves a row, so the month that it leaves is rewritten too.
     months = partitions_of(newest.select(_MONTH).union(earlier.select(_MONTH)), _MONTH)
-    untouched = join_lookup(table.where(in_partitions(_MONTH, months)), ids, ["incident_id"], "left_anti")
+    untouched = by_id(table.where(in_partitions(_MONTH, months)), how="left_anti")
     merged = untouched.unionByName(changes.hint("rebalance", _MONTH))
     warehouse.replace_partitions(CURRENT_INCIDENTS, merged, _MONTH, months)
     return warehouse.read(CURRENT_INCIDENTS).drop(_MONTH)

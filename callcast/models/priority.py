@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callcast.functions.codes import PRIORITIES, fails, valid_priority
 from callcast.operators.joins import join_lookup
-from callcast.runtime import materialize
+from callcast.runtime import materialize_measured
 
 # Null never reaches a feature: a missing value is a category of its own.
 FEATURES = {
@@ -35,21 +35,22 @@ def impute_priorities(bronze: DataFrame, train_before: date) -> Imputation:
     labelled = ~fails(valid_priority(strict=True))
     in_training = labelled & (F.col("load_day") < train_before.isoformat())
     predicted = predict_priorities(bronze.where(in_training), bronze.where(~in_training))
-    rows = materialize(
-        predicted.select(
-            "incident_id", "called_at", "call_type", "priority", labelled.alias("held_out"), "predicted_priority"
-        )
+    result = predicted.select(
+        "incident_id", "called_at", "call_type", "priority", labelled.alias("held_out"), "predicted_priority"
     )
-    accuracy = rows.where("held_out").selectExpr("avg(int(priority = string(predicted_priority)))").first()[0]
+    hit_rate = "avg(if(held_out, int(priority = string(predicted_priority)), NULL))"
+    rows, (accuracy,) = materialize_measured(result, hit_rate)
     return Imputation(rows, accuracy)
 
 
 def predict_priorities(training: DataFrame, calls: DataFrame) -> DataFrame:
     """Add ``predicted_priority`` to ``calls``. An unseen feature value gives no evidence either way."""
     features = {name: F.expr(formula) for name, formula in FEATURES.items()}
-    counts = materialize(training.withColumns(features).groupBy("priority", *FEATURES).count())
-    totals = dict(counts.groupBy("priority").sum("count").collect())
-    priors = {code: (totals.get(code, 0) + 1) / (sum(totals.values()) + len(PRIORITIES)) for code in PRIORITIES}
+    counts, totals = materialize_measured(
+        training.withColumns(features).groupBy("priority", *FEATURES).count(),
+        *(f"coalesce(sum(if(priority = '{code}', count, 0)), 0) + 1" for code in PRIORITIES),
+    )
+    priors = {code: total / sum(totals) for code, total in zip(PRIORITIES, totals)}
     lifts = ", ".join(
         f"(sum(if(priority = '{code}', count, 0)) / {prior}D + {PRIOR_CALLS}D) / (sum(count) + {PRIOR_CALLS}D)"
         for code, prior in priors.items()

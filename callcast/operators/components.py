@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.runtime import materialize
+from callcast.runtime import materialize, materialize_measured
 
 EDGES_PER_TASK = 250_000
 
@@ -20,8 +20,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     got different roots in different tasks links those roots, which makes a much smaller graph of the same
     kind. That graph is solved in turn and its answers are passed back down.
     """
-    edges = materialize(edges.where("a != b").select("a", "b").distinct())
-    tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+    edges, (edge_count,) = materialize_measured(edges.where("a != b").select("a", "b").distinct(), "count(*)")
+    tasks = max(math.ceil(edge_count / edges_per_task), 1)
     # Ranges keep a node's neighbours together, yet split a node that has very many of them.
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(tasks, "a", "b")
     rooted = both_ways.mapInArrow(_local_roots, "node bigint, component bigint")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callcast.functions.clock import DAY_MS, EPOCH, midnight_ms
 from callcast.operators.joins import join_lookup
-from callcast.runtime import materialize
+from callcast.runtime import materialize_measured
 from callcast.schema import FEED_FIELDS
 
 OVERLAP_DAYS = 1
@@ -46,12 +46,13 @@ def not_stored(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """
     if stored is None:
         return batch
-    batch = materialize(batch)
-    lowest, highest = batch.selectExpr("min(incident_id)", "max(incident_id)").first()
-    if lowest is None:
+    batch, (ids, lowest, highest) = materialize_measured(
+        batch, "count(incident_id)", "min(incident_id)", "max(incident_id)"
+    )
+    if not ids:
         return batch
     nearby = stored.select("incident_id").where(F.col("incident_id").between(lowest, highest))
-    known = join_lookup(nearby, batch.select("incident_id").distinct(), ["incident_id"], "left_semi")
+    known = join_lookup(nearby, batch.select("incident_id").distinct(), ["incident_id"], "left_semi", at_most=ids)
     return join_lookup(batch, known.distinct(), ["incident_id"], "left_anti")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.runtime import materialize, shuffle_partitions
+from callcast.runtime import materialize_measured, shuffle_partitions
 
 # Rows of a few numeric columns each: some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
@@ -13,17 +13,22 @@ _HOT_KEYS = 1_000
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", weight: str = "1"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    weight: str = "1",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row per key; ``how`` is inner, left, left_semi or left_anti.
 
-    The lookup is computed and counted first. If it is small it is broadcast and the facts stay where they
-    are. Otherwise both sides are shuffled with the hot keys salted. For rows that hold lists, ``weight``
-    is an SQL expression for their number of entries. The setting ``spark.callcast.broadcastRows`` is the limit.
+    A lookup within ``spark.callcast.broadcastRows`` is broadcast and the facts stay where they are. Otherwise
+    both sides are shuffled with the hot keys salted. Unless the caller has a counted bound to give as ``at_most``,
+    the lookup is computed and counted first; for rows that hold lists, ``weight`` is their length in SQL.
     """
-    lookup = materialize(lookup)
-    limit = int(facts.sparkSession.conf.get("spark.callcast.broadcastRows", str(BROADCAST_ROWS)))
-    if lookup.selectExpr(f"coalesce(sum({weight}), 0)").first()[0] <= limit:
+    if at_most is None:
+        lookup, (at_most,) = materialize_measured(lookup, f"coalesce(sum({weight}), 0)")
+    if at_most <= int(facts.sparkSession.conf.get("spark.callcast.broadcastRows", str(BROADCAST_ROWS))):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
 

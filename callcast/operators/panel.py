@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType
 
 from callcast.functions.clock import DAY_HOURS, date_at, hour_at, hour_number, midnight_hour
 from callcast.operators.counts import hourly_counts
-from callcast.runtime import fan_out, materialize
+from callcast.runtime import fan_out, materialize_measured
 from callcast.schema import SERIES_KEYS
 
 
@@ -48,8 +48,7 @@ class Panel:
         daily = counts.schema[time_col].dataType == DateType()
         step = F.unix_date(time_col).cast("bigint") if daily else hour_number(time_col)
         stepped = counts.withColumn(time_col, step).withColumnsRenamed({time_col: "step", value_col: "value"})
-        cells = materialize(stepped)
-        first, last = cells.selectExpr("coalesce(min(step), 0)", "coalesce(max(step), -1)").first()
+        cells, (first, last) = materialize_measured(stepped, "coalesce(min(step), 0)", "coalesce(max(step), -1)")
         return cls(cells, tuple(keys), first, last, time_col, value_col, 1 if daily else DAY_HOURS)
 
     @property

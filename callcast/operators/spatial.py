@@ -7,7 +7,7 @@ from callcast.functions.codes import fails, valid_district
 from callcast.functions.geo import mercator_position, usable_position
 from callcast.operators.components import connected_components
 from callcast.operators.joins import join_lookup
-from callcast.runtime import materialize
+from callcast.runtime import materialize_measured
 
 # A ring holds a position if a ray from it to the east crosses an odd number of the ring's edges.
 _RING_HOLDS = """size(filter(ring.edges, e ->
@@ -22,9 +22,8 @@ def locate(calls: DataFrame, shapes: DataFrame, label: str) -> DataFrame:
     The shapes' edges are indexed by horizontal strip. A call joins its own strip and is tested against the
     few edges in it, so the cost per call hardly depends on how detailed the map is.
     """
-    edges = materialize(_edges(shapes))
     # Strips as high as the mean edge put an edge into three strips at most on average.
-    height = edges.selectExpr("greatest(avg(abs(y2 - y1)), 1)").first()[0]
+    edges, (height,) = materialize_measured(_edges(shapes), "greatest(avg(abs(y2 - y1)), 1)")
     placed = calls.withColumns(mercator_position()).withColumn(
         "strip", F.when(usable_position(), F.expr(f"floor(y / {height}D)"))
     )
@@ -51,17 +50,16 @@ def hot_spots(calls: DataFrame, cell_metres: int = 250, density: float = 2.0) ->
 
     A region is named after its cell with the least x, then y.
     """
-    cells = materialize(
+    counts = (
         calls.where(usable_position())
         .withColumns(mercator_position())
         .groupBy(F.expr(f"floor(x / {cell_metres}) AS cell_x"), F.expr(f"floor(y / {cell_metres}) AS cell_y"))
         .agg(F.expr("count(*) AS calls"))
     )
+    cells, (mean,) = materialize_measured(counts, "coalesce(avg(calls), 0)")
     # One number per cell, ordered by x and then y, so that a neighbour is a fixed distance away.
     column, middle = 2**32, 2**31
-    dense = cells.where(F.col("calls") >= density * cells.select(F.avg("calls")).scalar()).selectExpr(
-        "*", f"cell_x * {column} + cell_y + {middle} AS node"
-    )
+    dense = cells.where(f"calls >= {density * mean}D").selectExpr("*", f"cell_x * {column} + cell_y + {middle} AS node")
     ahead = f"array(node + 1, node + {column - 1}, node + {column}, node + {column + 1})"
     touching = dense.selectExpr("node AS a", f"explode({ahead}) AS b").join(dense.selectExpr("node AS b"), "b")
     labelled = dense.join(connected_components(touching), "node", "left").selectExpr(

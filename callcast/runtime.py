@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -60,6 +61,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Like :func:`materialize`, and also give the values of SQL ``aggregates``, gathered in the same pass."""
+    measures, names = Observation(), [f"measure_{place}" for place in range(len(aggregates))]
+    stored = materialize(frame.observe(measures, *(F.expr(text).alias(name) for text, name in zip(aggregates, names))))
+    values = measures.get
+    return stored, [values[name] for name in names]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

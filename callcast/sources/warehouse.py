@@ -17,7 +17,7 @@ from datetime import date
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,14 +110,15 @@ class Warehouse:
         nothing = Appended(frame.limit(0), 0)
         if batch is not None and self.has_batch(name, batch):
             return nothing
-        staged, reader = self._stage(frame), self.spark.read.schema(frame.schema)
-        row_count = reader.parquet(staged.path).count()
+        written = Observation()
+        staged = self._stage(frame.observe(written, F.expr("count(*) AS rows")))
+        row_count = written.get["rows"]
         if row_count == 0:
             return nothing
         folder = self._ready_for(name, frame.schema) / _batch_name(batch)
         staged.move_to(folder)
         self.spark.catalog.refreshTable(self.qualified(name))
-        return Appended(reader.parquet(folder.path), row_count)
+        return Appended(self.spark.read.schema(frame.schema).parquet(folder.path), row_count)
 
     def append_stream(self, name: str, stream: DataFrame, start_over: bool = False) -> DataFrame:
         """Append what ``stream`` has gained since the last run, exactly once, and return the table.

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from callcast.functions.clock import utc_month
 from callcast.operators.bursts import GAP_MS, bursts
 from callcast.operators.joins import join_lookup
-from callcast.runtime import materialize
+from callcast.runtime import materialize, materialize_measured
 from callcast.sources.warehouse import Warehouse, in_partitions, partitions_of
 from callcast.streaming.live_table import PARTITION, LiveTable, hours_around
 
@@ -44,13 +44,11 @@ def repeat_calls(warehouse: Warehouse, raw_stream: DataFrame, gap_ms: int = GAP_
 
 def _touched(stored: DataFrame, placed: DataFrame, batch: DataFrame, gap_ms: int) -> tuple[DataFrame, DataFrame]:
     """The stored bursts that the batch may extend, and all calls needed to compute them again."""
-    reach = materialize(
-        batch.groupBy(*_PLACE).agg(
-            F.expr(f"min(called_at) - {gap_ms} AS since"), F.expr(f"max(called_at) + {gap_ms} AS until")
-        )
+    reach = batch.groupBy(*_PLACE).agg(
+        F.expr(f"min(called_at) - {gap_ms} AS since"), F.expr(f"max(called_at) + {gap_ms} AS until")
     )
-    earliest = reach.selectExpr("coalesce(min(since), 0)").first()[0]
-    nearby = join_lookup(stored.where(f"last_ms >= {earliest}"), reach, _PLACE)
+    reach, (earliest, places) = materialize_measured(reach, "coalesce(min(since), 0)", "count(*)")
+    nearby = join_lookup(stored.where(f"last_ms >= {earliest}"), reach, _PLACE, at_most=places)
     stale = materialize(nearby.where("last_ms >= since AND first_ms <= until").select(*stored.columns))
     stretches = (
         reach.union(stale.select(*_PLACE, "first_ms", "last_ms"))

@@ -36,20 +36,21 @@ def values_of(frame: DataFrame, column: str) -> list:
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order, with timestamps as naive UTC."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    columns = [
-        (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in table.columns
-    ]
-    # Floats come last and rounded, so that rounding noise cannot change the order.
-    order = sorted(range(len(columns)), key=lambda place: pa.types.is_floating(table.schema[place].type))
-    return sorted(zip(*columns), key=lambda row: [_sort_key(row[place]) for place in order])
+    table = _as_arrow(table)
+    # Floats come last and shortened, so that noise in their last digits cannot change the order.
+    order = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.schema[place].type))
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [_sort_key(row[place]) for place in order])
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
+    if _identical(actual, expected):
+        return
+    assert actual.num_columns == expected.num_columns
     found, wanted = rows_of(actual), rows_of(expected)
     for found_row, wanted_row in zip(found, wanted):
-        assert found_row == wanted_row or all(map(_same, found_row, wanted_row)), f"{found_row} != {wanted_row}"
+        assert all(map(_same, found_row, wanted_row)), f"{found_row} != {wanted_row}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
@@ -59,6 +60,20 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(result, expected)
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    table = table.toArrow() if isinstance(table, DataFrame) else table
+    naive = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table)
+    return pa.table(list(naive), names=table.column_names)
+
+
+def _identical(actual: pa.Table, expected: pa.Table) -> bool:
+    """A quick test that spares large exact results the comparison row by row."""
+    if actual.schema != expected.schema or any(map(pa.types.is_nested, actual.schema.types)):
+        return False
+    order = [(name, "ascending") for name in actual.column_names]
+    return actual.sort_by(order).equals(expected.sort_by(order))
+
+
 def _sort_key(value) -> tuple:
     if value is None:
         return (0, 0)
