@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callcast.operators.ingest import (
     ARRIVAL,
+    OVERLAP_DAYS,
     called_after,
     extras_as_columns,
     new_records,
@@ -37,14 +38,16 @@ def import_calls(warehouse: Warehouse, bronze: DataFrame) -> None:
         warehouse.replace(BRONZE, bronze)
 
 
-def ingest(warehouse: Warehouse, feed: Feed, today: date, batch_id: str | None = None) -> Appended:
+def ingest(
+    warehouse: Warehouse, feed: Feed, today: date, batch_id: str | None = None, overlap_days: int = OVERLAP_DAYS
+) -> Appended:
     """Append the recent records whose id is not stored; with a missing or empty table, the last 90 days.
 
     Repeated records and records without an id all go in, and the latter would go in again with the next
     overlapping pull. A run under a ``batch_id`` that was loaded before appends nothing.
     """
     stored = _stored(warehouse)
-    start = pull_start(stored, today)
+    start = pull_start(stored, today, overlap_days)
     batch = new_records(records(_pages(feed, start)), stored, start)
     return _append(warehouse, batch, today, batch_id)
 

@@ -18,7 +18,6 @@ from callcast.sources.warehouse import Warehouse
 from callcast.streaming.silver import update_silver
 
 RETRIES = 2
-RETRY_WAIT_SECONDS = 15 * 60
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +54,7 @@ def refresh(
     today: date,
     strict: bool = False,
     full_refresh: bool = False,
-    retry_wait_seconds: float = RETRY_WAIT_SECONDS,
+    retry_wait_seconds: float = 0,
 ) -> int:
     """Ingest the feed, then update silver, gold and the forecasts. Returns the number of rows ingested.
 

@@ -26,8 +26,9 @@ def forecast_each(panel: Panel, until: int, build: Callable[[], Predictor], outp
     keys, future = list(panel.keys), np.arange(panel.last + 1, until + 1)
 
     def predict_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = build()
+        predict = None
         for batch in batches:
+            predict = predict or build()
             histories = zip(batch["_steps"], batch["_values"])
             predicted = np.concatenate(
                 [predict(steps.values.to_numpy(), values.values.to_numpy()) for steps, values in histories]

@@ -16,6 +16,8 @@ MAX_NEW_FIELDS = 1000
 # The page columns that order the records of an incident from oldest to newest.
 ARRIVAL = ("fetched_at", "page_id", "place")
 
+_RECENT_DAYS = 30
+
 
 def pull_start(
     stored: DataFrame | None,
@@ -27,7 +29,7 @@ def pull_start(
 
     The overlap catches calls that were entered late.
     """
-    latest = None if stored is None else stored.selectExpr("max(called_at)").first()[0]
+    latest = None if stored is None else _latest_call(stored, today)
     if latest is None:
         return today - timedelta(days=cold_start_days)
     return EPOCH + timedelta(days=latest // DAY_MS - overlap_days)
@@ -92,6 +94,16 @@ def extras_as_columns(batch: DataFrame) -> DataFrame:
     return batch.select(*FEED_FIELDS, *(F.coalesce(*values).alias(name) for name, values in sources.items()))
 
 
+def _latest_call(stored: DataFrame, today: date) -> int | None:
+    """Recent weeks are searched first, which lets Parquet skip the files of all older calls."""
+    recent = stored.where(called_after(today - timedelta(days=_RECENT_DAYS)))
+    for calls in (recent, stored):
+        latest = calls.selectExpr("max(called_at)").first()[0]
+        if latest is not None:
+            return latest
+    return None
+
+
 def _greatest_per_incident(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
     # Spark keeps only each task's own winner before the shuffle, so a much repeated id is not a hot spot.
     greatest_first = Window.partitionBy("incident_id").orderBy(*map(F.desc, order))

@@ -22,13 +22,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` with one row per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A lookup within ``spark.callcast.broadcastRows`` is broadcast and the facts stay where they are. Otherwise
-    both sides are shuffled with the hot keys salted. Unless the caller has a counted bound to give as ``at_most``,
-    the lookup is computed and counted first; for rows that hold lists, ``weight`` is their length in SQL.
+    The lookup is computed and counted first; for rows that hold lists, ``weight`` is their length in SQL. Within
+    ``spark.callcast.broadcastRows`` it is broadcast and the facts stay where they are. Beyond that, both sides are
+    shuffled with the hot keys salted. A caller that has counted a bound can give it as ``at_most`` to save a job.
     """
-    if at_most is None:
+    limit = int(facts.sparkSession.conf.get("spark.callcast.broadcastRows", str(BROADCAST_ROWS)))
+    if at_most is None or at_most > limit:
         lookup, (at_most,) = materialize_measured(lookup, f"coalesce(sum({weight}), 0)")
-    if at_most <= int(facts.sparkSession.conf.get("spark.callcast.broadcastRows", str(BROADCAST_ROWS))):
+    if at_most <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
 

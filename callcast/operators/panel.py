@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType
 
 from callcast.functions.clock import DAY_HOURS, date_at, hour_at, hour_number, midnight_hour
 from callcast.operators.counts import hourly_counts
-from callcast.runtime import fan_out, materialize_measured
+from callcast.runtime import fan_out, materialize, materialize_measured
 from callcast.schema import SERIES_KEYS
 
 
@@ -47,7 +47,8 @@ class Panel:
         """
         daily = counts.schema[time_col].dataType == DateType()
         step = F.unix_date(time_col).cast("bigint") if daily else hour_number(time_col)
-        stepped = counts.withColumn(time_col, step).withColumnsRenamed({time_col: "step", value_col: "value"})
+        timed = counts.where(F.isnotnull(time_col))
+        stepped = timed.withColumn(time_col, step).withColumnsRenamed({time_col: "step", value_col: "value"})
         cells, (first, last) = materialize_measured(stepped, "coalesce(min(step), 0)", "coalesce(max(step), -1)")
         return cls(cells, tuple(keys), first, last, time_col, value_col, 1 if daily else DAY_HOURS)
 
@@ -80,10 +81,6 @@ class Panel:
         """The panel as it was known at step ``last``."""
         return replace(self, cells=self.cells.where(f"step <= {last}"), last=last)
 
-    def series(self) -> DataFrame:
-        """The keys of every series."""
-        return self.cells.select(*self.keys).distinct()
-
     def dense(self) -> DataFrame:
         """The cells with a row of zeros for every absent step.
 
@@ -117,17 +114,18 @@ def gap_free_counts(silver: DataFrame, today: date, every_pair: bool = False) ->
     The series and the span come from all calls, today's and the untimed ones too, before today is cut off.
     ``every_pair`` adds the combinations of a district and a priority that never occur together.
     """
-    panel = Panel.of(hourly_counts(silver))
+    counts = materialize(hourly_counts(silver))
+    panel = Panel.of(counts)
     last = min(panel.last, midnight_hour(today) - 1)
-    series = _every_pair(panel.cells) if every_pair else panel.series()
+    series = _every_pair(counts) if every_pair else counts.select(*panel.keys).distinct()
     anchored = panel.cells.unionByName(series.selectExpr("*", f"{panel.first}L AS step", "0L AS value"))
     in_span = anchored.where(f"step BETWEEN {panel.first} AND {last}")
     cells = fan_out(in_span, *panel.keys).groupBy(*panel.keys, "step").agg(F.sum("value").alias("value"))
     return replace(panel, cells=cells, last=last).zero_filled()
 
 
-def _every_pair(cells: DataFrame) -> DataFrame:
+def _every_pair(counts: DataFrame) -> DataFrame:
     # Cleaning leaves seven districts at most, so they fit into one array.
-    districts = cells.agg(F.collect_set("council_district")).scalar()
-    priorities = cells.select("priority").distinct().withColumn("districts", districts)
+    districts = counts.agg(F.collect_set("council_district")).scalar()
+    priorities = counts.select("priority").distinct().withColumn("districts", districts)
     return priorities.selectExpr("explode(districts) AS council_district", "priority")

@@ -33,11 +33,14 @@ def rolling_locations(silver: DataFrame, days: int = 28) -> DataFrame:
         .distinct()
         .selectExpr("*", f"explode(sequence({panel.first}L, {panel.last}L)) AS step")
     )
-    return (
+    windows = (
         reached.unionByName(every_date, allowMissingColumns=True)
         .groupBy("council_district", panel.time())
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(value, true)) AS locations"))
+        .agg(F.expr("hll_union_agg(value, true) AS sketch"))
     )
+    # Merged with itself, a sketch estimates from its registers alone, so the order of the rows cannot matter.
+    locations = F.expr("hll_sketch_estimate(hll_union(sketch, sketch)) AS locations")
+    return windows.select("council_district", "window_end", locations)
 
 
 def response_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

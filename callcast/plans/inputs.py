@@ -18,8 +18,9 @@ LAST_RUN = date(2024, 5, 1)
 NEXT_RUN = date(2024, 5, 15)
 
 
-def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, BRONZE)
+def bronze(spark: SparkSession, data_dir: str, as_stored: bool = False) -> DataFrame:
+    """The raw calls. Plans that copy whole rows take them ``as_stored``, so that no extra column is lost."""
+    return read_table(spark, data_dir, BRONZE, as_stored)
 
 
 def bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +53,5 @@ def warehouse(spark: SparkSession, namespace: str | None) -> Warehouse:
 def warehouse_with_calls(spark: SparkSession, data_dir: str, namespace: str | None) -> Warehouse:
     """A warehouse whose raw call table, if it had none, is a writable copy of the data folder's."""
     target = warehouse(spark, namespace)
-    import_calls(target, bronze(spark, data_dir))
+    import_calls(target, bronze(spark, data_dir, as_stored=True))
     return target

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the command line or a test. The library works with any other session too."""
@@ -17,6 +19,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Lets Spark clear its own checkpoints once nothing uses them, which a long-running stream needs.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column costs several calls into the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -44,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not _is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="callcast-"))
     return context.getCheckpointDir()
@@ -70,8 +74,10 @@ def materialize_measured(frame: DataFrame, *aggregates: str) -> tuple[DataFrame,
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a shuffle should have: the session's setting, or one per core if a local one has none."""
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def fan_out(frame: DataFrame, *keys: str | Column) -> DataFrame:
@@ -80,3 +86,7 @@ def fan_out(frame: DataFrame, *keys: str | Column) -> DataFrame:
     Adaptive execution sizes tasks by their input and would pack such work into too few of them.
     """
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -16,19 +16,26 @@ TABLE_SCHEMAS = {
     "district_colors": schema.COLORS_SCHEMA,
 }
 
+STREAM_OPTIONS = {
+    # A large backlog is worked off in several batches, so that a stop does not lose all of it.
+    "maxBytesPerTrigger": str(512 * 2**30),
+    # By default Spark passes over a file that lands with a date more than a week behind the others.
+    "maxFileAge": "36500d",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, as_stored: bool = False) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{_literal(data_dir)}/{name}.parquet")
+    It has its declared columns or, with ``as_stored``, exactly those that are in the files.
+    """
+    reader = spark.read if as_stored else spark.read.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{_literal(data_dir)}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read the same table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """Read the same table as a stream of the files that land in it, with any further file source ``options``."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**STREAM_OPTIONS | options)
     # A plain path must be a folder, whereas a pattern may match a single file as well.
     return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")
 

@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from callcast.functions.names import literal
-from callcast.runtime import materialize, scratch_folder
+from callcast.operators.joins import join_lookup
+from callcast.runtime import materialize_measured, scratch_folder
+from callcast.sources.dataset import STREAM_OPTIONS
 from callcast.sources.folders import Folder
 
 Partition = date | int | None
@@ -69,7 +71,7 @@ class Warehouse:
 
     def stream(self, name: str) -> DataFrame:
         """An append-only table as a stream."""
-        return self.spark.readStream.table(self.qualified(name))
+        return self.spark.readStream.options(**STREAM_OPTIONS).table(self.qualified(name))
 
     def progress_folder(self, name: str) -> str:
         """Where the stream that maintains a table keeps its checkpoint."""
@@ -173,12 +175,13 @@ class Warehouse:
 
         The keys must be non-null and determine the partition.
         """
-        changes = materialize(changes)
+        changes, (changed,) = materialize_measured(changes, "count(*)")
         self.create(name, changes.schema, partition_by)
         partitions = partitions_of(changes, partition_by)
         stored = self.read(name).where(in_partitions(partition_by, partitions))
-        merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
-        self.replace_partitions(name, merged.hint("rebalance", partition_by), partition_by, partitions, batch)
+        kept = join_lookup(stored, changes.select(*keys).distinct(), keys, "left_anti", at_most=changed)
+        merged = kept.unionByName(changes).hint("rebalance", partition_by)
+        self.replace_partitions(name, merged, partition_by, partitions, batch)
 
     def unused_folders(self) -> list[str]:
         """Folders that no table points to any more. Ask while no job is writing."""

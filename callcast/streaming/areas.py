@@ -61,7 +61,7 @@ def area_trends(warehouse: Warehouse, raw_stream: DataFrame, today: date) -> Liv
             F.expr("max(day) AS last_day"),
         )
     )
-    return upserted(warehouse, AREA_TRENDS, models, _AREA, area_bucket(), view=_next_day)
+    return upserted(warehouse, AREA_TRENDS, models, _AREA, area_bucket(), view=_next_day, large_state=True)
 
 
 def _fold_old_calls(calls: DataFrame, recent_ms: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callcast.functions.clock import HOUR_MS, covering
-from callcast.runtime import default_settings
+from callcast.runtime import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from callcast.sources.warehouse import Warehouse
 
 PARTITION = "part"
@@ -57,8 +57,10 @@ class LiveTable:
             .foreachBatch(self.apply)
             .trigger(**trigger)
         )
+        spark = self.stream.sparkSession
+        settings = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **(_STATE_ON_DISK if self.large_state else {})}
         # A query copies the session's settings as it starts, so the session can have its own back at once.
-        with default_settings(self.stream.sparkSession, _STATE_ON_DISK if self.large_state else {}):
+        with default_settings(spark, settings):
             return writer.start()
 
 

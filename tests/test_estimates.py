@@ -6,11 +6,12 @@ from urllib.parse import unquote, urlsplit
 import pytest
 
 from callcast.jobs.upkeep import KNOWN_IDS, update_id_filter
-from callcast.plans import analysis
+from callcast.operators.sketches import rolling_locations
+from callcast.plans import analysis, inputs
 from callcast.plans.ingest import approx_known_ids
 from callcast.plans.inputs_sql import PANEL, RECORDS, SERIES
 from callcast.runtime import default_settings
-from tests.compare import assert_matches_sql, one_row, rows_of, run_sql, values_of
+from tests.compare import assert_matches_sql, assert_same_rows, one_row, rows_of, run_sql, values_of
 from tests.made_up import call, deliver
 
 on_awkward_and_large_tables = pytest.mark.parametrize("data_dir", ["awkward", "large"], indirect=True)
@@ -37,6 +38,11 @@ def test_rolling_locations_are_within_five_percent(spark, data_dir):
     assert_no_offenders(data_dir, offenders, analysis.approx_rolling_locations(spark, data_dir))
 
 
+def test_repeats_and_row_order_do_not_change_the_location_estimates(spark, large_dir):
+    calls = inputs.silver(spark, large_dir)
+    assert_same_rows(rolling_locations(calls.union(calls).repartition(5)), rolling_locations(calls))
+
+
 def test_a_window_without_calls_has_no_locations(spark, tmp_path):
     calls = [call(1, "2024-01-01", location_id=1), call(2, "2024-01-31", location_id=1)]
     found = analysis.approx_rolling_locations(spark, deliver(tmp_path, incidents_bronze=calls))

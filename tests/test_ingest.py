@@ -7,7 +7,7 @@ import pytest
 from callcast.jobs import ingest, merge
 from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import gold_counts
-from callcast.operators.ingest import not_stored
+from callcast.operators.ingest import not_stored, pull_start
 from callcast.schema import BRONZE
 from callcast.sources.folders import Folder
 from callcast.sources.warehouse import Warehouse
@@ -46,6 +46,12 @@ def test_a_missing_or_empty_table_gets_the_last_ninety_days(spark, warehouse, ta
     assert values_of(warehouse.read(BRONZE), "incident_id") == [0]
 
 
+def test_a_pull_starts_from_the_latest_call_however_long_ago_that_was(spark):
+    stored = bronze(spark, [call(1, "2023-01-10 00:00"), call(2, "2022-05-05")])
+    assert pull_start(stored, TODAY) == date(2023, 1, 9)
+    assert pull_start(stored, TODAY, overlap_days=7) == date(2023, 1, 3)
+
+
 def test_ids_may_be_text(spark):
     batch, stored = (spark.createDataFrame(ids, "incident_id string") for ids in ([("a",), ("b",), (None,)], [("a",)]))
     assert values_of(not_stored(batch, stored), "incident_id") == [None, "b"]

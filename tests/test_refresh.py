@@ -57,12 +57,12 @@ def test_a_restart_changes_nothing_and_the_next_day_adds_only_new_rows(spark, wa
 def test_later_stages_are_retried_twice_without_ingesting_again(warehouse, feed):
     pulls = []
     with stopping(refresh, "publish_forecasts", times=2):
-        refresh.refresh(warehouse, lambda since: pulls.append(since) or feed, TODAY, retry_wait_seconds=0)
+        refresh.refresh(warehouse, lambda since: pulls.append(since) or feed, TODAY)
     assert len(pulls) == 1
     assert sizes(warehouse) == [4, 4, 3, 2 * 145]
 
     with stopping(refresh, "refresh_counts", times=3), pytest.raises(Stopped):
-        refresh.refresh(warehouse, feed, TODAY, retry_wait_seconds=0)
+        refresh.refresh(warehouse, feed, TODAY)
 
 
 def test_later_stages_wait_for_a_successful_ingest(spark, warehouse, feed):
@@ -100,7 +100,7 @@ def test_the_command_line_goes_from_stored_calls_to_dashboard_and_sql(spark, sma
         TABLE(hourly_call_counts), DATE '2024-05-17', 'called_at_hour', 'call_count', 'council_district')"""
 
     cli.main(["import", f"{small_dir}/incidents_bronze.parquet", *city])
-    cli.main(["refresh", "--feed-dir", small_dir, "--today", "2024-05-15", *city])
+    cli.main(["refresh", "--feed-dir", small_dir, "--today", "2024-05-15", "--retry-minutes", "0", *city])
     cli.main(["page", "--districts", "2", "3", "--output", str(tmp_path / "page"), *city])
     cli.main(["view", "forecasts", *city])
     cli.main(["sql", statement, "--output", str(tmp_path / "answer"), *city])

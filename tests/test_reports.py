@@ -12,6 +12,7 @@ from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import gold_counts
 from callcast.operators.panel import Panel, gap_free_counts
 from callcast.plans import inputs
+from callcast.plans.layers import silver_strict_quarantine
 from tests.compare import rows_of, values_of
 from tests.made_up import at, bronze, call, ms
 
@@ -34,11 +35,18 @@ def test_districts_are_cut_to_their_integer_part(spark):
     assert values_of(clean_calls(calls), "council_district") == ["D1", "D3", "D7"]
 
 
-def test_strict_cleaning_names_missing_columns_and_accounts_for_every_row(spark, warehouse, awkward_dir):
-    calls = inputs.bronze(spark, awkward_dir)
+def test_strict_cleaning_names_missing_columns_and_passes_extra_ones_through(spark, tmp_path):
+    calls = bronze(spark, [call(None)])
+    calls.drop("priority", "incident_id").write.parquet(str(tmp_path / "narrow/incidents_bronze.parquet"))
+    calls.selectExpr("*", "'radio' AS source").write.parquet(str(tmp_path / "wide[1]/incidents_bronze.parquet"))
+
     with pytest.raises(ValueError, match="incident_id, priority"):
-        upkeep.clean_strictly(warehouse, calls.drop("priority", "incident_id"))
+        silver_strict_quarantine(spark, str(tmp_path / "narrow"))
+    assert values_of(silver_strict_quarantine(spark, str(tmp_path / "wide[1]")), "source") == ["radio"]
 
+
+def test_strict_cleaning_accounts_for_every_row(spark, warehouse, awkward_dir):
+    calls = inputs.bronze(spark, awkward_dir)
     rejected = upkeep.clean_strictly(warehouse, calls)
     accepted = warehouse.read(upkeep.STRICT_SILVER)
     assert accepted.count() + rejected.count() == calls.count()

@@ -47,7 +47,7 @@ def test_call_streams_end_at_the_batch_result(spark, warehouse, tmp_path, awkwar
     }[name]
 
     def run():
-        return build(warehouse, stream_table(spark, str(tmp_path), BRONZE, files_per_batch=1)).catch_up()
+        return build(warehouse, stream_table(spark, str(tmp_path), BRONZE, maxBytesPerTrigger="1")).catch_up()
 
     first, second, third = thirds(BRONZE)
     deliver(tmp_path, incidents_bronze=first)
