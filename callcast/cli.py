@@ -13,7 +13,7 @@ from callcast.jobs.ingest import import_calls
 from callcast.jobs.refresh import published_views, refresh
 from callcast.models.sql_function import register
 from callcast.operators import dashboard
-from callcast.operators.serving import BUCKET_HOURS, with_headings
+from callcast.operators.serving import BUCKET_HOURS, OPENING_DISTRICTS, OPENING_PRIORITIES, with_headings
 from callcast.plans.catalog import PLANS
 from callcast.runtime import build_session
 from callcast.sources.live import FeedClient
@@ -57,9 +57,9 @@ def _view(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _page(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    districts = [f"District {number}" for number in arguments.districts]
     views = published_views(_warehouse(spark, arguments))
-    return dashboard.page(*views, districts, arguments.priorities, BUCKET_HOURS[arguments.bucket], arguments.pooled)
+    width_hours = BUCKET_HOURS[arguments.bucket]
+    return dashboard.page(*views, arguments.districts, arguments.priorities, width_hours, arguments.pooled)
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -115,8 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("kind", choices=["actuals", "forecasts"])
 
     page = command("page", _page, "all dashboard figures for a selection", tables, result)
-    page.add_argument("--districts", type=int, nargs="*", default=[1])
-    page.add_argument("--priorities", type=int, nargs="*", default=[1, 2, 3, 4, 5])
+    page.add_argument("--districts", type="District {}".format, nargs="*", default=OPENING_DISTRICTS)
+    page.add_argument("--priorities", type=int, nargs="*", default=OPENING_PRIORITIES)
     page.add_argument("--bucket", choices=list(BUCKET_HOURS), default="6-hours")
     page.add_argument("--pooled", action="store_true", help="add the districts up in the trend")
 

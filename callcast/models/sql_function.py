@@ -11,7 +11,8 @@
         parameters => '{"global_floor": 0}')
 
 Spark partitions the table by the group columns and fits each group in its own call. Timestamps make hourly
-series and dates make daily ones. Values within a step are added and a step without rows counts 0.
+series and dates make daily ones. Values within a step are added and a step without rows counts 0. A group's
+rows all go to one task, so pass counts rather than single events.
 
 ``prediction_interval_width`` adds bounds. A group's history runs from its own first to its own last row
 unless ``history_start`` and ``history_end`` give all groups the same span. Like ``horizon``, these may be

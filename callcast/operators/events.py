@@ -23,7 +23,7 @@ from callcast.runtime import materialize
 _SIDE, _SPAN = 0.7, 2
 # Neighbours are sought in blocks of cells, which bounds the size of a join group whatever the calls do.
 # Per axis: the cells in a block, and how many cells a link reaches back and ahead.
-_BLOCKS = {"slot": (2, 0, 1), "east": (8, _SPAN, _SPAN), "north": (8, _SPAN, _SPAN)}
+_BLOCKS = {"slot": (4, 0, 1), "east": (8, _SPAN, _SPAN), "north": (8, _SPAN, _SPAN)}
 _SMALL_CELL_CALLS = 16
 _SPLIT = 4
 
@@ -59,7 +59,7 @@ class _Grid:
         boxes = materialize(self._boxes(calls))
         pairs = self._within_reach(self._neighbours(boxes))
         undecided = pairs.where("NOT certain").selectExpr("explode(array(p, q)) AS box")
-        needed = boxes.where("box.calls > 1").union(undecided).select("box.cell", "box.lead").distinct()
+        needed = undecided.union(boxes.where("calls > 1").selectExpr(_box())).select("box.cell", "box.lead").distinct()
         crowded = materialize(join_lookup(calls, needed, ["cell"]))
         within_cells = crowded.selectExpr("lead AS a", "incident_id AS b")
         return reduce(DataFrame.union, self._between_cells(pairs, crowded), within_cells)
@@ -82,7 +82,7 @@ class _Grid:
             cells = crowds.selectExpr("explode(array(one, other)) AS cell").distinct()
             calls = join_lookup(calls, cells, ["cell"], "left_semi").withColumn("parent", F.col("cell"))
             calls = materialize(self._in_cells(calls, scale))
-            parts = materialize(self._boxes(calls, "parent"))
+            parts = materialize(self._boxes(calls, "parent").selectExpr("parent", _box()))
             finer = crowds.join(parts.toDF("one", "p"), "one").join(parts.toDF("other", "q"), "other")
             pairs = self._within_reach(finer)
 
@@ -92,25 +92,29 @@ class _Grid:
         return calls.withColumn("cell", F.expr(cell))
 
     def _boxes(self, calls: DataFrame, *keep: str) -> DataFrame:
-        bounds = ", ".join(f"min({axis}) AS {axis}0, max({axis}) AS {axis}1" for axis in "xyt")
-        box = f"struct(cell, min(incident_id) AS lead, count(*) AS calls, {bounds}) AS box"
-        return calls.groupBy(*keep, "cell").agg(F.expr(box)).drop("cell")
+        """One flat row per cell; :func:`_box` packs it into a struct."""
+        bounds = (f"{end}({axis}) AS {axis}{side}" for axis in "xyt" for side, end in enumerate(("min", "max")))
+        cells = calls.select("*", "cell.*").groupBy(*keep, *_BLOCKS)
+        return cells.agg(*map(F.expr, ("min(incident_id) AS lead", "count(*) AS calls", *bounds)))
 
     def _neighbours(self, boxes: DataFrame) -> DataFrame:
-        """Each cell with the later cells that a link could reach."""
-        # Plain columns for the cell's place let the join reject the rest of a block cheaply.
-        reaching, homes = (
-            boxes.selectExpr(f"box AS {side}", *(f"box.cell.{axis} AS {side}_{axis}" for axis in _BLOCKS))
-            for side in "pq"
-        )
-        nearby = []
+        """Each cell with the later cells in the blocks that a link from it could reach.
+
+        This is the one large join, so its rows are flat and its key is a single number, which sorts fastest.
+        """
+        reaching = homes = boxes
         for axis, (size, back, ahead) in _BLOCKS.items():
-            blocks = f"sequence(floor((p_{axis} - {back}) / {size}), floor((p_{axis} + {ahead}) / {size}))"
-            reaching = reaching.selectExpr("*", f"explode({blocks}) AS {axis}")
-            homes = homes.selectExpr("*", f"floor(q_{axis} / {size}) AS {axis}")
-            nearby.append(f"q_{axis} >= p_{axis} - {back} AND q_{axis} <= p_{axis} + {ahead}")
-        met = reaching.join(homes.hint("merge"), list(_BLOCKS)).where(" AND ".join([*nearby, "p.cell < q.cell"]))
-        return met.selectExpr("p.lead AS a", "q.lead AS b", "p", "q")
+            blocks = f"sequence(floor(({axis} - {back}) / {size}), floor(({axis} + {ahead}) / {size}))"
+            reaching = reaching.selectExpr("*", f"explode({blocks}) AS {axis}_block")
+            homes = homes.selectExpr("*", f"floor({axis} / {size}) AS {axis}_block")
+        keyed = (*boxes.columns, f"xxhash64({', '.join(f'{axis}_block' for axis in _BLOCKS)}) AS block")
+        return (
+            reaching.selectExpr(*keyed)
+            .alias("p")
+            .join(homes.selectExpr(*keyed).hint("merge").alias("q"), "block")
+            .where("p.slot < q.slot OR (p.slot = q.slot AND p.lead < q.lead)")
+            .selectExpr("p.lead AS a", "q.lead AS b", f"{_box('p.')} AS p", f"{_box('q.')} AS q")
+        )
 
     def _within_reach(self, pairs: DataFrame) -> DataFrame:
         """Keep the pairs whose boxes allow a link; it is ``certain`` if even their far corners are in reach."""
@@ -134,6 +138,13 @@ class _Grid:
         return f"pow({east}, 2) + pow({north}, 2) <= {self.metres**2}D"
 
 
+def _box(prefix: str = "") -> str:
+    """A cell's place, its least incident, its number of calls and their bounds, as one struct."""
+    cell = ", ".join(prefix + axis for axis in _BLOCKS)
+    figures = ", ".join(prefix + name for name in ("lead", "calls", "x0", "x1", "y0", "y1", "t0", "t1"))
+    return f"struct(struct({cell}) AS cell, {figures})"
+
+
 def _meet(calls: DataFrame, items: DataFrame, item: str) -> DataFrame:
     """Each call with every ``item`` addressed to its cell. A cell gets only what its neighbours send."""
     listed = items.groupBy("cell").agg(F.expr(f"collect_list({item}) AS items"))

@@ -82,7 +82,7 @@ def trends_per_request(requests: DataFrame, actuals: DataFrame) -> DataFrame:
         .agg(F.expr("sum(incidents) AS incidents"))
     )
     lines = (
-        fan_out(shown.select(*_LINE).distinct(), *_LINE)
+        fan_out(shown.select(*_LINE).distinct(), "districts", "priorities")
         .selectExpr("*", "explode(districts) AS district")
         .selectExpr("*", "explode(priorities) AS priority")
         .join(F.broadcast(buckets), [*_SERIES, "width_hours"])

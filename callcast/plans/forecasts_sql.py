@@ -49,11 +49,13 @@ SELECT patrol_area, span_end + to_hours(ahead) AS called_at_hour,
 FROM states, span, range(1, 25) AS steps(ahead)
 """
 
+_SLOT = "date_diff('hour', span_start, called_at_hour) % period_hours AS slot"
+
 FORECAST_MODEL_SELECTION = f"""
 WITH {AREA_PANEL},
 candidates(period_hours, cycles) AS (VALUES (24, 8), (24, 16), (168, 8), (168, 16)),
 aged AS (
-    SELECT *, date_diff('hour', called_at_hour, span_end) AS age, epoch(called_at_hour) / 3600 % period_hours AS slot
+    SELECT *, date_diff('hour', called_at_hour, span_end) AS age, {_SLOT}
     FROM dense, span, candidates),
 means AS (
     SELECT patrol_area, period_hours, cycles, slot,
@@ -66,7 +68,7 @@ winners AS (
     GROUP BY patrol_area, period_hours, cycles
     QUALIFY row_number() OVER (PARTITION BY patrol_area ORDER BY holdout_error, period_hours, cycles) = 1)
 SELECT patrol_area, called_at_hour, period_hours, cycles, holdout_error, coalesce(latest, 0) AS call_count_forecast
-FROM (SELECT *, epoch(called_at_hour) / 3600 % period_hours AS slot FROM future JOIN winners USING (patrol_area))
+FROM (SELECT *, {_SLOT} FROM future JOIN winners USING (patrol_area), span)
 LEFT JOIN means USING (patrol_area, period_hours, cycles, slot)
 """
 

@@ -64,30 +64,14 @@ class SavedFeed:
 
     def scan(self) -> DataFrame:
         """The records after each pull's start date, from the latest readable reply to each planned page."""
-        since = F.lit(self.since) if self.since else parse_day("since_date")
-        pulls = self.pulls.select(
-            "pull_id", announced_count().alias("announced"), F.unix_millis(utc_midnight(since)).alias("start")
-        )
-        # Pulls meet only the page keys. Bodies are joined by page, so a large pull spreads over all tasks.
-        on_grid = f"result_offset >= 0 AND result_offset % {self.page_size} = 0"
-        wanted = (
-            self.pages.select(*PAGE_KEYS)
-            .join(pulls, "pull_id")
-            .where(f"{on_grid} AND result_offset - {self.page_size} < announced")
-            .distinct()
-        )
-        best_first = Window.partitionBy(*PAGE_KEYS).orderBy(
-            F.isnull("features"), F.desc("fetched_at"), F.desc("page_id")
-        )
-        parsed = parse_pages(fan_out(self.pages, *PAGE_KEYS).join(wanted, PAGE_KEYS))
-        best = parsed.withColumn("choice", F.row_number().over(best_first)).where("choice = 1")
-        return unnest(best, *PAGE_KEYS, "start").where("called_at > start").drop("start")
+        return _records_after_start(self._best_replies())
 
     def until_exhausted(self) -> DataFrame:
         """The scan, with each pull ending at its first readable page that adds no new record."""
-        scanned = materialize(self.scan())
+        replies = materialize(self._best_replies())
+        scanned = _records_after_start(replies)
         first_seen = scanned.groupBy("pull_id", *FEED_FIELDS).agg(F.min("result_offset").alias("result_offset"))
-        answered = self.page_plan().where("status = 'ok'")
+        answered = replies.where("features IS NOT NULL").select(*PAGE_KEYS)
         fruitless = answered.join(first_seen.select(*PAGE_KEYS).distinct(), PAGE_KEYS, "left_anti")
         ends = fruitless.groupBy("pull_id").agg(F.min("result_offset").alias("end_offset"))
         ended = join_lookup(scanned, ends, ["pull_id"], "left")
@@ -121,3 +105,23 @@ class SavedFeed:
             .fillna(0, ["received", "distinct_records", "distinct_ids"])
             .selectExpr("*", "announced - distinct_records AS shortfall")
         )
+
+    def _best_replies(self) -> DataFrame:
+        """One parsed reply per planned page that has any, with its pull's ``start`` in epoch milliseconds."""
+        since = F.lit(self.since) if self.since else parse_day("since_date")
+        pulls = self.pulls.select(
+            "pull_id", announced_count().alias("announced"), F.unix_millis(utc_midnight(since)).alias("start")
+        )
+        planned = join_lookup(self.pages, pulls, ["pull_id"]).where(
+            f"""result_offset >= 0 AND result_offset % {self.page_size} = 0
+                AND result_offset - {self.page_size} < announced"""
+        )
+        best_first = Window.partitionBy(*PAGE_KEYS).orderBy(
+            F.isnull("features"), F.desc("fetched_at"), F.desc("page_id")
+        )
+        parsed = parse_pages(fan_out(planned, *PAGE_KEYS)).withColumn("choice", F.row_number().over(best_first))
+        return parsed.where("choice = 1").select(*PAGE_KEYS, "start", "features")
+
+
+def _records_after_start(replies: DataFrame) -> DataFrame:
+    return unnest(replies, *PAGE_KEYS, "start").where("called_at > start").drop("start")

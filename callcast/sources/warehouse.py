@@ -9,8 +9,6 @@ A table must have one writer at a time, and the file system must rename folders
 
 from __future__ import annotations
 
-import json
-import time
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -21,11 +19,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callcast.functions.names import literal
 from callcast.operators.joins import join_lookup
 from callcast.runtime import materialize_measured, scratch_folder
 from callcast.sources.dataset import STREAM_OPTIONS
 from callcast.sources.folders import Folder
+from callcast.sources.publishing import PATCHES, STAMP, TableEntry, new_stamp
 
 Partition = date | int | None
 
@@ -50,9 +48,10 @@ class Warehouse:
             {"name": namespace, "folder": location},
         )
         self._root = Folder(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
+        # An in-memory catalog forgets its tables between sessions.
         for table in self._root.children():
             if not self.exists(table.name):
-                self._reattach(table)
+                self._entry(table.name).restore(table.children())
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -61,10 +60,10 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The table's name in SQL."""
-        return f"{self.namespace}.{name}"
+        return self._entry(name).qualified_name
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        return self._entry(name).exists()
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.table(self.qualified(name))
@@ -80,7 +79,7 @@ class Warehouse:
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Create an empty table unless it exists."""
         if not self.exists(name):
-            self._publish(name, self._root / name / _stamp(), schema, partition_by)
+            self._entry(name).publish(self._root / name / new_stamp(), schema, partition_by)
 
     def replace(
         self,
@@ -93,16 +92,16 @@ class Warehouse:
 
         ``audit`` gets the written rows as read back, and can stop their publication by raising.
         """
-        version = self._root / name / _stamp()
+        version = self._next_version(name)
         frame.write.parquet(version.path, partitionBy=partition_by)
         if audit:
             audit(self.spark.read.schema(frame.schema).parquet(version.path))
-        self._publish(name, version, frame.schema, partition_by)
+        self._entry(name).publish(version, frame.schema, partition_by)
         return self.read(name)
 
     def has_batch(self, name: str, batch: str | int) -> bool:
         """Whether rows were appended to the table under this batch id."""
-        return self.exists(name) and (self._version(name) / _batch_name(batch)).exists()
+        return self.exists(name) and (self._entry(name).version() / _batch_name(batch)).exists()
 
     def append(self, name: str, frame: DataFrame, batch: str | int | None = None) -> Appended:
         """Add all rows at once, creating or widening the table as needed; without rows, change nothing.
@@ -127,11 +126,11 @@ class Warehouse:
 
         With ``start_over`` the stream is read from its beginning into a table that then replaces the old one.
         """
-        version = self._root / name / _stamp() if start_over else self._ready_for(name, stream.schema)
+        version = self._next_version(name) if start_over else self._ready_for(name, stream.schema)
         writer = stream.writeStream.option("checkpointLocation", (version / "_progress").path)
         writer.trigger(availableNow=True).start(version.path, format="parquet").awaitTermination()
         if start_over:
-            self._publish(name, version, stream.schema, None)
+            self._entry(name).publish(version, stream.schema)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 
@@ -148,20 +147,19 @@ class Warehouse:
         The partitions switch one by one, each as a whole. For a ``batch`` id that was written before, only
         the switch is repeated.
         """
-        if not partitions:
-            return
-        patches = self._version(name) / "_patches"
+        patches = self._entry(name).version() / PATCHES
         suffix = f"-{_batch_name(batch)}"
         patch = patches.find(f"*{suffix}")
-        if patch is None:
+        if patch is None and partitions:
             staged = self._stage(frame, partition_by)
             written = {folder.name for folder in staged.children()}
             wanted = {f"{partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
             for emptied in wanted - written:
                 (staged / emptied).create()
-            patch = patches / f"{_stamp()}{suffix}"
+            patch = patches / f"{new_stamp()}{suffix}"
             staged.move_to(patch)
-        self._switch_partitions(name, patch)
+        if patch:
+            self._entry(name).switch_partitions(patch)
 
     def upsert(
         self,
@@ -184,11 +182,12 @@ class Warehouse:
         self.replace_partitions(name, merged, partition_by, partitions, batch)
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table points to any more. Ask while no job is writing."""
+        """Folders that a warehouse wrote and no table points to any more. Ask while no job is writing."""
         unused = (self._root / "_staging").children()
         for table in self._root.children():
-            current = self._version(table.name).name if self.exists(table.name) else None
-            for version in table.children():
+            versions = [folder for folder in table.children() if STAMP.fullmatch(folder.name)]
+            current = self._entry(table.name).version().name if versions and self.exists(table.name) else None
+            for version in versions:
                 unused += self._replaced_partitions(table.name, version) if version.name == current else [version]
         return [folder.path for folder in unused]
 
@@ -196,84 +195,38 @@ class Warehouse:
         in_use = {tuple(file.split("/")[-3:-1]) for file in self.read(name).inputFiles()}
         return [
             partition
-            for layer in (version, *(version / "_patches").children())
+            for layer in (version, *(version / PATCHES).children())
             for partition in layer.children()
             if "=" in partition.name and (layer.name, partition.name) not in in_use and partition.children()
         ]
 
     def _stage(self, frame: DataFrame, partition_by: str | None = None) -> Folder:
-        staged = self._root / "_staging" / _stamp()
+        staged = self._root / "_staging" / new_stamp()
         frame.write.parquet(staged.path, partitionBy=partition_by)
         return staged
 
-    def _version(self, name: str) -> Folder:
-        """The folder that the catalog has for the table."""
-        described = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()[0]
-        version = Folder(self.spark, json.loads(described)["location"])
-        if not (version / "_definitions").exists():
-            raise ValueError(f"{self.qualified(name)} was made by another tool and is left alone.")
-        return version
+    def _entry(self, name: str) -> TableEntry:
+        return TableEntry(self.spark, self.namespace, name)
 
-    def _publish(self, name: str, version: Folder, schema: StructType, partition_by: str | None) -> None:
-        definition = _definition(schema, partition_by)
-        earlier = _saved_definition(self._version(name)) if self.exists(name) else None
-        _save_definition(version, definition)
-        if earlier == definition and not partition_by:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION {literal(version.path)}")
-        else:
-            self._register(name, version, definition)
-
-    def _register(self, name: str, version: Folder, definition: dict) -> None:
-        """Build the catalog entry under a draft name, so that readers never see it without its partitions."""
-        draft, partition_by = f"{name}_{uuid.uuid4().hex}", definition["partition_by"]
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup true)"
-        columns = StructType.fromJson(definition["schema"]).toDDL()
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(draft)} ({columns}) USING parquet {layout} LOCATION {literal(version.path)}"
-        )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(draft))
-            for patch in (version / "_patches").children():
-                self._switch_partitions(draft, patch)
+    def _next_version(self, name: str) -> Folder:
+        """A new folder for the table, refused before anything is written if another tool made the table."""
         if self.exists(name):
-            # The table is external, so this drops its catalog entry and none of its files.
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(draft)} RENAME TO {name}")
-
-    def _reattach(self, table: Folder) -> None:
-        """Bring back a table that the catalog has forgotten, as an in-memory one does between sessions."""
-        for version in reversed(table.children()):
-            if definition := _saved_definition(version):
-                self._register(table.name, version, definition)
-                return
+            self._entry(name).version()
+        return self._root / name / new_stamp()
 
     def _ready_for(self, name: str, schema: StructType) -> Folder:
         """Create or widen the table so that it can take rows of ``schema``, and return its folder."""
         self.create(name, schema)
-        version = self._version(name)
+        version = self._entry(name).version()
         stored, offered = self.read(name).schema, schema.toNullable()
         for field in offered:
             if field.name in stored.names and field.dataType != stored[field.name].dataType:
                 raise ValueError(f"{name} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
         added = [field for field in offered if field.name not in stored.names]
         if added:
-            self._publish(name, version, StructType(stored.fields + added), None)
+            self._entry(name).publish(version, StructType(stored.fields + added))
         return version
 
-    def _switch_partitions(self, name: str, patch: Folder) -> None:
-        table = self.qualified(name)
-        known = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        additions = []
-        for folder in patch.children():
-            column, _, value = folder.name.partition("=")
-            partition, location = f"PARTITION ({column} = '{value}')", f"LOCATION {literal(folder.path)}"
-            if folder.name in known:
-                self.spark.sql(f"ALTER TABLE {table} {partition} SET {location}")
-            else:
-                additions.append(f"{partition} {location}")
-        if additions:
-            self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
-
 
 def partitions_of(frame: DataFrame, partition_by: str) -> list[Partition]:
     """The partitions that the rows fall into: dates or bucket numbers, so a short list."""
@@ -286,27 +239,5 @@ def in_partitions(partition_by: str, partitions: Sequence[Partition]) -> Column:
     return listed | F.isnull(partition_by) if None in partitions else listed
 
 
-def _definition(schema: StructType, partition_by: str | None) -> dict:
-    plain = StructType()
-    for field in schema.toNullable():
-        plain.add(field.name, field.dataType)
-    return {"schema": plain.jsonValue(), "partition_by": partition_by}
-
-
-def _save_definition(version: Folder, definition: dict) -> None:
-    (version / "_definitions").write_text(f"{_stamp()}.json", json.dumps(definition))
-
-
-def _saved_definition(version: Folder) -> dict | None:
-    folder = version / "_definitions"
-    saved = folder.children()
-    return json.loads(folder.read_text(saved[-1].name)) if saved else None
-
-
-def _stamp() -> str:
-    """A unique name that sorts after those made earlier."""
-    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-
-
 def _batch_name(batch: str | int | None) -> str:
-    return f"batch-{_stamp() if batch is None else batch}"
+    return f"batch-{new_stamp() if batch is None else batch}"

@@ -13,7 +13,8 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # All cores, and a second attempt for a failed task as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",

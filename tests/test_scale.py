@@ -1,12 +1,13 @@
 """Properties of the physical plans and joins that matter on a large cluster."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from callcast.operators.joins import join_lookup, salted_join
 from callcast.plans import inputs
 from callcast.plans.catalog import PLANS
-from callcast.runtime import default_settings
+from callcast.runtime import default_settings, materialize_measured
 from tests.compare import assert_same_rows, values_of
 
 
@@ -40,6 +41,22 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, capsys):
         assert "Broadcast" not in physical_plan(join_lookup(*skewed, ["key"], weight="2"), capsys)
 
 
+def test_tasks_that_die_midway_neither_lose_nor_repeat_rows(spark, warehouse, awkward_dir):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    calls = inputs.bronze(spark, awkward_dir)
+    shaky = calls.repartition(3, "incident_id").mapInArrow(die_once, calls.schema)
+
+    assert warehouse.append("calls", shaky).row_count == calls.count()
+    assert_same_rows(warehouse.read("calls"), calls)
+    stored, (counted,) = materialize_measured(shaky, "count(*)")
+    assert counted == calls.count()
+    assert_same_rows(stored, calls)
+
+
 def test_counting_reads_three_columns_and_pushes_its_filters_into_the_scan(spark, small_dir, capsys):
     plan = physical_plan(inputs.gold(spark, small_dir, inputs.LAST_RUN), capsys)
 

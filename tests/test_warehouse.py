@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from callcast.sources.publishing import TableEntry
 from callcast.sources.warehouse import Warehouse
 from tests.compare import rows_of, values_of
 
@@ -93,7 +94,7 @@ def test_a_partition_can_be_emptied(spark, warehouse):
 def test_a_replay_finishes_a_stopped_switch_without_writing_again(spark, warehouse, monkeypatch):
     warehouse.replace("keyed", keyed(spark, (1, "old", 1)), "part")
     with monkeypatch.context() as patched:
-        patched.setattr(Warehouse, "_switch_partitions", lambda *_: None)
+        patched.setattr(TableEntry, "switch_partitions", lambda *_: None)
         warehouse.upsert("keyed", keyed(spark, (1, "once", 1)), ["key"], "part", batch=7)
     assert values_of(warehouse.read("keyed"), "value") == ["old"]
 
@@ -135,3 +136,9 @@ def test_a_table_of_another_tool_is_left_alone(spark, warehouse):
     with pytest.raises(ValueError, match="another tool"):
         warehouse.replace("theirs", spark.range(5))
     assert values_of(warehouse.read("theirs"), "id") == [0, 1]
+    assert warehouse.unused_folders() == []
+
+
+def test_other_files_at_the_location_are_never_called_unused(spark, tmp_path):
+    (tmp_path / "reports" / "2024").mkdir(parents=True)
+    assert Warehouse(spark, "city_beside_reports", str(tmp_path)).unused_folders() == []
