@@ -47,8 +47,15 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
         feed = partial(FeedClient().pages_since, spark, arguments.feed_url)
     else:
         feed = SavedFeed.open(spark, arguments.feed_dir).pages
-    warehouse = _warehouse(spark, arguments)
-    refresh(warehouse, feed, arguments.today, arguments.strict, arguments.full_refresh, 60 * arguments.retry_minutes)
+    refresh(
+        _warehouse(spark, arguments),
+        feed,
+        arguments.today,
+        strict=arguments.strict,
+        full_refresh=arguments.full_refresh,
+        all_fields=arguments.all_fields,
+        retry_wait_seconds=60 * arguments.retry_minutes,
+    )
 
 
 def _view(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -109,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
     daily.add_argument("--strict", action="store_true", help="accept only the five priority codes")
     daily.add_argument("--full-refresh", action="store_true", help="rebuild silver from the whole raw table")
+    daily.add_argument("--all-fields", action="store_true", help="also store fields beyond the declared ones")
     daily.add_argument("--retry-minutes", type=float, default=15, help="the wait before a failed stage is retried")
 
     view = command("view", _view, "one of the dashboard's two views", tables, result)

@@ -39,16 +39,26 @@ def import_calls(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 
 def ingest(
-    warehouse: Warehouse, feed: Feed, today: date, batch_id: str | None = None, overlap_days: int = OVERLAP_DAYS
+    warehouse: Warehouse,
+    feed: Feed,
+    today: date,
+    batch_id: str | None = None,
+    overlap_days: int = OVERLAP_DAYS,
+    all_fields: bool = False,
 ) -> Appended:
     """Append the recent records whose id is not stored; with a missing or empty table, the last 90 days.
 
     Repeated records and records without an id all go in, and the latter would go in again with the next
-    overlapping pull. A run under a ``batch_id`` that was loaded before appends nothing.
+    overlapping pull. A run under a ``batch_id`` that was loaded before appends nothing. With ``all_fields``,
+    each field beyond the declared ones becomes a text column of the table.
     """
     stored = _stored(warehouse)
     start = pull_start(stored, today, overlap_days)
-    batch = new_records(records(_pages(feed, start)), stored, start)
+    pages = _pages(feed, start)
+    if all_fields:
+        batch = extras_as_columns(new_records(records_with_extras(pages), stored, start))
+    else:
+        batch = new_records(records(pages), stored, start)
     return _append(warehouse, batch, today, batch_id)
 
 
@@ -63,14 +73,6 @@ def ingest_distinct(warehouse: Warehouse, feed: Feed, today: date) -> Appended:
     return _append(warehouse, new_records(identified.distinct(), stored, start), today)
 
 
-def ingest_all_fields(warehouse: Warehouse, feed: Feed, today: date) -> Appended:
-    """Like :func:`ingest`, but a field that the feed has added becomes a new text column of the table."""
-    stored = _stored(warehouse)
-    start = pull_start(stored, today)
-    batch = new_records(records_with_extras(_pages(feed, start)), stored, start)
-    return _append(warehouse, extras_as_columns(batch), today)
-
-
 def backfill(warehouse: Warehouse, pages: DataFrame, today: date) -> Appended:
     """Append the newest record of each unstored incident that is too old for the daily ingest to take."""
     stored = _stored(warehouse)

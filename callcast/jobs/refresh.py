@@ -54,6 +54,7 @@ def refresh(
     today: date,
     strict: bool = False,
     full_refresh: bool = False,
+    all_fields: bool = False,
     retry_wait_seconds: float = 0,
 ) -> int:
     """Ingest the feed, then update silver, gold and the forecasts. Returns the number of rows ingested.
@@ -61,8 +62,9 @@ def refresh(
     A failed ingest ends the job. The later stages are retried without ingesting again, and the whole job can
     be stopped and restarted on the same day with the same result.
     """
-    load = today.isoformat()
-    ingested = 0 if warehouse.has_batch(BRONZE, load) else ingest(warehouse, feed, today, load).row_count
+    load, ingested = today.isoformat(), 0
+    if not warehouse.has_batch(BRONZE, load):
+        ingested = ingest(warehouse, feed, today, load, all_fields=all_fields).row_count
     if not warehouse.exists(BRONZE):
         log.warning("The feed has delivered no calls yet, so there is nothing to refresh")
         return 0

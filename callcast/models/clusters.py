@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callcast.functions.clock import DAY_HOURS, hour_number
 from callcast.runtime import materialize
 
-_AREAS_PER_TASK = 50_000
+_AREAS_PER_TASK, _FEWEST_TASKS = 50_000, 8
 
 
 def daily_profiles(calls: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     if shapes <= clusters:
         return _described(profiles.withColumn("cluster", F.xxhash64("profile")))
     # The seeded start depends on the partitions and their order, so both are made a function of the data.
-    arranged = profiles.repartition(math.ceil(areas / _AREAS_PER_TASK), "patrol_area")
+    arranged = profiles.repartition(max(math.ceil(areas / _AREAS_PER_TASK), _FEWEST_TASKS), "patrol_area")
     points = arranged.sortWithinPartitions("patrol_area").withColumn("features", array_to_vector("profile"))
     points = materialize(points)
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)

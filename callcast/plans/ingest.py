@@ -45,7 +45,7 @@ def ingest_new_fields(
     """The ingest that widens the table for new feed fields; returns how full each column then is."""
     warehouse = inputs.warehouse_with_calls(spark, data_dir, namespace)
     earlier_columns = warehouse.read(BRONZE).columns
-    ingest.ingest_all_fields(warehouse, inputs.pages(spark, data_dir), today)
+    ingest.ingest(warehouse, inputs.pages(spark, data_dir), today, all_fields=True)
     return column_fill(warehouse.read(BRONZE), earlier_columns)
 
 

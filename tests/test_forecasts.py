@@ -120,6 +120,19 @@ def test_planted_trend_and_waves_are_told_apart(spark):
     assert np.allclose(found["y_forecast"], found["trend"] + found["daily"] + found["weekly"])
 
 
+@pytest.mark.parametrize(("usual", "level"), [("4 + pmod(hash(id), 3)", 5), ("int(id % 300 = 0)", 1 / 300)])
+def test_one_flooded_hour_does_not_move_the_forecast(spark, usual, level):
+    flooded = planted(spark, f"if(id = 2900, 1000000, {usual})", 3000)
+    forecast = values_of(additive.forecast(flooded), "y_forecast")
+    assert np.mean(forecast) == pytest.approx(level, rel=0.05, abs=0.01) and np.mean(forecast) > level / 2
+
+
+def test_one_flooded_hour_does_not_move_the_shared_model(spark, tmp_path):
+    flooded = planted(spark, "if(id = 2900, 1000000, 4 + pmod(hash(id), 3))", 3000)
+    forecast = values_of(shared.train_and_forecast(flooded, str(tmp_path / "model")), "y_forecast")
+    assert forecast == pytest.approx([5] * 24, abs=1)
+
+
 def test_the_trend_bends(spark):
     rise_then_level = planted(spark, "least(id, 12 * 168) / 100", 24 * 168)
     assert values_of(additive.forecast(rise_then_level), "y_forecast") == pytest.approx([20.16] * 145, abs=1)

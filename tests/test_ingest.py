@@ -71,8 +71,8 @@ def test_the_distinct_ingest_ends_the_same_after_stops_and_reruns(spark, stocked
 
 def test_new_fields_widen_the_table_and_lose_no_value(spark, stocked):
     first = body(record(1, only_on_stored=1), record(2, Units=10**30, unset=None), record(3, Priority="high"))
-    ingest.ingest_all_fields(stocked, pages(spark, first), TODAY)
-    ingest.ingest_all_fields(stocked, pages(spark, body(record(4, units="many", tags=[1]))), TODAY)
+    ingest.ingest(stocked, pages(spark, first), TODAY, all_fields=True)
+    ingest.ingest(stocked, pages(spark, body(record(4, units="many", tags=[1]))), TODAY, all_fields=True)
 
     table = stocked.read(BRONZE).where("incident_id IS NOT NULL")
     assert table.columns[12:] == ["feed_priority", "units", "tags"]

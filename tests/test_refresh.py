@@ -54,6 +54,13 @@ def test_a_restart_changes_nothing_and_the_next_day_adds_only_new_rows(spark, wa
     assert sizes(warehouse) == [5, 5, 5, 2 * 145]
 
 
+def test_a_field_that_the_feed_adds_flows_into_the_running_silver_table(spark, warehouse, feed):
+    refresh.refresh(warehouse, feed, TODAY, all_fields=True)
+    next_feed = pages(spark, body(record(4, "2024-05-15 23:00") | {"Call.Source": "radio"}))
+    refresh.refresh(warehouse, next_feed, date(2024, 5, 16), all_fields=True)
+    assert values_of(warehouse.read(SILVER), "`call.source`") == [None] * 4 + ["radio"]
+
+
 def test_later_stages_are_retried_twice_without_ingesting_again(warehouse, feed):
     pulls = []
     with stopping(refresh, "publish_forecasts", times=2):
