@@ -4,7 +4,7 @@ import json
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from http.client import HTTPException
 from urllib.parse import urlencode
@@ -72,10 +72,10 @@ class FeedClient:
         return SavedFeed(pulls, pages, page_size=self.page_size)
 
     def resume(self, feed: SavedFeed) -> SavedFeed:
-        """Fetch only the pages that a stopped or failed pull still lacks. Its pulls need their ``url``."""
+        """Fetch only the pages that this client's stopped or failed pulls still lack."""
+        feed = replace(feed, page_size=self.page_size)
         lacking = feed.page_plan().where("status != 'ok'").join(feed.pulls, "pull_id")
-        pages = feed.pages.unionByName(self._fetch_pages(lacking))
-        return SavedFeed(feed.pulls, pages, feed.since, feed.page_size)
+        return replace(feed, pages=feed.pages.unionByName(self._fetch_pages(lacking)))
 
     def pages_since(self, spark: SparkSession, url: str, since: date) -> DataFrame:
         """The pages of one whole pull; raises :class:`IncompletePull` if its count or a page failed."""

@@ -54,8 +54,9 @@ class SavedFeed:
         cls, spark: SparkSession, folder: str, since: date | None = None, page_size: int = PAGE_SIZE
     ) -> SavedFeed:
         """The replies in a folder's ``feed_pulls`` and ``feed_pages`` tables."""
-        pulls, pages = (read_table(spark, folder, name) for name in ("feed_pulls", "feed_pages"))
-        return cls(pulls, pages, since, page_size)
+        # Pulls keep any further columns, such as the address that resuming them needs.
+        pulls = read_table(spark, folder, "feed_pulls", as_stored=True)
+        return cls(pulls, read_table(spark, folder, "feed_pages"), since, page_size)
 
     def save(self, folder: str) -> None:
         """Write the replies to a new folder that :meth:`open` can read."""

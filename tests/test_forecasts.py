@@ -218,6 +218,7 @@ def test_sql_forecasts_a_single_series_and_rejects_bad_calls(spark):
         return spark.sql(statement + ")", series=series)
 
     assert values_of(forecast("'y'"), "y_forecast") == pytest.approx([3, 3])
+    assert values_of(forecast("'y', group_col => struct('key')"), "key") == ["a", "a"]
     with pytest.raises(AnalysisException, match="no columns"):
         forecast("'missing'")
     with pytest.raises(AnalysisException, match="global_cap"):

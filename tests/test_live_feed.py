@@ -9,6 +9,7 @@ import pytest
 
 from callcast.sources.feed import records
 from callcast.sources.live import FeedClient, IncompletePull, http_get
+from callcast.sources.pulls import SavedFeed
 from tests.compare import values_of
 from tests.made_up import ms
 
@@ -95,12 +96,12 @@ def test_a_lasting_failure_is_not_taken_for_a_whole_pull(spark, log, offset):
         client.pages_since(spark, ADDRESS, SINCE)
 
 
-def test_resuming_fetches_only_what_is_lacking(log, one_slice):
+def test_resuming_a_saved_pull_fetches_only_what_is_lacking(spark, log, one_slice, tmp_path):
     client = FeedClient(service(log, 25, failures={10: 3}), page_size=10, pause_seconds=0)
-    stopped = client.pull(one_slice)
+    client.pull(one_slice).save(str(tmp_path))
     asked_before = len(requests_in(log))
 
-    resumed = client.resume(stopped)
+    resumed = client.resume(SavedFeed.open(spark, str(tmp_path)))
 
     assert [request["offset"] for request in requests_in(log)[asked_before:]] == [10]
     assert values_of(resumed.scan(), "incident_id") == list(range(25))

@@ -1,11 +1,11 @@
 """Cleaning, panels and dashboard figures on cases small enough to work out by hand."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from callcast.functions.clock import HOUR_MS
+from callcast.functions.clock import DAY_MS, HOUR_MS
 from callcast.jobs import upkeep
 from callcast.operators import dashboard, series, serving
 from callcast.operators.cleaning import clean_calls
@@ -77,6 +77,14 @@ def test_two_months_before_the_end_of_april_start_on_the_last_day_of_february(sp
     assert values_of(actuals, "call_hour") == [at("2024-02-29"), at("2024-04-30 23:00")]
 
 
+@pytest.mark.parametrize("silent_days", [0, 6, 7, 200])
+def test_skipping_old_calls_never_changes_the_actuals(spark, silent_days):
+    # July and August are the longest two months in a row.
+    last_call, today = ms("2023-09-01"), date(2023, 9, 2) + timedelta(days=silent_days)
+    silver = clean_calls(bronze(spark, [call(day, last_call - day * DAY_MS) for day in range(100)]))
+    assert serving.actuals_from_calls(silver, today).count() == 63
+
+
 def test_the_prior_week_has_one_more_hour_and_high_priority_counts_rows_by_default(spark):
     steady = actuals_of(spark, [call(1, ms("2024-04-10") + hour * HOUR_MS, priority="4") for hour in range(360)] * 2)
 
