@@ -77,7 +77,7 @@ def hot_spots(calls: DataFrame, cell_metres: int = 250, density: float = 2.0) ->
 
 
 def _edges(shapes: DataFrame) -> DataFrame:
-    """The rings' edges, without the level ones, which no ray crosses."""
+    """The rings' edges, without the level ones, which no ray crosses, and those whose height is not a number."""
     following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
     edge = "struct(get(p, 0) AS x1, get(p, 1) AS y1, get(q, 0) AS x2, get(q, 1) AS y2)"
     return (
@@ -86,7 +86,7 @@ def _edges(shapes: DataFrame) -> DataFrame:
         .selectExpr("*", "monotonically_increasing_id() AS polygon_id")
         .selectExpr("district", "polygon_id", "posexplode(polygon) AS (ring_no, ring)")
         .selectExpr("district", "polygon_id", "ring_no", f"inline(zip_with(ring, {following}, (p, q) -> {edge}))")
-        .where("y1 != y2")
+        .where("y1 != y2 AND abs(y2 - y1) < double('inf')")
     )
 
 

@@ -1,6 +1,8 @@
 """The ingest and merge jobs over several runs."""
 
+import random
 from datetime import date
+from itertools import groupby
 
 import pytest
 
@@ -8,6 +10,7 @@ from callcast.jobs import ingest, merge
 from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import gold_counts
 from callcast.operators.ingest import not_stored, pull_start
+from callcast.operators.versions import version_history
 from callcast.schema import BRONZE
 from callcast.sources.folders import Folder
 from callcast.sources.warehouse import Warehouse
@@ -110,6 +113,21 @@ def test_merging_incidents_moves_corrected_rows_and_survives_stops_and_reruns(sp
     assert january and set(january) < set(merged.inputFiles())
 
 
+def test_versions_of_an_incident_that_changes_all_the_time_are_numbered_without_gaps(spark):
+    dice = random.Random(8)
+    seen = sorted({(dice.randrange(3000), dice.choice("1112")) for _ in range(400)})
+    sightings = spark.createDataFrame(seen, "second int, priority string").selectExpr(
+        "timestamp_seconds(second) AS seen_at", "7 AS incident_id", "priority", "double(NULL) AS council_district"
+    )
+    starts = [next(run) for _, run in groupby(seen, key=lambda sighting: sighting[1])]
+    ends = [second for second, _ in starts[1:]] + [None]
+
+    found = version_history(sightings.union(sightings)).selectExpr(
+        "version_no", "unix_seconds(valid_from)", "priority", "unix_seconds(valid_to)"
+    )
+    assert rows_of(found) == [(number, *start, end) for number, (start, end) in enumerate(zip(starts, ends), 1)]
+
+
 def test_merging_gold_equals_a_rebuild_and_leaves_other_dates_as_stored(spark, warehouse):
     stored = bronze(spark, [call(1, "2024-04-10 08:00"), call(2, "2024-04-30 09:10"), call(3, "2024-05-01 07:00")])
     batch = bronze(spark, [call(4, "2024-04-30 09:20"), call(5, "2024-05-15 00:00")])

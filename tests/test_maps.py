@@ -10,11 +10,12 @@ from callcast.functions.clock import MINUTE_MS
 from callcast.jobs.maps import SKIPPED_BOUNDARIES, load_boundaries
 from callcast.operators.components import connected_components
 from callcast.operators.events import linked_events
+from callcast.operators.spatial import locate
 from callcast.plans.dashboard_sql import DISTRICT_SUMMARY
 from callcast.plans.maps import district_map_features
 from callcast.sources.dataset import read_table
 from tests.compare import assert_matches_sql, rows_of
-from tests.made_up import bronze, call, collection, feature, ms, position, square
+from tests.made_up import bronze, call, collection, feature, frame, ms, position, square
 
 
 def least_connected(edges) -> dict[int, int]:
@@ -67,6 +68,16 @@ def test_exported_features_carry_the_figures_and_every_point_in_degrees(spark, d
     assert sorted(lines) == sorted(row[-1] for row in rows)
 
 
+def test_a_shape_with_unusable_points_does_not_spoil_the_others(spark):
+    # The first outline is broken on purpose for the test.
+    broken = [[50.0, 50.0], [60.0, np.nan], [70.0], None, [80.0, np.inf], [50.0, 50.0]]
+    shapes = [{"district": "D1", "coordinates": [[broken]]}, {"district": "D2", "coordinates": [[square(0, 0, 20)]]}]
+    calls = bronze(spark, [call(1, **position(5, 5)), call(2, **position(55, 55)), call(3)])
+
+    found = locate(calls, frame(spark, "district_boundaries", shapes), "found")
+    assert rows_of(found.select("incident_id", "found")) == [(1, "D2"), (2, None), (3, None)]
+
+
 @pytest.mark.parametrize("edges_per_task", [60, 10_000])
 def test_components_of_chains_stars_and_scattered_edges(spark, edges_per_task):
     dice = random.Random(4)

@@ -5,6 +5,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from callcast.models import call_rates, clusters, priority
 from callcast.operators.cleaning import clean_calls
@@ -82,6 +83,11 @@ def test_there_are_as_many_clusters_as_the_profiles_allow(spark, shapes):
     assert_same_rows(clusters.cluster_profiles(profiles.repartition(7)), found)
 
 
+def test_clusters_that_k_means_leaves_empty_are_filled(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "KMeans", lambda **options: KMeans(**options | {"k": 2}))
+    assert set(values_of(analysis.area_profile_clusters(spark, small_dir), "cluster_no")) == {1, 2, 3, 4}
+
+
 @pytest.mark.parametrize("data_dir", ["small", "medium"], indirect=True)
 def test_priorities_are_predicted_as_well_as_by_the_commonest_per_kind(spark, data_dir):
     imputation = priority.impute_priorities(inputs.bronze(spark, data_dir), HOLDOUT_START)
