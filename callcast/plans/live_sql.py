@@ -36,9 +36,10 @@ STREAM_REPEAT_CALLS = """
 WITH calls AS (
     SELECT location_id, called_at, incident_id,
            called_at - lag(called_at) OVER (PARTITION BY location_id ORDER BY called_at) AS pause
-    FROM incidents_bronze WHERE location_id IS NOT NULL AND called_at IS NOT NULL AND incident_id IS NOT NULL),
+    FROM (SELECT DISTINCT location_id, called_at, incident_id FROM incidents_bronze)
+    WHERE location_id IS NOT NULL AND called_at IS NOT NULL AND incident_id IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 900000) OVER (PARTITION BY location_id ORDER BY called_at) AS burst FROM calls)
+    SELECT *, sum(if(pause > 900000, 1, 0)) OVER (PARTITION BY location_id ORDER BY called_at) AS burst FROM calls)
 SELECT location_id, epoch_ms(min(called_at)) AS first_call, epoch_ms(max(called_at)) AS last_call,
        count(DISTINCT incident_id) AS incidents
 FROM numbered GROUP BY location_id, burst HAVING incidents >= 2
