@@ -35,17 +35,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labelled.selectExpr("node", "coalesce(top, root) AS component"))
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-    pairs = places.reshape(-1, 2)
-    root = np.arange(len(nodes))
+def least_roots(count: int, pairs: np.ndarray) -> np.ndarray:
+    """Within one task: for each of the nodes 0 to ``count - 1``, the least one that ``pairs`` connect it to."""
+    root = np.arange(count)
     while len(pairs):
         np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
         while not np.array_equal(root, root[root]):
             root = root[root]
         pairs = root[pairs]
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    return root
+
+
+def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
+    if ends:
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "component": nodes[least_roots(len(nodes), places.reshape(-1, 2))]})
