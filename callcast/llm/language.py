@@ -19,6 +19,8 @@ _VERDICT = "lang_pred string, score double, margin double, rejected boolean"
 _EXCERPT_CHARACTERS = 512
 # Long texts are compressed in parts, or they would soon copy from themselves more than from the dictionary.
 _PART_BYTES = 2048
+# Without something to gain on, zstandard stores a short text as it is, at one size for all languages.
+_PADDING = bytes(64)
 # Each byte that a language saves over another multiplies its odds by about 1.3.
 _BYTES_PER_NAT = 4.0
 
@@ -106,6 +108,6 @@ def _compressed_sizes(column: pa.Array, compressors: list[zstandard.ZstdCompress
     data, offsets = flat_bytes(pc.utf8_lower(column))
     counts = -(-np.diff(offsets) // _PART_BYTES)
     starts = (np.repeat(offsets[:-1], counts) + _PART_BYTES * ranges(0, counts)).tolist()
-    parts = [data[start:end].tobytes() for start, end in zip(starts, [*starts[1:], len(data)])]
+    parts = [data[start:end].tobytes() + _PADDING for start, end in zip(starts, [*starts[1:], len(data)])]
     sizes = (np.array([len(each.compress(part)) for part in parts], np.int64) for each in compressors)
     return np.column_stack([sums(by_part, offsets_of(counts)) for by_part in sizes])

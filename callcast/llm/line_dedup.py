@@ -77,9 +77,10 @@ def _ranked_lines(docs: DataFrame) -> DataFrame:
     hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
     own_level = f"shiftright(levels[int((h & {slots - 1}) >> 3)], int(h & 7) << 3)"
     ranks = f"sort_array(transform(hashes, h -> ({own_level} << {_HASH_BITS}) | (h >>> {64 - _HASH_BITS})))"
-    hashed = lines.select(*_LINE, hashes.alias("hashes"), table.alias("levels"))
+    # The optimizer folds these two steps into one, so the table is looked into and never copied into a row.
+    ranked = lines.select(*_LINE, hashes.alias("hashes"), table.alias("levels")).withColumn("ranks", F.expr(ranks))
     # Exploding one element makes Spark compute the array once, however often it is used.
-    return hashed.select(*_LINE, F.explode(F.array(F.expr(ranks))).alias("ranks")).where("size(ranks) > 0")
+    return ranked.select(*_LINE, F.explode(F.array("ranks")).alias("ranks")).where("size(ranks) > 0")
 
 
 def _describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFrame:

@@ -18,13 +18,13 @@ import numpy as np
 
 MAGIC = b"CTB1"
 _HEADER = "<4s4I"
-_LANE_IDS, _MAX_LANES = 512, 8192
-_FREQUENCY_BITS, _WEIGHT_BITS, _CONTEXT_BITS, _CONFIDENCE_BITS = 20, 10, 20, 3
+_LANE_IDS, _MAX_LANES = 384, 8192
+_FREQUENCY_BITS, _WEIGHT_BITS, _CONTEXT_BITS, _CONFIDENCE_BITS = 20, 10, 18, 3
 MAX_VOCABULARY = 2 ** (_FREQUENCY_BITS - 1)
 _SURE = 2**_CONFIDENCE_BITS - 1
 _TOTAL_BITS, _WORD_BITS = np.uint64(_FREQUENCY_BITS + _WEIGHT_BITS), np.uint64(32)
 _LEAST_RANGE, _FULL_RANGE = np.uint64(2**32), np.uint64(2**64 - 1)
-_REFRESH_STEPS = 128
+_EARLY_REFRESHES, _REFRESH_STEPS = (1, 4, 16), 128
 
 
 class DamagedBlock(ValueError):
@@ -37,7 +37,7 @@ def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
         raise ValueError(f"Ids must lie within a vocabulary of at most {MAX_VOCABULARY}.")
     lanes = min(max(len(ids) // _LANE_IDS, 1), _MAX_LANES)
     steps = -(-len(ids) // lanes)
-    by_step = np.ascontiguousarray(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T)
+    by_step = np.ascontiguousarray(np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T, np.int32)
 
     model = _Mixture(vocabulary_size, lanes)
     low, width, carry = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE), np.zeros(lanes, bool)
@@ -51,7 +51,7 @@ def encode(ids: np.ndarray, vocabulary_size: int) -> bytes:
         width[which] <<= _WORD_BITS
 
     for step_ids in by_step:
-        start, size = model.accept(step_ids.astype(np.int64))
+        start, size = model.accept(step_ids)
         unit = width >> _TOTAL_BITS
         skipped = unit * start
         low += skipped
@@ -85,7 +85,7 @@ def decode(block: bytes) -> np.ndarray:
     by_step = np.empty((-(-count // lanes), lanes), "<u4")
     for step in range(len(by_step)):
         unit = width >> _TOTAL_BITS
-        by_step[step] = step_ids = model.ids_at((code // unit).view(np.int64))
+        by_step[step] = step_ids = model.ids_at((code // unit).astype(np.int32))
         start, size = model.accept(step_ids)
         code -= unit * start
         width = unit * size
@@ -107,13 +107,14 @@ class _Guesser:
         self._table = np.zeros(contexts, np.int32)
 
     def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._table.take(contexts).astype(np.int64)
+        self._contexts, self._entries = contexts, self._table.take(contexts)
         self.guess, self.confidence = self._entries >> _CONFIDENCE_BITS, self._entries & _SURE
 
     def learn(self, ids: np.ndarray, hit: np.ndarray) -> None:
-        missed = ~hit
-        adjusted = self._entries + (hit & (self.confidence < _SURE)) - missed
-        self._table[self._contexts] = np.where(missed & (self.confidence == 0), ids << _CONFIDENCE_BITS, adjusted)
+        confidence = np.minimum(self.confidence + 2 * hit - 1, _SURE)
+        # A confidence of -1 makes the entry -1 too, and its sign then selects the new guess without a branch.
+        entries = (self._entries & ~_SURE) | confidence
+        self._table[self._contexts] = entries ^ ((confidence >> 31) & ~(ids << _CONFIDENCE_BITS))
 
 
 class _Mixture:
@@ -136,39 +137,41 @@ class _Mixture:
     def ids_at(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
         if self._id_by_point is None:
-            self._id_by_point = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
+            every_id = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
+            self._id_by_point = np.repeat(every_id, self._frequencies)
         one, two = self._first.guess, self._second.guess
         two_first = two < one
         start1 = self._weight0 * self._starts.take(one) + self._mass2 * two_first
         start2 = self._weight0 * self._starts.take(two) + self._mass1 * ~two_first
-        within1 = np.minimum(np.maximum(points - start1, 0), self._mass1)
-        within2 = np.minimum(np.maximum(points - start2, 0), self._mass2)
-        return self._id_by_point.take((points - within1 - within2) // self._weight0).astype(np.int64)
+        within1 = np.minimum(np.maximum(points, start1) - start1, self._mass1)
+        within2 = np.minimum(np.maximum(points, start2) - start2, self._mass2)
+        return self._id_by_point.take((points - within1 - within2) // self._weight0).astype(np.int32)
 
     def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the interval of each lane's id; the model then learns the ids and moves on."""
-        one, two = self._first.guess, self._second.guess
-        hit1, hit2 = one == ids, two == ids
-        start = self._weight0 * self._starts.take(ids) + self._mass1 * (one < ids) + self._mass2 * (two < ids)
-        size = self._weight0 * self._frequencies.take(ids) + self._mass1 * hit1 + self._mass2 * hit2
+        one, two, places = self._first.guess, self._second.guess, ids.astype(np.int64)
+        hit1, hit2 = (one == ids).astype(np.int32), (two == ids).astype(np.int32)
+        start = self._weight0 * self._starts.take(places) + self._mass1 * (one < ids) + self._mass2 * (two < ids)
+        size = self._weight0 * self._frequencies.take(places) + self._mass1 * hit1 + self._mass2 * hit2
 
         self._first.learn(ids, hit1)
         self._second.learn(ids, hit2)
-        self._unlearned.append((ids, (self._situation << 2) | (hit1.view(np.uint8) + 2 * hit2.view(np.uint8))))
+        self._unlearned.append((places, 4 * self._situation + 2 * hit2 + hit1))
         self._steps += 1
-        if self._steps.bit_count() == 1 or self._steps % _REFRESH_STEPS == 0:
+        if self._steps in _EARLY_REFRESHES or self._steps % _REFRESH_STEPS == 0:
             self._refresh()
-        self._predict(ids)
-        return start.view(np.uint64), size.view(np.uint64)
+        self._predict(places)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
-    def _predict(self, ids: np.ndarray) -> None:
+    def _predict(self, last: np.ndarray) -> None:
         first, second = self._first, self._second
-        first.look_up(ids)
-        second.look_up((((self._last * 0x9E3779B1) >> 12) + ids) & (2**_CONTEXT_BITS - 1))
-        self._last = ids
+        first.look_up(last)
+        second.look_up((((self._last * 0x9E3779B1) >> 12) + last) & (2**_CONTEXT_BITS - 1))
+        self._last = last
         confidences = (first.confidence << _CONFIDENCE_BITS) | second.confidence
         self._situation = (confidences << 1) | (first.guess == second.guess)
-        self._weight0, self._mass1, self._mass2 = (weights.take(self._situation) for weights in self._weights)
+        self._mass1, self._mass2 = self._masses.take(self._situation, axis=1)
+        self._weight0 = 2**_WEIGHT_BITS - ((self._mass1 + self._mass2) >> _FREQUENCY_BITS)
 
     def _refresh(self) -> None:
         """Bring the order-0 frequencies and the weights up to date, which is too dear to do at every step."""
@@ -178,11 +181,10 @@ class _Mixture:
             self._outcomes += np.bincount(outcomes, minlength=self._outcomes.size).reshape(-1, 4)
             self._unlearned = []
         smoothed = 16 * self._counts + 1
-        self._frequencies = 1 + smoothed * (2**_FREQUENCY_BITS - len(smoothed)) // smoothed.sum()
-        self._starts = np.cumsum(self._frequencies) - self._frequencies
+        self._frequencies = (1 + smoothed * (2**_FREQUENCY_BITS - len(smoothed)) // smoothed.sum()).astype(np.int32)
+        self._starts = np.cumsum(self._frequencies, dtype=np.int32) - self._frequencies
         self._id_by_point = None
 
-        neither, only1, only2, both = self._outcomes.T
-        seen = neither + only1 + only2 + both
-        weight1, weight2 = (hits * (2**_WEIGHT_BITS - 1) // seen for hits in (only1, only2 + both))
-        self._weights = 2**_WEIGHT_BITS - weight1 - weight2, weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
+        _, only1, only2, both = self._outcomes.T
+        weights = np.stack([only1, only2 + both]) * (2**_WEIGHT_BITS - 1) // self._outcomes.sum(axis=1)
+        self._masses = (weights << _FREQUENCY_BITS).astype(np.int32)

@@ -35,12 +35,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     ids, so a very long text makes a larger one. ``tokenizer_file`` is read where the application starts.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    tokenizer = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives the task one core; the tokenizer would start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = TextEncoder(definition.value)
+        # A Python worker keeps a broadcast value from task to task, and with it the words that the encoder knows.
+        if "encoder" not in tokenizer.value:
+            tokenizer.value["encoder"] = TextEncoder(tokenizer.value["definition"])
+        encoder = tokenizer.value["encoder"]
         for number, (doc_ids, lengths, ids) in enumerate(_gather(batches, encoder, end_id, block_ids)):
             yield pa.record_batch(
                 {
@@ -58,6 +61,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     ranged = texts(docs).withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
     blocks = ranged.sortWithinPartitions(*order).mapInArrow(encode_part, BLOCKS_SCHEMA)
     blocks.write.options(**_WRITE_OPTIONS).parquet(f"{path}/blocks")
+    tokenizer.destroy()
     release_shuffles(spark)
 
     sizes = spark.read.schema(BLOCKS_SCHEMA).parquet(f"{path}/blocks").select("part", "block", "n_ids")
@@ -87,7 +91,7 @@ def _gather(
         held.clear()
         return pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
 
-    for rows in slices(batches, 2 * block_ids):
+    for rows in slices(batches, 4 * block_ids):
         ids, offsets = encoder.encode(rows["text"])
         held.append((rows["doc_id"], np.diff(offsets).astype(np.int64) + 1, np.insert(ids, offsets[1:], end_id)))
         if sum(len(part) for *_, part in held) >= block_ids:

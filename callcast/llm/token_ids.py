@@ -11,16 +11,14 @@ from callcast.llm.arrays import cut, flat_bytes, lists, offsets_of, row_ranges
 from callcast.llm.words import is_space
 
 _REMEMBERED_BYTES = 2**25
-_CALL_BYTES = 2**14
-# Bytes that may begin white space in UTF-8: the ASCII controls, the space, and four lead bytes.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_CALL_BYTES = 2**12
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, special tokens being ordinary text.
 
-    A plain byte-level BPE always starts a token at the last white space before a word, and looks no further
-    back. Texts are therefore cut at those places, and the ids of each distinct cut are remembered. Any other kind
+    A plain byte-level BPE always starts afresh at the last white space before a word, and at punctuation after a
+    letter. Texts are therefore cut at those places, and the ids of each distinct cut are remembered. Any other kind
     of tokenizer gets the texts whole.
     """
 
@@ -43,8 +41,9 @@ class TextEncoder:
             return found.values.to_numpy(), found.offsets.to_numpy()
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = _before_word(data[:-1], data[1:])
+        is_cut[:-2] = _before_word(data[:-1], data[1:])
         is_cut[offsets[1:] - 1] = False
+        is_cut[1:-1] |= _between(data[:-1], "a", "z") & _between(data[1:], "!", "/")
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut(data, cuts, pa.string()).dictionary_encode()
@@ -63,7 +62,7 @@ class TextEncoder:
         return self._ids.take(coded.indices[known:])
 
     def _ask(self, words: pa.Array) -> pa.ListArray:
-        """Words that begin at a cut can be joined without changing their tokens; those that begin a text cannot."""
+        """Words that begin with their white space can be joined without changing their tokens, which saves calls."""
         data, offsets = flat_bytes(words)
         starts = offsets[:-1]
         joinable = (np.diff(offsets) > 1) & _before_word(data[starts], data[np.minimum(starts + 1, len(data) - 1)])
@@ -82,7 +81,12 @@ class TextEncoder:
 
 
 def _before_word(these: np.ndarray, following: np.ndarray) -> np.ndarray:
-    return is_space(these) & ~_MAY_BE_SPACE[following]
+    """White space before a byte that cannot begin more of it, as the controls and four UTF-8 lead bytes can."""
+    return is_space(these) & (following > 0x20) & (following != 0xC2) & ~_between(following, "\xe1", "\xe3")
+
+
+def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
+    return (data >= ord(first)) & (data <= ord(last))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A logistic model over words gives each sentence a chance ``p`` of being toxic, and the document's chance is their
-noisy-or, ``1 - (1 - leak) * prod(1 - p)``. Only documents have labels. The fit must blame some sentence for each
-toxic one, and so learns to locate the offending sentences. ``leak`` absorbs labels that no sentence explains.
+A logistic model over its words gives each sentence a chance ``p`` of being toxic. The document's chance
+is their noisy-or, ``1 - (1 - leak) * prod(1 - p)``. Only documents have labels. The fit must blame some sentence for
+each toxic one, and so learns to locate the offending sentences. ``leak`` absorbs labels that no sentence explains.
 """
 
 from dataclasses import dataclass
@@ -18,7 +18,11 @@ from callcast.llm.tables import hash_sample, store, texts
 from callcast.llm.words import is_space, plain_words
 
 _SCORES = "doc_id bigint, score double, n_sentences int, offending array<struct<place int, text string, score double>>"
-_STEPS, _STEP_SIZE, _L1, _L2 = 600, 0.1, 0.02, 0.002
+_STEPS, _STEP_SIZE = 800, 0.1
+# The fit starts from the belief that one plain sentence in this many is toxic, or sheer length would condemn a text.
+_HARMLESS_SENTENCES = 1e6
+# Insults come together, so few of them would explain all labels. This pull keeps the others until they are refuted.
+_USUAL_WEIGHT, _PULL = 16.0, 0.001
 
 
 @dataclass(frozen=True)
@@ -139,7 +143,7 @@ def _maximise(
     marked, sentences = np.unique(sentences, return_inverse=True)
     bag = np.searchsorted(sentence_offsets, marked, side="right") - 1
     plain = np.diff(sentence_offsets) - np.bincount(bag, minlength=len(toxic))
-    values = np.array([*np.full(n_features, 3.0), -7.0, -4.0])
+    values = np.array([*np.full(n_features, _USUAL_WEIGHT / 4), -np.log(_HARMLESS_SENTENCES), -4.0])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         weights, bias, leak = values[:-2], values[-2], values[-1]
@@ -147,8 +151,8 @@ def _maximise(
         hazard = _softplus(leak) + plain * _softplus(bias) + np.bincount(bag, _softplus(odds), len(toxic))
         by_hazard = np.where(toxic == 1, np.exp(-hazard) / -np.expm1(-hazard), -1.0)
         by_odds = by_hazard[bag] * _sigmoid(odds)
-        by_weights = np.bincount(features, by_odds[sentences], n_features) - _L1 - _L2 * weights
-        by_bias = by_odds.sum() + by_hazard @ plain * _sigmoid(bias)
+        by_weights = np.bincount(features, by_odds[sentences], n_features) + _PULL * (_USUAL_WEIGHT - weights)
+        by_bias = 1 + by_odds.sum() + (by_hazard @ plain - _HARMLESS_SENTENCES) * _sigmoid(bias)
         slope = np.append(by_weights, [by_bias, by_hazard.sum() * _sigmoid(leak)])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         values += _STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
