@@ -41,6 +41,8 @@ def release_shuffles(spark: SparkSession) -> None:
 
     Spark learns that a shuffle is unused from the garbage collector, which it otherwise calls twice an hour.
     """
+    # Spark's listeners hold on to the plan of the last query until there is another.
+    spark.range(0).collect()
     spark.sparkContext._jvm.System.gc()
 
 
