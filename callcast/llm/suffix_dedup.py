@@ -51,12 +51,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_suffixes: int =
         for records in _in_bulk(_suffixes(batches, min_bytes, common.value)):
             yield _parcels(records, splitters.value)
 
-    def search(bucket: pa.Table) -> pa.Table:
-        unpacked = b"".join(zstandard.decompress(parcel.as_py()) for parcel in bucket["parcel"])
-        return repeated_windows(np.frombuffer(unpacked, record_type(min_bytes)), min_bytes)
+    def search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if unpacked := b"".join(zstandard.decompress(parcel.as_py()) for rows in bucket for parcel in rows["parcel"]):
+            yield from repeated_windows(np.frombuffer(unpacked, record_type(min_bytes)), min_bytes).to_batches()
 
-    buckets = docs.mapInArrow(deal, "bucket bigint, parcel binary").groupBy("bucket")
-    findings = store(buckets.applyInArrow(search, FINDINGS_SCHEMA))
+    buckets = docs.mapInArrow(deal, "bucket int, parcel binary").repartitionById(len(splitters.value) + 1, "bucket")
+    findings = store(buckets.mapInArrow(search, FINDINGS_SCHEMA))
     release_shuffles(docs.sparkSession)
 
     at_ends = findings.where(F.col("window").isNotNull())
@@ -172,7 +172,7 @@ def _parcels(records: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
     names, firsts = np.unique(buckets[order], return_index=True)
     compressor = zstandard.ZstdCompressor(level=3)
     parcels = [compressor.compress(records.take(rows).tobytes()) for rows in np.split(order, firsts[1:])]
-    return pa.record_batch({"bucket": names, "parcel": parcels})
+    return pa.record_batch({"bucket": names.astype(np.int32), "parcel": parcels})
 
 
 def _cut_out(rows: pa.RecordBatch) -> dict:
