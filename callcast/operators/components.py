@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from callcast.runtime import materialize, materialize_measured
 
 EDGES_PER_TASK = 250_000
+_ROOTS = "node bigint, component bigint"
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -22,12 +23,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """
     edges, (edge_count,) = materialize_measured(edges.where("a != b").select("a", "b").distinct(), "count(*)")
     tasks = max(math.ceil(edge_count / edges_per_task), 1)
-    # Ranges keep a node's neighbours together, yet split a node that has very many of them.
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(tasks, "a", "b")
-    rooted = both_ways.mapInArrow(_local_roots, "node bigint, component bigint")
     if tasks == 1:
-        return materialize(rooted)
+        return materialize(edges.coalesce(1).mapInArrow(_local_roots, _ROOTS))
 
+    # Ranges keep a node's neighbours together, yet split a node that has very many of them.
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").repartitionByRange(tasks, "a", "b")
+    rooted = both_ways.mapInArrow(_local_roots, _ROOTS)
     # A node has one root per task at most.
     roots = materialize(rooted.groupBy("node").agg(F.expr("collect_set(component) AS roots")))
     merged = connected_components(roots.selectExpr("array_min(roots) AS a", "explode(roots) AS b"), edges_per_task)
