@@ -57,13 +57,17 @@ def near_duplicates(
     originals = filled.where("doc_id = original").select("doc_id", load.alias("load"), "tokens")
 
     pools = _pools(_leaves(originals, threshold, recall))
+    release_shuffles(docs.sparkSession)
+    pooled = store(docs.join(pools.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi"))
+    release_shuffles(docs.sparkSession)
+
     # The first document joins every cell of its pool, which ties the cells' components together.
     cells = pools.select(F.xxhash64("pool", _cell("total")).alias("cell"), F.explode(F.array("doc_id", "pool")))
-    links = _compare(cells.toDF("cell", "doc_id"), docs, shingle_words, threshold)
+    links = _compare(cells.toDF("cell", "doc_id"), pooled, shingle_words, threshold)
     components = connected_components(links)
     crowded = pools.where("total > 1")
     if not crowded.isEmpty():
-        links = links.union(_compare(_open_cells(crowded, components), docs, shingle_words, threshold))
+        links = links.union(_compare(_open_cells(crowded, components), pooled, shingle_words, threshold))
         components = connected_components(links)
 
     labels = filled.select("doc_id", "original").join(components.toDF("original", "component"), "original", "left")
@@ -176,9 +180,6 @@ def _compare(cells: DataFrame, docs: DataFrame, shingle_words: int, threshold: f
             if (linked := roots != doc_ids).any():
                 yield pa.record_batch({"a": doc_ids[linked], "b": roots[linked]})
 
-    release_shuffles(docs.sparkSession)
     wanted = cells.groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
     fetched = docs.join(wanted.hint("shuffle_hash"), "doc_id").select(F.explode("cells").alias("cell"), *docs.columns)
-    links = store(fan_out(fetched, "cell").sortWithinPartitions("cell", "doc_id").mapInArrow(compare, "a long, b long"))
-    release_shuffles(docs.sparkSession)
-    return links
+    return store(fan_out(fetched, "cell").sortWithinPartitions("cell", "doc_id").mapInArrow(compare, "a long, b long"))
