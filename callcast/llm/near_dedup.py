@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 
 from callcast.llm import chosen_path
 from callcast.llm.arrays import cut, flat_bytes, map_slices, owners, slices
-from callcast.llm.tables import one_per_id, release_shuffles, store, texts
+from callcast.llm.tables import join_summary, one_per_id, release_shuffles, store, texts
 from callcast.operators.components import connected_components
 from callcast.runtime import fan_out
 
@@ -52,7 +52,7 @@ def near_duplicates(
     docs = one_per_id(texts(docs))
     sketches = store(map_slices(docs, lambda rows: _sketch(rows, shingle_words), _SKETCH))
     filled = sketches.where("n_shingles > 0")
-    filled = store(filled.join(filled.groupBy(_SAME_SET).agg(F.min("doc_id").alias("original")), _SAME_SET))
+    filled = store(join_summary(filled, filled.groupBy(_SAME_SET).agg(F.min("doc_id").alias("original")), _SAME_SET))
     load = F.least(F.greatest(F.col("n_shingles") / cell_shingles, F.lit(1 / cell_docs)), F.lit(0.5))
     originals = filled.where("doc_id = original").select("doc_id", load.alias("load"), "tokens")
 
@@ -121,13 +121,13 @@ def _descend(waiting: DataFrame, levels: int, threshold: float) -> DataFrame:
 
     members = waiting.mapInArrow(branch, "doc_id bigint, load double, node bigint")
     nodes = members.groupBy("node").agg(_total(), F.min("doc_id").alias("pool"), F.max("doc_id").alias("last"))
-    return store(members.join(nodes.where("pool < last").drop("last").hint("shuffle_hash"), "node"))
+    return store(join_summary(members, nodes.where("pool < last").drop("last"), "node"))
 
 
 def _pools(members: DataFrame) -> DataFrame:
     """The distinct ``members`` of each pool, with the pool's ``total`` load."""
     members = members.distinct()
-    return store(members.join(members.groupBy("pool").agg(_total()), "pool"))
+    return store(join_summary(members, members.groupBy("pool").agg(_total()), "pool"))
 
 
 def _total() -> Column:
@@ -147,9 +147,9 @@ def _open_cells(crowded: DataFrame, components: DataFrame) -> DataFrame:
     labelled = crowded.join(components.toDF("doc_id", "label"), "doc_id", "left")
     labelled = store(labelled.withColumn("label", F.coalesce("label", "doc_id")))
     largest = labelled.groupBy("pool", "label").count().groupBy("pool").agg(F.expr("max((count, label)).label AS main"))
-    members = labelled.join(largest, "pool").selectExpr("main AS pool", "doc_id", "load", "label != main AS outside")
-    members = _pools(members)
-    members = members.join(members.where("outside").groupBy("pool").agg(_total().alias("outer")), "pool")
+    members = join_summary(labelled, largest, "pool")
+    members = _pools(members.selectExpr("main AS pool", "doc_id", "load", "label != main AS outside"))
+    members = join_summary(members, members.where("outside").groupBy("pool").agg(_total().alias("outer")), "pool")
 
     def every_cell(total: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(total).cast("bigint") - 1))

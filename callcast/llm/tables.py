@@ -36,6 +36,14 @@ def store(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join ``rows`` to a ``summary`` with one row per key, in a way that lets Spark split a hot key over tasks.
+
+    Adaptive execution cannot split a join that shares its shuffle with an aggregation, so the summary is stored.
+    """
+    return rows.join(store(summary).hint("shuffle_hash"), on)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark drop the shuffle files of finished jobs now, so that large steps do not pile up on disk.
 
