@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.llm.tables import WHITE_SPACE, one_per_id, release_shuffles, store, texts
+from callcast.llm.tables import WHITE_SPACE, join_summary, one_per_id, release_shuffles, store, texts
 
 # Token counts are kept by hash in a table of one byte per slot, which every task gets: 4 MiB at most.
 MAX_COUNT_SLOTS = 2**22
@@ -145,9 +145,9 @@ def _pairs(joined: DataFrame) -> DataFrame:
 
 def _after_earliest(lines: DataFrame, key: str) -> DataFrame:
     """Each line, as ``a``, beside the earliest other line with its ``key``, as ``b``."""
-    earliest = F.min(F.struct(*lines.drop(key).columns)).alias("line")
-    shared = lines.groupBy(key).agg(earliest, F.count("*").alias("count")).where("count > 1").select(key, "line.*")
-    return lines.alias("a").join(shared.hint("shuffle_hash").alias("b"), key).where(_is_later())
+    earliest = F.min(F.struct(*lines.drop(key).columns)).alias("b")
+    shared = lines.groupBy(key).agg(earliest, F.count("*").alias("count")).where("count > 1").drop("count")
+    return join_summary(lines.alias("a"), shared, key).where(_is_later())
 
 
 def _prefix_keys(lines: DataFrame, percent: int, frequent_from: int) -> DataFrame:
