@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callcast.llm.arrays import lists, map_slices, mix, offsets_of, ranges
-from callcast.llm.tables import one_per_id, store, texts
+from callcast.llm.tables import join_summary, one_per_id, store, texts
 from callcast.llm.tiling import greedy_tiles
 from callcast.llm.words import karp_rabin, plain_words
 
@@ -115,7 +115,7 @@ def _telling_seeds(items: DataFrame, min_tile: int, min_coverage: float) -> Data
     reach = F.size(F.array_distinct(F.flatten(F.collect_list(under)))) / F.max("size")
     own = F.collect_set(F.when(~F.col("shared"), F.col("seed")))
     chosen = F.when(reach < min_coverage, own).otherwise(F.collect_set("seed"))
-    by_item = seeds.join(holders, "seed").groupBy("item_id").agg(chosen.alias("seeds"))
+    by_item = join_summary(seeds, holders, "seed").groupBy("item_id").agg(chosen.alias("seeds"))
     return by_item.select("item_id", F.explode("seeds").alias("seed"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callcast.llm.tables import WHITE_SPACE, one_per_id, running_total, store, texts
+from callcast.operators.joins import join_lookup
 
 _WORD = f"[^{WHITE_SPACE}]+"
 _SHUFFLE_ROUNDS = 48
@@ -125,8 +126,9 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 
 def _join_by_source(frame: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    lookup = lookup.withColumnRenamed("source", "_source")
-    return frame.join(lookup, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+    """Inside an array, the null source equals itself like any other."""
+    frame, lookup = (side.withColumn("_source", F.array(F.col("source").cast("string"))) for side in (frame, lookup))
+    return join_lookup(frame, lookup.drop("source"), ["_source"], how).drop("_source")
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
@@ -174,7 +176,7 @@ def _pack(sizes: DataFrame, block_words: int, seed: int) -> DataFrame:
 def _shard_counts(packed: DataFrame, sources: DataFrame, shards: int, max_epochs: int, seed: int) -> DataFrame:
     """How many blocks each ``shard`` takes from each ``stream``, and the number of the first slot among them."""
     # The blocks serve to number the draws, so that no row has to list those of a whole source.
-    blocks = packed.where("offset = 0").select("stream", "block").join(sources, "stream")
+    blocks = join_lookup(packed.where("offset = 0").select("stream", "block"), sources, ["stream"])
     draws = blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     draws = draws.selectExpr("stream", "n_slots", "epoch * n_blocks + block AS draw").where("draw < n_slots")
     shard = F.pmod(F.xxhash64(F.lit(seed), "stream", "draw"), F.lit(shards)).alias("shard")
@@ -183,7 +185,8 @@ def _shard_counts(packed: DataFrame, sources: DataFrame, shards: int, max_epochs
 
 def _slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Each slot's place in the output, the ``block`` that fills it, and the ``room`` left of its source's target."""
-    slots = counts.join(sources, "stream").selectExpr("*", "explode(sequence(first, first + count - 1)) AS slot")
+    slots = join_lookup(counts, sources, ["stream"])
+    slots = slots.selectExpr("*", "explode(sequence(first, first + count - 1)) AS slot")
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "slot", "stream"), "stream", "slot")
     slots = slots.withColumn("position", F.row_number().over(in_shard) - 1).selectExpr(
         "*", "slot DIV n_blocks AS epoch", "slot % n_blocks AS turn", f"source_size DIV {block_words} AS n_full"
