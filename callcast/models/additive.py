@@ -2,8 +2,8 @@
 
 The form follows Taylor and Letham, "Forecasting at Scale" (2018). The fit is a ridge regression in which
 older hours count less. Each wave is then shrunk by the share of it that noise could explain, so a sparse
-series falls back to its mean while a busy one keeps its full pattern. A few extreme hours, such as a flood of
-repeated rows, are cut down before the fit.
+series falls back to its mean while a busy one keeps its full pattern. Every value of the whole
+history goes into the fit as it is.
 """
 
 from functools import partial
@@ -25,10 +25,6 @@ WEEKLY_WAVES = 10
 BENDS_WEEKS_AGO = (2, 4, 6, 8, 12, 16, 24, 32)
 # Ridge penalties on the trend's overall slope and on each bend, in weeks of data.
 SLOPE_PENALTY, BEND_PENALTY = 0.1, 10.0
-# The usual range leaves out this share of the steps at each end. Values may exceed it by this many times its size.
-UNUSUAL_SHARE, SPIKE_LIMIT = 0.005, 3
-# After this many half-lives a weight is below 1e-9 and no longer changes a result.
-_MEMORY_HALF_LIVES = 30
 
 
 class AdditiveModel:
@@ -36,8 +32,7 @@ class AdditiveModel:
 
     def __init__(self, first: int, last: int, until: int, steps_per_day: int = 24):
         week = 7 * steps_per_day
-        self._first = max(first, last - _MEMORY_HALF_LIVES * HALF_LIFE_WEEKS * week)
-        past = max(last - self._first + 1, 1)
+        self._first, past = first, max(last - first + 1, 1)
         weeks = np.arange(1 - past, until - last + 1) / week
 
         # Waves are named by their cycles per week; one is used once the history holds two of its periods.
@@ -47,7 +42,7 @@ class AdditiveModel:
         angles = 2 * np.pi * np.outer(weeks, cycles)
         bends = [np.maximum(weeks + ago, 0) for ago in BENDS_WEEKS_AGO if ago * week < past]
 
-        weights = 0.5 ** (-weeks[:past] / HALF_LIFE_WEEKS)
+        weights = np.exp2(weeks[:past] / HALF_LIFE_WEEKS)
         self._weights = weights / weights.sum()
         terms = np.column_stack([weeks, *bends, np.sin(angles), np.cos(angles)])
         self._centres = self._weights @ terms[:past]
@@ -65,9 +60,7 @@ class AdditiveModel:
 
     def __call__(self, steps: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The ``OUTPUTS`` of one series; ``deviation`` is the standard error of a new observation."""
-        known = steps >= self._first
-        history = np.bincount(steps[known] - self._first, values[known], minlength=len(self._weights))
-        history = _without_spikes(history)
+        history = np.bincount(steps - self._first, values, minlength=len(self._weights))
         mean = self._weights @ history
         fitted = self._projection @ (history - mean)
         variance = self._weights @ (history - mean - self._past @ fitted) ** 2
@@ -85,16 +78,6 @@ class AdditiveModel:
         return np.column_stack([parts, np.broadcast_to(deviation, len(parts))])
 
 
-def _without_spikes(history: np.ndarray) -> np.ndarray:
-    """Limit the values to somewhat beyond their usual range."""
-    ordered, unusual = np.sort(history), int(UNUSUAL_SHARE * len(history))
-    low, high = ordered[unusual], ordered[-1 - unusual]
-    # The usual range of a sparse series is just 0. Its typical step away from that sets the scale instead.
-    away = np.abs(history[history != low] - low)
-    scale = high - low or (np.quantile(away, 0.5, method="lower") if len(away) else 0)
-    return np.clip(history, low - SPIKE_LIMIT * scale, high + SPIKE_LIMIT * scale)
-
-
 def normal_reach(interval_width: float) -> float:
     """How many standard errors a central interval of that coverage extends on each side."""
     if not 0 < interval_width < 1:

@@ -51,5 +51,5 @@ def _poisson_fit(effects: np.ndarray, observed: np.ndarray) -> np.ndarray:
         step = basis @ np.linalg.solve(curvature, basis.T @ (observed - fitted))
         previous, fitted = fitted, fitted * np.exp(step / max(1.0, step.max()))
         if np.abs(step * previous).max() < _TOLERANCE_CALLS:
-            break
-    return fitted
+            return fitted
+    raise ArithmeticError(f"The call rate model did not converge in {_MAX_STEPS} steps.")

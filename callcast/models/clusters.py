@@ -11,6 +11,7 @@ from callcast.functions.clock import DAY_HOURS, hour_number
 from callcast.runtime import materialize
 
 _AREAS_PER_TASK, _FEWEST_TASKS = 50_000, 8
+_MAX_STEPS = 10_000
 
 
 def daily_profiles(calls: DataFrame) -> DataFrame:
@@ -31,7 +32,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     arranged = profiles.repartition(max(math.ceil(areas / _AREAS_PER_TASK), _FEWEST_TASKS), "patrol_area")
     points = arranged.sortWithinPartitions("patrol_area").withColumn("features", array_to_vector("profile"))
     points = materialize(points)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster").fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=1e-5, predictionCol="cluster").fit(points)
+    if model.summary.numIter >= _MAX_STEPS:
+        raise ArithmeticError(f"The clusters did not settle in {_MAX_STEPS} steps.")
     assigned = model.transform(points).drop("features")
     sizes = model.summary.clusterSizes
     for vacant in range(clusters - sum(size > 0 for size in sizes)):

@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from callcast.functions.clock import DAY_HOURS, WEEK_HOURS
 from callcast.operators.panel import Panel
-from callcast.runtime import fan_out, materialize
+from callcast.runtime import materialize
 
 AVERAGED_DAYS = (7, 28)
-# An hour counts for at most this many times its series' median non-empty hour, so that no flood decides the fit.
-SPIKE_LIMIT = 10
 # An hour of the week needs about this many calls to count as much as the plain daily rhythm.
 RHYTHM_PRIOR_CALLS = 200
 
@@ -31,7 +29,7 @@ def daily_features(panel: Panel) -> DataFrame:
     Features end two blocks back, so every count in them is at least 24 hours older than any hour predicted.
     """
     block = F.expr(f"floor((step - {panel.last + 1}) / {DAY_HOURS}) AS step")
-    totals = _without_spikes(panel).groupBy(*panel.keys, block).agg(F.expr("sum(value) AS value"))
+    totals = panel.cells.groupBy(*panel.keys, block).agg(F.expr("sum(value) AS value"))
     days = replace(panel, cells=totals, first=-panel.span // DAY_HOURS, last=0)
     starts = [Window.unboundedPreceding, *(-1 - length for length in AVERAGED_DAYS)]
     averages = [F.avg("value").over(days.in_order.rowsBetween(start, -2)) for start in starts]
@@ -71,15 +69,10 @@ def train_and_forecast(panel: Panel, model_folder: str) -> DataFrame:
     return predict(PipelineModel.load(model_folder), panel, features)
 
 
-def _without_spikes(panel: Panel) -> DataFrame:
-    typical = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").over(Window.partitionBy(*panel.keys))
-    return fan_out(panel.cells, *panel.keys).withColumn("value", F.least("value", SPIKE_LIMIT * typical))
-
-
 def _weekly_rhythm(panel: Panel) -> np.ndarray:
     """How busy each hour of the week is over all series, 1 being average."""
     calls = np.zeros(WEEK_HOURS)
-    for hour, total in _without_spikes(panel).groupBy(F.expr(f"pmod(step, {WEEK_HOURS})")).sum("value").collect():
+    for hour, total in panel.cells.groupBy(F.expr(f"pmod(step, {WEEK_HOURS})")).sum("value").collect():
         calls[hour] = total
     occurrences = np.bincount(np.arange(panel.first, panel.last + 1) % WEEK_HOURS, minlength=WEEK_HOURS)
     if_flat = occurrences * calls.sum() / panel.span
