@@ -10,13 +10,18 @@
         group_col => array('council_district', 'priority'),
         parameters => '{"global_floor": 0}')
 
-Spark partitions the table by the group columns and fits each group in its own call. Timestamps make hourly
-series and dates make daily ones. Values within a step are added and a step without rows counts 0. A group's
-rows all go to one task, so pass counts rather than single events.
-
-``prediction_interval_width`` adds bounds. A group's history runs from its own first to its own last row
-unless ``history_start`` and ``history_end`` give all groups the same span. Like ``horizon``, these may be
-scalar subqueries.
+Timestamps make hourly series and dates make daily ones. Values within a step are added and a step without rows
+counts 0. All groups share the span from the table's first to its last row, so every forecast starts after the
+table ends. ``prediction_interval_width`` adds bounds.
+
+Spark calls a table function once per row and shows it the table only through expressions. So that span is a
+window, for which one JVM task passes over the rows before they are partitioned by group and fitted in parallel.
+That suits counts, which the calendar bounds. For a large table there are two ways to do better:
+
+- Pass the times and the values as arrays, one row per series, as ``collect_list`` makes them. Python then runs
+  once per series.
+- Give ``history_start`` and ``history_end``, which like ``horizon`` may be scalar subqueries. The pass in one task
+  is then left out.
 """
 
 import json
@@ -29,7 +34,7 @@ from datetime import UTC, date, datetime, timedelta
 import numpy as np
 from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DateType, StructField, StructType, TimestampType
 from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult, PartitioningColumn, SelectedColumn
 
 from callcast.functions.clock import DAY_HOURS, DAY_MS, EPOCH, HOUR_MS, midnight_ms
@@ -56,7 +61,7 @@ class _Call(AnalyzeResult):
 
 
 class ForecastSeries:
-    """One instance gathers one group, a number per step, and then emits its forecast."""
+    """One instance gathers one group, a total per step, and then emits its forecast."""
 
     _models: dict[tuple, AdditiveModel] = {}
 
@@ -78,7 +83,10 @@ class ForecastSeries:
         unknown = [name for name in (*groups, time_col.value, value_col.value) if name not in table.names]
         if unknown:
             raise ValueError(f"The table has no columns {unknown}.")
-        moments = [table[time_col.value], horizon, history_start, history_end]
+        time_type = table[time_col.value].dataType
+        packed = isinstance(time_type, ArrayType)
+        time_field = StructField(time_col.value, time_type.elementType if packed else time_type)
+        moments = [time_field, horizon, history_start, history_end]
         if any(moment and moment.dataType not in (DateType(), TimestampType()) for moment in moments):
             raise ValueError("The time column, the horizon and the history's ends must be DATE or TIMESTAMP.")
         settings = json.loads(parameters.value) if parameters else {}
@@ -87,17 +95,22 @@ class ForecastSeries:
             raise ValueError(f"Unknown parameters {sorted(settings)}; only global_floor is supported.")
         reach = prediction_interval_width and normal_reach(float(prediction_interval_width.value))
 
-        schema = StructType([table[name] for name in (*groups, time_col.value)])
+        schema = StructType([*(table[name] for name in groups), time_field])
         for suffix in ("forecast", "lower", "upper") if reach else ("forecast",):
             schema.add(f"{value_col.value}_{suffix}", "double")
-        daily, time = table[time_col.value].dataType == DateType(), quoted(time_col.value)
+        daily = time_field.dataType == DateType()
+        times, values = (quoted(name.value) if packed else f"array({quoted(name.value)})" for name in (time_col, value_col))
+        steps = f"transform({times}, t -> {'unix_date(t)' if daily else f'floor(unix_millis(t) / {HOUR_MS})'})"
+        whole_span = f"array(min(array_min({steps})) OVER (), max(array_max({steps})) OVER ())"
+        span = "array(0, 0)" if history_start and history_end else whole_span
         return _Call(
             schema,
-            withSinglePartition=not groups,
-            partitionBy=[PartitioningColumn(quoted(name)) for name in groups],
+            # Partitioning expressions are computed before the shuffle; after it the first is partition_by_0.
+            partitionBy=[PartitioningColumn(text) for text in (span, *map(quoted, groups))],
             select=[
-                SelectedColumn(f"unix_date({time})" if daily else f"floor(unix_millis({time}) / {HOUR_MS})", "_step"),
-                SelectedColumn(f"double({quoted(value_col.value)})", "_value"),
+                SelectedColumn(steps, "_steps"),
+                SelectedColumn(f"CAST({values} AS array<double>)", "_values"),
+                SelectedColumn("partition_by_0", "_span"),
                 *(SelectedColumn(quoted(name)) for name in groups),
             ],
             steps_per_day=1 if daily else DAY_HOURS,
@@ -121,22 +134,24 @@ class ForecastSeries:
         history_start: date | None = None,
         history_end: date | None = None,
     ) -> None:
-        step, value, *self._group = observed
+        steps, values, self._span, *self._group = observed
         self._moments = (history_start, history_end, horizon)
-        if step is not None and value is not None and math.isfinite(value):
-            self._totals[step] += value
+        for step, value in zip(steps or [], values or [], strict=True):
+            if step is not None and value is not None and math.isfinite(value):
+                self._totals[step] += value
 
     def terminate(self) -> Iterator[tuple]:
         if not self._totals:
             return
-        steps, values = np.array(list(self._totals)), np.array(list(self._totals.values()))
         start, end, horizon = self._moments
-        first = self._step(start) if start else int(steps.min())
-        last = self._step(end) if end else int(steps.max())
+        first = self._step(start) if start else self._span[0]
+        last = self._step(end) if end else self._span[1]
         until = self._step(horizon) if horizon else last
         if not first <= last < until:
             return
-        predicted = self._model(first, last, until)(steps[steps <= last], values[steps <= last])
+        steps, values = np.array(list(self._totals)), np.array(list(self._totals.values()))
+        within = (first <= steps) & (steps <= last)
+        predicted = self._model(first, last, until)(steps[within], values[within])
         expected, deviation = predicted[:, :-1].sum(axis=1), predicted[:, -1]
         results = [expected]
         if self._call.reach:
