@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
+from functools import reduce
 from http.client import HTTPException
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcast.runtime import materialize
+from callcast.runtime import materialize, materialize_measured
 from callcast.sources.feed import announced_count
 from callcast.sources.pulls import PAGE_KEYS, PAGE_SIZE, SavedFeed, planned_pages
 
@@ -23,13 +24,14 @@ QUERY = {"where": "called_at>'{since}'", "outFields": "*", "returnGeometry": "fa
 COUNT_QUERY = {"returnCountOnly": "true"}
 PAGE_QUERY = {"resultOffset": "{offset}", "resultRecordCount": "{page_size}"}
 
-_REPLY_SCHEMA = "pull_id bigint, result_offset bigint, fetched_at timestamp, body string"
+_REPLY_SCHEMA = "pull_id bigint, result_offset bigint, fetched_at timestamp, body string, ends boolean"
 _REPLY_ARROW_SCHEMA = pa.schema(
     {
         "pull_id": pa.int64(),
         "result_offset": pa.int64(),
         "fetched_at": pa.timestamp("us", "UTC"),
         "body": pa.string(),
+        "ends": pa.bool_(),
     }
 )
 
@@ -50,7 +52,8 @@ class FeedClient:
 
     A pull's pages are fetched in runs of ``pages_per_pause``. The runs are shared among ``connections``
     tasks, which is also the most requests the service ever sees at once. A run pauses after its first page
-    and ends early at a page that adds nothing. An unreadable reply is asked for up to ``attempts`` times.
+    and ends at a page that adds nothing. Runs go out in waves, and a pull that has ended gets no further wave.
+    A page that is unreadable, or empty although the count says otherwise, is asked for up to ``attempts`` times.
     """
 
     transport: Callable[[str], str] = http_get
@@ -78,50 +81,57 @@ class FeedClient:
         return replace(feed, pages=feed.pages.unionByName(self._fetch_pages(lacking)))
 
     def pages_since(self, spark: SparkSession, url: str, since: date) -> DataFrame:
-        """The pages of one whole pull; raises :class:`IncompletePull` if its count or a page failed."""
+        """The pages of one pull that :meth:`SavedFeed.until_exhausted` finds complete, or :class:`IncompletePull`."""
         request = [(uuid.uuid4().int >> 65, url, since.isoformat())]
         feed = self.pull(spark.createDataFrame(request, "pull_id bigint, url string, since_date string"))
-        if feed.pulls.where(announced_count().isNotNull()).isEmpty():
-            raise IncompletePull(f"The feed gave no count of the calls since {since}.")
-        failed = feed.page_plan().where("status = 'failed'").count()
-        if failed:
-            raise IncompletePull(f"{failed} of the pages of calls since {since} stayed unreadable.")
-        return feed.pages
+        pages, outcomes = feed.until_exhausted()
+        if not outcomes.first().complete:
+            raise IncompletePull(f"The feed gave no count of the calls since {since}, or fewer pages than it counted.")
+        return pages
 
     def _fetch_pages(self, wanted: DataFrame) -> DataFrame:
+        """The first wave is each pull's first run. Later waves grow, so that a long pull takes few of them."""
         runs = (
             wanted.selectExpr("*", f"result_offset div {self.page_size * self.pages_per_pause} AS run")
-            .repartition(self.connections, "pull_id", "run")
-            .groupBy("pull_id", "run", "url", "since_date")
+            .groupBy("pull_id", "run", "url", "since_date", announced_count().alias("announced"))
             .agg(F.expr("sort_array(collect_list(result_offset)) AS offsets"))
         )
-        pages = self._send(runs, self._fetch_run)
+        runs, (first,) = materialize_measured(runs, "coalesce(min(run), 0)")
+        waves, width = [], 1
+        while first is not None:
+            in_wave = F.col("run") < first + width
+            waves.append(self._send(runs.where(in_wave).repartition(self.connections, "pull_id", "run"), self._fetch_run))
+            still_open = runs.where(~in_wave).join(waves[-1].where("ends").select("pull_id"), "pull_id", "left_anti")
+            runs, width = materialize(still_open), max(2 * width, self.connections)
+            first = runs.agg(F.min("run")).first()[0]
+        pages = reduce(DataFrame.union, waves).drop("ends")
         return pages.select(F.xxhash64(*PAGE_KEYS, "fetched_at").alias("page_id"), "*")
 
     def _send(self, requests: DataFrame, fetch: Callable[[dict], Iterator[tuple]]) -> DataFrame:
         def replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for request in batch.to_pylist():
-                    for offset, body in fetch(request):
-                        reply = (request["pull_id"], offset, datetime.now(UTC), body)
+                    for offset, body, ends in fetch(request):
+                        reply = (request["pull_id"], offset, datetime.now(UTC), body, ends)
                         yield pa.record_batch([[value] for value in reply], _REPLY_ARROW_SCHEMA)
 
         return materialize(requests.mapInArrow(replies, _REPLY_SCHEMA))
 
-    def _fetch_count(self, pull: dict) -> Iterator[tuple[None, str | None]]:
+    def _fetch_count(self, pull: dict) -> Iterator[tuple[None, str | None, bool]]:
         body, _ = self._ask(self._address(pull, COUNT_QUERY), "count", int)
-        yield None, body
+        yield None, body, False
 
-    def _fetch_run(self, run: dict) -> Iterator[tuple[int, str | None]]:
+    def _fetch_run(self, run: dict) -> Iterator[tuple[int, str | None, bool]]:
         seen = set()
         for offset in run["offsets"]:
-            body, features = self._ask(self._address(run, PAGE_QUERY, offset), "features", list)
-            yield offset, body
-            if features is not None:
-                delivered = {json.dumps(feature, sort_keys=True) for feature in features}
-                if delivered <= seen:
-                    return
-                seen |= delivered
+            address = self._address(run, PAGE_QUERY, offset)
+            body, features = self._ask(address, "features", list, may_be_empty=offset >= run["announced"])
+            delivered = {json.dumps(feature, sort_keys=True) for feature in features or []}
+            ends = features is not None and delivered <= seen
+            yield offset, body, ends
+            if ends:
+                return
+            seen |= delivered
             if offset == run["offsets"][0]:
                 time.sleep(self.pause_seconds)
 
@@ -130,9 +140,9 @@ class FeedClient:
         parameters = {name: text.format(**values) for name, text in (QUERY | query).items()}
         return pull["url"] + ("&" if "?" in pull["url"] else "?") + urlencode(parameters)
 
-    def _ask(self, address: str, member: str, kind: type) -> tuple[str | None, object]:
-        """The last reply and, if it is readable, its ``member``. Waits longer after each failure."""
-        body = None
+    def _ask(self, address: str, member: str, kind: type, may_be_empty: bool = True) -> tuple[str | None, object]:
+        """The last readable reply and its ``member``, or else the last reply. Waits longer after each failure."""
+        body = readable = None
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2**attempt)
@@ -142,5 +152,7 @@ class FeedClient:
             except (OSError, HTTPException, ValueError):
                 continue
             if isinstance(document, dict) and isinstance(document.get(member), kind):
-                return body, document[member]
-        return body, None
+                readable = body, document[member]
+                if may_be_empty or document[member]:
+                    break
+        return readable or (body, None)

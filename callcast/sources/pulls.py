@@ -65,18 +65,27 @@ class SavedFeed:
 
     def scan(self) -> DataFrame:
         """The records after each pull's start date, from the latest readable reply to each planned page."""
-        return _records_after_start(self._best_replies())
-
-    def until_exhausted(self) -> DataFrame:
-        """The scan, with each pull ending at its first readable page that adds no new record."""
-        replies = materialize(self._best_replies())
-        scanned = _records_after_start(replies)
-        first_seen = scanned.groupBy("pull_id", *FEED_FIELDS).agg(F.min("result_offset").alias("result_offset"))
-        answered = replies.where("features IS NOT NULL").select(*PAGE_KEYS)
-        fruitless = answered.join(first_seen.select(*PAGE_KEYS).distinct(), PAGE_KEYS, "left_anti")
-        ends = fruitless.groupBy("pull_id").agg(F.min("result_offset").alias("end_offset"))
-        ended = join_lookup(scanned, ends, ["pull_id"], "left")
-        return ended.where("end_offset IS NULL OR result_offset < end_offset").drop("end_offset")
+        return unnest(self._best_replies(), *PAGE_KEYS, "start").where("called_at > start").drop("start")
+
+    def until_exhausted(self) -> tuple[DataFrame, DataFrame]:
+        """The pages that count, and per pull its ``end_offset`` and whether it is ``complete``.
+
+        A pull ends at its first readable page that adds no new record. It is complete if it has a count and all
+        pages within that count came before the end, each but the last of them full.
+        """
+        replies = materialize(self._best_replies(*self.pages.drop(*PAGE_KEYS).columns).where("features IS NOT NULL"))
+        arrived = unnest(replies, *PAGE_KEYS).groupBy("pull_id", *FEED_FIELDS)
+        fruitful = arrived.agg(F.min("result_offset").alias("result_offset")).select(*PAGE_KEYS).distinct()
+        ends = replies.select(*PAGE_KEYS).join(fruitful, PAGE_KEYS, "left_anti").groupBy("pull_id")
+        pulls = self.pulls.select("pull_id", announced_count().alias("announced"))
+        pulls = materialize(pulls.join(ends.agg(F.min("result_offset").alias("end_offset")), "pull_id", "left"))
+
+        counting = join_lookup(replies, pulls, ["pull_id"]).where("end_offset IS NULL OR result_offset < end_offset")
+        is_whole = f"size(features) >= {self.page_size} OR result_offset + {self.page_size} >= announced"
+        delivered = counting.where("result_offset < announced").where(is_whole).groupBy("pull_id").count()
+        complete = f"coalesce(count, 0) <=> ceil(announced / {self.page_size}) AS complete"
+        outcomes = pulls.join(delivered, "pull_id", "left").selectExpr("pull_id", "end_offset", complete)
+        return counting.select(*self.pages.columns), outcomes
 
     def page_plan(self) -> DataFrame:
         """Every planned page with its number of replies and its status: 'ok', 'failed' or 'missing'."""
@@ -107,7 +116,7 @@ class SavedFeed:
             .selectExpr("*", "announced - distinct_records AS shortfall")
         )
 
-    def _best_replies(self) -> DataFrame:
+    def _best_replies(self, *keep: str) -> DataFrame:
         """One parsed reply per planned page that has any, with its pull's ``start`` in epoch milliseconds."""
         since = F.lit(self.since) if self.since else parse_day("since_date")
         pulls = self.pulls.select(
@@ -121,8 +130,4 @@ class SavedFeed:
             F.isnull("features"), F.desc("fetched_at"), F.desc("page_id")
         )
         parsed = parse_pages(fan_out(planned, *PAGE_KEYS)).withColumn("choice", F.row_number().over(best_first))
-        return parsed.where("choice = 1").select(*PAGE_KEYS, "start", "features")
-
-
-def _records_after_start(replies: DataFrame) -> DataFrame:
-    return unnest(replies, *PAGE_KEYS, "start").where("called_at > start").drop("start")
+        return parsed.where("choice = 1").select(*PAGE_KEYS, *keep, "start", "features")

@@ -1,6 +1,7 @@
 """The HTTP client against a made-up service that answers in the task, without a network."""
 
 import json
+import math
 import time
 from datetime import date
 from urllib.parse import parse_qs, urlsplit
@@ -17,8 +18,11 @@ ADDRESS = "https://feed.example/query"
 SINCE = date(2024, 4, 30)
 
 
-def service(log, calls: int, announced: int | None = None, failures: dict | None = None, repeats_last_page=False):
-    """A transport that logs each request to a file and fails the first ``failures[offset]`` for a page."""
+def service(log, calls: int, announced=None, failures=None, empties=None, repeats_last_page=False, most=math.inf):
+    """A transport that logs each request to a file and sends ``most`` records per page.
+
+    It fails the first ``failures[offset]`` requests for a page, and answers the first ``empties[offset]`` empty.
+    """
     called_at = ms("2024-05-01")
 
     def answer(address: str) -> str:
@@ -33,7 +37,7 @@ def service(log, calls: int, announced: int | None = None, failures: dict | None
             return '{"error": {"code": 429}}'
         if offset is None:
             return json.dumps({"count": calls if announced is None else announced})
-        size = int(query["resultRecordCount"])
+        size = 0 if attempt <= (empties or {}).get(offset, 0) else min(int(query["resultRecordCount"]), most)
         start = min(offset, calls - size) if repeats_last_page else offset
         ids = range(start, min(start + size, calls))
         return json.dumps({"features": [{"attributes": {"incident_id": n, "called_at": called_at}} for n in ids]})
@@ -71,8 +75,21 @@ def test_a_pull_stops_at_a_page_that_adds_nothing(log, one_slice):
     transport = service(log, calls=30, announced=150, repeats_last_page=True)
     feed = FeedClient(transport, page_size=10, pause_seconds=0).pull(one_slice)
 
-    assert values_of(feed.until_exhausted(), "incident_id") == list(range(30))
-    assert {request["offset"] for request in requests_in(log)} == {None, 0, 10, 20, 30, 100, 110}
+    pages, outcomes = feed.until_exhausted()
+    assert values_of(records(pages), "incident_id") == list(range(30))
+    assert outcomes.collect() == [(1, 30, False)]
+    assert {request["offset"] for request in requests_in(log)} == {None, 0, 10, 20, 30}
+
+
+def test_an_empty_page_within_the_count_is_asked_for_again(spark, log):
+    client = FeedClient(service(log, 300, empties={20: 2}), page_size=10, pause_seconds=0)
+    assert values_of(records(client.pages_since(spark, ADDRESS, SINCE)), "incident_id") == list(range(300))
+
+
+@pytest.mark.parametrize("fault", [{"empties": {20: 3}}, {"empties": {120: 3}}, {"most": 6}])
+def test_a_hole_in_the_pull_is_never_silent(spark, log, fault):
+    with pytest.raises(IncompletePull):
+        FeedClient(service(log, 300, **fault), page_size=10, pause_seconds=0).pages_since(spark, ADDRESS, SINCE)
 
 
 def test_the_client_pauses_once_in_ten_pages(log, one_slice):
