@@ -1,9 +1,18 @@
 """Strict reading of JSON documents that may be cut off, malformed or differently typed than declared."""
 
+import uuid
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no document can know, and so none can imitate.
+_SECRET = f"k{uuid.uuid4().hex}"
+
+_DIGITS = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+"
+# A variant would round numbers that have an exponent or 38 digits, and would drop the sign of zero.
+_HARD_NUMBER = rf"{_DIGITS}[eE][-+]?\d++|(?=[-.\d]{{38}}){_DIGITS}|-0\.0++(?!\d)"
+_UP_TO_HARD_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^-"\d]++|(?!{_HARD_NUMBER})[-\d][-+.\deE]*+)*+)({_HARD_NUMBER})'
 
 
 def let_last_key_win(spark: SparkSession) -> None:
@@ -11,19 +20,54 @@ def let_last_key_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def is_json(document: str | Column) -> Column:
-    """True if the whole text is valid JSON, else null.
+def member(document: str | Column, name: str, kind: str) -> Column:
+    """One top-level member of a JSON object as type ``kind``; null unless the whole text is one valid JSON value.
 
-    ``from_json`` alone ignores trailing text and salvages what it can of a broken document. So the text goes
-    into an envelope as a member to skip, and only if it is sound does the parser reach the member after it.
+    ``from_json`` alone ignores trailing text and salvages what it can of a broken document. So the text goes into
+    a list before a marker, which the parser reaches as the second element only if the text is one sound value.
+    That checks and decodes in one pass. Only a text that drew a complaint is read again, without decoding, to tell
+    a value of the wrong type from broken JSON.
     """
-    envelope = F.concat(F.lit('{"skipped":'), document, F.lit(',"reached":true}'))
-    return F.from_json(envelope, "reached boolean", _STANDARD_JSON)["reached"]
+    envelope = F.concat(F.lit(f'{{"{_SECRET}":['), document, F.lit(f',{{"{_SECRET}":true}}]}}'))
 
+    def parse(members: str) -> Column:
+        schema = f"{_SECRET} array<struct<{members} {_SECRET}: boolean>>, complaint string"
+        return F.from_json(envelope, schema, _STANDARD_JSON | {"columnNameOfCorruptRecord": "complaint"})
 
-def member(document: str | Column, name: str, kind: str) -> Column:
-    """One top-level member of a JSON object as type ``kind``; null unless the whole text is valid JSON."""
-    return F.when(is_json(document), F.from_json(document, f"{name} {kind}", _STANDARD_JSON)[name])
+    def is_sound(parsed: Column) -> Column:
+        return parsed["complaint"].isNull() & F.get(parsed[_SECRET], 1)[_SECRET]
+
+    def checked(parsed: Column) -> Column:
+        return F.when(is_sound(parsed) | F.exists(F.array(parse("")), is_sound), F.get(parsed[_SECRET], 0)[name])
+
+    return F.transform(F.array(parse(f"{name}: {kind},")), checked)[0]
+
+
+def with_exact_numbers(document: str | Column) -> Column:
+    """The document with the numbers that a variant would change wrapped as text, for the functions below."""
+    return F.regexp_replace(document, _UP_TO_HARD_NUMBER, f'$1{{"{_SECRET}":"$2"}}')
+
+
+def exact_text(value: Column) -> Column:
+    """The text of a string, or the JSON of any other value but null, in a variant made ``with_exact_numbers``."""
+    return F.regexp_replace(value.try_cast("string"), rf'\{{"{_SECRET}":"([^"]*)"\}}', "$1")
+
+
+def exact_kind(value: Column) -> Column:
+    """For such a variant: 'boolean', 'integer' if it is written as one of 64 bits, 'number' or 'other'."""
+    kinds = {"BOOLEAN": "boolean", "BIGINT": "integer", "DECIMAL": "number", f"OBJECT<{_SECRET}: STRING>": "number"}
+    by_type = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
+    return F.coalesce(F.try_element_at(by_type, F.substring_index(F.schema_of_variant(value), "(", 1)), F.lit("other"))
+
+
+def if_typed(value: Column, kind: str) -> Column:
+    """Such a variant as a 'string', 'bigint' or 'double'; null if its JSON type does not fit."""
+    if kind == "string":
+        return only_string(value)
+    if kind == "bigint":
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
+    plain = F.when(F.substring(F.schema_of_variant(value), 1, 3).isin("BIG", "DEC"), value.try_cast(kind))
+    return plain.otherwise(F.try_variant_get(value, f"$.{_SECRET}", kind))
 
 
 def json_type(value: str | Column) -> Column:

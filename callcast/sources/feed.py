@@ -10,7 +10,16 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.functions.documents import json_type, let_last_key_win, member, only_string
+from callcast.functions.documents import (
+    exact_kind,
+    exact_text,
+    if_typed,
+    json_type,
+    let_last_key_win,
+    member,
+    only_string,
+    with_exact_numbers,
+)
 from callcast.schema import FEED_FIELDS
 
 
@@ -50,20 +59,19 @@ def records(pages: DataFrame, *keep: str, fields: Iterable[str] = FEED_FIELDS) -
 
 
 def records_with_extras(pages: DataFrame) -> DataFrame:
-    """The records plus ``extras``, a map of the undeclared fields that have a value.
+    """The records plus ``extras``, a map of the undeclared fields that have a value, from one parse of each page.
 
-    Strings are kept as they are and other values as their JSON text, so that nothing is lost.
+    An extra has its JSON ``kind`` and its ``text``: a string as it is, any other value as JSON with all its digits.
     """
     let_last_key_win(pages.sparkSession)
-    as_text = pages.withColumn("as_text", _features("map<string, string>"))
-    zipped = parse_pages(as_text).select(
-        F.expr("zip_with(features, as_text, (a, b) -> struct(a.attributes, b.attributes AS fields)) AS features")
+    parsed = pages.select(_features("variant", with_exact_numbers("body")).alias("features"))
+    members = _each_record(parsed).selectExpr("explode(array(try_cast(record AS map<string, variant>))) AS members")
+    declared = (if_typed(F.try_element_at("members", F.lit(name)), kind) for name, kind in FEED_FIELDS.items())
+    others = F.map_filter("members", lambda name, value: ~name.isin(*FEED_FIELDS) & exact_text(value).isNotNull())
+    extras = F.transform_values(
+        others, lambda _, value: F.struct(exact_kind(value).alias("kind"), exact_text(value).alias("text"))
     )
-    declared = ", ".join(f"'{name}'" for name in FEED_FIELDS)
-    extras = f"""map_from_entries(filter(map_entries(fields), (field, i) ->
-        field.key NOT IN ({declared}) AND field.value IS NOT NULL
-        AND NOT array_contains(slice(map_keys(fields), i + 2, size(fields)), field.key)))"""
-    return unnest(zipped, "feature.fields").select(*FEED_FIELDS, F.expr(extras).alias("extras"))
+    return members.where("members IS NOT NULL").select(*declared, extras).toDF(*FEED_FIELDS, "extras")
 
 
 def field_types(pages: DataFrame) -> DataFrame:
@@ -80,13 +88,13 @@ def field_types(pages: DataFrame) -> DataFrame:
     )
 
 
-def _features(record_type: str) -> Column:
+def _features(record_type: str, body: str | Column = "body") -> Column:
     feature_type = f"struct<attributes: {record_type}>"
     # One stray scalar in the list fails the direct parse; only such pages are read element by element.
     one_by_one = F.transform(
-        member("body", "features", "array<variant>"), lambda it: F.from_json(F.to_json(it), feature_type)
+        member(body, "features", "array<variant>"), lambda it: F.from_json(F.to_json(it), feature_type)
     )
-    return F.coalesce(member("body", "features", f"array<{feature_type}>"), one_by_one)
+    return F.coalesce(member(body, "features", f"array<{feature_type}>"), one_by_one)
 
 
 def _each_record(parsed: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def test_ill_typed_fields_are_null_and_spare_their_neighbours(spark):
 
 def test_a_page_is_readable_exactly_if_a_standard_parser_accepts_it(spark):
     dice, sound = random.Random(3), body(record(1, remarks='a "b"', extra=[True]), None, record(2, latitude=None))
-    texts = []
+    texts = [sound + after for after in (',"x":1', ",{}", "]", '],"x":[1', " ", "}", sound, "]}")]
     for _ in range(3000):
         place = dice.randrange(len(sound) + 1)
         inserted = dice.choice(["", "{", "}", "[", "]", ",", ":", '"', "'", "\\", "\t", "x", "0", "NaN", "null"])
@@ -39,6 +39,11 @@ def test_a_page_is_readable_exactly_if_a_standard_parser_accepts_it(spark):
     assert set(found) == set(filter(is_readable, texts))
 
 
+def test_records_are_the_same_with_and_without_their_extras(spark, awkward_dir):
+    saved = SavedFeed.open(spark, awkward_dir).pages
+    assert_same_rows(records_with_extras(saved).drop("extras"), records(saved))
+
+
 def test_stray_elements_do_not_cost_a_page_its_records(spark):
     sent = '{"features": [1, "x", [], null, {"attributes": 2}, {}, {"attributes": {"incident_id": 5}}]}'
     assert rows_of(records(pages(spark, sent), "place", fields=["incident_id"])) == [(6, 5)]
@@ -57,7 +62,7 @@ def test_the_last_of_a_repeated_field_counts(spark):
         ("x", "null", 1),
         ("y", "string", 1),
     ]
-    assert records_with_extras(sent).select("priority", "extras").collect() == [("2", {"y": "b"})]
+    assert records_with_extras(sent).select("priority", "extras").collect() == [("2", {"y": ("other", "b")})]
 
 
 def test_offsets_run_one_page_past_the_count(spark):
