@@ -1,8 +1,9 @@
 """UTC calendar arithmetic on epoch numbers, so that results are the same in every session time zone."""
 
 from collections.abc import Iterable
-from datetime import date
-from itertools import accumulate
+from datetime import UTC, date, datetime
+from itertools import accumulate, batched
+from time import time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ WEEK_HOURS = 168
 EPOCH = date(1970, 1, 1)
 
 
+def or_today(day: date | None) -> date:
+    """``day``, or else the clock's UTC date."""
+    return day or datetime.fromtimestamp(time(), UTC).date()
+
+
 def midnight_ms(day: date) -> int:
     """Epoch milliseconds of 00:00 UTC on ``day``."""
     return (day - EPOCH).days * DAY_MS
@@ -76,11 +82,12 @@ def parse_day(text: str) -> Column:
     return F.regexp_extract(text, r"\A\d{4}-\d{2}-\d{2}\z", 0).try_cast("date")
 
 
-def covering(millis: str, spans: Iterable[tuple[int, int]], most_ranges: int = 32) -> Column:
+def covering(millis: str, spans: Iterable[tuple[int, int]], most_ranges: int = 32, until: str | None = None) -> Column:
     """A filter on an epoch-millisecond column that passes at least the half-open ``spans``.
 
     It consists of a few plain ranges, which a Parquet scan can use to skip files. One very late call then adds
-    a short range of its own instead of pulling in everything since.
+    a short range of its own instead of pulling in everything since. Rows that last ``until`` a second column pass
+    if they overlap a span.
     """
     ordered = sorted(spans)
     if not ordered:
@@ -89,7 +96,7 @@ def covering(millis: str, spans: Iterable[tuple[int, int]], most_ranges: int = 3
     holes = [(end, start) for end, (start, _) in zip(reached, ordered[1:]) if end < start]
     widest = sorted(holes, key=lambda hole: hole[0] - hole[1])[: most_ranges - 1]
     edges = sorted([ordered[0][0], reached[-1], *(edge for hole in widest for edge in hole)])
-    return F.expr(" OR ".join(f"{millis} >= {a} AND {millis} < {b}" for a, b in zip(edges[::2], edges[1::2])))
+    return F.expr(" OR ".join(f"{until or millis} >= {a} AND {millis} < {b}" for a, b in batched(edges, 2)))
 
 
 def nearest_bucket(instant: str | Column, width_hours: int | Column) -> Column:

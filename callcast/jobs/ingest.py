@@ -6,23 +6,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from callcast.operators.ingest import (
     ARRIVAL,
     OVERLAP_DAYS,
+    by_call_date,
     called_after,
-    extras_as_columns,
     new_records,
     newest_records,
     not_stored,
     pull_start,
     stamped,
 )
+from callcast.operators.joins import join_lookup
+from callcast.operators.new_fields import extras_as_columns
 from callcast.runtime import materialize
-from callcast.schema import BRONZE, FEED_FIELDS
+from callcast.schema import BRONZE, CALL_DATE, FEED_FIELDS
 from callcast.sources.feed import parse_pages, records, records_with_extras, unnest
 from callcast.sources.warehouse import Appended, Warehouse
 
+INGESTED_PAGES = "ingested_pages"
 UNREADABLE_PAGES = "quarantine_pages"
 RECORDS_WITHOUT_ID = "quarantine_records"
 
@@ -33,33 +37,35 @@ log = logging.getLogger(__name__)
 
 
 def import_calls(warehouse: Warehouse, bronze: DataFrame) -> None:
-    """Start the raw call table as a copy of ``bronze``, unless the warehouse has one already."""
-    if not warehouse.exists(BRONZE):
-        warehouse.replace(BRONZE, bronze)
+    """Start the raw call table as a copy of ``bronze`` by call date, unless the warehouse has calls already."""
+    if (stored := _stored(warehouse)) is None:
+        warehouse.create(BRONZE, by_call_date(bronze).schema, CALL_DATE)
+    if stored is None or stored.isEmpty():
+        warehouse.append(BRONZE, _laid_out(warehouse, bronze))
 
 
 def ingest(
-    warehouse: Warehouse,
-    feed: Feed,
-    today: date,
-    batch_id: str | None = None,
-    overlap_days: int = OVERLAP_DAYS,
-    all_fields: bool = False,
+    warehouse: Warehouse, feed: Feed, today: date, overlap_days: int = OVERLAP_DAYS, all_fields: bool = True
 ) -> Appended:
     """Append the recent records whose id is not stored; with a missing or empty table, the last 90 days.
 
-    Repeated records and records without an id all go in, and the latter would go in again with the next
-    overlapping pull. A run under a ``batch_id`` that was loaded before appends nothing. With ``all_fields``,
-    each field beyond the declared ones becomes a text column of the table.
+    Repeated records and records without an id all go in. The pages are noted under the same commit and are
+    passed over from then on, so a restart adds nothing while further pages load at any time. Each field beyond
+    the declared ones becomes a typed column of the table, unless ``all_fields`` is off.
     """
     stored = _stored(warehouse)
     start = pull_start(stored, today, overlap_days)
-    pages = _pages(feed, start)
-    if all_fields:
-        batch = extras_as_columns(new_records(records_with_extras(pages), stored, start))
-    else:
+    pages = _pages(feed, start).withColumn("digest", F.xxhash64("pull_id", "result_offset", "fetched_at", "body"))
+    page_key = ["page_id", "digest"]
+    if warehouse.exists(INGESTED_PAGES):
+        pages = join_lookup(pages, warehouse.read(INGESTED_PAGES), page_key, "left_anti")
+    if not all_fields:
         batch = new_records(records(pages), stored, start)
-    return _append(warehouse, batch, today, batch_id)
+    elif stored is None:
+        batch = extras_as_columns(materialize(new_records(records_with_extras(pages), None, start)), StructType())
+    else:
+        batch = extras_as_columns(new_records(records_with_extras(pages), stored, start), stored.schema)
+    return _append(warehouse, batch, today, {INGESTED_PAGES: pages.select(page_key)})
 
 
 def ingest_distinct(warehouse: Warehouse, feed: Feed, today: date) -> Appended:
@@ -93,19 +99,28 @@ def set_aside_faults(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 
 def _quarantine(warehouse: Warehouse, name: str, rows: DataFrame, key: list[str]) -> None:
-    fresh = rows.join(warehouse.read(name), key, "left_anti") if warehouse.exists(name) else rows
+    fresh = rows if (known := _stored(warehouse, name)) is None else rows.join(known, key, "left_anti")
     log.info("Set %d rows aside in %s", warehouse.append(name, fresh).row_count, warehouse.qualified(name))
 
 
-def _stored(warehouse: Warehouse) -> DataFrame | None:
-    return warehouse.read(BRONZE) if warehouse.exists(BRONZE) else None
+def _stored(warehouse: Warehouse, name: str = BRONZE) -> DataFrame | None:
+    """The table with all that was ever committed to it, if it exists."""
+    warehouse.finish_appends(name)
+    return warehouse.read(name) if warehouse.exists(name) else None
 
 
 def _pages(feed: Feed, start: date) -> DataFrame:
     return feed if isinstance(feed, DataFrame) else feed(start)
 
 
-def _append(warehouse: Warehouse, batch: DataFrame, today: date, batch_id: str | None = None) -> Appended:
-    appended = warehouse.append(BRONZE, stamped(batch, today), batch_id)
+def _laid_out(warehouse: Warehouse, calls: DataFrame) -> DataFrame:
+    """A new raw table is partitioned by call date. One that another tool made without that column stays so."""
+    is_dated = not warehouse.exists(BRONZE) or CALL_DATE in warehouse.read(BRONZE).columns
+    return by_call_date(calls) if is_dated else calls
+
+
+def _append(warehouse: Warehouse, batch: DataFrame, today: date, along: dict[str, DataFrame] | None = None) -> Appended:
+    rows = _laid_out(warehouse, stamped(batch, today))
+    appended = warehouse.append(BRONZE, rows, partition_by=CALL_DATE, along=along)
     log.info("Appended %d rows to %s", appended.row_count, warehouse.qualified(BRONZE))
-    return appended
+    return Appended(appended.row_count, lambda: appended.read().drop(CALL_DATE))

@@ -6,80 +6,110 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.functions.clock import DAY_MS, covering, midnight_ms, utc_date, utc_month
+from callcast.functions.clock import DAY_MS, covering, midnight_ms, utc_date
 from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import complete_days, gold_counts
-from callcast.operators.ingest import ARRIVAL, current_rows, newest_records
+from callcast.operators.ingest import ARRIVAL, by_call_date, current_rows, newest_records, with_call_date
 from callcast.operators.joins import join_lookup
 from callcast.runtime import fan_out, materialize, materialize_measured
-from callcast.schema import FEED_FIELDS, SERIES_KEYS
+from callcast.schema import CALL_DATE, FEED_FIELDS, GOLD, SERIES_KEYS, SILVER
 from callcast.sources.feed import records
 from callcast.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 CURRENT_INCIDENTS = "incidents_current"
 GOLD_BY_DATE = "hourly_call_counts_by_date"
 
-_MONTH, _DATE = "call_month", "called_at_date"
-
 
 def build_current_incidents(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Write the table with one row per incident, taken from its latest load."""
-    kept = _with_month(current_rows(bronze).selectExpr(*FEED_FIELDS, "'kept' AS origin"))
-    warehouse.replace(CURRENT_INCIDENTS, kept.hint("rebalance", _MONTH), _MONTH)
+    kept = current_rows(bronze).selectExpr(*FEED_FIELDS, "'kept' AS origin")
+    warehouse.replace(CURRENT_INCIDENTS, by_call_date(kept), CALL_DATE)
 
 
 def merge_incidents(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Let each incident's newest record replace its row, or add one, and return the table.
 
-    ``origin`` says where an id has been seen: 'kept' (stored only), 'inserted' (feed only) or 'matched'.
+    ``origin`` says where an id has been seen: 'kept' (stored only), 'inserted' (feed only) or 'matched'. Only the
+    dates that change are rewritten, and all of them are published in one step.
     """
     table = warehouse.read(CURRENT_INCIDENTS)
-    newest = _with_month(newest_records(records(pages, *ARRIVAL)).select(*FEED_FIELDS))
-    newest, (arrivals,) = materialize_measured(newest, "count(*)")
+    newest = with_call_date(newest_records(records(pages, *ARRIVAL)).select(*FEED_FIELDS))
+    newest, (arrivals, *id_range) = materialize_measured(newest, "count(*)", "min(incident_id)", "max(incident_id)")
     by_id = partial(join_lookup, lookup=newest.select("incident_id"), on=["incident_id"], at_most=arrivals)
-    earlier = materialize(by_id(table.select("incident_id", "origin", _MONTH), how="left_semi"))
-    changes = newest.join(earlier.drop(_MONTH), "incident_id", "left").withColumn(
+    nearby = table.select("incident_id", "origin", CALL_DATE).where(F.col("incident_id").between(*id_range))
+    earlier = materialize(by_id(nearby, how="left_semi"))
+    changes = newest.join(earlier.drop(CALL_DATE), "incident_id", "left").withColumn(
         "origin", F.expr("if(origin IN ('kept', 'matched'), 'matched', 'inserted')")
     )
-    # A corrected call time moves a row, so the month that it leaves is rewritten too.
-    months = partitions_of(newest.select(_MONTH).union(earlier.select(_MONTH)), _MONTH)
-    untouched = by_id(table.where(in_partitions(_MONTH, months)), how="left_anti")
-    merged = untouched.unionByName(changes.hint("rebalance", _MONTH))
-    warehouse.replace_partitions(CURRENT_INCIDENTS, merged, _MONTH, months)
-    return warehouse.read(CURRENT_INCIDENTS).drop(_MONTH)
+    # A corrected call time moves a row, so the date that it leaves is rewritten too.
+    dates = partitions_of(newest.select(CALL_DATE).union(earlier.select(CALL_DATE)), CALL_DATE)
+    untouched = by_id(table.where(in_partitions(CALL_DATE, dates)), how="left_anti")
+    merged = untouched.unionByName(changes.hint("rebalance", CALL_DATE))
+    warehouse.replace_partitions(CURRENT_INCIDENTS, merged, CALL_DATE, dates)
+    return warehouse.read(CURRENT_INCIDENTS).drop(CALL_DATE)
+
+
+def update_gold(warehouse: Warehouse, today: date, rebuild: bool = False) -> None:
+    """Bring gold up to date with silver, counting only the dates that can have changed.
+
+    Those are the dates of the rows that silver has gained, and the dates that the cutoff has moved over. A stream
+    over silver finds the former, so none is forgotten when a job stops in between.
+    """
+    silver, recounted = warehouse.read(SILVER), []
+
+    def recount(gained: list[date | None], everything: bool) -> None:
+        stored = [date.fromisoformat(text) for text in warehouse.partitions(GOLD)]
+        if everything or not stored:
+            warehouse.replace(GOLD, _by_date(gold_counts(silver, today)), CALL_DATE)
+        else:
+            completed = (stored[-1] + timedelta(days=later) for later in range(1, (today - stored[-1]).days))
+            withdrawn = (day for day in stored if day >= today)
+            dates = sorted({*(day for day in gained if day and day < today), *completed, *withdrawn})
+            counts = gold_counts(silver.where(in_partitions(CALL_DATE, dates)), today)
+            warehouse.replace_partitions(GOLD, _by_date(counts), CALL_DATE, dates)
+        recounted.append(gained)
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        recount(partitions_of(batch, CALL_DATE) if batch_id else [], everything=not batch_id)
+
+    writer = warehouse.stream(SILVER).select(CALL_DATE).writeStream.foreachBatch(take_batch)
+    writer = writer.option("checkpointLocation", warehouse.progress_folder(GOLD, source=SILVER))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    if not recounted:
+        recount([], rebuild)
 
 
 def build_gold_by_date(warehouse: Warehouse, bronze: DataFrame, today: date) -> None:
-    """Write the hourly counts with a partition per date, ready for :func:`merge_gold`."""
-    warehouse.replace(GOLD_BY_DATE, fan_out(_with_date(gold_counts(clean_calls(bronze), today)), _DATE), _DATE)
+    """Write the hourly counts straight from the raw calls, ready for :func:`merge_gold`."""
+    warehouse.replace(GOLD_BY_DATE, _by_date(gold_counts(clean_calls(bronze), today)), CALL_DATE)
 
 
 def merge_gold(warehouse: Warehouse, stored: DataFrame, batch: DataFrame, last_run: date, today: date) -> DataFrame:
-    """Bring the counts up to date with a newly ingested ``batch``; returns the keys that changed.
+    """Bring the counts up to date with a ``batch`` that is not in ``stored``; returns the keys that changed.
 
     Only the batch's dates and the dates completed since ``last_run`` can differ. They are counted again
     rather than added to, so merging the same batch twice finds nothing to change.
     """
     completed = (last_run + timedelta(days=day) for day in range((today - last_run).days))
-    dates = sorted({*partitions_of(complete_days(clean_calls(batch), today), _DATE), *completed})
+    dates = sorted({*partitions_of(complete_days(clean_calls(batch), today), CALL_DATE), *completed})
     calls = clean_calls(stored.unionByName(batch, allowMissingColumns=True))
     spans = [(midnight_ms(day), midnight_ms(day) + DAY_MS) for day in dates]
-    touched = calls.where(covering("called_at", spans) & in_partitions(_DATE, dates))
+    touched = calls.where(covering("called_at", spans) & in_partitions(CALL_DATE, dates))
     keys = [*SERIES_KEYS, "called_at_hour"]
-    old = warehouse.read(GOLD_BY_DATE).where(in_partitions(_DATE, dates)).selectExpr(*keys, "call_count AS old_count")
+    old = warehouse.read(GOLD_BY_DATE).where(in_partitions(CALL_DATE, dates)).selectExpr(*keys, "call_count AS old_count")
     changes = materialize(
         gold_counts(touched, today)
         .join(old, keys, "left")
         .where("old_count IS DISTINCT FROM call_count")
         .select(*keys, "old_count", "call_count")
     )
-    warehouse.upsert(GOLD_BY_DATE, _with_date(changes.drop("old_count")), keys, _DATE)
+    warehouse.upsert(GOLD_BY_DATE, _with_date(changes.drop("old_count")), keys, CALL_DATE)
     return changes
 
 
-def _with_month(calls: DataFrame) -> DataFrame:
-    return calls.withColumn(_MONTH, utc_month(F.timestamp_millis("called_at")))
+def _by_date(counts: DataFrame) -> DataFrame:
+    return fan_out(_with_date(counts), CALL_DATE)
 
 
 def _with_date(counts: DataFrame) -> DataFrame:
-    return counts.withColumn(_DATE, utc_date("called_at_hour"))
+    return counts.withColumn(CALL_DATE, utc_date("called_at_hour"))

@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from callcast.jobs.ingest import Feed, ingest
+from callcast.jobs.merge import update_gold
 from callcast.models import additive
 from callcast.operators.counts import gold_counts
 from callcast.operators.panel import Panel
 from callcast.operators.serving import future_forecasts, recent_actuals
-from callcast.schema import BRONZE, FORECASTS, GOLD
+from callcast.schema import BRONZE, CALL_DATE, FORECASTS, GOLD
 from callcast.sources.warehouse import Warehouse
 from callcast.streaming.silver import update_silver
 
@@ -32,20 +33,27 @@ def publish_forecasts(warehouse: Warehouse, gold: DataFrame, horizon_days: int =
     return warehouse.replace(FORECASTS, additive.forecast(Panel.of(gold), horizon_days, floor=0, decimals=2))
 
 
+def read_gold(warehouse: Warehouse) -> DataFrame:
+    """The published hourly counts, without the date by which they may be partitioned."""
+    return warehouse.read(GOLD).drop(CALL_DATE)
+
+
 def published_views(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The dashboard's actuals and forecasts, from the published tables."""
-    gold = warehouse.read(GOLD)
+    gold = read_gold(warehouse)
     return recent_actuals(gold), future_forecasts(warehouse.read(FORECASTS), gold)
 
 
 def refresh_counts(
     warehouse: Warehouse, raw_stream: DataFrame, today: date, strict: bool = False, full_refresh: bool = False
 ) -> DataFrame:
-    """Bring silver up to date with the raw stream, then replace and return gold.
+    """Bring silver up to date with the raw stream, then recount the changed dates of gold and return it.
 
     A change of ``strict`` applies to new rows only; ``full_refresh`` applies it to the whole history.
     """
-    return publish_gold(warehouse, update_silver(warehouse, raw_stream, strict, full_refresh), today)
+    update_silver(warehouse, raw_stream, strict, full_refresh)
+    update_gold(warehouse, today, rebuild=full_refresh)
+    return read_gold(warehouse)
 
 
 def refresh(
@@ -54,17 +62,15 @@ def refresh(
     today: date,
     strict: bool = False,
     full_refresh: bool = False,
-    all_fields: bool = False,
+    all_fields: bool = True,
     retry_wait_seconds: float = 0,
 ) -> int:
     """Ingest the feed, then update silver, gold and the forecasts. Returns the number of rows ingested.
 
-    A failed ingest ends the job. The later stages are retried without ingesting again, and the whole job can
-    be stopped and restarted on the same day with the same result.
+    A failed ingest ends the job. The later stages are retried without ingesting again. Each page is ingested
+    once, so the job can be stopped and restarted at will, or run again the same day for further pages.
     """
-    load, ingested = today.isoformat(), 0
-    if not warehouse.has_batch(BRONZE, load):
-        ingested = ingest(warehouse, feed, today, load, all_fields=all_fields).row_count
+    ingested = ingest(warehouse, feed, today, all_fields=all_fields).row_count
     if not warehouse.exists(BRONZE):
         log.warning("The feed has delivered no calls yet, so there is nothing to refresh")
         return 0

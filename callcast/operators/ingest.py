@@ -5,14 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callcast.functions.clock import DAY_MS, EPOCH, midnight_ms
+from callcast.functions.clock import DAY_MS, EPOCH, midnight_ms, utc_date
 from callcast.operators.joins import join_lookup
 from callcast.runtime import materialize_measured
-from callcast.schema import FEED_FIELDS
+from callcast.schema import CALL_DATE, FEED_FIELDS
 
 OVERLAP_DAYS = 1
 COLD_START_DAYS = 90
-MAX_NEW_FIELDS = 1000
 # The page columns that order the records of an incident from oldest to newest.
 ARRIVAL = ("fetched_at", "page_id", "place")
 
@@ -63,9 +62,23 @@ def new_records(records: DataFrame, stored: DataFrame | None, start: date) -> Da
     return not_stored(records.where(called_after(start)), stored)
 
 
+def load_stamp(today: date) -> str:
+    """The ``load_day`` of a load, which by convention is the day after it."""
+    return (today + timedelta(days=1)).isoformat()
+
+
 def stamped(batch: DataFrame, today: date) -> DataFrame:
-    """Add ``load_day``, which by convention is the day after the load."""
-    return batch.withColumn("load_day", F.lit((today + timedelta(days=1)).isoformat()))
+    return batch.withColumn("load_day", F.lit(load_stamp(today)))
+
+
+def with_call_date(calls: DataFrame) -> DataFrame:
+    """Add the UTC date of ``called_at``."""
+    return calls.withColumn(CALL_DATE, utc_date(F.timestamp_millis("called_at")))
+
+
+def by_call_date(calls: DataFrame) -> DataFrame:
+    """Add the call date and gather each date's rows, so that a partition gets few and large files."""
+    return with_call_date(calls).hint("rebalance", CALL_DATE)
 
 
 def newest_records(records: DataFrame) -> DataFrame:
@@ -78,25 +91,10 @@ def current_rows(bronze: DataFrame) -> DataFrame:
     return _greatest_per_incident(bronze, ("load_day", *FEED_FIELDS))
 
 
-def extras_as_columns(batch: DataFrame) -> DataFrame:
-    """Turn the ``extras`` map into one text column per field, named in lower case.
-
-    A field that would then clash with a column of the raw table gets the prefix ``feed_``.
-    """
-    spellings = batch.selectExpr("explode(map_keys(extras))").distinct().take(MAX_NEW_FIELDS + 1)
-    if len(spellings) > MAX_NEW_FIELDS:
-        raise ValueError(f"The feed sent more than {MAX_NEW_FIELDS} unknown fields; check it before loading.")
-    sources: dict[str, list[Column]] = {}
-    for field in sorted(row[0] for row in spellings):
-        name = field.lower()
-        name = f"feed_{name}" if name in (*FEED_FIELDS, "load_day", "") else name
-        sources.setdefault(name, []).append(F.try_element_at("extras", F.lit(field)))
-    return batch.select(*FEED_FIELDS, *(F.coalesce(*values).alias(name) for name, values in sources.items()))
-
-
 def _latest_call(stored: DataFrame, today: date) -> int | None:
-    """Recent weeks are searched first, which lets Parquet skip the files of all older calls."""
-    recent = stored.where(called_after(today - timedelta(days=_RECENT_DAYS)))
+    """Recent weeks are searched first, which skips the partitions or files of all older calls."""
+    since = today - timedelta(days=_RECENT_DAYS)
+    recent = stored.where(F.col(CALL_DATE) >= since if CALL_DATE in stored.columns else called_after(since))
     for calls in (recent, stored):
         latest = calls.selectExpr("max(called_at)").first()[0]
         if latest is not None:

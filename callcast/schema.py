@@ -19,6 +19,8 @@ REQUIRED_FIELDS = ("incident_id", "called_at", "priority", "council_district")
 SERIES_KEYS = ("council_district", "priority")
 DISTRICT_KEYS = ("council_district",)
 AREA_KEYS = ("patrol_area",)
+# The UTC date of the call, by which the large tables are partitioned.
+CALL_DATE = "called_at_date"
 # The key value of a row that totals over that key.
 ALL = "ALL"
 

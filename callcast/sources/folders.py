@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -10,11 +12,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self.name = self.path.rpartition("/")[2]
-        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def exists(self) -> bool:
         files, path = self._open()
@@ -28,12 +36,6 @@ class Folder:
         names = sorted(status.getPath().getName() for status in files.listStatus(path))
         return [self / name for name in names if not name.startswith(("_", "."))]
 
-    def find(self, pattern: str) -> Folder | None:
-        """An entry whose name matches the glob ``pattern``, if there is one."""
-        files, path = (self / pattern)._open()
-        matches = files.globStatus(path)
-        return self / matches[0].getPath().getName() if matches else None
-
     def create(self) -> None:
         files, path = self._open()
         files.mkdirs(path)
@@ -42,29 +44,22 @@ class Folder:
         """Rename to ``target``, which must not exist yet."""
         files, path = self._open()
         _, destination = target._open()
-        files.mkdirs(destination.getParent())
+        if not files.exists(parent := destination.getParent()):
+            files.mkdirs(parent)
         if files.exists(destination) or not files.rename(path, destination):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def write_text(self, name: str, text: str) -> None:
-        """Add a new small file, which appears only once it is complete."""
-        draft = self / f"_{name}"
-        files, path = draft._open()
-        stream = files.create(path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.move_to(self / name)
-
-    def read_text(self, name: str) -> str:
-        files, path = (self / name)._open()
-        stream = files.open(path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def move_files_into(self, target: Folder) -> list[str]:
+        """Move each data file to the same place under ``target``, partition folders included, and list them there."""
+        moved = []
+        for entry in self.children():
+            destination = target / entry.name
+            if "=" in entry.name:
+                moved += entry.move_files_into(destination)
+            else:
+                entry.move_to(destination)
+                moved.append(destination.path)
+        return moved
 
     def _open(self):
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+        return self._files, self._hadoop_path(self.path)

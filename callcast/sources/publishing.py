@@ -1,103 +1,91 @@
-"""Point a catalog table at Parquet folders that are already written.
+"""The catalog statements behind the warehouse. All that is known about a table is in Spark's catalog."""
 
-A table's rows lie in a version folder. Beside the data, ``_definitions`` records the table's columns and
-``_patches`` holds rewritten partitions, so the catalog entry can always be made again from the folder.
-"""
+from __future__ import annotations
 
 import json
 import re
-import time
-import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from callcast.functions.names import literal
+from callcast.functions.names import literal, quoted
+from callcast.runtime import default_settings
 from callcast.sources.folders import Folder
 
-PATCHES = "_patches"
-STAMP = re.compile(r"\d{19}-[0-9a-f]{8}")
+VERSION = "version_no"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_DEFINITIONS = "_definitions"
-
-
-def new_stamp() -> str:
-    """A unique name that sorts after those made earlier."""
-    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+# Column names may come from the feed and are not templates, and finding partitions need not list their files.
+_SETTINGS = {"spark.sql.variable.substitute": "false", "spark.sql.hive.gatherFastStats": "false"}
 
 
 class TableEntry:
-    """The catalog's entry for one external table."""
+    """A table or view by its qualified name."""
 
-    def __init__(self, spark: SparkSession, namespace: str, name: str):
-        self.qualified_name = f"{namespace}.{name}"
-        self._spark, self._namespace, self._name = spark, namespace, name
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self.name = spark, name
 
     def exists(self) -> bool:
-        return self._spark.catalog.tableExists(self.qualified_name)
-
-    def version(self) -> Folder:
-        """The folder that the entry points to. Raises for a table that was not published this way."""
-        described = self._spark.sql(f"DESCRIBE EXTENDED {self.qualified_name} AS JSON").first()[0]
-        version = Folder(self._spark, json.loads(described)["location"])
-        if not (version / _DEFINITIONS).exists():
-            raise ValueError(f"{self.qualified_name} was made by another tool and is left alone.")
-        return version
-
-    def publish(self, version: Folder, schema: StructType, partition_by: str | None = None) -> None:
-        """Make ``version`` the table. For an unpartitioned table with the same columns this is one step."""
-        columns = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
-        definition = {"schema": columns.jsonValue(), "partition_by": partition_by}
-        earlier = _definition_in(self.version()) if self.exists() else None
-        (version / _DEFINITIONS).write_text(f"{new_stamp()}.json", json.dumps(definition))
-        if earlier == definition and not partition_by:
-            self._alter(f"SET LOCATION {literal(version.path)}")
-        else:
-            self._register(version, definition)
-
-    def restore(self, versions: list[Folder]) -> None:
-        """Make the entry again from the last of ``versions`` that was published, if any was."""
-        for version in reversed(versions):
-            if definition := _definition_in(version):
-                self._register(version, definition)
-                return
-
-    def switch_partitions(self, patch: Folder) -> None:
-        """Point each partition that ``patch`` has a folder for at that folder."""
-        known = {row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self.qualified_name}").collect()}
-        additions = []
-        for folder in patch.children():
-            column, _, value = folder.name.partition("=")
-            partition, location = f"PARTITION ({column} = {literal(value)})", f"LOCATION {literal(folder.path)}"
-            if folder.name in known:
-                self._alter(f"{partition} SET {location}")
-            else:
-                additions.append(f"{partition} {location}")
-        if additions:
-            self._alter(f"ADD {' '.join(additions)}")
-
-    def _register(self, version: Folder, definition: dict) -> None:
-        """Build the entry under a draft name, so that readers never see it without its partitions."""
-        draft = TableEntry(self._spark, self._namespace, f"{self._name}_{uuid.uuid4().hex}")
-        columns, partition_by = StructType.fromJson(definition["schema"]).toDDL(), definition["partition_by"]
-        layout = f"PARTITIONED BY ({partition_by})" if partition_by else "OPTIONS (recursiveFileLookup true)"
-        self._spark.sql(
-            f"CREATE TABLE {draft.qualified_name} ({columns}) USING parquet {layout} LOCATION {literal(version.path)}"
-        )
-        if partition_by:
-            draft._alter("RECOVER PARTITIONS")
-            for patch in (version / PATCHES).children():
-                draft.switch_partitions(patch)
-        if self.exists():
-            # The table is external, so this drops its entry and none of its files.
-            self._spark.sql(f"DROP TABLE {self.qualified_name}")
-        draft._alter(f"RENAME TO {self._name}")
-
-    def _alter(self, change: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.qualified_name} {change}")
-
-
-def _definition_in(version: Folder) -> dict | None:
-    folder = version / _DEFINITIONS
-    saved = folder.children()
-    return json.loads(folder.read_text(saved[-1].name)) if saved else None
+        return self._spark.catalog.tableExists(self.name)
+
+    def layout(self) -> tuple[Folder, list[str]]:
+        """The folder and partition columns of a Parquet table to which files can be added."""
+        described = self._describe()
+        if described.get("provider", "").lower() != "parquet" or "num_buckets" in described:
+            raise ValueError(f"{self.name} is not a Parquet table without buckets.")
+        return Folder(self._spark, described["location"]), described.get("partition_columns", [])
+
+    def create(self, schema: StructType, partition_by: Sequence[str], folder: Folder) -> None:
+        """Make it an external table at ``folder``, unless it exists."""
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        columns, location = _columns(schema.fields), literal(folder.path)
+        self._run(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} LOCATION {location}")
+
+    def widen(self, schema: StructType) -> None:
+        """Add the columns of ``schema`` that the table lacks. A stored column never changes its type."""
+        stored, offered = self._spark.table(self.name).schema.toNullable(), schema.toNullable()
+        for field in offered:
+            if field.name in stored.names and field.dataType != stored[field.name].dataType:
+                raise ValueError(f"{self.name} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
+        if added := [field for field in offered if field.name not in stored.names]:
+            self.alter(f"ADD COLUMNS ({_columns(added)})")
+
+    def alter(self, change: str) -> None:
+        self._run(f"ALTER TABLE {self.name} {change}")
+
+    def show_version(self, versions: TableEntry, version: int, also: str = "false") -> None:
+        """Make this a view of one version, and of the older rows that pass ``also``. It takes one statement."""
+        chosen = f"{VERSION} = {version} OR {VERSION} < {version} AND {also}"
+        action = "ALTER" if self.exists() else "CREATE"
+        self._run(f"{action} VIEW {self.name} AS SELECT * EXCEPT ({VERSION}) FROM {versions.name} WHERE {chosen}")
+
+    def partitions_shown(self) -> tuple[TableEntry, dict[str, bool]]:
+        """For such a view: its table of versions, and by each partition's path whether the view shows it."""
+        source = re.fullmatch(r"SELECT \* EXCEPT \S+ FROM (\S+) WHERE (.*)", self._describe().get("view_text", ""))
+        if not source:
+            raise ValueError(f"{self.name} was made by another tool or by appending, and is not replaced.")
+        versions = TableEntry(self._spark, source[1])
+        values = (f"str_to_map(partition, '/', '=')['{column}'] AS {column}" for column in versions.layout()[1])
+        listed = self._run(f"SHOW PARTITIONS {versions.name}").selectExpr("partition", *values)
+        return versions, dict(listed.selectExpr("partition", source[2]).collect())
+
+    def _describe(self) -> dict:
+        return json.loads(self._run(f"DESCRIBE EXTENDED {self.name} AS JSON").collect()[0][0])
+
+    def _run(self, statement: str) -> DataFrame:
+        with default_settings(self._spark, _SETTINGS):
+            return self._spark.sql(statement)
+
+
+def partition_clause(path: str) -> str:
+    """``PARTITION (a = '1', b = '2')`` for the path ``a=1/b=2``."""
+    levels = (level.partition("=") for level in path.split("/"))
+    return f"PARTITION ({', '.join(f'{column} = {literal(value)}' for column, _, value in levels)})"
+
+
+def _columns(fields: Sequence[StructField]) -> str:
+    def comment(field: StructField) -> str:
+        return f" COMMENT {literal(field.metadata['comment'])}" if "comment" in field.metadata else ""
+
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}{comment(field)}" for field in fields)

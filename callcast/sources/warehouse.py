@@ -1,57 +1,60 @@
 """Parquet tables in one catalog namespace, changed by writing first and publishing afterwards.
 
-Spark writes every change to a new folder. Only when that has succeeded does a rename or an ``ALTER TABLE``
-make it visible, so a stopped job leaves no half-written rows and the earlier table stays readable. Nothing is
-ever deleted: :meth:`Warehouse.unused_folders` lists what a retention job may remove.
+A table that takes appends is an ordinary catalog table, whoever made it. A batch is written aside, committed by
+one rename and then moved in. A job that stops before the rename adds nothing, and the next one finishes a move.
 
-A table must have one writer at a time, and the file system must rename folders atomically.
+A table that is replaced, in whole or by partitions, is a view of a table that holds its versions. One statement
+points the view at a new version, so a reader gets exactly the old rows or the new ones.
+
+No file is ever deleted: :meth:`Warehouse.unused_folders` lists what a retention job may remove. A table must have
+one writer at a time, and the file system must rename atomically.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from callcast.functions.names import literal
 from callcast.operators.joins import join_lookup
 from callcast.runtime import materialize_measured, scratch_folder
 from callcast.sources.dataset import STREAM_OPTIONS
 from callcast.sources.folders import Folder
-from callcast.sources.publishing import PATCHES, STAMP, TableEntry, new_stamp
-
-Partition = date | int | None
+from callcast.sources.publishing import NULL_PARTITION, VERSION, TableEntry, partition_clause
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+Partition = date | int | str | None
 
 
-class Appended(NamedTuple):
-    """The rows that an append wrote, as read back, and their number."""
+@dataclass(frozen=True)
+class Appended:
+    """How many rows an append wrote, and a way to read just those back."""
 
-    rows: DataFrame
     row_count: int
+    read: Callable[[], DataFrame]
 
 
 class Warehouse:
     """A namespace such as ``city`` or ``catalog.city``, created at ``location`` if it is missing."""
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None):
-        self.spark = spark
-        self.namespace = namespace
+        self.spark, self.namespace = spark, namespace
         spark.sql(
             "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)" + (" LOCATION :folder" if location else ""),
             {"name": namespace, "folder": location},
         )
         self._root = Folder(spark, unquote(spark.catalog.getDatabase(namespace).locationUri))
-        # An in-memory catalog forgets its tables between sessions.
-        for table in self._root.children():
-            if not self.exists(table.name):
-                self._entry(table.name).restore(table.children())
+        has_history = any((self._root / name).exists() for name in ("_appended", "_progress"))
+        if has_history and spark.sql(f"SHOW TABLES IN {namespace}").isEmpty():
+            raise RuntimeError(f"The catalog has lost the tables in {self._root.path}; it must outlive the session.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -60,176 +63,187 @@ class Warehouse:
 
     def qualified(self, name: str) -> str:
         """The table's name in SQL."""
-        return self._entry(name).qualified_name
+        return f"{self.namespace}.{name}"
 
     def exists(self, name: str) -> bool:
         return self._entry(name).exists()
 
     def read(self, name: str) -> DataFrame:
+        """The table. For a replaced table, the result keeps its rows through the next change but not beyond."""
         return self.spark.read.table(self.qualified(name))
 
     def stream(self, name: str) -> DataFrame:
         """An append-only table as a stream."""
         return self.spark.readStream.options(**STREAM_OPTIONS).table(self.qualified(name))
 
-    def progress_folder(self, name: str) -> str:
-        """Where the stream that maintains a table keeps its checkpoint."""
-        return (self._root / "_progress" / name).path
+    def progress_folder(self, name: str, source: str | None = None) -> str:
+        """Where the stream that maintains a table keeps its checkpoint; it starts anew when its ``source`` does."""
+        return ((self._entry(source).layout()[0] if source else self._root) / "_progress" / name).path
 
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Create an empty table unless it exists."""
-        if not self.exists(name):
-            self._entry(name).publish(self._root / name / new_stamp(), schema, partition_by)
+        """Create or widen a table that takes appends, so that it can take rows of ``schema``."""
+        if self.exists(name):
+            self._entry(name).widen(schema)
+        else:
+            self._entry(name).create(schema, _listed(partition_by), self._root / name / _new_name())
 
-    def replace(
+    def append(
         self,
         name: str,
         frame: DataFrame,
+        batch: str | int | None = None,
         partition_by: str | None = None,
-        audit: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
-        """Make ``frame`` the table's whole content and return the table.
+        along: Mapping[str, DataFrame] | None = None,
+    ) -> Appended:
+        """Add all rows or none, creating or widening the table as needed; without rows, leave it as it is.
 
-        ``audit`` gets the written rows as read back, and can stop their publication by raising.
+        A ``batch`` id that the table has taken before is skipped, which makes a replay harmless. ``partition_by``
+        applies to a new table. The rows in ``along`` go into other tables under the same commit.
         """
-        version = self._next_version(name)
-        frame.write.parquet(version.path, partitionBy=partition_by)
-        if audit:
-            audit(self.spark.read.schema(frame.schema).parquet(version.path))
-        self._entry(name).publish(version, frame.schema, partition_by)
-        return self.read(name)
-
-    def has_batch(self, name: str, batch: str | int) -> bool:
-        """Whether rows were appended to the table under this batch id."""
-        return self.exists(name) and (self._entry(name).version() / _batch_name(batch)).exists()
-
-    def append(self, name: str, frame: DataFrame, batch: str | int | None = None) -> Appended:
-        """Add all rows at once, creating or widening the table as needed; without rows, change nothing.
-
-        A ``batch`` id that the table has taken before is skipped, which makes a replay harmless.
-        """
-        nothing = Appended(frame.limit(0), 0)
-        if batch is not None and self.has_batch(name, batch):
-            return nothing
-        written = Observation()
-        staged = self._stage(frame.observe(written, F.expr("count(*) AS rows")))
-        row_count = written.get["rows"]
-        if row_count == 0:
+        self.finish_appends(name)
+        batch_name, nothing = _new_name() if batch is None else f"batch-{batch}", Appended(0, lambda: frame.limit(0))
+        if (self._root / "_appended" / name / batch_name).exists():
             return nothing
-        folder = self._ready_for(name, frame.schema) / _batch_name(batch)
-        staged.move_to(folder)
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return Appended(self.spark.read.schema(frame.schema).parquet(folder.path), row_count)
-
-    def append_stream(self, name: str, stream: DataFrame, start_over: bool = False) -> DataFrame:
+        staged = self._root / "_staging" / _new_name()
+        row_count = self._stage(staged, name, frame, partition_by)
+        for other, rows in (along or {}).items():
+            self._stage(staged, other, rows)
+        if staged.exists():
+            staged.move_to(self._root / "_committed" / name / batch_name)
+        files = self.finish_appends(name)
+
+        def read() -> DataFrame:
+            return self.spark.read.schema(frame.schema).load(files, "parquet", basePath=self._entry(name).layout()[0].path)
+
+        return Appended(row_count, read) if row_count else nothing
+
+    def finish_appends(self, name: str) -> list[str]:
+        """Move in whatever is committed to a table but not there yet, and return its files."""
+        files = []
+        for batch in (self._root / "_committed" / name).children():
+            for rows in batch.children():
+                table = self._entry(rows.name)
+                folder, partitioned = table.layout()
+                moved = rows.move_files_into(folder)
+                if partitioned:
+                    table.alter("RECOVER PARTITIONS")
+                self.spark.catalog.refreshTable(table.name)
+                files += moved if rows.name == name else []
+            batch.move_to(self._root / "_appended" / name / batch.name)
+        return files
+
+    def append_stream(self, name: str, stream: DataFrame, partition_by: str, start_over: bool = False) -> DataFrame:
         """Append what ``stream`` has gained since the last run, exactly once, and return the table.
 
-        With ``start_over`` the stream is read from its beginning into a table that then replaces the old one.
+        With ``start_over`` the stream is read from its beginning into a folder that then replaces the old one.
         """
-        version = self._next_version(name) if start_over else self._ready_for(name, stream.schema)
-        writer = stream.writeStream.option("checkpointLocation", (version / "_progress").path)
-        writer.trigger(availableNow=True).start(version.path, format="parquet").awaitTermination()
+        self.create(name, stream.schema, partition_by)
+        table = self._entry(name)
+        folder = self._root / name / _new_name() if start_over else table.layout()[0]
+        writer = stream.writeStream.option("checkpointLocation", (folder / "_progress" / name).path)
+        writer.trigger(availableNow=True).start(folder.path, "parquet", partitionBy=partition_by).awaitTermination()
         if start_over:
-            self._entry(name).publish(version, stream.schema)
-        self.spark.catalog.refreshTable(self.qualified(name))
+            table.alter(f"SET LOCATION {literal(folder.path)}")
+        self.spark.catalog.refreshTable(table.name)
         return self.read(name)
 
-    def replace_partitions(
+    def declare(self, name: str, schema: StructType, partition_by: str) -> None:
+        """Create an empty table whose partitions can be replaced, unless it exists."""
+        if not self.exists(name):
+            self._entry(name).show_version(self._versions_for(name, schema, partition_by), 0)
+
+    def replace(
         self,
         name: str,
         frame: DataFrame,
-        partition_by: str,
-        partitions: Sequence[Partition],
-        batch: str | int | None = None,
-    ) -> None:
-        """Make ``frame`` the content of the given partitions and leave the others as stored.
+        partition_by: str | None = None,
+        audit: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Make ``frame`` the table's whole content and return the table.
 
-        The partitions switch one by one, each as a whole. For a ``batch`` id that was written before, only
-        the switch is repeated.
+        ``audit`` gets the written rows as read back, and can stop their publication by raising.
         """
-        patches = self._entry(name).version() / PATCHES
-        suffix = f"-{_batch_name(batch)}"
-        patch = patches.find(f"*{suffix}")
-        if patch is None and partitions:
-            staged = self._stage(frame, partition_by)
-            written = {folder.name for folder in staged.children()}
-            wanted = {f"{partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-            for emptied in wanted - written:
-                (staged / emptied).create()
-            patch = patches / f"{new_stamp()}{suffix}"
-            staged.move_to(patch)
-        if patch:
-            self._entry(name).switch_partitions(patch)
-
-    def upsert(
-        self,
-        name: str,
-        changes: DataFrame,
-        keys: Sequence[str],
-        partition_by: str,
-        batch: str | int | None = None,
-    ) -> None:
+        version = self._next_version(name)[1] if self.exists(name) else time.time_ns()
+        versions = self._versions_for(name, frame.schema, partition_by)
+        folder = _write_version(versions, version, frame)
+        if audit:
+            audit(self.spark.read.schema(frame.schema).parquet(folder.path))
+        self._entry(name).show_version(versions, version)
+        return self.read(name)
+
+    def replace_partitions(self, name: str, frame: DataFrame, partition_by: str, partitions: Sequence[Partition]) -> None:
+        """Make ``frame`` the content of the given partitions, all at once, and leave the others as stored."""
+        if partitions:
+            versions, version = self._next_version(name)
+            _write_version(versions, version, frame)
+            replaced = ", ".join(literal(NULL_PARTITION if value is None else str(value)) for value in partitions)
+            others = f"coalesce(string({partition_by}), '{NULL_PARTITION}') NOT IN ({replaced})"
+            self._entry(name).show_version(versions, version, others)
+
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], partition_by: str) -> None:
         """Put ``changes`` in place of the stored rows with their keys, rewriting only their partitions.
 
         The keys must be non-null and determine the partition.
         """
         changes, (changed,) = materialize_measured(changes, "count(*)")
-        self.create(name, changes.schema, partition_by)
+        self.declare(name, changes.schema, partition_by)
         partitions = partitions_of(changes, partition_by)
         stored = self.read(name).where(in_partitions(partition_by, partitions))
         kept = join_lookup(stored, changes.select(*keys).distinct(), keys, "left_anti", at_most=changed)
-        merged = kept.unionByName(changes).hint("rebalance", partition_by)
-        self.replace_partitions(name, merged, partition_by, partitions, batch)
+        self.replace_partitions(name, kept.unionByName(changes).hint("rebalance", partition_by), partition_by, partitions)
+
+    def partitions(self, name: str) -> list[str]:
+        """The partition values of a replaced table as text, from the catalog alone."""
+        shown = self._entry(name).partitions_shown()[1] if self.exists(name) else {}
+        return sorted(path.rpartition("=")[2] for path, is_shown in shown.items() if is_shown and "/" in path)
 
     def unused_folders(self) -> list[str]:
-        """Folders that a warehouse wrote and no table points to any more. Ask while no job is writing."""
+        """Folders of stopped appends and of replaced versions. Ask while no job is writing."""
         unused = (self._root / "_staging").children()
-        for table in self._root.children():
-            versions = [folder for folder in table.children() if STAMP.fullmatch(folder.name)]
-            current = self._entry(table.name).version().name if versions and self.exists(table.name) else None
-            for version in versions:
-                unused += self._replaced_partitions(table.name, version) if version.name == current else [version]
+        for table in (self._root / "_versions").children():
+            if not self.exists(table.name):
+                continue
+            versions, shown = self._entry(table.name).partitions_shown()
+            current, levels = versions.layout()
+            unused += [layout for layout in table.children() if layout.name != current.name]
+            paths = [version.name for version in current.children()]
+            if len(levels) > 1:
+                paths = [f"{path}/{partition.name}" for path in paths for partition in (current / path).children()]
+            unused += [current / path for path in paths if not shown.get(path)]
         return [folder.path for folder in unused]
 
-    def _replaced_partitions(self, name: str, version: Folder) -> list[Folder]:
-        in_use = {tuple(file.split("/")[-3:-1]) for file in self.read(name).inputFiles()}
-        return [
-            partition
-            for layer in (version, *(version / PATCHES).children())
-            for partition in layer.children()
-            if "=" in partition.name and (layer.name, partition.name) not in in_use and partition.children()
-        ]
-
-    def _stage(self, frame: DataFrame, partition_by: str | None = None) -> Folder:
-        staged = self._root / "_staging" / new_stamp()
-        frame.write.parquet(staged.path, partitionBy=partition_by)
-        return staged
-
     def _entry(self, name: str) -> TableEntry:
-        return TableEntry(self.spark, self.namespace, name)
-
-    def _next_version(self, name: str) -> Folder:
-        """A new folder for the table, refused before anything is written if another tool made the table."""
-        if self.exists(name):
-            self._entry(name).version()
-        return self._root / name / new_stamp()
-
-    def _ready_for(self, name: str, schema: StructType) -> Folder:
-        """Create or widen the table so that it can take rows of ``schema``, and return its folder."""
-        self.create(name, schema)
-        version = self._entry(name).version()
-        stored, offered = self.read(name).schema, schema.toNullable()
-        for field in offered:
-            if field.name in stored.names and field.dataType != stored[field.name].dataType:
-                raise ValueError(f"{name} stores {stored[field.name].simpleString()}, not {field.simpleString()}")
-        added = [field for field in offered if field.name not in stored.names]
-        if added:
-            self._entry(name).publish(version, StructType(stored.fields + added))
-        return version
+        return TableEntry(self.spark, self.qualified(name))
+
+    def _stage(self, batch: Folder, name: str, frame: DataFrame, partition_by: str | None = None) -> int:
+        """Write rows in the layout of their table. If there are any, add them to ``batch`` and ready the table."""
+        layout = self._entry(name).layout()[1] if self.exists(name) else _listed(partition_by)
+        written, folder = Observation(), self._root / "_staging" / _new_name()
+        frame.observe(written, F.expr("count(*) AS rows")).write.parquet(folder.path, partitionBy=layout)
+        if row_count := written.get["rows"]:
+            self.create(name, frame.schema, partition_by)
+            folder.move_to(batch / name)
+        return row_count
+
+    def _versions_for(self, name: str, schema: StructType, partition_by: str | None) -> TableEntry:
+        """The table that holds the versions with these columns and this partitioning."""
+        layout = f"{zlib.crc32(f'{schema.simpleString()} {partition_by}'.encode()):08x}"
+        versions, columns = self._entry(f"{name}_versions_{layout}"), StructType(list(schema)).add(VERSION, "long")
+        versions.create(columns, [VERSION, *_listed(partition_by)], self._root / "_versions" / name / layout)
+        return versions
+
+    def _next_version(self, name: str) -> tuple[TableEntry, int]:
+        """Unregister what the view does not show, so that every older partition is a current one."""
+        versions, shown = self._entry(name).partitions_shown()
+        if hidden := [path for path, is_shown in shown.items() if not is_shown]:
+            # The table is external, so this drops entries and none of their files.
+            versions.alter(f"DROP {', '.join(map(partition_clause, hidden))}")
+        taken = (int(path.partition("/")[0].removeprefix(f"{VERSION}=")) for path in shown)
+        return versions, max(time.time_ns(), max(taken, default=0) + 1)
 
 
 def partitions_of(frame: DataFrame, partition_by: str) -> list[Partition]:
-    """The partitions that the rows fall into: dates or bucket numbers, so a short list."""
+    """The partitions that the rows fall into: dates or buckets, so a short list."""
     return [row[0] for row in frame.select(partition_by).distinct().collect()]
 
 
@@ -239,5 +253,19 @@ def in_partitions(partition_by: str, partitions: Sequence[Partition]) -> Column:
     return listed | F.isnull(partition_by) if None in partitions else listed
 
 
-def _batch_name(batch: str | int | None) -> str:
-    return f"batch-{new_stamp() if batch is None else batch}"
+def _write_version(versions: TableEntry, version: int, frame: DataFrame) -> Folder:
+    root, (_, *partition_by) = versions.layout()
+    folder = root / f"{VERSION}={version}"
+    frame.write.parquet(folder.path, partitionBy=partition_by)
+    if paths := [f"{folder.name}/{part.name}" for part in folder.children()] if partition_by else [folder.name]:
+        versions.alter(f"ADD {' '.join(map(partition_clause, paths))}")
+    return folder
+
+
+def _listed(column: str | None) -> list[str]:
+    return [column] if column else []
+
+
+def _new_name() -> str:
+    """A unique name that sorts after those made earlier."""
+    return f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"

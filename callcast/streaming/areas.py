@@ -1,59 +1,77 @@
 """Live figures per patrol area: a status line and a trend with its next-day forecast."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from callcast.functions.clock import DAY_MS
+from callcast.functions.clock import DAY_MS, EPOCH
 from callcast.operators.cleaning import timed_calls, valid_calls
-from callcast.operators.counts import complete_days
+from callcast.operators.ingest import by_call_date
 from callcast.operators.joins import join_lookup
-from callcast.sources.warehouse import Warehouse
-from callcast.streaming.live_table import PARTITION, LiveTable, area_bucket, upserted
+from callcast.runtime import materialize_measured
+from callcast.schema import CALL_DATE
+from callcast.sources.warehouse import Warehouse, in_partitions, partitions_of
+from callcast.streaming.live_table import PARTITION, LiveTable, area_bucket, during, touched_hours, upserted
 
 AREA_STATUS = "live_area_status"
 RECENT_CALLS = "live_area_recent_calls"
 AREA_TRENDS = "live_area_trends"
 
 _AREA = ["patrol_area"]
+_STATUS_SCHEMA = (
+    "patrol_area bigint, total_calls bigint, last_call timestamp, last_priority string, recent_calls bigint, "
+    f"batch_id bigint, {PARTITION} string"
+)
+# The `held_day` of the calls that were already before the cutoff when they came.
+_NOT_HELD = -(2**31) + 1
 
 
 def area_status(warehouse: Warehouse, raw_stream: DataFrame, recent_ms: int = DAY_MS) -> LiveTable:
     """Each area's total, its latest call with that call's priority, and its calls in the day up to then.
 
-    The last figure needs the recent call times. They are kept as rows of a table rather than as one state
-    value per area, so a very busy area is spread over tasks like any other rows.
+    The last figure needs the recent call times. Each batch appends those to a table by date, and reads back only
+    the dates before its areas' latest calls. A status line notes its batch, so a replay does not add to it again.
     """
-    calls = (
-        valid_calls(raw_stream)
-        .where("patrol_area IS NOT NULL AND called_at IS NOT NULL")
-        .selectExpr("patrol_area", "called_at", "priority", "1L AS calls")
-        .withColumn(PARTITION, area_bucket())
-    )
-    warehouse.create(RECENT_CALLS, calls.schema, PARTITION)
-    warehouse.create(AREA_STATUS, _status(calls).schema, PARTITION)
+    calls = valid_calls(raw_stream).select("patrol_area", "called_at", "priority").dropna()
+    bucket = area_bucket(warehouse, AREA_STATUS)
+    warehouse.create(RECENT_CALLS, by_call_date(calls.drop("priority")).schema, CALL_DATE)
+    warehouse.declare(AREA_STATUS, StructType.fromDDL(_STATUS_SCHEMA), PARTITION)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        areas = batch.select(*_AREA).distinct()
-        known = join_lookup(warehouse.read(RECENT_CALLS), areas, _AREA, "left_semi").unionByName(batch)
-        warehouse.upsert(RECENT_CALLS, _fold_old_calls(known, recent_ms), _AREA, PARTITION, batch_id)
-        changed = join_lookup(warehouse.read(RECENT_CALLS), areas, _AREA, "left_semi")
-        warehouse.upsert(AREA_STATUS, _status(changed), _AREA, PARTITION, batch_id)
+        arrived = batch.withColumn(PARTITION, bucket)
+        stored = warehouse.read(AREA_STATUS).where(in_partitions(PARTITION, partitions_of(arrived, PARTITION)))
+        lines, (changed,) = materialize_measured(_updated_lines(stored, arrived, batch_id), "count(*)")
+
+        def recent(rows: DataFrame) -> DataFrame:
+            beside_last = join_lookup(rows, lines.select(*_AREA, "last_ms"), _AREA, at_most=changed)
+            return beside_last.where(f"called_at > last_ms - {recent_ms}").select(*_AREA, "called_at")
+
+        warehouse.append(RECENT_CALLS, by_call_date(recent(batch)), batch_id)
+        windows = during(touched_hours(lines, f"last_ms - {recent_ms}", "last_ms"))
+        counts = recent(warehouse.read(RECENT_CALLS).where(windows)).groupBy(_AREA).count()
+        status = lines.join(counts.toDF(*_AREA, "recent_calls"), _AREA).withColumns(
+            {"last_call": F.timestamp_millis("last_ms"), "batch_id": F.lit(batch_id).cast("bigint")}
+        )
+        warehouse.upsert(AREA_STATUS, status.select(stored.columns), _AREA, PARTITION)
 
-    return LiveTable(warehouse, AREA_STATUS, calls, apply)
+    return LiveTable(warehouse, AREA_STATUS, calls, apply, lambda table: table.drop("batch_id"))
 
 
 def area_trends(warehouse: Warehouse, raw_stream: DataFrame, today: date) -> LiveTable:
-    """Each area's least-squares line through its daily counts, and the line's value on the next day.
+    """Each area's least-squares line through its daily counts before ``today``, and its value on the next day.
 
-    The stored model of an area is four numbers that new calls simply add to, in any order.
+    The stored model of an area is four numbers that new calls simply add to, in any order. Calls of today or
+    later are summed in a row per date, which counts as soon as a run's cutoff has passed it.
     """
+    cutoff = (today - EPOCH).days
     models = (
-        complete_days(timed_calls(raw_stream), today)
+        timed_calls(raw_stream)
         .where("patrol_area IS NOT NULL")
         .selectExpr("patrol_area", "unix_date(called_at_date) AS day")
-        .groupBy("patrol_area")
+        .groupBy("patrol_area", F.expr(f"if(day < {cutoff}, {_NOT_HELD}, day) AS held_day"))
         .agg(
             F.expr("count(*) AS calls"),
             F.expr("sum(day) AS day_sum"),
@@ -61,31 +79,29 @@ def area_trends(warehouse: Warehouse, raw_stream: DataFrame, today: date) -> Liv
             F.expr("max(day) AS last_day"),
         )
     )
-    return upserted(warehouse, AREA_TRENDS, models, _AREA, area_bucket(), view=_next_day, large_state=True)
-
-
-def _fold_old_calls(calls: DataFrame, recent_ms: int) -> DataFrame:
-    """One row per recent instant of an area, and one without a time for all its older calls."""
-    latest = calls.groupBy("patrol_area").agg(F.expr("max(called_at) AS latest"))
-    recent_time = F.expr(f"if(called_at > latest - {recent_ms}, called_at, NULL) AS called_at")
-    return (
-        join_lookup(calls, latest, _AREA)
-        .groupBy("patrol_area", recent_time, PARTITION)
-        .agg(F.expr("min(priority) AS priority"), F.expr("sum(calls) AS calls"))
-    )
+    options = {"view": partial(_next_day, cutoff=cutoff), "large_state": True}
+    return upserted(warehouse, AREA_TRENDS, models, [*_AREA, "held_day"], area_bucket(warehouse, AREA_TRENDS), **options)
 
 
-def _status(folded: DataFrame) -> DataFrame:
-    return folded.groupBy("patrol_area", PARTITION).agg(
+def _updated_lines(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The total and latest call of each area that has new calls, unless its line has taken this batch already."""
+    known = stored.selectExpr(*_AREA, PARTITION, "total_calls", "unix_millis(last_call)", "last_priority", "batch_id")
+    new = arrived.selectExpr(*_AREA, PARTITION, "1L AS calls", "called_at", "priority", "bigint(NULL) AS batch_id")
+    lines = new.union(known).groupBy(*_AREA, PARTITION)
+    return lines.agg(
         F.expr("sum(calls) AS total_calls"),
-        F.expr("timestamp_millis(max(called_at)) AS last_call"),
-        F.expr("min(if(called_at IS NULL, NULL, struct(-called_at, priority))).priority AS last_priority"),
-        F.expr("sum(if(called_at IS NULL, 0, calls)) AS recent_calls"),
-    )
-
-
-def _next_day(models: DataFrame) -> DataFrame:
-    first, last = models.selectExpr("coalesce(min(first_day), 0)", "coalesce(max(last_day), 0)").first()
+        F.expr("max(called_at) AS last_ms"),
+        F.expr("min(struct(-called_at, priority)).priority AS last_priority"),
+        F.expr(f"any(batch_id IS NULL) AND coalesce(max(batch_id), -1) < {batch_id} AS is_due"),
+    ).where("is_due")
+
+
+def _next_day(stored: DataFrame, cutoff: int) -> DataFrame:
+    counted = stored.where(f"held_day < {cutoff}")
+    first, last = counted.selectExpr("coalesce(min(first_day), 0)", "coalesce(max(last_day), 0)").first()
+    if last >= cutoff:
+        raise ValueError("The stored models hold calls from this date on; the date cannot move back.")
+    models = counted.groupBy(_AREA).agg(F.expr("sum(calls) AS calls"), F.expr("sum(day_sum) AS day_sum"))
     days, middle = last - first + 1, (first + last) / 2
     time_squares = days * (days**2 - 1) / 12
     sloped = models.selectExpr(

@@ -41,7 +41,8 @@ def pull_progress(
 
     An outer stream join would need a watermark to give up on a pull. So every pull is logged at once beside
     the inner join's matches, and readers see that row only while the pull has no match. Pages are dealt into
-    lanes and each pull joins all of them, which spreads a large pull's state.
+    lanes and each pull joins all of them, which spreads a large pull's state. That state is kept on disk, since
+    either side may be late by any margin.
     """
     lanes = pull_stream.selectExpr("pull_id", "pulled_at", f"explode(sequence(0, {_LANES_PER_PULL - 1})) AS lane")
     replies = page_stream.selectExpr(
@@ -60,7 +61,7 @@ def pull_progress(
         # The join commits its state only when its rows are read, even if a replay then skips the append.
         warehouse.append(PULL_PROGRESS, materialize(batch), batch_id)
 
-    return LiveTable(warehouse, PULL_PROGRESS, log, apply, _matches_and_unanswered)
+    return LiveTable(warehouse, PULL_PROGRESS, log, apply, _matches_and_unanswered, large_state=True)
 
 
 def _matches_and_unanswered(log: DataFrame) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from callcast.functions.clock import HOUR_MS, covering
+from callcast.functions.clock import DAY_MS, EPOCH, HOUR_MS, covering
 from callcast.runtime import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
-from callcast.sources.warehouse import Warehouse
+from callcast.schema import CALL_DATE
+from callcast.sources.warehouse import Warehouse, in_partitions
 
 PARTITION = "part"
-AREA_BUCKETS = 8
+AREA_BUCKETS = 32
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,22 +74,34 @@ def upserted(
     Those rows hold totals rather than increments, so writing a batch again does no harm.
     """
     changes = aggregate.withColumn(PARTITION, partition)
-    warehouse.create(name, changes.schema, PARTITION)
+    warehouse.declare(name, changes.schema, PARTITION)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        warehouse.upsert(name, batch, keys, PARTITION, batch_id)
+        warehouse.upsert(name, batch, keys, PARTITION)
 
     return LiveTable(warehouse, name, changes, upsert, output_mode="update", **options)
 
 
-def hours_around(rows: DataFrame, start: str = "called_at", end: str = "called_at") -> Column:
-    """A scan filter on ``called_at`` for the whole hours that the rows' times from ``start`` to ``end`` touch."""
-    hours = rows.selectExpr(f"floor({start} / {HOUR_MS}) AS first", f"floor({end} / {HOUR_MS}) AS last")
+def touched_hours(rows: DataFrame, start: str = "called_at", end: str = "called_at") -> list[tuple[int, int]]:
+    """Half-open spans in epoch milliseconds of the whole hours that the rows touch from ``start`` to ``end``."""
+    hours = rows.selectExpr(f"floor(({start}) / {HOUR_MS}) AS first", f"floor(({end}) / {HOUR_MS}) AS last")
     # One row per hour of the calendar at most.
-    longest = hours.groupBy("first").max("last").collect()
-    return covering("called_at", [(first * HOUR_MS, (last + 1) * HOUR_MS) for first, last in longest])
+    return [(first * HOUR_MS, (last + 1) * HOUR_MS) for first, last in hours.groupBy("first").max("last").collect()]
 
 
-def area_bucket() -> Column:
-    """The partition of a table that is keyed by patrol area."""
-    return F.expr(f"pmod(hash(patrol_area), {AREA_BUCKETS})")
+def during(spans: Sequence[tuple[int, int]]) -> Column:
+    """A filter that prunes a table of calls by date to the partitions and row groups that the ``spans`` touch."""
+    days = {day for start, end in spans for day in range(start // DAY_MS, (end - 1) // DAY_MS + 1)}
+    return in_partitions(CALL_DATE, [EPOCH + timedelta(days=day) for day in days]) & covering("called_at", spans)
+
+
+def area_bucket(warehouse: Warehouse, name: str) -> Column:
+    """The partition of a table that is keyed by patrol area: one of ``spark.callcast.areaBuckets``.
+
+    More buckets make a small batch rewrite less. The number is fixed once the table has rows.
+    """
+    buckets = int(warehouse.spark.conf.get("spark.callcast.areaBuckets", str(AREA_BUCKETS)))
+    for stored in warehouse.partitions(name):
+        if not stored.endswith(f"-of-{buckets}"):
+            raise ValueError(f"{name} has the bucket {stored}, so it cannot go on with {buckets} buckets.")
+    return F.expr(f"concat(pmod(hash(patrol_area), {buckets}), '-of-{buckets}')")

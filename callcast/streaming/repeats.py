@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callcast.functions.clock import utc_month
+from callcast.functions.clock import covering, utc_date
 from callcast.operators.bursts import GAP_MS, bursts
+from callcast.operators.ingest import by_call_date
 from callcast.operators.joins import join_lookup
 from callcast.runtime import materialize, materialize_measured
+from callcast.schema import CALL_DATE
 from callcast.sources.warehouse import Warehouse, in_partitions, partitions_of
-from callcast.streaming.live_table import PARTITION, LiveTable, hours_around
+from callcast.streaming.live_table import PARTITION, LiveTable, during, touched_hours
 
 BURSTS = "live_call_bursts"
 PLACED_CALLS = "live_placed_calls"
 
 _BURSTS_SCHEMA = f"location_id bigint, first_ms bigint, last_ms bigint, incidents bigint, {PARTITION} date"
-_PLACE = ["location_id"]
+_SLOT = ["location_id", "slot"]
 
 
 def repeat_calls(warehouse: Warehouse, raw_stream: DataFrame, gap_ms: int = GAP_MS) -> LiveTable:
@@ -23,40 +25,45 @@ def repeat_calls(warehouse: Warehouse, raw_stream: DataFrame, gap_ms: int = GAP_
 
     A call may come at any delay and bridge two bursts, so no burst is ever final and a session window could
     never release its state. Instead the calls are kept in a table, and each batch recomputes, place by place,
-    only the stretch of time that it touches.
+    only the time slots that it touches.
     """
     calls = raw_stream.select("location_id", "called_at", "incident_id").dropna()
-    warehouse.create(BURSTS, StructType.fromDDL(_BURSTS_SCHEMA), PARTITION)
-    warehouse.create(PLACED_CALLS, calls.schema)
+    warehouse.declare(BURSTS, StructType.fromDDL(_BURSTS_SCHEMA), PARTITION)
+    warehouse.create(PLACED_CALLS, by_call_date(calls).schema, CALL_DATE)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(PLACED_CALLS, batch, batch_id)
+        warehouse.append(PLACED_CALLS, by_call_date(batch), batch_id)
         stored, placed = warehouse.read(BURSTS), warehouse.read(PLACED_CALLS)
         stale, affected = _touched(stored, placed, batch, gap_ms) if batch_id else (stored, placed)
-        fresh = materialize(bursts(affected, gap_ms).withColumn(PARTITION, utc_month(F.timestamp_millis("first_ms"))))
-        months = partitions_of(stale.unionByName(fresh), PARTITION)
-        kept = stored.where(in_partitions(PARTITION, months)).join(stale, [*_PLACE, "first_ms"], "left_anti")
+        fresh = materialize(bursts(affected, gap_ms).withColumn(PARTITION, utc_date(F.timestamp_millis("first_ms"))))
+        dates = partitions_of(stale.unionByName(fresh), PARTITION)
+        kept = stored.where(in_partitions(PARTITION, dates)).join(stale, ["location_id", "first_ms"], "left_anti")
         merged = kept.unionByName(fresh).hint("rebalance", PARTITION)
-        warehouse.replace_partitions(BURSTS, merged, PARTITION, months, batch_id)
+        warehouse.replace_partitions(BURSTS, merged, PARTITION, dates)
 
     return LiveTable(warehouse, BURSTS, calls, apply, _with_repeats)
 
 
 def _touched(stored: DataFrame, placed: DataFrame, batch: DataFrame, gap_ms: int) -> tuple[DataFrame, DataFrame]:
-    """The stored bursts that the batch may extend, and all calls needed to compute them again."""
-    reach = batch.groupBy(*_PLACE).agg(
-        F.expr(f"min(called_at) - {gap_ms} AS since"), F.expr(f"max(called_at) + {gap_ms} AS until")
-    )
-    reach, (earliest, places) = materialize_measured(reach, "coalesce(min(since), 0)", "count(*)")
-    nearby = join_lookup(stored.where(f"last_ms >= {earliest}"), reach, _PLACE, at_most=places)
-    stale = materialize(nearby.where("last_ms >= since AND first_ms <= until").select(*stored.columns))
-    stretches = (
-        reach.union(stale.select(*_PLACE, "first_ms", "last_ms"))
-        .groupBy(*_PLACE)
-        .agg(F.expr("min(since) AS since"), F.expr("max(until) AS until"))
-    )
-    around = join_lookup(placed.where(hours_around(stretches, "since", "until")), stretches, _PLACE)
-    return stale, materialize(around.where("called_at BETWEEN since AND until").select(*placed.columns))
+    """The stored bursts that the batch may extend, and all calls needed to compute them again.
+
+    A slot is one gap long, so a new call can only join calls in its own slot and the two beside it.
+    """
+
+    def slots(start: str, end: str) -> str:
+        return f"explode(sequence(floor(({start}) / {gap_ms}), floor(({end}) / {gap_ms}))) AS slot"
+
+    def hours(rows: DataFrame) -> list[tuple[int, int]]:
+        return touched_hours(rows, f"slot * {gap_ms}", f"(slot + 1) * {gap_ms} - 1")
+
+    reach = batch.selectExpr("location_id", slots(f"called_at - {gap_ms}", f"called_at + {gap_ms}")).distinct()
+    reach, (reached,) = materialize_measured(reach, "count(*)")
+    nearby = stored.where(covering("first_ms", hours(reach), until="last_ms"))
+    met = join_lookup(nearby.selectExpr("*", slots("first_ms", "last_ms")), reach, _SLOT, at_most=reached)
+    stale = materialize(met.select(*stored.columns).distinct())
+    needed = materialize(reach.union(stale.selectExpr("location_id", slots("first_ms", "last_ms"))).distinct())
+    around = placed.where(during(hours(needed))).selectExpr("*", f"floor(called_at / {gap_ms}) AS slot")
+    return stale, materialize(join_lookup(around, needed, _SLOT, "left_semi").select(*placed.columns))
 
 
 def _with_repeats(table: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The cleaned call table, fed by the raw table as a stream."""
+"""The cleaned call table, partitioned by call date and fed by the raw table as a stream."""
 
 from pyspark.sql import DataFrame
 
+from callcast.functions.names import quoted
 from callcast.operators.cleaning import clean_calls
-from callcast.schema import SILVER
+from callcast.schema import CALL_DATE, SILVER
 from callcast.sources.warehouse import Warehouse
 
 
@@ -14,4 +15,6 @@ def update_silver(
 
     ``full_refresh`` forgets the stream's progress and builds the table anew; the old one serves until then.
     """
-    return warehouse.append_stream(SILVER, clean_calls(raw_stream, strict), start_over=full_refresh)
+    cleaned = clean_calls(raw_stream.drop(CALL_DATE), strict)
+    table = warehouse.append_stream(SILVER, cleaned, CALL_DATE, start_over=full_refresh)
+    return table.select(*map(quoted, cleaned.columns))

@@ -34,6 +34,11 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame.select(column))]
 
 
+def files_of(table: DataFrame) -> set[str]:
+    """The files that a table's rows come from."""
+    return set(values_of(table.selectExpr("input_file_name() AS file"), "file"))
+
+
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order, with timestamps as naive UTC."""
     table = _as_arrow(table)

@@ -1,6 +1,6 @@
 """Stop a job at a chosen step, as a crash would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -24,3 +24,14 @@ def stopping(owner: object, name: str, after: int = 0, times: int = 1, finish: b
 
     with patch.object(owner, name, interrupted):
         yield
+
+
+def stop_at_every_call(owner: object, name: str, job: Callable[[], object]) -> Iterator[None]:
+    """Run ``job`` again and again, stopped one call later each time, until it gets through. Yields after each stop."""
+    for after in count():
+        try:
+            with stopping(owner, name, after, finish=True):
+                job()
+            return
+        except Stopped:
+            yield

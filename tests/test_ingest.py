@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from decimal import Decimal
 from itertools import groupby
 
 import pytest
@@ -11,12 +12,13 @@ from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import gold_counts
 from callcast.operators.ingest import not_stored, pull_start
 from callcast.operators.versions import version_history
+from callcast.plans.ingest import ingest_rerun_safe
 from callcast.schema import BRONZE
-from callcast.sources.folders import Folder
+from callcast.sources.publishing import TableEntry
 from callcast.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, rows_of, values_of
+from tests.compare import assert_same_rows, files_of, rows_of, values_of
 from tests.made_up import at, body, bronze, call, pages, record
-from tests.stops import Stopped, stopping
+from tests.stops import Stopped, stop_at_every_call, stopping
 
 TODAY = date(2024, 5, 15)
 
@@ -36,7 +38,7 @@ def test_the_feed_is_asked_for_the_overlap_and_only_new_records_go_in(spark, sto
 
     assert asked == [date(2024, 4, 30)]
     assert appended.row_count == 3
-    assert rows_of(appended.rows.select("incident_id", "load_day")) == [(key, "2024-05-16") for key in (None, 2, 2)]
+    assert rows_of(appended.read().select("incident_id", "load_day")) == [(key, "2024-05-16") for key in (None, 2, 2)]
     assert stocked.read(BRONZE).count() == 5
 
 
@@ -72,28 +74,65 @@ def test_the_distinct_ingest_ends_the_same_after_stops_and_reruns(spark, stocked
     assert values_of(stocked.read(ingest.UNREADABLE_PAGES), "body") == ["<html>"]
 
 
-def test_new_fields_widen_the_table_and_lose_no_value(spark, stocked):
-    first = body(record(1, only_on_stored=1), record(2, Units=10**30, unset=None), record(3, Priority="high"))
-    ingest.ingest(stocked, pages(spark, first), TODAY, all_fields=True)
-    ingest.ingest(stocked, pages(spark, body(record(4, units="many", tags=[1]))), TODAY, all_fields=True)
+def test_the_rerun_safe_plan_returns_the_same_rows_again(spark, warehouse, awkward_dir):
+    first, second = (ingest_rerun_safe(spark, awkward_dir, TODAY, warehouse.namespace).toArrow() for _ in range(2))
+    assert len(first) > 0
+    assert_same_rows(first, second)
 
-    table = stocked.read(BRONZE).where("incident_id IS NOT NULL")
-    assert table.columns[12:] == ["feed_priority", "units", "tags"]
-    assert rows_of(table.select("incident_id", *table.columns[12:])) == [
-        (1, None, None, None),
-        (2, None, str(10**30), None),
-        (3, "high", None, None),
-        (4, None, "many", "[1]"),
+
+def test_new_fields_keep_their_columns_from_run_to_run_and_lose_no_value(spark, stocked):
+    first = body(record(1, only_on_stored=1), record(2, Units=1, units=2, unset=None), record(3, Priority="high"))
+    ingest.ingest(stocked, pages(spark, first), TODAY)
+    ingest.ingest(stocked, pages(spark, body(record(4, Units=3, tags=[1]))), TODAY)
+    ingest.ingest(stocked, pages(spark, body(record(5, units="many"))), TODAY)
+
+    table = stocked.read(BRONZE).where("incident_id > 1")
+    assert table.columns[12:-1] == ["feed_priority", "feed_units", "units", "tags", "feed_feed_units"]
+    assert rows_of(table.select("incident_id", *table.columns[12:-1])) == [
+        (2, None, 1, 2, None, None),
+        (3, "high", None, None, None, None),
+        (4, None, 3, None, "[1]", None),
+        (5, None, None, None, None, "many"),
     ]
 
 
+def test_a_new_field_gets_the_narrowest_type_that_gives_its_values_back(spark, stocked):
+    long_fraction = "0.12345678901234567890123"
+    # Two values as JSON, and how they come back.
+    cases = {
+        "flags": ("true", "false", [True, False]),
+        "counts": ("1", "-9223372036854775808", [1, -(2**63)]),
+        "whole": ("3.0", "2", [3.0, 2.0]),
+        "rates": ("0.0001", "25E-301", [0.0001, 25e-301]),
+        "precise": (long_fraction, "1e3", [Decimal(long_fraction), Decimal(1000)]),
+        "large": ("9007199254740993", "0.5", [Decimal(9007199254740993), Decimal("0.5")]),
+        "huge": ("1e400", "1", ["1e400", "1"]),
+        "endless": ("1." + "3" * 50, "null", ["1." + "3" * 50, None]),
+        "quoted": ('"7"', "7", ["7", "7"]),
+        "nested": ('{"a":[1e400]}', '"1e5 \\" 2e5"', ['{"a":[1e400]}', '1e5 " 2e5']),
+    }
+    members = [", ".join(f'"{name}": {case[row]}' for name, case in cases.items()) for row in (0, 1)]
+    sent = [body(record(2 + row, x=0)).replace('"x": 0', f'"latitude": 42e-1, {members[row]}') for row in (0, 1)]
+
+    found = ingest.ingest(stocked, pages(spark, *sent), TODAY).read().orderBy("incident_id").toArrow().to_pydict()
+
+    for name, (*_, expected) in cases.items():
+        assert [(type(value), value) for value in found[name]] == [(type(value), value) for value in expected], name
+    assert found["latitude"] == [4.2, 4.2]
+
+
+def test_a_page_may_bring_any_number_of_new_fields(spark, stocked):
+    ingest.ingest(stocked, pages(spark, body(record(2, **{f"extra{n}": n for n in range(1001)}))), TODAY)
+    assert values_of(stocked.read(BRONZE), "extra1000") == [None, None, 1000]
+
+
 def test_a_backfill_takes_the_newest_late_record_once(spark, stocked):
     feed = pages(
         spark,
         body(record(5, "2024-04-01", priority="1")),
         body(record(5, "2024-04-01", priority="2"), record(5, "2024-04-30 00:00", priority="3"), record(6)),
     )
-    assert rows_of(ingest.backfill(stocked, feed, TODAY).rows.select("incident_id", "priority")) == [(5, "3")]
+    assert rows_of(ingest.backfill(stocked, feed, TODAY).read().select("incident_id", "priority")) == [(5, "3")]
     assert ingest.backfill(stocked, feed, TODAY).row_count == 0
 
 
@@ -101,16 +140,15 @@ def test_merging_incidents_moves_corrected_rows_and_survives_stops_and_reruns(sp
     stored = bronze(spark, [call(1, "2024-01-05"), call(2, "2024-02-05"), call(3, None)])
     merge.build_current_incidents(warehouse, stored)
     feed = pages(spark, body(record(2, "2024-03-05", priority="4"), record(3, "2024-03-06"), record(4, None)))
-    january = [file for file in warehouse.read(merge.CURRENT_INCIDENTS).inputFiles() if "2024-01-01" in file]
+    january = [file for file in files_of(warehouse.read(merge.CURRENT_INCIDENTS)) if "2024-01-05" in file]
 
-    with stopping(Folder, "move_to"), pytest.raises(Stopped):
-        merge.merge_incidents(warehouse, feed)
-    assert values_of(warehouse.read(merge.CURRENT_INCIDENTS), "origin") == ["kept"] * 3
+    for _ in stop_at_every_call(TableEntry, "alter", lambda: merge.merge_incidents(warehouse, feed)):
+        assert values_of(warehouse.read(merge.CURRENT_INCIDENTS), "origin") == ["kept"] * 3
 
     for _ in range(2):
         merged = merge.merge_incidents(warehouse, feed).select("incident_id", "priority", "origin")
         assert rows_of(merged) == [(1, "1", "kept"), (2, "4", "matched"), (3, "1", "matched"), (4, "1", "inserted")]
-    assert january and set(january) < set(merged.inputFiles())
+    assert january and set(january) < files_of(merged)
 
 
 def test_versions_of_an_incident_that_changes_all_the_time_are_numbered_without_gaps(spark):
@@ -133,7 +171,7 @@ def test_merging_gold_equals_a_rebuild_and_leaves_other_dates_as_stored(spark, w
     batch = bronze(spark, [call(4, "2024-04-30 09:20"), call(5, "2024-05-15 00:00")])
     last_run = date(2024, 5, 1)
     merge.build_gold_by_date(warehouse, stored, last_run)
-    untouched = [file for file in warehouse.read(merge.GOLD_BY_DATE).inputFiles() if "2024-04-10" in file]
+    untouched = [file for file in files_of(warehouse.read(merge.GOLD_BY_DATE)) if "2024-04-10" in file]
 
     changes = merge.merge_gold(warehouse, stored, batch, last_run, TODAY)
 
@@ -144,4 +182,4 @@ def test_merging_gold_equals_a_rebuild_and_leaves_other_dates_as_stored(spark, w
     assert merge.merge_gold(warehouse, stored, batch, last_run, TODAY).isEmpty()
     table = warehouse.read(merge.GOLD_BY_DATE)
     assert_same_rows(table.drop("called_at_date"), gold_counts(clean_calls(stored.union(batch)), TODAY))
-    assert untouched and set(untouched) < set(table.inputFiles())
+    assert untouched and set(untouched) < files_of(table)

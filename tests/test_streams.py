@@ -1,22 +1,24 @@
 """Live tables fed in several deliveries, in random order, with a crash and an idle run on the way."""
 
 import random
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from callcast.jobs.ingest import RECORDS_WITHOUT_ID, UNREADABLE_PAGES
 from callcast.plans import inputs, live_sql
-from callcast.plans.inputs import LAST_RUN
 from callcast.plans.inputs_sql import FIELDS, RECORDS
 from callcast.plans.layers_sql import SILVER_STREAM
+from callcast.runtime import default_settings
 from callcast.schema import BRONZE
 from callcast.sources.dataset import stream_table
 from callcast.sources.warehouse import Warehouse
 from callcast.streaming import areas, feed, load, repeats
 from callcast.streaming.silver import update_silver
-from tests.compare import assert_matches_sql, one_row, rows_of, values_of
-from tests.made_up import at, awkward_tables, call, deliver
+from tests.compare import assert_matches_sql, assert_same_rows, files_of, one_row, rows_of, values_of
+from tests.made_up import LAST_LOAD, at, awkward_tables, call, deliver
 from tests.stops import stopping
 
 
@@ -36,14 +38,14 @@ def crash_after(step: str, run) -> None:
     "name", ["hourly_counts", "sliding_load", "surge_alerts", "repeat_calls", "area_status", "forecast_update"]
 )
 def test_call_streams_end_at_the_batch_result(spark, warehouse, tmp_path, awkward_dir, name):
-    usual = load.usual_load(inputs.bronze(spark, awkward_dir), LAST_RUN)
+    usual = load.usual_load(inputs.bronze(spark, awkward_dir), LAST_LOAD)
     build = {
         "hourly_counts": load.live_hourly_counts,
         "sliding_load": load.sliding_load,
         "surge_alerts": lambda *source: load.surge_alerts(*source, usual),
         "repeat_calls": repeats.repeat_calls,
         "area_status": areas.area_status,
-        "forecast_update": lambda *source: areas.area_trends(*source, LAST_RUN),
+        "forecast_update": lambda *source: areas.area_trends(*source, LAST_LOAD),
     }[name]
 
     def run():
@@ -61,6 +63,43 @@ def test_call_streams_end_at_the_batch_result(spark, warehouse, tmp_path, awkwar
     assert_matches_sql(run(), awkward_dir, getattr(live_sql, f"STREAM_{name.upper()}"))
 
 
+def test_trends_resumed_on_a_later_date_equal_a_fresh_run(spark, warehouse, awkward_dir):
+    def run(target: Warehouse, today: date):
+        return areas.area_trends(target, inputs.bronze_stream(spark, awkward_dir), today).catch_up()
+
+    run(warehouse, date(2024, 4, 28))
+    assert_same_rows(run(warehouse, date(2024, 5, 2)), run(Warehouse.scratch(spark), date(2024, 5, 2)))
+    with pytest.raises(ValueError, match="cannot move back"):
+        run(warehouse, date(2024, 4, 1))
+    with default_settings(spark, {"spark.callcast.areaBuckets": "5"}), pytest.raises(ValueError, match="5 buckets"):
+        run(warehouse, LAST_LOAD)
+
+
+@pytest.mark.parametrize(
+    ("build", "memory", "statement"),
+    [
+        (load.live_hourly_counts, load.COUNTED_CALLS, "STREAM_HOURLY_COUNTS"),
+        (repeats.repeat_calls, repeats.PLACED_CALLS, "STREAM_REPEAT_CALLS"),
+        (areas.area_status, areas.RECENT_CALLS, "STREAM_AREA_STATUS"),
+    ],
+)
+def test_a_late_call_beside_a_current_one_touches_nothing_between(spark, warehouse, tmp_path, build, memory, statement):
+    def run(first_id: int, *months: int):
+        times = [(month, f"2024-0{month}-10 12:0{minute}") for month in months for minute in (0, 5)]
+        calls = [call(key, time, location_id=1, patrol_area=month) for key, (month, time) in enumerate(times, first_id)]
+        table = build(warehouse, stream_table(spark, deliver(tmp_path, incidents_bronze=calls), BRONZE))
+        return table.catch_up(), files_of(warehouse.read(table.name))
+
+    _, before = run(0, 1, 2, 3)
+    (february,) = (file for file in files_of(warehouse.read(memory)) if "2024-02-10" in file)
+    # The damage is made up for the test: a batch that opened this file would fail.
+    Path(february.removeprefix("file:")).write_text("not to be read")
+    result, after = run(100, 1, 3)
+
+    assert len(before & after) == 1
+    assert_matches_sql(result, str(tmp_path), getattr(live_sql, statement))
+
+
 def test_silver_takes_each_raw_row_once_even_if_a_batch_fails(spark, warehouse, tmp_path, awkward_dir):
     first, second, third = thirds(BRONZE)
     raw = stream_table(spark, deliver(tmp_path, incidents_bronze=first), BRONZE)
@@ -105,6 +144,7 @@ def test_pulls_and_pages_match_whichever_arrives_first(spark, warehouse, tmp_pat
         if number == 1:
             crash_after("append", run)
         assert_matches_sql(run(), str(tmp_path), live_sql.STREAM_PULL_PROGRESS)
+    assert "RocksDB" in Path(warehouse.progress_folder(feed.PULL_PROGRESS).removeprefix("file:"), "offsets/0").read_text()
 
 
 def test_each_new_incident_is_stored_once_from_one_of_its_records(spark, warehouse, tmp_path, awkward_dir):

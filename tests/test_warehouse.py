@@ -3,9 +3,11 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from callcast.sources.folders import Folder
 from callcast.sources.publishing import TableEntry
 from callcast.sources.warehouse import Warehouse
-from tests.compare import rows_of, values_of
+from tests.compare import files_of, rows_of, values_of
+from tests.stops import stop_at_every_call
 
 
 def failing(spark):
@@ -20,8 +22,8 @@ def keyed(spark, *rows):
 def test_a_missing_namespace_is_created_at_its_location(spark, tmp_path):
     folder = tmp_path / "the city's tables"
     warehouse = Warehouse(spark, "spark_catalog.placed_city", str(folder))
-    warehouse.replace("numbers", spark.range(2))
-    warehouse.append("numbers", spark.range(2, 3))
+    warehouse.append("numbers", spark.range(2))
+    warehouse.append("numbers", warehouse.replace("more", spark.range(2, 3)))
 
     assert values_of(spark.sql("SELECT * FROM placed_city.numbers"), "id") == [0, 1, 2]
     assert list((folder / "numbers").rglob("*.parquet"))
@@ -38,11 +40,10 @@ def test_replacing_serves_new_readers_and_spares_current_ones(spark, warehouse):
 
 @pytest.mark.parametrize("write", [Warehouse.replace, Warehouse.append])
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, warehouse, write):
-    warehouse.replace("numbers", spark.range(2).selectExpr("id", "1 AS part"))
+    write(warehouse, "numbers", spark.range(2).selectExpr("id", "1 AS part"))
     with pytest.raises(PySparkException):
         write(warehouse, "numbers", failing(spark))
 
-    spark.sql(f"DROP TABLE {warehouse.qualified('numbers')}")
     assert values_of(Warehouse(spark, warehouse.namespace).read("numbers"), "id") == [0, 1]
 
 
@@ -77,12 +78,12 @@ def test_appending_widens_a_table_but_never_changes_a_type(spark, warehouse):
 
 def test_an_upsert_rewrites_only_its_partitions(spark, warehouse):
     warehouse.replace("keyed", keyed(spark, (1, "a", 1), (2, "b", 1), (3, "c", 2), (4, "d", None)), "part")
-    untouched = [file for file in warehouse.read("keyed").inputFiles() if "part=2" in file]
+    untouched = [file for file in files_of(warehouse.read("keyed")) if "part=2" in file]
 
     warehouse.upsert("keyed", keyed(spark, (1, "A", 1), (4, "D", None), (5, "E", 3)), ["key"], "part")
 
     assert values_of(warehouse.read("keyed"), "value") == ["A", "D", "E", "b", "c"]
-    assert untouched and set(untouched) < set(warehouse.read("keyed").inputFiles())
+    assert untouched and set(untouched) < set(files_of(warehouse.read("keyed")))
 
 
 def test_a_partition_can_be_emptied(spark, warehouse):
@@ -91,31 +92,43 @@ def test_a_partition_can_be_emptied(spark, warehouse):
     assert values_of(warehouse.read("keyed"), "value") == ["b"]
 
 
-def test_a_replay_finishes_a_stopped_switch_without_writing_again(spark, warehouse, monkeypatch):
-    warehouse.replace("keyed", keyed(spark, (1, "old", 1)), "part")
-    with monkeypatch.context() as patched:
-        patched.setattr(TableEntry, "switch_partitions", lambda *_: None)
-        warehouse.upsert("keyed", keyed(spark, (1, "once", 1)), ["key"], "part", batch=7)
-    assert values_of(warehouse.read("keyed"), "value") == ["old"]
+def test_a_stop_at_any_statement_leaves_the_old_partitions_or_the_new(spark, warehouse):
+    old, new = [(1, "a", 1), (2, "b", 2), (3, "c", None)], [(1, "a", 4), (2, "b", 2), (3, "C", None)]
+    warehouse.replace("keyed", keyed(spark, *new), "part")
+    warehouse.replace("keyed", keyed(spark, *old), "part")
 
-    warehouse.upsert("keyed", keyed(spark, (1, "twice", 1)), ["key"], "part", batch=7)
-    assert values_of(warehouse.read("keyed"), "value") == ["once"]
+    def change():
+        warehouse.replace_partitions("keyed", keyed(spark, new[0], new[2]), "part", [1, 4, None])
 
+    seen = [rows_of(warehouse.read("keyed")) for _ in stop_at_every_call(TableEntry, "_run", change)]
+    assert seen and all(rows in (old, new) for rows in seen)
+    change()
+    assert rows_of(warehouse.read("keyed")) == new
 
-def test_tables_come_back_when_the_catalog_has_forgotten_them(spark, warehouse):
-    warehouse.replace("numbers", spark.range(9))
-    warehouse.replace("numbers", spark.range(1))
-    warehouse.append("numbers", spark.range(1, 2).selectExpr("id", "'new' AS note"))
-    warehouse.replace("keyed", keyed(spark, (1, "a", 1), (2, "b", 2)), "part")
-    for value in "xy":
-        warehouse.upsert("keyed", keyed(spark, (1, value, 1)), ["key"], "part")
-    for name in ("numbers", "keyed"):
-        spark.sql(f"DROP TABLE {warehouse.qualified(name)}")
 
-    reopened = Warehouse(spark, warehouse.namespace)
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_an_ordinary_table_takes_a_batch_once_wherever_the_append_stops(spark, warehouse, partition_by):
+    keyed(spark, (1, "a", 1)).write.saveAsTable(warehouse.qualified("theirs"), partitionBy=partition_by)
+    batch = keyed(spark, (2, "b", 1), (3, "c", 2), (4, "d", None)).selectExpr("'new' AS note", "*")
+
+    def append():
+        warehouse.append("theirs", batch, batch=1, along={"ledger": spark.range(1)})
 
-    assert rows_of(reopened.read("numbers")) == [(0, None), (1, "new")]
-    assert values_of(reopened.read("keyed"), "value") == ["b", "y"]
+    assert len(list(stop_at_every_call(Folder, "move_to", append))) > 3
+    assert rows_of(spark.table(warehouse.qualified("theirs")).select("key", "part", "note")) == [
+        (1, 1, None),
+        (2, 1, "new"),
+        (3, 2, "new"),
+        (4, None, "new"),
+    ]
+    assert warehouse.read("ledger").count() == 1
+
+
+def test_a_catalog_that_has_lost_the_tables_is_not_taken_for_a_new_warehouse(spark, warehouse):
+    warehouse.append("numbers", spark.range(1))
+    spark.sql(f"DROP TABLE {warehouse.qualified('numbers')}")
+    with pytest.raises(RuntimeError, match="has lost"):
+        Warehouse(spark, warehouse.namespace)
 
 
 def test_unused_folders_are_those_that_no_table_reads(spark, warehouse):
@@ -126,12 +139,12 @@ def test_unused_folders_are_those_that_no_table_reads(spark, warehouse):
 
     unused = warehouse.unused_folders()
 
-    in_use = [file for name in ("numbers", "keyed") for file in warehouse.read(name).inputFiles()]
+    in_use = [file for name in ("numbers", "keyed") for file in files_of(warehouse.read(name))]
     assert len(unused) == 2
     assert not any(folder.removeprefix("file:") in file for folder in unused for file in in_use)
 
 
-def test_a_table_of_another_tool_is_left_alone(spark, warehouse):
+def test_a_table_of_another_tool_is_never_replaced(spark, warehouse):
     spark.range(2).write.saveAsTable(warehouse.qualified("theirs"))
     with pytest.raises(ValueError, match="another tool"):
         warehouse.replace("theirs", spark.range(5))
