@@ -4,11 +4,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callcast.functions.clock import or_today
 from callcast.jobs.ingest import import_calls
 from callcast.jobs.refresh import published_views, refresh
 from callcast.models.sql_function import register
@@ -29,7 +30,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("callcast").setLevel(logging.INFO)
-    result = arguments.action(build_session(), arguments)
+    # Tables that are to outlive the process need a catalog that does.
+    settings = {"spark.sql.catalogImplementation": "hive"} if arguments.namespace else {}
+    result = arguments.action(build_session(settings=settings), arguments)
     if result is None:
         return
     if arguments.output:
@@ -50,10 +53,10 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     refresh(
         _warehouse(spark, arguments),
         feed,
-        arguments.today,
+        or_today(arguments.today),
         strict=arguments.strict,
         full_refresh=arguments.full_refresh,
-        all_fields=arguments.all_fields,
+        all_fields=not arguments.declared_fields,
         retry_wait_seconds=60 * arguments.retry_minutes,
     )
 
@@ -113,10 +116,10 @@ def _parser() -> argparse.ArgumentParser:
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed-url", help="the query address of the live feed")
     source.add_argument("--feed-dir", help="a folder of saved replies")
-    daily.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    daily.add_argument("--today", type=date.fromisoformat, help="default: the clock's UTC date")
     daily.add_argument("--strict", action="store_true", help="accept only the five priority codes")
     daily.add_argument("--full-refresh", action="store_true", help="rebuild silver from the whole raw table")
-    daily.add_argument("--all-fields", action="store_true", help="also store fields beyond the declared ones")
+    daily.add_argument("--declared-fields", action="store_true", help="leave out fields beyond the declared ones")
     daily.add_argument("--retry-minutes", type=float, default=15, help="the wait before a failed stage is retried")
 
     view = command("view", _view, "one of the dashboard's two views", tables, result)
@@ -134,6 +137,6 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a plan on a data folder", result)
     run.add_argument("plan", choices=list(PLANS), metavar="plan")
     run.add_argument("data_dir")
-    run.add_argument("--today", type=date.fromisoformat)
+    run.add_argument("--today", type=date.fromisoformat, help="default: the clock's UTC date")
     run.add_argument("--namespace")
     return parser

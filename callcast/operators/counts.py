@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callcast.functions.clock import midnight_ms
+from callcast.functions.clock import midnight_ms, parse_day
+from callcast.operators.cleaning import timed_calls
+from callcast.operators.joins import join_lookup
 from callcast.schema import SERIES_KEYS
 
 
@@ -33,5 +35,25 @@ def daily_counts(silver: DataFrame, today: date, keys: Sequence[str] = SERIES_KE
     return _countable(silver, today, keys).groupBy(*keys, "called_at_date").agg(F.expr("count(*) AS call_count"))
 
 
+def published_history(bronze: DataFrame) -> DataFrame:
+    """Each value that a gold row has had, from the run that first published it to the run that changed it.
+
+    The runs are known from the load stamps. A call first counts in the earliest run that has it stored and comes
+    after its date. The calls are counted once; only those counts are dealt to their runs and added up.
+    """
+    run, keys = F.date_sub(parse_day("load_day"), 1), [*SERIES_KEYS, "called_at_hour"]
+    loaded = hourly_counts(timed_calls(bronze), [*SERIES_KEYS, "called_at_date", "load_day"]).where(run.isNotNull())
+    # The window runs over one row per daily load.
+    runs = bronze.select("load_day").distinct().select(run.alias("valid_from")).dropna()
+    first_due = F.coalesce(F.date_add(F.lag("valid_from").over(Window.orderBy("valid_from")), 1), "valid_from")
+    calendar = runs.withColumn("due", first_due).withColumn("due", F.explode(F.sequence("due", "valid_from")))
+
+    due = loaded.withColumn("due", F.greatest(run, F.date_add("called_at_date", 1)))
+    gains = join_lookup(due, calendar, ["due"]).repartition(*keys).groupBy(*keys, "valid_from").sum("call_count")
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    valid_to, total = F.lead("valid_from").over(in_order), F.sum("sum(call_count)").over(in_order)
+    return gains.select(*keys, "valid_from", valid_to.alias("valid_to"), total.alias("call_count"))
+
+
 def _countable(silver: DataFrame, today: date, keys: Sequence[str]) -> DataFrame:
     return complete_days(silver, today).where(" AND ".join(f"{key} IS NOT NULL" for key in keys) or "true")

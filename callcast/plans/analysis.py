@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callcast.functions.clock import or_today
 from callcast.models import call_rates, clusters, priority
 from callcast.operators import series, sketches, volume
 from callcast.operators.cleaning import timed_calls
@@ -12,7 +13,6 @@ from callcast.operators.counts import daily_counts
 from callcast.operators.panel import Panel
 from callcast.operators.sampling import sample_per_series
 from callcast.plans import inputs
-from callcast.plans.inputs import LAST_RUN
 from callcast.schema import AREA_KEYS, DISTRICT_KEYS, SERIES_KEYS
 
 # Rows loaded from this day on are held out when the priority model is trained.
@@ -21,34 +21,34 @@ HOLDOUT_START = date(2024, 4, 1)
 log = logging.getLogger(__name__)
 
 
-def series_catalog(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def series_catalog(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Every hourly series with its span, volume and sparseness."""
     return series.catalog(inputs.panel(spark, data_dir, today))
 
 
-def series_lag_features(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def series_lag_features(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Each series hour with its earlier counts and moving totals, as input for forecast models."""
     return series.lag_features(inputs.panel(spark, data_dir, today))
 
 
-def series_autocorrelation(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def series_autocorrelation(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """How strongly each patrol area's calls repeat after hours, a day and a week."""
     return series.autocorrelation(inputs.panel(spark, data_dir, today, AREA_KEYS))
 
 
-def series_decomposition(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def series_decomposition(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Each district's hourly history as trend, weekly pattern and remainder."""
     return series.decomposition(inputs.panel(spark, data_dir, today, DISTRICT_KEYS))
 
 
-def series_anomalies(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def series_anomalies(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Hours with unusually many or few calls for their series and time of week."""
     return series.anomalies(inputs.panel(spark, data_dir, today))
 
 
-def series_level_shifts(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def series_level_shifts(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The date on which each patrol area's daily volume changed most."""
-    daily = daily_counts(inputs.silver(spark, data_dir), today, AREA_KEYS)
+    daily = daily_counts(inputs.silver(spark, data_dir), or_today(today), AREA_KEYS)
     return series.level_shifts(Panel.of(daily, AREA_KEYS, "called_at_date"))
 
 
@@ -58,29 +58,29 @@ def series_sample(spark: SparkSession, data_dir: str, size: int = 200, seed: int
     return sample_per_series(calls, SERIES_KEYS, size, seed)
 
 
-def hour_of_week_profile(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def hour_of_week_profile(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Typical and high load for each district and hour of the week, for staffing."""
     return series.weekly_profile(inputs.panel(spark, data_dir, today, DISTRICT_KEYS))
 
 
-def peak_hours(spark: SparkSession, data_dir: str, today: date = LAST_RUN, top: int = 5) -> DataFrame:
+def peak_hours(spark: SparkSession, data_dir: str, today: date | None = None, top: int = 5) -> DataFrame:
     """The busiest hours of every patrol area."""
     return volume.busiest_hours(inputs.gold(spark, data_dir, today, AREA_KEYS), AREA_KEYS, top)
 
 
-def volume_subtotals(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def volume_subtotals(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Call totals by month, district and priority, with every subtotal."""
     return volume.subtotals(inputs.gold(spark, data_dir, today))
 
 
-def weekly_kpi_history(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def weekly_kpi_history(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Week-over-week calls for every district and day."""
     return volume.week_over_week(inputs.gold(spark, data_dir, today))
 
 
-def approx_rolling_locations(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def approx_rolling_locations(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """About how many different places called in each district over every trailing 28 days."""
-    return sketches.rolling_locations(inputs.silver(spark, data_dir, today))
+    return sketches.rolling_locations(inputs.complete_silver(spark, data_dir, today))
 
 
 def approx_response_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +93,14 @@ def approx_frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_locations(inputs.silver(spark, data_dir))
 
 
-def call_rate_model(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def call_rate_model(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Call totals by district, priority and hour of day, smoothed by a model of all pairwise effects."""
-    return call_rates.smoothed_totals(inputs.silver(spark, data_dir, today))
+    return call_rates.smoothed_totals(inputs.complete_silver(spark, data_dir, today))
 
 
-def area_profile_clusters(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def area_profile_clusters(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Patrol areas in four groups by their daily rhythm."""
-    return clusters.cluster_profiles(clusters.daily_profiles(inputs.silver(spark, data_dir, today)))
+    return clusters.cluster_profiles(clusters.daily_profiles(inputs.complete_silver(spark, data_dir, today)))
 
 
 def priority_imputation(spark: SparkSession, data_dir: str, train_before: date = HOLDOUT_START) -> DataFrame:

@@ -3,15 +3,16 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callcast.jobs.refresh import publish_forecasts
+from callcast.functions.clock import or_today
+from callcast.jobs.refresh import publish_forecasts, publish_gold
 from callcast.models import additive, baselines, evaluation, hierarchy, seasonal_trend, shared, smoothing
 from callcast.models.sql_function import SMALL_TASKS, register
 from callcast.operators.cleaning import clean_calls
 from callcast.plans import inputs
-from callcast.plans.inputs import LAST_RUN
 from callcast.runtime import default_settings, materialize, scratch_folder
-from callcast.schema import AREA_KEYS, REQUIRED_FIELDS
+from callcast.schema import AREA_KEYS, FORECASTS, REQUIRED_FIELDS, SERIES_KEYS
 from callcast.sources.feed import records
 
 AREA_FORECASTS = "patrol_area_forecasts"
@@ -19,12 +20,10 @@ AREA_FORECASTS = "patrol_area_forecasts"
 FORECAST_STATEMENT = """
     SELECT council_district, priority, called_at_hour, round(call_count_forecast, 2) AS call_count_forecast
     FROM forecast_series(
-        TABLE({gold}),
+        TABLE({series}),
         time_col => 'called_at_hour',
         value_col => 'call_count',
         group_col => array('council_district', 'priority'),
-        history_start => (SELECT min(called_at_hour) FROM {gold}),
-        history_end => (SELECT max(called_at_hour) FROM {gold}),
         horizon => (
             SELECT date_from_unix_date(floor(unix_seconds(max(called_at_hour)) / 86400) + {days}) FROM {gold}
         ),
@@ -34,44 +33,58 @@ FORECAST_STATEMENT = """
 
 
 def forecast_refresh(
-    spark: SparkSession, data_dir: str, today: date = LAST_RUN, namespace: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Publish the hourly forecast per district and priority for the next seven days."""
     return publish_forecasts(inputs.warehouse(spark, namespace), inputs.gold(spark, data_dir, today))
 
 
 def forecast_intervals(
-    spark: SparkSession, data_dir: str, today: date = LAST_RUN, interval_width: float = 0.9
+    spark: SparkSession, data_dir: str, today: date | None = None, interval_width: float = 0.9
 ) -> DataFrame:
     """A three-day forecast with prediction intervals, neither floored nor rounded."""
     return additive.forecast(inputs.panel(spark, data_dir, today), 3, interval_width=interval_width)
 
 
-def forecast_from_sql(spark: SparkSession, data_dir: str, today: date = LAST_RUN, horizon_days: int = 3) -> DataFrame:
-    """The forecast as an analyst gets it from one SQL statement."""
+def forecast_from_sql(
+    spark: SparkSession, data_dir: str, today: date | None = None, horizon_days: int = 3
+) -> DataFrame:
+    """The forecast as an analyst gets it from one SQL statement, with each series passed as one row."""
     register(spark)
     gold = materialize(inputs.gold(spark, data_dir, today))
+    packed = gold.groupBy(*SERIES_KEYS).agg(*(F.collect_list(name).alias(name) for name in gold.columns[-2:]))
+    with default_settings(spark, SMALL_TASKS):
+        return materialize(spark.sql(FORECAST_STATEMENT, series=packed, gold=gold, days=horizon_days))
+
+
+def forecast_sql_publish(
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Publish the counts, and then the seven-day forecast that one SQL statement makes of the stored table."""
+    register(spark)
+    warehouse = inputs.warehouse(spark, namespace)
+    gold = publish_gold(warehouse, inputs.silver(spark, data_dir), or_today(today))
     with default_settings(spark, SMALL_TASKS):
-        return materialize(spark.sql(FORECAST_STATEMENT, gold=gold, days=horizon_days))
+        return warehouse.replace(FORECASTS, spark.sql(FORECAST_STATEMENT, series=gold, gold=gold, days=7))
 
 
-def forecast_additive(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_additive(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The seven-day forecast with its trend, daily and weekly parts."""
     return additive.forecast(inputs.panel(spark, data_dir, today), floor=0, decimals=2, components=True)
 
 
-def forecast_seasonal_trend(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_seasonal_trend(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """A seven-day forecast with 90% intervals from a straight trend and a level per hour of the day."""
     return seasonal_trend.forecast(inputs.panel(spark, data_dir, today))
 
 
-def forecast_hierarchy(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_hierarchy(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """City, district and series forecasts that add up to each other."""
     return hierarchy.coherent_forecast(inputs.gold(spark, data_dir, today))
 
 
 def forecast_patrol_areas(
-    spark: SparkSession, data_dir: str, today: date = LAST_RUN, namespace: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Publish a seven-day forecast for every patrol area, each from its own fit."""
     forecasts = additive.forecast(inputs.panel(spark, data_dir, today, AREA_KEYS), floor=0)
@@ -79,39 +92,39 @@ def forecast_patrol_areas(
 
 
 def forecast_shared_model(
-    spark: SparkSession, data_dir: str, today: date = LAST_RUN, model_folder: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, model_folder: str | None = None
 ) -> DataFrame:
     """The next day of every patrol area from one stored model that is trained on all of them."""
     panel = inputs.panel(spark, data_dir, today, AREA_KEYS)
     return shared.train_and_forecast(panel, model_folder or scratch_folder(spark, "model"))
 
 
-def forecast_exponential_smoothing(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_exponential_smoothing(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The next day of every patrol area from a level and a daily pattern that adapt hour by hour."""
     return smoothing.forecast(inputs.panel(spark, data_dir, today, AREA_KEYS))
 
 
-def forecast_model_selection(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_model_selection(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Seven days for every patrol area from whichever simple model did best on its last week."""
     return baselines.best_seasonal_mean(inputs.panel(spark, data_dir, today, AREA_KEYS))
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Errors of three baselines over the last four weeks, per series and day ahead."""
     return evaluation.backtest(inputs.panel(spark, data_dir, today))
 
 
-def forecast_interval_coverage(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_interval_coverage(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """90% intervals calibrated on past errors, and how often they held in the last week."""
     return evaluation.interval_coverage(inputs.panel(spark, data_dir, today))
 
 
-def forecast_holdout_accuracy(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_holdout_accuracy(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """How the published model would have done on the last week, per series and against simple rivals."""
     return evaluation.holdout_accuracy(inputs.panel(spark, data_dir, today))
 
 
-def forecast_scorecard(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def forecast_scorecard(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The baseline forecast made on ``today`` against the calls that have been delivered since."""
     stored = inputs.bronze(spark, data_dir).select(*REQUIRED_FIELDS)
     arrived = records(inputs.pages(spark, data_dir), fields=REQUIRED_FIELDS)

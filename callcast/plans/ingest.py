@@ -3,13 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callcast.functions.clock import or_today
 from callcast.jobs import ingest, merge
 from callcast.jobs.upkeep import update_id_filter
+from callcast.operators.ingest import load_stamp
 from callcast.operators.quality import column_fill
 from callcast.operators.versions import sightings, version_history
 from callcast.plans import inputs
-from callcast.plans.inputs import NEXT_RUN
 from callcast.schema import BRONZE
 from callcast.sources.feed import records
 
@@ -17,44 +19,47 @@ VERSION_HISTORY = "incident_versions"
 
 
 def ingest_incremental(
-    spark: SparkSession, data_dir: str, today: date = NEXT_RUN, namespace: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """The daily ingest; returns the rows that it appended."""
+    """The daily ingest of the declared fields; returns the rows that it appended."""
     warehouse = inputs.warehouse_with_calls(spark, data_dir, namespace)
-    return ingest.ingest(warehouse, inputs.pages(spark, data_dir), today).rows
+    return ingest.ingest(warehouse, inputs.pages(spark, data_dir), or_today(today), all_fields=False).read()
 
 
 def ingest_cold_start(
-    spark: SparkSession, data_dir: str, today: date = NEXT_RUN, namespace: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
     """The first ingest into a warehouse without calls: the feed's last 90 days."""
-    return ingest.ingest(inputs.warehouse(spark, namespace), inputs.pages(spark, data_dir), today).rows
+    warehouse = inputs.warehouse(spark, namespace)
+    return ingest.ingest(warehouse, inputs.pages(spark, data_dir), or_today(today), all_fields=False).read()
 
 
 def ingest_rerun_safe(
-    spark: SparkSession, data_dir: str, today: date = NEXT_RUN, namespace: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """The ingest that takes identical records once and quarantines faults; returns the appended rows."""
-    warehouse = inputs.warehouse_with_calls(spark, data_dir, namespace)
-    return ingest.ingest_distinct(warehouse, inputs.pages(spark, data_dir), today).rows
+    """The ingest that takes identical records once and quarantines faults; returns all that the day's runs added."""
+    warehouse, today = inputs.warehouse_with_calls(spark, data_dir, namespace), or_today(today)
+    ingest.ingest_distinct(warehouse, inputs.pages(spark, data_dir), today)
+    copied = inputs.bronze(spark, data_dir)
+    stamp = F.col("load_day") == load_stamp(today)
+    return warehouse.read(BRONZE).where(stamp).select(copied.columns).exceptAll(copied.where(stamp))
 
 
 def ingest_new_fields(
-    spark: SparkSession, data_dir: str, today: date = NEXT_RUN, namespace: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
     """The ingest that widens the table for new feed fields; returns how full each column then is."""
-    warehouse = inputs.warehouse_with_calls(spark, data_dir, namespace)
-    earlier_columns = warehouse.read(BRONZE).columns
-    ingest.ingest(warehouse, inputs.pages(spark, data_dir), today, all_fields=True)
-    return column_fill(warehouse.read(BRONZE), earlier_columns)
+    warehouse = inputs.warehouse_with_plain_copy(spark, data_dir, namespace)
+    ingest.ingest(warehouse, inputs.pages(spark, data_dir), or_today(today))
+    return column_fill(warehouse.read(BRONZE), inputs.bronze(spark, data_dir, as_stored=True).columns)
 
 
 def ingest_late_backfill(
-    spark: SparkSession, data_dir: str, today: date = NEXT_RUN, namespace: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Recover calls entered too late for the daily overlap; returns the appended rows."""
     warehouse = inputs.warehouse_with_calls(spark, data_dir, namespace)
-    return ingest.backfill(warehouse, inputs.pages(spark, data_dir), today).rows
+    return ingest.backfill(warehouse, inputs.pages(spark, data_dir), or_today(today)).read()
 
 
 def ingest_upsert(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

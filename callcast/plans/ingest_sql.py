@@ -1,6 +1,6 @@
 """The results of the ingest plans in DuckDB SQL."""
 
-from callcast.plans.inputs_sql import BATCH, FIELDS, PULL_START, RECORDS, day_in
+from callcast.plans.inputs_sql import BATCH, FIELDS, NEW_VALUES, PULL_START, RECORDS, day_in
 from callcast.schema import FEED_FIELDS
 
 _STAMPED = f"{FIELDS}, '2024-05-16' AS load_day"
@@ -17,16 +17,12 @@ INGEST_RERUN_SAFE = f"WITH {BATCH} SELECT DISTINCT {_STAMPED} FROM batch WHERE i
 INGEST_NEW_FIELDS = f"""
 WITH {BATCH},
 widened AS (SELECT {FIELDS}, load_day FROM incidents_bronze UNION ALL SELECT {_STAMPED} FROM batch),
-members AS (
-    SELECT page_id, place, unnest(json_keys(attributes)) AS field,
-           json_type(unnest(json_extract(attributes, '$.*'))) AS kind
-    FROM batch),
+{NEW_VALUES},
 filled AS (
     SELECT column_name, false AS added, filled_rows
     FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM widened) ON COLUMNS(*) INTO NAME column_name VALUE filled_rows)
     UNION ALL
-    SELECT lower(field), true, count(DISTINCT row(page_id, place)) FROM members
-    WHERE field NOT IN {tuple(FEED_FIELDS)} AND kind != 'NULL' GROUP BY ALL)
+    SELECT lower(field), true, count(*) FROM new_values GROUP BY ALL)
 SELECT *, (SELECT count(*) FROM widened) AS total_rows FROM filled
 """
 

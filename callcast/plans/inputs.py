@@ -1,10 +1,11 @@
-"""The inputs and default dates that the plans share."""
+"""The inputs that the plans share. Wherever ``today`` is left out, it is the clock's UTC date."""
 
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callcast.functions.clock import or_today
 from callcast.jobs.ingest import import_calls
 from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import complete_days, gold_counts
@@ -13,10 +14,6 @@ from callcast.schema import BRONZE, SERIES_KEYS
 from callcast.sources.dataset import read_table, stream_table
 from callcast.sources.warehouse import Warehouse
 
-# The day of the last load in the raw call table, and the day on which the saved feed replies were pulled.
-LAST_RUN = date(2024, 5, 1)
-NEXT_RUN = date(2024, 5, 15)
-
 
 def bronze(spark: SparkSession, data_dir: str, as_stored: bool = False) -> DataFrame:
     """The raw calls. Plans that copy whole rows take them ``as_stored``, so that no extra column is lost."""
@@ -31,17 +28,20 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_pages")
 
 
-def silver(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
-    """The cleaned calls; with ``today``, only those of the complete days before it."""
-    calls = clean_calls(bronze(spark, data_dir))
-    return complete_days(calls, today) if today else calls
+def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_calls(bronze(spark, data_dir))
+
 
+def complete_silver(spark: SparkSession, data_dir: str, today: date | None) -> DataFrame:
+    """The cleaned calls of the days before ``today``."""
+    return complete_days(silver(spark, data_dir), or_today(today))
 
-def gold(spark: SparkSession, data_dir: str, today: date, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    return gold_counts(silver(spark, data_dir), today, keys)
 
+def gold(spark: SparkSession, data_dir: str, today: date | None, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    return gold_counts(silver(spark, data_dir), or_today(today), keys)
 
-def panel(spark: SparkSession, data_dir: str, today: date, keys: Sequence[str] = SERIES_KEYS) -> Panel:
+
+def panel(spark: SparkSession, data_dir: str, today: date | None, keys: Sequence[str] = SERIES_KEYS) -> Panel:
     return Panel.of(gold(spark, data_dir, today, keys), keys)
 
 
@@ -55,3 +55,10 @@ def warehouse_with_calls(spark: SparkSession, data_dir: str, namespace: str | No
     target = warehouse(spark, namespace)
     import_calls(target, bronze(spark, data_dir, as_stored=True))
     return target
+
+
+def warehouse_with_plain_copy(spark: SparkSession, data_dir: str, namespace: str | None) -> Warehouse:
+    """The same with a copy as any other tool would save it: exactly the folder's columns, and no partitions."""
+    target = warehouse(spark, namespace)
+    bronze(spark, data_dir, as_stored=True).write.saveAsTable(target.qualified(BRONZE), "parquet", mode="ignore")
+    return target

@@ -101,3 +101,9 @@ records AS (
 
 PULL_START = "SELECT coalesce(epoch_ms(max(called_at))::DATE - 1, DATE '2024-02-15') FROM incidents_bronze"
 BATCH = f"{RECORDS},\nbatch AS ({appended(PULL_START)})"
+NEW_VALUES = f"""
+new_values AS (
+    SELECT *, json_type(content) AS kind
+    FROM (SELECT {SERIES}, unnest(json_keys(attributes)) AS field, unnest(json_extract(attributes, '$.*')) AS content
+          FROM batch)
+    WHERE field NOT IN {tuple(FEED_FIELDS)} AND kind != 'NULL')"""

@@ -1,6 +1,18 @@
 """The results of the silver, gold and panel plans in DuckDB SQL."""
 
-from callcast.plans.inputs_sql import AREA_PANEL, BATCH, FIELDS, PANEL, SERIES, cleaned, counted
+from callcast.plans.inputs_sql import (
+    AREA_PANEL,
+    BATCH,
+    FIELDS,
+    IS_VALID,
+    NEW_VALUES,
+    PANEL,
+    RECORDS,
+    SERIES,
+    cleaned,
+    counted,
+    day_in,
+)
 
 SILVER_STREAM = SILVER_BATCH = cleaned("incidents_bronze")
 
@@ -35,6 +47,58 @@ FROM new_gold LEFT JOIN gold USING ({SERIES}, called_at_hour)
 WHERE gold.call_count IS DISTINCT FROM new_gold.call_count
 """
 
+GOLD_POINT_IN_TIME = f"""
+WITH silver AS ({cleaned("incidents_bronze")}),
+runs AS (SELECT DISTINCT {day_in("load_day")} - 1 AS run FROM incidents_bronze),
+published AS (
+    SELECT {SERIES}, called_at_hour, run, count(*) AS call_count
+    FROM (SELECT *, {day_in("load_day")} - 1 AS loaded FROM silver) JOIN runs ON loaded <= run AND called_at_date < run
+    GROUP BY ALL),
+changed AS (
+    SELECT * FROM published
+    QUALIFY call_count IS DISTINCT FROM lag(call_count) OVER (PARTITION BY {SERIES}, called_at_hour ORDER BY run))
+SELECT {SERIES}, called_at_hour, run AS valid_from,
+       lead(run) OVER (PARTITION BY {SERIES}, called_at_hour ORDER BY run) AS valid_to, call_count
+FROM changed
+"""
+
+REFRESH_SCHEMA_EVOLUTION = f"""
+WITH {BATCH}, {NEW_VALUES},
+grown AS (SELECT {SERIES} FROM incidents_bronze UNION ALL SELECT {SERIES} FROM batch),
+layers AS (
+    SELECT 'bronze' AS layer, count(*) AS total_rows FROM grown
+    UNION ALL SELECT 'silver', count(*) FROM grown WHERE {IS_VALID})
+SELECT layer, lower(field) AS column_name,
+       CASE WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' WHEN bool_and(kind LIKE '%BIGINT') THEN 'integer'
+            WHEN bool_and(kind IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'number' ELSE 'string' END AS stored_as,
+       count(*) FILTER (layer = 'bronze' OR {IS_VALID}) AS filled_rows,
+       count(DISTINCT content) FILTER (layer = 'bronze' OR {IS_VALID}) AS distinct_values, total_rows
+FROM new_values, layers GROUP BY ALL
+"""
+
+
+def _after_run(stored: str, fetched: str) -> str:
+    return f"""
+    SELECT {FIELDS} FROM {stored} UNION ALL
+    SELECT {FIELDS} FROM records r WHERE epoch_ms(fetched_at) {fetched} epoch_ms(TIMESTAMP '2024-05-15 15:00:00')
+    AND called_at > (SELECT epoch_ms(coalesce(epoch_ms(max(called_at))::DATE - 1, DATE '2024-02-15')) FROM {stored})
+    AND NOT EXISTS (SELECT 1 FROM {stored} s WHERE s.incident_id = r.incident_id)"""
+
+
+REFRESH_SUCCESSIVE_RUNS = f"""
+WITH {RECORDS},
+scheduled AS ({_after_run("incidents_bronze", "<")}),
+on_demand AS ({_after_run("scheduled", ">=")}),
+runs AS (
+    SELECT 1 AS run_no, DATE '2024-05-15' AS today, * FROM scheduled
+    UNION ALL SELECT 2, DATE '2024-05-15', * FROM on_demand
+    UNION ALL SELECT 3, DATE '2024-05-16', * FROM on_demand)
+SELECT run_no, epoch_ms(called_at)::DATE AS called_at_date, count(*) AS bronze_rows,
+       count(*) FILTER ({IS_VALID}) AS silver_rows,
+       count(*) FILTER ({IS_VALID} AND epoch_ms(called_at) < today) AS gold_calls
+FROM runs GROUP BY ALL
+"""
+
 
 def _gap_free(pairs: str) -> str:
     return f"""

@@ -4,12 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callcast.functions.clock import or_today
+from callcast.functions.codes import priority_number
 from callcast.operators import spatial
 from callcast.operators.dashboard import district_totals
 from callcast.operators.events import linked_events
-from callcast.operators.serving import Selection, with_display_keys
+from callcast.operators.serving import OPENING_PRIORITIES, trailing_counts, with_display_keys
 from callcast.plans import inputs
-from callcast.plans.inputs import LAST_RUN
 from callcast.runtime import materialize, scratch_folder
 from callcast.sources import boundaries
 from callcast.sources.dataset import read_table
@@ -21,12 +22,13 @@ def boundaries_lon_lat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_map_features(
-    spark: SparkSession, data_dir: str, today: date = LAST_RUN, export_folder: str | None = None
+    spark: SparkSession, data_dir: str, today: date | None = None, export_folder: str | None = None
 ) -> DataFrame:
     """Each district's shape with its last seven days' figures, also exported as lines of GeoJSON."""
-    actuals = with_display_keys(materialize(inputs.gold(spark, data_dir, today)), "call_count")
+    selected = inputs.silver(spark, data_dir).where(priority_number("priority").isin(*OPENING_PRIORITIES))
+    actuals = with_display_keys(trailing_counts(selected, or_today(today), days=7), "call_count")
     shapes = read_table(spark, data_dir, "district_boundaries")
-    features = materialize(boundaries.map_features(shapes, district_totals(Selection().of(actuals))))
+    features = materialize(boundaries.map_features(shapes, district_totals(actuals)))
     boundaries.write_features(features, export_folder or scratch_folder(spark, "map"))
     return features
 
@@ -37,10 +39,10 @@ def district_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.recover_districts(inputs.bronze(spark, data_dir), shapes)
 
 
-def redistricted_counts(spark: SparkSession, data_dir: str, today: date = LAST_RUN) -> DataFrame:
+def redistricted_counts(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """How the calls of each day move between districts under a redrawn map."""
     redrawn = boundaries.parse_boundaries(read_table(spark, data_dir, "boundary_files"))
-    return spatial.recount_districts(inputs.silver(spark, data_dir, today), redrawn.shapes)
+    return spatial.recount_districts(inputs.complete_silver(spark, data_dir, today), redrawn.shapes)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:

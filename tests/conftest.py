@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from callcast.functions import clock
 from callcast.runtime import build_session, default_settings
 from callcast.sources.warehouse import Warehouse
 from tests import made_up
@@ -30,6 +31,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stopped_clock():
+    """For all tests it is the day of the sample data's last load."""
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(clock, "time", lambda: made_up.ms(f"{made_up.LAST_LOAD} 20:00") / 1000)
+        yield
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

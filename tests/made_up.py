@@ -5,7 +5,7 @@ import math
 import random
 import uuid
 from collections.abc import Iterable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from callcast.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from callcast.functions.geo import EARTH_RADIUS_METRES
 from callcast.sources.dataset import TABLE_SCHEMAS
 
+LAST_LOAD = date(2024, 5, 1)
 PULLED_AT = datetime(2024, 5, 15, 13, tzinfo=UTC)
 
 _ARROW_TYPES = {

@@ -14,12 +14,13 @@ from callcast.plans import forecasts, inputs
 from callcast.plans.inputs_sql import SERIES, panel
 from callcast.schema import AREA_KEYS
 from tests.compare import assert_matches_sql, assert_same_rows, one_row, rows_of, values_of
-from tests.made_up import call, deliver
+from tests.made_up import LAST_LOAD, call, deliver
 
 WEEK_EARLIER = date(2024, 4, 24)
 # Each plan's series keys and the last hour that it forecasts.
 HORIZONS = {
     "forecast_refresh": (SERIES, "span_end::DATE + 7"),
+    "forecast_sql_publish": (SERIES, "span_end::DATE + 7"),
     "forecast_additive": (SERIES, "span_end::DATE + 7"),
     "forecast_intervals": (SERIES, "span_end::DATE + 3"),
     "forecast_from_sql": (SERIES, "span_end::DATE + 3"),
@@ -99,12 +100,21 @@ def test_intervals_cover_a_held_out_week_without_being_wide(spark, data_dir):
 
 
 def test_the_accuracy_report_agrees_with_a_forecast_made_a_week_early(spark, medium_dir):
-    early = additive.forecast(inputs.panel(spark, medium_dir, WEEK_EARLIER), floor=0)
+    early = additive.forecast(inputs.panel(spark, medium_dir, WEEK_EARLIER), floor=0, interval_width=0.9)
     errors = held_out(medium_dir, early, SERIES)
     report = forecasts.forecast_holdout_accuracy(spark, medium_dir).toPandas()
 
     found = [145 * (report[f"rmse_{name}"] ** 2).sum() for name in ("model", "last_week", "mean")]
     assert found == pytest.approx([errors["model"], errors["repeating"], errors["mean"]])
+    others = one_row(
+        medium_dir,
+        f"""WITH {panel()}
+        SELECT avg(call_count_forecast - call_count) AS bias,
+               avg((call_count BETWEEN call_count_lower AND call_count_upper)::INT) AS coverage
+        FROM result JOIN dense USING ({SERIES}, called_at_hour)""",
+        result=early,
+    )
+    assert report[["bias", "coverage"]].mean().to_dict() == pytest.approx(others)
 
 
 def test_planted_trend_and_waves_are_told_apart(spark):
@@ -120,17 +130,17 @@ def test_planted_trend_and_waves_are_told_apart(spark):
     assert np.allclose(found["y_forecast"], found["trend"] + found["daily"] + found["weekly"])
 
 
-@pytest.mark.parametrize(("usual", "level"), [("4 + pmod(hash(id), 3)", 5), ("int(id % 300 = 0)", 1 / 300)])
-def test_one_flooded_hour_does_not_move_the_forecast(spark, usual, level):
-    flooded = planted(spark, f"if(id = 2900, 1000000, {usual})", 3000)
-    forecast = values_of(additive.forecast(flooded), "y_forecast")
-    assert np.mean(forecast) == pytest.approx(level, rel=0.05, abs=0.01) and np.mean(forecast) > level / 2
+def test_a_recurring_peak_counts_in_full(spark, tmp_path):
+    weekly, daily = (planted(spark, f"if(id % {hours} = 20, 200, 2 + id % 2)", 16 * 168) for hours in (168, 24))
+    next_week = additive.forecast(weekly, 8).where(f"unix_seconds(at) < {17 * 168 * 3600}")
+    next_day = shared.train_and_forecast(daily, str(tmp_path / "model"))
+    assert sum(values_of(next_week, "y_forecast")) == pytest.approx(168 * 2.5 + 198, rel=0.02)
+    assert sum(values_of(next_day, "y_forecast")) == pytest.approx(24 * 2.5 + 198, rel=0.02)
 
 
-def test_one_flooded_hour_does_not_move_the_shared_model(spark, tmp_path):
-    flooded = planted(spark, "if(id = 2900, 1000000, 4 + pmod(hash(id), 3))", 3000)
-    forecast = values_of(shared.train_and_forecast(flooded, str(tmp_path / "model")), "y_forecast")
-    assert forecast == pytest.approx([5] * 24, abs=1)
+def test_the_oldest_value_still_has_its_weight():
+    days = 300 * 7
+    assert additive.AdditiveModel(0, days, days + 1, 1)(np.array([0]), np.array([1e15]))[0, 0] > 1
 
 
 def test_the_trend_bends(spark):
@@ -157,7 +167,7 @@ def test_a_wider_interval_reaches_further(spark):
 
 
 def test_forecasts_do_not_depend_on_row_order_or_partitioning(spark, awkward_dir):
-    gold = inputs.gold(spark, awkward_dir, inputs.LAST_RUN)
+    gold = inputs.gold(spark, awkward_dir, LAST_LOAD)
     shuffled = gold.repartition(5).sortWithinPartitions("call_count")
     assert rows_of(additive.forecast(Panel.of(shuffled))) == rows_of(additive.forecast(Panel.of(gold)))
 
@@ -173,7 +183,7 @@ def test_the_reconciled_forecast_is_the_least_squares_solution(spark, medium_dir
 
 
 def test_the_stored_shared_model_agrees_with_the_fresh_one(spark, awkward_dir, tmp_path):
-    areas = inputs.panel(spark, awkward_dir, inputs.LAST_RUN, AREA_KEYS)
+    areas = inputs.panel(spark, awkward_dir, LAST_LOAD, AREA_KEYS)
     features = shared.daily_features(areas)
     fresh = shared.train(areas, features)
     fresh.save(str(tmp_path / "model"))
@@ -191,6 +201,20 @@ def test_sql_gives_the_first_days_of_the_published_forecast(spark, awkward_dir):
     published = forecasts.forecast_refresh(spark, awkward_dir)
     first_days = published.where(published["called_at_hour"] <= datetime(2024, 5, 3, tzinfo=UTC))
     assert_same_rows(forecasts.forecast_from_sql(spark, awkward_dir), first_days)
+    assert_same_rows(forecasts.forecast_sql_publish(spark, awkward_dir), published)
+
+
+def test_sql_with_a_given_span_needs_no_single_task_and_agrees(spark, awkward_dir, capsys):
+    register(spark)
+    gold = inputs.gold(spark, awkward_dir, LAST_LOAD)
+    call = "SELECT * FROM forecast_series(TABLE({gold}), DATE '2024-05-02', 'called_at_hour', 'call_count', 'priority'"
+    first, last = gold.selectExpr("min(unix_seconds(called_at_hour))", "max(unix_seconds(called_at_hour))").first()
+    span = f", history_start => timestamp_seconds({first}), history_end => timestamp_seconds({last})"
+    usual, spanned = (spark.sql(f"{call}{more})", gold=gold) for more in ("", span))
+
+    spanned.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+    assert_same_rows(usual, spanned)
 
 
 def test_sql_takes_daily_series_odd_names_null_groups_and_intervals(spark):

@@ -1,11 +1,13 @@
 """Every plan with an exact result gives the rows of its DuckDB statement."""
 
+import inspect
 from importlib import import_module
 
 import pytest
 
 from callcast.plans.catalog import PLANS
 from tests.compare import assert_matches_sql
+from tests.made_up import LAST_LOAD, PULLED_AT
 
 STATEMENTS = {
     name: statement
@@ -26,18 +28,37 @@ WITH_LOOKUPS = [
 ]
 
 
+def run(spark, name: str, data_dir: str):
+    """Plans that load the feed run on the day of its pull, and the others by the clock."""
+    parameters = inspect.signature(PLANS[name]).parameters
+    loads_feed = name.startswith(("ingest_", "refresh_", "daily_refresh", "gold_incremental_merge"))
+    dates = {"today": PULLED_AT.date(), "last_run": LAST_LOAD} if loads_feed else {}
+    return PLANS[name](spark, data_dir, **{key: day for key, day in dates.items() if key in parameters})
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("data_dir", ["small", "awkward", "empty"], indirect=True)
 def test_plan_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(PLANS[name](spark, data_dir), data_dir, STATEMENTS[name])
+    assert_matches_sql(run(spark, name, data_dir), data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_result_is_the_same_when_no_lookup_can_be_broadcast(spark, awkward_dir, no_broadcasts, name):
-    assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+    assert_matches_sql(run(spark, name, awkward_dir), awkward_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if name not in STATEMENTS])
 def test_other_plans_handle_empty_tables(spark, empty_dir, name):
     # A page always has its four headline figures.
-    assert len(PLANS[name](spark, empty_dir).collect()) == (4 if name == "dashboard_published_page" else 0)
+    assert len(run(spark, name, empty_dir).collect()) == (4 if name == "dashboard_published_page" else 0)
+
+
+def test_the_panel_of_all_pairs_comes_in_key_order(spark, awkward_dir):
+    keys = [tuple(row[:3]) for row in run(spark, "panel_dense_cartesian", awkward_dir).collect()]
+    assert keys and keys == sorted(keys)
+
+
+def test_the_page_plan_writes_the_lacking_pages(spark, warehouse, awkward_dir):
+    PLANS["feed_page_plan"](spark, awkward_dir, warehouse.namespace)
+    lacking = f"SELECT * FROM ({STATEMENTS['feed_page_plan']}) WHERE status != 'ok'"
+    assert_matches_sql(warehouse.read("pages_to_fetch"), awkward_dir, lacking)

@@ -5,16 +5,19 @@ from datetime import date
 import pytest
 
 from callcast import cli
+from callcast.functions import clock
 from callcast.jobs import refresh
 from callcast.models import additive
+from callcast.operators.cleaning import clean_calls
+from callcast.operators.counts import gold_counts
 from callcast.operators.panel import Panel
 from callcast.plans.dashboard import dashboard_published_page
 from callcast.plans.forecasts import forecast_refresh
 from callcast.plans.inputs_sql import BATCH, FIELDS, cleaned, counted
-from callcast.plans.layers import daily_refresh
+from callcast.plans.layers import daily_refresh, gold_refresh
 from callcast.schema import BRONZE, FORECASTS, GOLD, SILVER
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, values_of
-from tests.made_up import body, pages, record
+from tests.compare import assert_matches_sql, assert_same_rows, files_of, rows_of, values_of
+from tests.made_up import body, call, deliver, ms, pages, record
 from tests.stops import Stopped, stopping
 
 TODAY = date(2024, 5, 15)
@@ -32,7 +35,7 @@ def sizes(warehouse) -> list[int]:
 
 
 def test_the_job_publishes_the_counts_of_the_grown_table_and_their_forecast(spark, awkward_dir):
-    result = daily_refresh(spark, awkward_dir)
+    result = daily_refresh(spark, awkward_dir, TODAY)
 
     gold = result.where("call_count_forecast IS NULL").drop("call_count_forecast")
     grown = f"(SELECT {FIELDS} FROM incidents_bronze UNION ALL SELECT {FIELDS} FROM batch)"
@@ -54,10 +57,36 @@ def test_a_restart_changes_nothing_and_the_next_day_adds_only_new_rows(spark, wa
     assert sizes(warehouse) == [5, 5, 5, 2 * 145]
 
 
+def test_further_pages_load_on_the_same_day_and_none_loads_twice(spark, warehouse, feed):
+    refresh.refresh(warehouse, feed, TODAY)
+    grown = feed.union(pages(spark, body(record(4, "2024-05-14 09:00"), record(None, "2024-05-15 09:00"))))
+    assert [refresh.refresh(warehouse, grown, TODAY) for _ in range(2)] == [2, 0]
+    assert sizes(warehouse) == [6, 6, 4, 2 * 145]
+
+
+def test_later_runs_recount_only_touched_dates_and_equal_a_rebuild(spark, warehouse, feed):
+    refresh.refresh(warehouse, feed, TODAY)
+    untouched = {file for file in files_of(warehouse.read(GOLD)) if "called_at_date=2024-05-13" in file}
+    with stopping(refresh, "update_gold", times=3), pytest.raises(Stopped):
+        refresh.refresh(warehouse, pages(spark, body(record(4, "2024-05-14 23:10"))), TODAY)
+
+    for today in (date(2024, 5, 17), TODAY):
+        refresh.refresh(warehouse, pages(spark), today)
+        assert_same_rows(refresh.read_gold(warehouse), gold_counts(clean_calls(warehouse.read(BRONZE)), today))
+    assert untouched and untouched < files_of(warehouse.read(GOLD))
+    assert all("/called_at_date=" in file for name in (BRONZE, SILVER) for file in files_of(warehouse.read(name)))
+
+
+def test_without_a_date_the_clock_sets_the_cutoff(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clock, "time", lambda: ms("2031-03-02 23:59") / 1000)
+    folder = deliver(tmp_path, incidents_bronze=[call(1, "2031-03-01 23:59"), call(2, "2031-03-02 00:00")])
+    assert values_of(gold_refresh(spark, folder), "call_count") == [1]
+
+
 def test_a_field_that_the_feed_adds_flows_into_the_running_silver_table(spark, warehouse, feed):
-    refresh.refresh(warehouse, feed, TODAY, all_fields=True)
+    refresh.refresh(warehouse, feed, TODAY)
     next_feed = pages(spark, body(record(4, "2024-05-15 23:00") | {"Call.Source": "radio"}))
-    refresh.refresh(warehouse, next_feed, date(2024, 5, 16), all_fields=True)
+    refresh.refresh(warehouse, next_feed, date(2024, 5, 16))
     assert values_of(warehouse.read(SILVER), "`call.source`") == [None] * 4 + ["radio"]
 
 

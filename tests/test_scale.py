@@ -1,5 +1,7 @@
 """Properties of the physical plans and joins that matter on a large cluster."""
 
+from datetime import date
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from callcast.plans import inputs
 from callcast.plans.catalog import PLANS
 from callcast.runtime import default_settings, materialize_measured
 from tests.compare import assert_same_rows, values_of
+from tests.made_up import LAST_LOAD
 
 
 def physical_plan(frame: DataFrame, capsys) -> str:
@@ -58,13 +61,30 @@ def test_tasks_that_die_midway_neither_lose_nor_repeat_rows(spark, warehouse, aw
 
 
 def test_counting_reads_three_columns_and_pushes_its_filters_into_the_scan(spark, small_dir, capsys):
-    plan = physical_plan(inputs.gold(spark, small_dir, inputs.LAST_RUN), capsys)
+    plan = physical_plan(inputs.gold(spark, small_dir, LAST_LOAD), capsys)
 
     assert "ReadSchema: struct<called_at:bigint,priority:string,council_district:double>" in plan
     assert all(test in plan for test in ("LessThan(called_at,", "GreaterThanOrEqual(priority,1)", "partial_count"))
     assert plan.count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["dashboard_default_page", "trend_overlay", "priority_mix_overlay", "district_map_features"]
+)
+def test_dashboards_count_only_recent_calls_however_old_the_last_one_is(spark, small_dir, capsys, monkeypatch, name):
+    scans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(frames, "checkpoint", lambda frame: scans.append(physical_plan(frame, capsys)) or checkpoint(frame))
+
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        first, *later = (PLANS[name](spark, small_dir, date(2024, month, 2)) for month in (5, 6, 12))
+
+    scans = [plan for plan in scans if "incidents_bronze" in plan]
+    assert len(scans) == 5 and all("GreaterThanOrEqual(called_at," in plan for plan in scans)
+    for result in later:
+        assert_same_rows(result, first)
+
+
 @pytest.mark.parametrize(
     "name",
     [
