@@ -87,7 +87,12 @@ def _describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFr
     """What the joins need of each line that has words; the full token sets are not kept."""
     lines = _ranked_lines(docs).withColumn("size", F.size("ranks").cast("bigint"))
     lines = lines.selectExpr("*", f"slice(ranks, 1, int({_spare(percent, 2)} + 2)) AS prefix")
-    by_hash = f"sort_array(transform(prefix, r -> r << {64 - _HASH_BITS}))"
+    # What sets a near copy apart is rare, so the samples come from the later half of the prefix.
+    settled_half = f"slice(prefix, int({_spare(percent)} + 1), size(prefix))"
+    by_hash = f"sort_array(transform({settled_half}, r -> r << {64 - _HASH_BITS}))"
+    # With a band of sizes in the key, fragments of a line meet each other and not the whole line.
+    lowest = "xxhash64(slice(by_hash, 1, 2))"
+    highest = "xxhash64(slice(reverse(by_hash), 1, 2), floor(6 * log2(size)))"
     # A line that joins through single tokens only does not need the longer prefix.
     needed = f"if(size <= {_short(percent)} AND n_rare > {_spare(percent)}, int({_spare(percent)} + 1), size(prefix))"
     return lines.selectExpr(
@@ -106,8 +111,7 @@ def _describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFr
         "n_rare",
         f"slice(prefix, 1, {needed}) AS prefix",
         "(xxhash64(ranks) AS high, xxhash64(size, ranks) AS low) AS digest",
-        "array_distinct(array(xxhash64(slice(by_hash, 1, 2)), xxhash64(slice(by_hash, -least(size(by_hash), 2), 2))))"
-        " AS samples",
+        f"array({lowest}, {highest}) AS samples",
     )
 
 
