@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.llm.tables import WHITE_SPACE, join_summary, one_per_id, release_shuffles, store, texts
+from callcast.llm.tables import join_summary, one_per_id, release_shuffles, store, texts
 
 # Token counts are kept by hash in a table of one byte per slot, which every task gets: 4 MiB at most.
 MAX_COUNT_SLOTS = 2**22
@@ -60,7 +60,14 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
 
 
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text), f"[{WHITE_SPACE}]"), "")
+    # Splitting at a single character is three times as fast as splitting by a pattern.
+    spaced = reduce(lambda so_far, other: F.replace(so_far, F.lit(other), F.lit(" ")), "\t\n\v\f\r", F.lower(text))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Each line's ``value``. Exploding it keeps Spark from folding it into a lambda, where it is not compiled."""
+    return frame.select(*_LINE, value.alias(name)).select(*_LINE, F.explode(F.array(name)).alias(name))
 
 
 def _ranked_lines(docs: DataFrame) -> DataFrame:
@@ -74,13 +81,12 @@ def _ranked_lines(docs: DataFrame) -> DataFrame:
     table = eights.toDF("id", "levels").selectExpr("sort_array(collect_list((id, levels))).levels").scalar()
 
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
+    lines = _computed(lines, "words", _words("line")).where("size(words) > 0")
+    lines = _computed(lines, "hashes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
     own_level = f"shiftright(levels[int((h & {slots - 1}) >> 3)], int(h & 7) << 3)"
     ranks = f"sort_array(transform(hashes, h -> ({own_level} << {_HASH_BITS}) | (h >>> {64 - _HASH_BITS})))"
-    # The optimizer folds these two steps into one, so the table is looked into and never copied into a row.
-    ranked = lines.select(*_LINE, hashes.alias("hashes"), table.alias("levels")).withColumn("ranks", F.expr(ranks))
-    # Exploding one element makes Spark compute the array once, however often it is used.
-    return ranked.select(*_LINE, F.explode(F.array("ranks")).alias("ranks")).where("size(ranks) > 0")
+    # The optimizer folds the table into the lambda, so it is looked into and never copied into a row.
+    return _computed(lines.withColumn("levels", table), "ranks", F.expr(ranks))
 
 
 def _describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFrame:
@@ -98,8 +104,8 @@ def _describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFr
     return lines.selectExpr(
         "*",
         f"{by_hash} AS by_hash",
-        f"size(filter(prefix, r -> r < {_first_rank(2)})) AS n_unique",
-        f"size(filter(prefix, r -> r < {_first_rank(frequent_from)})) AS n_rare",
+        f"{_count_below(2)} AS n_unique",
+        f"{_count_below(frequent_from)} AS n_rare",
         "aggregate(ranks, 0L, (bits, r) -> bits ^ shiftleft(1L, int(r & 63))) AS both",
         "aggregate(ranks, 0L, (bits, r) -> bits ^ shiftleft(r >> 6 & 1L, int(r & 63))) AS bits1",
     ).selectExpr(
@@ -120,6 +126,11 @@ def _first_rank(count: int) -> str:
     return f"{(_LEVELS_PER_DOUBLING * (max(count - 1, 1).bit_length() - 1) + 1) << _HASH_BITS}L"
 
 
+def _count_below(count: int) -> str:
+    """How many tokens of the prefix are rarer than that."""
+    return f"int(array_position(sort_array(prefix || array({_first_rank(count)})), {_first_rank(count)}) - 1)"
+
+
 def _spare(percent: int, times: int = 1) -> str:
     """So many ``times`` the number of a line's tokens that a match may lack."""
     return f"(size * {times * (100 - percent)} DIV 100)"
