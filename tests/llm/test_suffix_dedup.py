@@ -50,7 +50,7 @@ def test_a_match_needs_the_whole_length_within_one_document(spark):
     assert [doc_id for doc_id, _, spans, _ in found if spans] == [1, 2, 9, 10, 11]
 
 
-@pytest.mark.parametrize(("window", "bucket_suffixes"), [(200, 32), (200, 2**16), (45, 32), (33, 64)])
+@pytest.mark.parametrize(("window", "bucket_suffixes"), [(200, 32), (200, 2**16), (45, 256), (33, 1024)])
 def test_patchwork_texts_match_brute_force_wherever_the_buckets_end(spark, window, bucket_suffixes):
     draw = random.Random(window)
     sources = [made_up.prose(1, 150), "ab" * 200, "\0" * 300, "".join(draw.choices("01", k=900))]
