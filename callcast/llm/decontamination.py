@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcast.llm.arrays import lists, map_slices, mix, offsets_of, ranges
+from callcast.llm.arrays import lists, map_slices, mix, ranges
 from callcast.llm.tables import join_summary, one_per_id, store, texts
 from callcast.llm.tiling import greedy_tiles
 from callcast.llm.words import karp_rabin, plain_words

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 # Names that the operators use for columns of their own.
-CLASHING = "score size count row kept start rejected lang_pred verdict spans stretches chosen pool line_no _range".split()
+CLASHING = "score size count row kept start rejected lang_pred verdict spans chosen pool line_no _range".split()
 
 
 def words(seed: int, count: int, syllables: str = "ba ko mi tu re sa li no de fu") -> list[str]:

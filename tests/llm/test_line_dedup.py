@@ -62,7 +62,8 @@ def test_a_crowd_of_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
-    rows = removal(made_up.frame(spark, [(n, f"{made_up.edited(base, n, 1)}\nAll rights reserved") for n in range(3000)]))
+    crowd = [(n, f"{made_up.edited(base, n, 1)}\nAll rights reserved") for n in range(3000)]
+    rows = removal(made_up.frame(spark, crowd))
     assert [n_removed for *_, n_removed, _ in rows] == [0] + [2] * 2999
     assert sum(verified) < 10 * 3000
 

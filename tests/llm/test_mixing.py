@@ -42,7 +42,8 @@ def assert_meets_targets(usage, texts: dict) -> None:
     for row in rows:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         assert abs(taken[row.source] - row.target) <= 0.5
-        assert row.size * (row.target >= row.source_size) <= row.taken <= row.size * (1 + (row.target > row.source_size))
+        assert row.taken >= row.size * (row.target >= row.source_size)
+        assert row.taken <= row.size * (1 + (row.target > row.source_size))
 
 
 def small_mix(docs, seed: int = 0) -> mixing.Mix:
@@ -100,7 +101,7 @@ def test_indexes_are_permuted_for_every_size(spark):
 
 
 def test_a_source_without_weight_gives_nothing_and_none_gives_more_than_it_may(spark, docs):
-    weights = spark.createDataFrame([("b", 1.0), ("B", 0.0), ("absent", 5.0), ("é", None)], "source string, weight double")
+    weights = spark.createDataFrame([("b", 1.0), ("B", 0.0), ("absent", 5.0), ("é", None)], ["source", "weight"])
     rows = mixing.mix_sources(docs, weights, total_share=10, max_epochs=3).usage().collect()
     assert all(row.taken == (3 * row.size if row.source == "b" else 0) for row in rows)
 

@@ -67,7 +67,8 @@ def test_odd_rows_and_empty_tables(spark, no_docs):
     docs = made_up.frame(spark, rows)
     assert components(docs, cell_shingles=1000) == slow_components(made_up.by_id(rows), 5)
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [-7, 1, 2, 3, 4, 6, 8, 9, 10]
+    assert kept.columns == docs.columns
+    assert sorted(row.doc_id for row in kept.collect()) == [-7, 1, 2, 3, 4, 6, 8, 9, 10]
     assert components(no_docs) == []
 
 

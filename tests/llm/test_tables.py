@@ -18,7 +18,8 @@ from tests.llm import made_up
 def test_one_row_stands_for_each_id(odd_docs):
     chosen = one_per_id(odd_docs)
     assert chosen.columns == odd_docs.columns
-    assert sorted((row.doc_id, row.text or "") for row in chosen.collect()) == [*made_up.by_id(made_up.ODD_ROWS).items()]
+    found = sorted((row.doc_id, row.text or "") for row in chosen.collect())
+    assert found == [*made_up.by_id(made_up.ODD_ROWS).items()]
 
 
 def test_running_totals_carry_across_ranges(spark):
