@@ -96,10 +96,10 @@ def merge_gold(warehouse: Warehouse, stored: DataFrame, batch: DataFrame, last_r
     spans = [(midnight_ms(day), midnight_ms(day) + DAY_MS) for day in dates]
     touched = calls.where(covering("called_at", spans) & in_partitions(CALL_DATE, dates))
     keys = [*SERIES_KEYS, "called_at_hour"]
-    old = warehouse.read(GOLD_BY_DATE).where(in_partitions(CALL_DATE, dates)).selectExpr(*keys, "call_count AS old_count")
+    old = warehouse.read(GOLD_BY_DATE).where(in_partitions(CALL_DATE, dates))
     changes = materialize(
         gold_counts(touched, today)
-        .join(old, keys, "left")
+        .join(old.selectExpr(*keys, "call_count AS old_count"), keys, "left")
         .where("old_count IS DISTINCT FROM call_count")
         .select(*keys, "old_count", "call_count")
     )

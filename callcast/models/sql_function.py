@@ -99,7 +99,9 @@ class ForecastSeries:
         for suffix in ("forecast", "lower", "upper") if reach else ("forecast",):
             schema.add(f"{value_col.value}_{suffix}", "double")
         daily = time_field.dataType == DateType()
-        times, values = (quoted(name.value) if packed else f"array({quoted(name.value)})" for name in (time_col, value_col))
+        times, values = quoted(time_col.value), quoted(value_col.value)
+        if not packed:
+            times, values = f"array({times})", f"array({values})"
         steps = f"transform({times}, t -> {'unix_date(t)' if daily else f'floor(unix_millis(t) / {HOUR_MS})'})"
         whole_span = f"array(min(array_min({steps})) OVER (), max(array_max({steps})) OVER ())"
         span = "array(0, 0)" if history_start and history_end else whole_span

@@ -80,7 +80,8 @@ def _digits(number: Column) -> Column:
 
 def _narrowest_type(facts: Row) -> DataType:
     decimal = DecimalType(_DECIMAL_DIGITS, min(facts.scale, _DECIMAL_DIGITS))
-    return next(kind for kind in (BooleanType(), LongType(), DoubleType(), decimal, StringType()) if _holds(kind, facts))
+    kinds = BooleanType(), LongType(), DoubleType(), decimal, StringType()
+    return next(kind for kind in kinds if _holds(kind, facts))
 
 
 def _holds(kind: DataType, facts: Row) -> bool:

@@ -100,7 +100,8 @@ class FeedClient:
         waves, width = [], 1
         while first is not None:
             in_wave = F.col("run") < first + width
-            waves.append(self._send(runs.where(in_wave).repartition(self.connections, "pull_id", "run"), self._fetch_run))
+            requests = runs.where(in_wave).repartition(self.connections, "pull_id", "run")
+            waves.append(self._send(requests, self._fetch_run))
             still_open = runs.where(~in_wave).join(waves[-1].where("ends").select("pull_id"), "pull_id", "left_anti")
             runs, width = materialize(still_open), max(2 * width, self.connections)
             first = runs.agg(F.min("run")).first()[0]

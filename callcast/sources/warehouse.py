@@ -113,7 +113,8 @@ class Warehouse:
         files = self.finish_appends(name)
 
         def read() -> DataFrame:
-            return self.spark.read.schema(frame.schema).load(files, "parquet", basePath=self._entry(name).layout()[0].path)
+            folder, _ = self._entry(name).layout()
+            return self.spark.read.schema(frame.schema).load(files, "parquet", basePath=folder.path)
 
         return Appended(row_count, read) if row_count else nothing
 
@@ -171,7 +172,9 @@ class Warehouse:
         self._entry(name).show_version(versions, version)
         return self.read(name)
 
-    def replace_partitions(self, name: str, frame: DataFrame, partition_by: str, partitions: Sequence[Partition]) -> None:
+    def replace_partitions(
+        self, name: str, frame: DataFrame, partition_by: str, partitions: Sequence[Partition]
+    ) -> None:
         """Make ``frame`` the content of the given partitions, all at once, and leave the others as stored."""
         if partitions:
             versions, version = self._next_version(name)
@@ -190,7 +193,8 @@ class Warehouse:
         partitions = partitions_of(changes, partition_by)
         stored = self.read(name).where(in_partitions(partition_by, partitions))
         kept = join_lookup(stored, changes.select(*keys).distinct(), keys, "left_anti", at_most=changed)
-        self.replace_partitions(name, kept.unionByName(changes).hint("rebalance", partition_by), partition_by, partitions)
+        merged = kept.unionByName(changes).hint("rebalance", partition_by)
+        self.replace_partitions(name, merged, partition_by, partitions)
 
     def partitions(self, name: str) -> list[str]:
         """The partition values of a replaced table as text, from the catalog alone."""

@@ -79,8 +79,8 @@ def area_trends(warehouse: Warehouse, raw_stream: DataFrame, today: date) -> Liv
             F.expr("max(day) AS last_day"),
         )
     )
-    options = {"view": partial(_next_day, cutoff=cutoff), "large_state": True}
-    return upserted(warehouse, AREA_TRENDS, models, [*_AREA, "held_day"], area_bucket(warehouse, AREA_TRENDS), **options)
+    bucket, view = area_bucket(warehouse, AREA_TRENDS), partial(_next_day, cutoff=cutoff)
+    return upserted(warehouse, AREA_TRENDS, models, [*_AREA, "held_day"], bucket, view=view, large_state=True)
 
 
 def _updated_lines(stored: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:

@@ -74,7 +74,7 @@ def test_counting_reads_three_columns_and_pushes_its_filters_into_the_scan(spark
 def test_dashboards_count_only_recent_calls_however_old_the_last_one_is(spark, small_dir, capsys, monkeypatch, name):
     scans, frames = [], type(spark.range(0))
     checkpoint = frames.checkpoint
-    monkeypatch.setattr(frames, "checkpoint", lambda frame: scans.append(physical_plan(frame, capsys)) or checkpoint(frame))
+    monkeypatch.setattr(frames, "checkpoint", lambda it: scans.append(physical_plan(it, capsys)) or checkpoint(it))
 
     with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         first, *later = (PLANS[name](spark, small_dir, date(2024, month, 2)) for month in (5, 6, 12))

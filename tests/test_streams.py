@@ -144,7 +144,8 @@ def test_pulls_and_pages_match_whichever_arrives_first(spark, warehouse, tmp_pat
         if number == 1:
             crash_after("append", run)
         assert_matches_sql(run(), str(tmp_path), live_sql.STREAM_PULL_PROGRESS)
-    assert "RocksDB" in Path(warehouse.progress_folder(feed.PULL_PROGRESS).removeprefix("file:"), "offsets/0").read_text()
+    progress = Path(warehouse.progress_folder(feed.PULL_PROGRESS).removeprefix("file:"))
+    assert "RocksDB" in (progress / "offsets" / "0").read_text()
 
 
 def test_each_new_incident_is_stored_once_from_one_of_its_records(spark, warehouse, tmp_path, awkward_dir):
