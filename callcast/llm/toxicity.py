@@ -23,11 +23,13 @@ _STEPS, _STEP_SIZE = 800, 0.1
 _HARMLESS_SENTENCES = 1e6
 # Insults come together, so few of them would explain all labels. This pull keeps the others until they are refuted.
 _USUAL_WEIGHT, _PULL = 16.0, 0.001
+# A word that barely stands out from chance is pushed the other way, and must explain more than one label to count.
+_PUSH = 0.4
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for the sorted hashes in ``words``, and the log odds of a plain sentence and of the leak."""
+    """Weights for the hashes in ``words``, and the log odds of a plain sentence and of the leak."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -53,10 +55,11 @@ def fit(
     found = occurrences.join(F.broadcast(telling), "word").toArrow()
     known = numbered.select("bag", "toxic", "n_sentences").toArrow().sort_by("bag")
 
-    words, features = np.unique(found["word"].to_numpy().view(np.uint64), return_inverse=True)
+    words, firsts, features, _ = np.unique_all(found["word"].to_numpy().view(np.uint64))
     sentence_offsets = offsets_of(known["n_sentences"].to_numpy())
     sentences = sentence_offsets[np.searchsorted(known["bag"], found["bag"])] + found["sentence"].to_numpy()
-    *weights, bias, leak = _maximise(known["toxic"].to_numpy(), sentence_offsets, sentences, features, len(words))
+    doubt = found["doubt"].to_numpy()[firsts]
+    *weights, bias, leak = _maximise(known["toxic"].to_numpy(), sentence_offsets, sentences, features, doubt)
     return ToxicityModel(words, np.array(weights), bias, leak)
 
 
@@ -122,19 +125,22 @@ def _bags(rows: pa.RecordBatch) -> dict:
 
 
 def _telling_words(bags: DataFrame, max_words: int) -> DataFrame:
-    """Words whose documents are toxic so often that the likelihood ratio exceeds the number of words tried."""
+    """Words whose documents are toxic so often that the likelihood ratio exceeds the number of words tried.
+
+    ``doubt`` is that number over the ratio: at most so many words would look as toxic by chance.
+    """
     base = bags.agg((F.sum("toxic") + 1) / (F.count("*") + 2)).first()[0] or 0.5
     present = bags.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
     tried = store(present.groupBy("word").agg(F.count("*").alias("n"), F.avg("toxic").alias("rate")).where("n >= 3"))
     rate = F.col("rate")
     divergence = rate * F.log(rate / base) + F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - base))).otherwise(0)
-    evidence = F.col("n") * divergence
-    telling = tried.where((rate > base) & (evidence > float(np.log1p(tried.count()))))
-    return telling.orderBy(evidence.desc(), "word").limit(max_words).select("word")
+    log_doubt = float(np.log1p(tried.count())) - F.col("n") * divergence
+    telling = tried.where((rate > base) & (log_doubt < 0)).orderBy(log_doubt, "word").limit(max_words)
+    return telling.select("word", F.exp(log_doubt).alias("doubt"))
 
 
 def _maximise(
-    toxic: np.ndarray, sentence_offsets: np.ndarray, sentences: np.ndarray, features: np.ndarray, n_features: int
+    toxic: np.ndarray, sentence_offsets: np.ndarray, sentences: np.ndarray, features: np.ndarray, doubt: np.ndarray
 ) -> np.ndarray:
     """The word weights, bias and leak of greatest penalised likelihood, by Adam with weights held at 0 or more.
 
@@ -143,7 +149,7 @@ def _maximise(
     marked, sentences = np.unique(sentences, return_inverse=True)
     bag = np.searchsorted(sentence_offsets, marked, side="right") - 1
     plain = np.diff(sentence_offsets) - np.bincount(bag, minlength=len(toxic))
-    values = np.array([*np.full(n_features, _USUAL_WEIGHT / 4), -np.log(_HARMLESS_SENTENCES), -4.0])
+    values = np.array([*np.full(len(doubt), _USUAL_WEIGHT / 4), -np.log(_HARMLESS_SENTENCES), -4.0])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         weights, bias, leak = values[:-2], values[-2], values[-1]
@@ -151,7 +157,8 @@ def _maximise(
         hazard = _softplus(leak) + plain * _softplus(bias) + np.bincount(bag, _softplus(odds), len(toxic))
         by_hazard = np.where(toxic == 1, np.exp(-hazard) / -np.expm1(-hazard), -1.0)
         by_odds = by_hazard[bag] * _sigmoid(odds)
-        by_weights = np.bincount(features, by_odds[sentences], n_features) + _PULL * (_USUAL_WEIGHT - weights)
+        by_prior = _PULL * (_USUAL_WEIGHT - weights) - _PUSH * doubt
+        by_weights = by_prior + np.bincount(features, by_odds[sentences], len(doubt))
         by_bias = 1 + by_odds.sum() + (by_hazard @ plain - _HARMLESS_SENTENCES) * _sigmoid(bias)
         slope = np.append(by_weights, [by_bias, by_hazard.sum() * _sigmoid(leak)])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
