@@ -54,11 +54,12 @@ class Folder:
         moved = []
         for entry in self.children():
             destination = target / entry.name
-            if "=" in entry.name:
+            is_partition = "=" in entry.name
+            if is_partition and destination.exists():
                 moved += entry.move_files_into(destination)
             else:
                 entry.move_to(destination)
-                moved.append(destination.path)
+                moved += [file.path for file in (destination.children() if is_partition else [destination])]
         return moved
 
     def _open(self):

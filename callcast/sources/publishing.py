@@ -38,6 +38,7 @@ class TableEntry:
 
     def create(self, schema: StructType, partition_by: Sequence[str], folder: Folder) -> None:
         """Make it an external table at ``folder``, unless it exists."""
+        folder.create()
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         columns, location = _columns(schema.fields), literal(folder.path)
         self._run(f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet {layout} LOCATION {location}")
