@@ -59,10 +59,9 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     return _without(docs, removed)
 
 
-def _words(text: str) -> Column:
-    # Splitting at a single character is three times as fast as splitting by a pattern.
-    spaced = reduce(lambda so_far, other: F.replace(so_far, F.lit(other), F.lit(" ")), "\t\n\v\f\r", F.lower(text))
-    return F.array_remove(F.split(spaced, " "), "")
+def _pieces(text: str) -> Column:
+    """The words and any empty strings between them. Splitting at one character is much faster than by a pattern."""
+    return F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
 
 
 def _computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -73,7 +72,7 @@ def _computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
 def _ranked_lines(docs: DataFrame) -> DataFrame:
     """Each line with its distinct tokens as ascending ``ranks``, which is from rare to frequent."""
     slots = min(2 ** (docs.count() * _SLOTS_PER_DOCUMENT + 8).bit_length(), MAX_COUNT_SLOTS)
-    words = docs.select(F.explode(_words("text")).alias("word"))
+    words = docs.select(F.explode(_pieces("text")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(slots - 1).alias("slot")).count()
     level = f"least(ceil({_LEVELS_PER_DOUBLING} * log2(count)), 127L)"
     eights = counts.selectExpr("slot >> 3 AS id", f"shiftleft({level}, int(slot & 7) << 3) AS levels")
@@ -81,10 +80,12 @@ def _ranked_lines(docs: DataFrame) -> DataFrame:
     table = eights.toDF("id", "levels").selectExpr("sort_array(collect_list((id, levels))).levels").scalar()
 
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = _computed(lines, "words", _words("line")).where("size(words) > 0")
-    lines = _computed(lines, "hashes", F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))))
+    hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    lines = _computed(lines, "hashes", hashes).where("size(hashes) > 0")
     own_level = f"shiftright(levels[int((h & {slots - 1}) >> 3)], int(h & 7) << 3)"
-    ranks = f"sort_array(transform(hashes, h -> ({own_level} << {_HASH_BITS}) | (h >>> {64 - _HASH_BITS})))"
+    rank = f"({own_level} << {_HASH_BITS}) | (h >>> {64 - _HASH_BITS})"
+    # Only an array that cannot hold nulls is sorted as plain numbers.
+    ranks = f"sort_array(transform(hashes, h -> coalesce({rank}, 0L)))"
     # The optimizer folds the table into the lambda, so it is looked into and never copied into a row.
     return _computed(lines.withColumn("levels", table), "ranks", F.expr(ranks))
 
@@ -205,13 +206,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     split = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
     picked = split.withColumn("line_no", F.explode("wanted")).select(*_LINE, F.expr("lines[line_no] AS line"))
-    picked = store(picked)
+    picked = store(picked.withColumn("line", F.array_except(_pieces("line"), F.lit([""]))))
 
     both = pairs.join(picked, _LINE)
     both = both.join(picked.toDF("earlier_doc", "earlier_line", "earlier"), ["earlier_doc", "earlier_line"])
-    one, other = _words("line"), _words("earlier")
-    shared, union = (F.size(combine(one, other)).cast("bigint") for combine in (F.array_intersect, F.array_union))
-    verified = store(both.where(100 * shared >= percent * union).select(_LINE).distinct())
+    similar = f"{100 + percent}L * size(array_intersect(line, earlier)) >= {percent}L * (size(line) + size(earlier))"
+    verified = store(both.where(similar).select(_LINE).distinct())
     release_shuffles(docs.sparkSession)
     return verified
 
