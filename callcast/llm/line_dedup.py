@@ -10,7 +10,7 @@ Two things keep the join from pairing everything within a large group:
 - A frequent token is no join key by itself, but together with the token after it. Similar lines have fewer
   differences than shared tokens, so one such pair is intact within twice the usual prefix.
 - A line needs only one earlier match to go. It first tries the earliest line with the same tokens, or the same two
-  sample tokens. That settles almost all of a crowd of copies, and only the unsettled lines probe the full join.
+  sample tokens. That settles almost all of a crowd of copies, and only unsettled lines are paired in the full join.
 """
 
 from functools import reduce
@@ -27,9 +27,11 @@ _SLOTS_PER_DOCUMENT = 256
 _LEVELS_PER_DOUBLING, _HASH_BITS = 3, 56
 _LINE = ["doc_id", "line_no"]
 _FILTERED_BY = ["size", "bits0", "bits1"]
+# Keys made of two tokens are negative, and those of one token are not.
+_TWO_TOKENS = "xxhash64(token, get(prefix, place + 1)) | (1L << 63)"
 
 
-def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int = 512, waves: int = 3) -> DataFrame:
+def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int = 512, waves: int = 2) -> DataFrame:
     """For each document: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_removed`` and ``removed_lines``.
 
     A line's tokens are its distinct words in lower case. It is removed if its Jaccard similarity with any earlier
@@ -53,8 +55,9 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     # A copy finds nothing that its original does not, but other settled lines must still be there to be found.
     known = copies.withColumn("copy", F.lit(True)).union(settled.withColumn("copy", F.lit(False)))
     distinct = lines.drop("digest", "samples").join(known.hint("shuffle_hash"), _LINE, "left").where("copy IS NOT TRUE")
-    distinct = store(distinct)
-    candidates = [_join_prefixes(distinct, percent, frequent_from, wave, waves) for wave in range(waves)]
+    distinct = store(distinct.withColumn("unsettled", F.isnull("copy")).drop("copy"))
+    candidates = [_join_rare_keys(distinct, percent, wave, waves) for wave in range(waves)]
+    candidates.append(_join_frequent_keys(distinct, percent))
     removed = known.drop("copy").union(_verified(reduce(DataFrame.union, candidates), docs, percent))
     return _without(docs, removed)
 
@@ -166,36 +169,54 @@ def _after_earliest(lines: DataFrame, key: str) -> DataFrame:
     return join_summary(lines.alias("a"), shared, key).where(_is_later())
 
 
-def _prefix_keys(lines: DataFrame, percent: int, frequent_from: int) -> DataFrame:
-    """A row for each join ``key`` of a line, with its ``place``. Keys made of two tokens are negative.
+def _prefix_tokens(lines: DataFrame) -> DataFrame:
+    """A row for each ``token`` of a line's prefix with its ``place``, but for those that occur only once."""
+    return lines.select("*", F.posexplode("prefix").alias("place", "token")).where("place >= n_unique")
 
-    Rare tokens are keys by themselves. A pair of lines that shares none has spent that much of its allowance for
-    differences, which shortens the stretch in which it must share two neighbouring tokens. Lines too long for the
-    bitmap filter use two tokens throughout. Tokens that occur only once are never keys.
+
+def _is_paired(percent: int) -> str:
+    """Whether a token makes a key together with the next one.
+
+    A pair of lines that shares no rare token has spent that much of its allowance for differences, which shortens
+    the stretch in which it must share two neighbours. Lines too long for the bitmap filter pair all their tokens.
     """
-    short, is_rare = _short(percent), f"token < {_first_rank(frequent_from)}"
-    single = f"{is_rare} AND place <= {_spare(percent)} AND size * {percent} <= {100 * short}"
-    unshared = f"if(size > {short}, n_unique, n_rare)"
-    paired = f"{unshared} <= {_spare(percent)} AND place BETWEEN {unshared} AND {_spare(percent, 2)} - {unshared}"
-    two_tokens = "xxhash64(token, get(prefix, place + 1)) | (1L << 63)"
-    tokens = lines.select("*", F.posexplode("prefix").alias("place", "token")).where("place >= n_unique")
-    keys = f"explode(array(if({single}, token, NULL), if({paired}, {two_tokens}, NULL))) AS key"
-    return tokens.selectExpr(*_LINE, *_FILTERED_BY, "place", keys)
-
-
-def _join_prefixes(lines: DataFrame, percent: int, frequent_from: int, wave: int, waves: int) -> DataFrame:
-    """The unsettled lines and the earlier lines that pass all filters on one wave's share of the keys."""
-    release_shuffles(lines.sparkSession)
-    probes, index = (
-        _prefix_keys(side, percent, frequent_from).where(F.pmod("key", F.lit(waves)) == wave)
-        for side in (lines.where("copy IS NULL"), lines)
-    )
-    # At a pair's first common key, each shared token before it is followed by a difference; a rare token has none.
+    unshared = f"if(size > {_short(percent)}, n_unique, n_rare)"
+    return f"{unshared} <= {_spare(percent)} AND place BETWEEN {unshared} AND {_spare(percent, 2)} - {unshared}"
+
+
+def _passes_filters(percent: int) -> Column:
+    """The join condition: a common key, the positional filter and :func:`_may_match`."""
+    # At a pair's first common key, each shared token before it is followed by a difference; a lone token has none.
     before = "if(a.key < 0, least(a.place, b.place, (a.place + b.place) DIV 3), 0)"
     overlap = f"{before} + least(a.size - a.place, b.size - b.place)"
     positional = F.expr(f"{100 + percent} * ({overlap}) >= {percent} * (a.size + b.size)")
-    condition = (F.col("a.key") == F.col("b.key")) & _may_match(percent) & positional & _is_later()
-    return store(_pairs(probes.alias("a").join(index.alias("b").hint("merge"), condition)).distinct())
+    return (F.col("a.key") == F.col("b.key")) & _may_match(percent) & positional
+
+
+def _join_rare_keys(lines: DataFrame, percent: int, wave: int, waves: int) -> DataFrame:
+    """The candidates from one wave's share of the rare tokens. None is hot, so one shuffle serves both sides."""
+    release_shuffles(lines.sparkSession)
+    short, columns = _short(percent), [*_LINE, *_FILTERED_BY, "unsettled", "place"]
+
+    def keys(sizes: str, chosen: str, key: str) -> DataFrame:
+        in_wave = _prefix_tokens(lines.where(sizes)).where(f"place < n_rare AND token % {waves} = {wave} AND {chosen}")
+        return in_wave.selectExpr(*columns, f"{key} AS key")
+
+    lone = keys(f"size <= {100 * short // percent}", f"place <= {_spare(percent)}", "token")
+    both = lone.union(keys(f"size > {short}", _is_paired(percent), _TWO_TOKENS))
+    # Naming the same columns on both sides is what lets them share the shuffle.
+    is_open = F.when(_is_later(), F.col("a.unsettled")).otherwise(F.col("b.unsettled"))
+    joined = both.alias("a").join(both.alias("b").hint("merge"), _passes_filters(percent) & is_open & _is_later())
+    return store(_pairs(joined).distinct())
+
+
+def _join_frequent_keys(lines: DataFrame, percent: int) -> DataFrame:
+    """The candidates from the frequent tokens. Only unsettled lines probe, and Spark can split a hot key."""
+    release_shuffles(lines.sparkSession)
+    keys = _prefix_tokens(lines).where(f"place >= n_rare AND {_is_paired(percent)}")
+    keys = keys.selectExpr(*_LINE, *_FILTERED_BY, "unsettled", "place", f"{_TWO_TOKENS} AS key")
+    probes, index = keys.where("unsettled").alias("a"), keys.alias("b").hint("merge")
+    return store(_pairs(probes.join(index, _passes_filters(percent) & _is_later())).distinct())
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
