@@ -11,7 +11,7 @@ from callcast.models import additive
 from callcast.operators.cleaning import clean_calls
 from callcast.operators.counts import gold_counts
 from callcast.operators.panel import Panel
-from callcast.plans.dashboard import dashboard_published_page
+from callcast.plans.dashboard import dashboard_default_page, dashboard_published_page
 from callcast.plans.forecasts import forecast_refresh
 from callcast.plans.inputs_sql import BATCH, FIELDS, cleaned, counted
 from callcast.plans.layers import daily_refresh, gold_refresh
@@ -123,11 +123,15 @@ def test_only_a_full_refresh_applies_a_new_rule_to_old_rows(warehouse, feed):
 
 
 def test_the_published_page_pools_the_models_forecasts(spark, small_dir):
-    trend = dashboard_published_page(spark, small_dir).where("panel = 'trend' AND kind = 'forecast'")
+    page = dashboard_published_page(spark, small_dir)
+    trend, mix = (page.where(f"panel = '{panel}' AND kind = 'forecast'") for panel in ("trend", "mix"))
     shown = forecast_refresh(spark, small_dir).where("priority RLIKE '[1-5]$'")
 
     assert set(values_of(trend, "label")) == {"Aggregated Districts"}
-    assert sum(values_of(trend, "amount")) == pytest.approx(sum(values_of(shown, "call_count_forecast")))
+    for figures in (trend, mix.where("measure = 'incidents'")):
+        assert sum(values_of(figures, "amount")) == pytest.approx(sum(values_of(shown, "call_count_forecast")))
+    from_calls = dashboard_default_page(spark, small_dir, districts=None, pooled=True)
+    assert_same_rows(page.where("kind = 'actual'"), from_calls.where("kind = 'actual'"))
 
 
 def test_the_command_line_goes_from_stored_calls_to_dashboard_and_sql(spark, small_dir, tmp_path, capsys):
