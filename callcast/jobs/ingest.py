@@ -21,7 +21,7 @@ from callcast.operators.ingest import (
 )
 from callcast.operators.joins import join_lookup
 from callcast.operators.new_fields import extras_as_columns
-from callcast.runtime import materialize
+from callcast.runtime import fan_out, materialize
 from callcast.schema import BRONZE, CALL_DATE, FEED_FIELDS
 from callcast.sources.feed import parse_pages, records, records_with_extras, unnest
 from callcast.sources.warehouse import Appended, Warehouse
@@ -59,12 +59,11 @@ def ingest(
     page_key = ["page_id", "digest"]
     if warehouse.exists(INGESTED_PAGES):
         pages = join_lookup(pages, warehouse.read(INGESTED_PAGES), page_key, "left_anti")
-    if not all_fields:
-        batch = new_records(records(pages), stored, start)
-    elif stored is None:
-        batch = extras_as_columns(materialize(new_records(records_with_extras(pages), None, start)), StructType())
+    if all_fields:
+        batch = new_records(records_with_extras(fan_out(pages, "digest")), stored, start)
+        batch = extras_as_columns(materialize(batch), StructType() if stored is None else stored.schema)
     else:
-        batch = extras_as_columns(new_records(records_with_extras(pages), stored, start), stored.schema)
+        batch = new_records(records(pages), stored, start)
     return _append(warehouse, batch, today, {INGESTED_PAGES: pages.select(page_key)})
 
 

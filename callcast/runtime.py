@@ -21,6 +21,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         # Lets Spark clear its own checkpoints once nothing uses them, which a long-running stream needs.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A year of daily partitions is listed faster on the spot than by a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
         # Recording the Python call site of every column costs several calls into the JVM.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
