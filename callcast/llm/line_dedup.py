@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line nearly, by an exact set-similarity join in DataFrame functions only.
+"""Remove lines that repeat an earlier line nearly, by an exact set-similarity join.
 
 Each line's tokens are ordered from rare to frequent. Two similar lines must then agree early on, so lines are
 joined on their prefixes only. Length and positional filters (Xiao et al., 2008) and a bitmap filter (Sandes et al.,
@@ -18,17 +18,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcast.llm.tables import join_summary, one_per_id, release_shuffles, store, texts
+from callcast.llm.line_prefixes import describe_lines
+from callcast.llm.tables import WHITE_SPACE, join_summary, one_per_id, release_shuffles, store, texts
 
-# Token counts are kept by hash in a table of one byte per slot, which every task gets: 4 MiB at most.
-MAX_COUNT_SLOTS = 2**22
-_SLOTS_PER_DOCUMENT = 256
-# A token's rank is its level, three steps to each doubling of its count, above 56 bits of its hash.
-_LEVELS_PER_DOUBLING, _HASH_BITS = 3, 56
 _LINE = ["doc_id", "line_no"]
 _FILTERED_BY = ["size", "bits0", "bits1"]
-# Keys made of two tokens are negative, and those of one token are not.
-_TWO_TOKENS = "xxhash64(token, get(prefix, place + 1)) | (1L << 63)"
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int = 512, waves: int = 2) -> DataFrame:
@@ -45,7 +39,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100.")
     docs = one_per_id(texts(docs))
-    lines = store(_describe_lines(docs, percent, frequent_from))
+    lines = store(describe_lines(docs.withColumn("text", F.lower("text")), percent, frequent_from))
 
     copies = store(_after_earliest(lines.select(*_LINE, "digest"), "digest").select("a.doc_id", "a.line_no"))
     sampled = lines.select(*_LINE, *_FILTERED_BY, F.explode("samples").alias("sample"))
@@ -56,95 +50,12 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     known = copies.withColumn("copy", F.lit(True)).union(settled.withColumn("copy", F.lit(False)))
     distinct = lines.drop("digest", "samples").join(known.hint("shuffle_hash"), _LINE, "left").where("copy IS NOT TRUE")
     distinct = store(distinct.withColumn("unsettled", F.isnull("copy")).drop("copy"))
-    candidates = [_join_rare_keys(distinct, percent, wave, waves) for wave in range(waves)]
-    candidates.append(_join_frequent_keys(distinct, percent))
+    joins = _join_rare_keys, _join_frequent_keys
+    candidates = [join(_keys(distinct, wave, waves), percent) for wave in range(waves) for join in joins]
     removed = known.drop("copy").union(_verified(reduce(DataFrame.union, candidates), docs, percent))
     return _without(docs, removed)
 
 
-def _pieces(text: str) -> Column:
-    """The words and any empty strings between them. Splitting at one character is much faster than by a pattern."""
-    return F.split(F.regexp_replace(F.lower(text), r"[\x09-\x0D]", " "), " ")
-
-
-def _computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Each line's ``value``. Exploding it keeps Spark from folding it into a lambda, where it is not compiled."""
-    return frame.select(*_LINE, value.alias(name)).select(*_LINE, F.explode(F.array(name)).alias(name))
-
-
-def _ranked_lines(docs: DataFrame) -> DataFrame:
-    """Each line with its distinct tokens as ascending ``ranks``, which is from rare to frequent."""
-    slots = min(2 ** (docs.count() * _SLOTS_PER_DOCUMENT + 8).bit_length(), MAX_COUNT_SLOTS)
-    words = docs.select(F.explode(_pieces("text")).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(slots - 1).alias("slot")).count()
-    level = f"least(ceil({_LEVELS_PER_DOUBLING} * log2(count)), 127L)"
-    eights = counts.selectExpr("slot >> 3 AS id", f"shiftleft({level}, int(slot & 7) << 3) AS levels")
-    eights = eights.union(docs.sparkSession.range(slots // 8).selectExpr("id", "0L")).groupBy("id").sum("levels")
-    table = eights.toDF("id", "levels").selectExpr("sort_array(collect_list((id, levels))).levels").scalar()
-
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    hashes = F.array_except(F.transform(_pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
-    lines = _computed(lines, "hashes", hashes).where("size(hashes) > 0")
-    own_level = f"shiftright(levels[int((h & {slots - 1}) >> 3)], int(h & 7) << 3)"
-    rank = f"({own_level} << {_HASH_BITS}) | (h >>> {64 - _HASH_BITS})"
-    # Only an array that cannot hold nulls is sorted as plain numbers.
-    ranks = f"sort_array(transform(hashes, h -> coalesce({rank}, 0L)))"
-    # The optimizer folds the table into the lambda, so it is looked into and never copied into a row.
-    return _computed(lines.withColumn("levels", table), "ranks", F.expr(ranks))
-
-
-def _describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFrame:
-    """What the joins need of each line that has words; the full token sets are not kept."""
-    lines = _ranked_lines(docs).withColumn("size", F.size("ranks").cast("bigint"))
-    lines = lines.selectExpr("*", f"slice(ranks, 1, int({_spare(percent, 2)} + 2)) AS prefix")
-    # What sets a near copy apart is rare, so the samples come from the later half of the prefix.
-    settled_half = f"slice(prefix, int({_spare(percent)} + 1), size(prefix))"
-    by_hash = f"sort_array(transform({settled_half}, r -> r << {64 - _HASH_BITS}))"
-    # With a band of sizes in the key, fragments of a line meet each other and not the whole line.
-    lowest = "xxhash64(slice(by_hash, 1, 2))"
-    highest = "xxhash64(slice(reverse(by_hash), 1, 2), floor(6 * log2(size)))"
-    # A line that joins through single tokens only does not need the longer prefix.
-    needed = f"if(size <= {_short(percent)} AND n_rare > {_spare(percent)}, int({_spare(percent)} + 1), size(prefix))"
-    return lines.selectExpr(
-        "*",
-        f"{by_hash} AS by_hash",
-        f"{_count_below(2)} AS n_unique",
-        f"{_count_below(frequent_from)} AS n_rare",
-        "aggregate(ranks, 0L, (bits, r) -> bits ^ shiftleft(1L, int(r & 63))) AS both",
-        "aggregate(ranks, 0L, (bits, r) -> bits ^ shiftleft(r >> 6 & 1L, int(r & 63))) AS bits1",
-    ).selectExpr(
-        *_LINE,
-        "size",
-        "both ^ bits1 AS bits0",
-        "bits1",
-        "n_unique",
-        "n_rare",
-        f"slice(prefix, 1, {needed}) AS prefix",
-        "(xxhash64(ranks) AS high, xxhash64(size, ranks) AS low) AS digest",
-        f"array({lowest}, {highest}) AS samples",
-    )
-
-
-def _first_rank(count: int) -> str:
-    """The least rank of the tokens that occur about ``count`` times or more."""
-    return f"{(_LEVELS_PER_DOUBLING * (max(count - 1, 1).bit_length() - 1) + 1) << _HASH_BITS}L"
-
-
-def _count_below(count: int) -> str:
-    """How many tokens of the prefix are rarer than that."""
-    return f"int(array_position(sort_array(prefix || array({_first_rank(count)})), {_first_rank(count)}) - 1)"
-
-
-def _spare(percent: int, times: int = 1) -> str:
-    """So many ``times`` the number of a line's tokens that a match may lack."""
-    return f"(size * {times * (100 - percent)} DIV 100)"
-
-
-def _short(percent: int) -> int:
-    """The size up to which matches differ in 36 tokens at most, so that 128 bits tell them from other lines."""
-    return 18 * (100 + percent) // max(100 - percent, 1)
-
-
 def _may_match(percent: int) -> Column:
     """The length filter, and the bitmap filter: each bit that differs takes a token that only one line has."""
     differing = "bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)"
@@ -169,19 +80,11 @@ def _after_earliest(lines: DataFrame, key: str) -> DataFrame:
     return join_summary(lines.alias("a"), shared, key).where(_is_later())
 
 
-def _prefix_tokens(lines: DataFrame) -> DataFrame:
-    """A row for each ``token`` of a line's prefix with its ``place``, but for those that occur only once."""
-    return lines.select("*", F.posexplode("prefix").alias("place", "token")).where("place >= n_unique")
-
-
-def _is_paired(percent: int) -> str:
-    """Whether a token makes a key together with the next one.
-
-    A pair of lines that shares no rare token has spent that much of its allowance for differences, which shortens
-    the stretch in which it must share two neighbours. Lines too long for the bitmap filter pair all their tokens.
-    """
-    unshared = f"if(size > {_short(percent)}, n_unique, n_rare)"
-    return f"{unshared} <= {_spare(percent)} AND place BETWEEN {unshared} AND {_spare(percent, 2)} - {unshared}"
+def _keys(lines: DataFrame, wave: int, waves: int) -> DataFrame:
+    """A row for each of the lines' keys that falls to one wave."""
+    keys = lines.select("*", F.posexplode("keys").alias("number", "entry"))
+    keys = keys.selectExpr(*_LINE, *_FILTERED_BY, "unsettled", "entry.*")
+    return keys.where(F.pmod("key", F.lit(waves)) == wave)
 
 
 def _passes_filters(percent: int) -> Column:
@@ -193,29 +96,20 @@ def _passes_filters(percent: int) -> Column:
     return (F.col("a.key") == F.col("b.key")) & _may_match(percent) & positional
 
 
-def _join_rare_keys(lines: DataFrame, percent: int, wave: int, waves: int) -> DataFrame:
-    """The candidates from one wave's share of the rare tokens. None is hot, so one shuffle serves both sides."""
-    release_shuffles(lines.sparkSession)
-    short, columns = _short(percent), [*_LINE, *_FILTERED_BY, "unsettled", "place"]
-
-    def keys(sizes: str, chosen: str, key: str) -> DataFrame:
-        in_wave = _prefix_tokens(lines.where(sizes)).where(f"place < n_rare AND token % {waves} = {wave} AND {chosen}")
-        return in_wave.selectExpr(*columns, f"{key} AS key")
-
-    lone = keys(f"size <= {100 * short // percent}", f"place <= {_spare(percent)}", "token")
-    both = lone.union(keys(f"size > {short}", _is_paired(percent), _TWO_TOKENS))
+def _join_rare_keys(keys: DataFrame, percent: int) -> DataFrame:
+    """The candidates from the rare tokens. None is hot, so one shuffle serves both sides."""
+    release_shuffles(keys.sparkSession)
+    rare = keys.where("NOT frequent")
     # Naming the same columns on both sides is what lets them share the shuffle.
     is_open = F.when(_is_later(), F.col("a.unsettled")).otherwise(F.col("b.unsettled"))
-    joined = both.alias("a").join(both.alias("b").hint("merge"), _passes_filters(percent) & is_open & _is_later())
+    joined = rare.alias("a").join(rare.alias("b").hint("merge"), _passes_filters(percent) & is_open & _is_later())
     return store(_pairs(joined).distinct())
 
 
-def _join_frequent_keys(lines: DataFrame, percent: int) -> DataFrame:
+def _join_frequent_keys(keys: DataFrame, percent: int) -> DataFrame:
     """The candidates from the frequent tokens. Only unsettled lines probe, and Spark can split a hot key."""
-    release_shuffles(lines.sparkSession)
-    keys = _prefix_tokens(lines).where(f"place >= n_rare AND {_is_paired(percent)}")
-    keys = keys.selectExpr(*_LINE, *_FILTERED_BY, "unsettled", "place", f"{_TWO_TOKENS} AS key")
-    probes, index = keys.where("unsettled").alias("a"), keys.alias("b").hint("merge")
+    release_shuffles(keys.sparkSession)
+    probes, index = keys.where("frequent AND unsettled").alias("a"), keys.where("frequent").alias("b").hint("merge")
     return store(_pairs(probes.join(index, _passes_filters(percent) & _is_later())).distinct())
 
 
@@ -227,7 +121,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     split = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
     picked = split.withColumn("line_no", F.explode("wanted")).select(*_LINE, F.expr("lines[line_no] AS line"))
-    picked = store(picked.withColumn("line", F.array_except(_pieces("line"), F.lit([""]))))
+    picked = store(picked.withColumn("line", F.array_except(F.split(F.lower("line"), f"[{WHITE_SPACE}]"), F.lit([""]))))
 
     both = pairs.join(picked, _LINE)
     both = both.join(picked.toDF("earlier_doc", "earlier_line", "earlier"), ["earlier_doc", "earlier_line"])

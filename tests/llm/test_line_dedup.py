@@ -68,11 +68,6 @@ def test_a_crowd_of_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
     assert sum(verified) < 10 * 3000
 
 
-def test_the_table_of_counts_is_not_copied_into_the_rows(odd_docs):
-    plan = line_dedup._ranked_lines(odd_docs)._jdf.queryExecution().optimizedPlan().toString()
-    assert "scalar-subquery" in plan and "[] AS levels" not in plan
-
-
 def test_odd_rows_and_empty_tables(spark, no_docs):
     one_line = made_up.prose(3, 50_000)
     rows = [*made_up.ODD_ROWS, (20, one_line), (21, made_up.edited(one_line, 1, 100))]
