@@ -83,7 +83,7 @@ def _after_earliest(lines: DataFrame, key: str) -> DataFrame:
 def _keys(lines: DataFrame, wave: int, waves: int) -> DataFrame:
     """A row for each of the lines' keys that falls to one wave."""
     keys = lines.select("*", F.posexplode("keys").alias("number", "entry"))
-    keys = keys.selectExpr(*_LINE, *_FILTERED_BY, "unsettled", "entry.*")
+    keys = keys.selectExpr(*_LINE, *_FILTERED_BY, "unsettled", "entry.*", "get(keys, number - 1).key AS previous")
     return keys.where(F.pmod("key", F.lit(waves)) == wave)
 
 
@@ -93,7 +93,9 @@ def _passes_filters(percent: int) -> Column:
     before = "if(a.key < 0, least(a.place, b.place, (a.place + b.place) DIV 3), 0)"
     overlap = f"{before} + least(a.size - a.place, b.size - b.place)"
     positional = F.expr(f"{100 + percent} * ({overlap}) >= {percent} * (a.size + b.size)")
-    return (F.col("a.key") == F.col("b.key")) & _may_match(percent) & positional
+    # Lines that also share the key before have met there, so a pair comes out once for a whole run of keys.
+    is_new = F.expr("(a.previous = b.previous) IS NOT TRUE")
+    return (F.col("a.key") == F.col("b.key")) & _may_match(percent) & positional & is_new
 
 
 def _join_rare_keys(keys: DataFrame, percent: int) -> DataFrame:
