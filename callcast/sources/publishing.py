@@ -13,7 +13,7 @@ from callcast.functions.names import literal, quoted
 from callcast.runtime import default_settings
 from callcast.sources.folders import Folder
 
-VERSION = "version_no"
+VERSION = "callcast_version"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Column names may come from the feed and are not templates, and finding partitions need not list their files.
