@@ -9,8 +9,9 @@ Two things keep the join from pairing everything within a large group:
 
 - A frequent token is no join key by itself, but together with the token after it. Similar lines have fewer
   differences than shared tokens, so one such pair is intact within twice the usual prefix.
-- A line needs only one earlier match to go. It first tries the earliest line with the same tokens, or the same two
-  sample tokens. That settles almost all of a crowd of copies, and only unsettled lines are paired in the full join.
+- A line needs only one earlier match to go. It first tries the earliest line with the same tokens, and the most
+  copied one with the same two sample tokens. That settles almost all of a crowd of copies, and only unsettled lines
+  are paired in the full join.
 """
 
 from functools import reduce
@@ -41,10 +42,11 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     docs = one_per_id(texts(docs))
     lines = store(describe_lines(docs.withColumn("text", F.lower("text")), percent, frequent_from))
 
-    copies = store(_after_earliest(lines.select(*_LINE, "digest"), "digest").select("a.doc_id", "a.line_no"))
-    sampled = lines.select(*_LINE, *_FILTERED_BY, F.explode("samples").alias("sample"))
-    likely = _after_earliest(sampled, "sample").where(_may_match(percent))
-    settled = _verified(_pairs(likely).join(copies, _LINE, "left_anti"), docs, percent)
+    earliest = F.min(F.struct(*_LINE, *_FILTERED_BY, "samples")).alias("b")
+    originals = store(lines.groupBy("digest").agg(earliest, F.count("*").alias("count")))
+    repeated = originals.where("count > 1").hint("shuffle_hash")
+    copies = store(lines.alias("a").join(repeated, "digest").where(_is_later()).select(_LINE))
+    settled = _verified(_likely_pairs(originals.select("count", "b.*"), percent), docs, percent)
 
     # A copy finds nothing that its original does not, but other settled lines must still be there to be found.
     known = copies.withColumn("copy", F.lit(True)).union(settled.withColumn("copy", F.lit(False)))
@@ -73,11 +75,12 @@ def _pairs(joined: DataFrame) -> DataFrame:
     return joined.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS earlier_doc", "b.line_no AS earlier_line")
 
 
-def _after_earliest(lines: DataFrame, key: str) -> DataFrame:
-    """Each line, as ``a``, beside the earliest other line with its ``key``, as ``b``."""
-    earliest = F.min(F.struct(*lines.drop(key).columns)).alias("b")
-    shared = lines.groupBy(key).agg(earliest, F.count("*").alias("count")).where("count > 1").drop("count")
-    return join_summary(lines.alias("a"), shared, key).where(_is_later())
+def _likely_pairs(originals: DataFrame, percent: int) -> DataFrame:
+    """Each line with the most copied line that shares a sample with it, which is the likely centre of a crowd."""
+    sampled = originals.withColumn("sample", F.explode("samples"))
+    centre = F.min(F.struct((-F.col("count")).alias("fewer"), *_LINE, *_FILTERED_BY)).alias("b")
+    centres = sampled.groupBy("sample").agg(centre, F.count("*").alias("lines")).where("lines > 1")
+    return _pairs(join_summary(sampled.alias("a"), centres, "sample").where(_is_later() & _may_match(percent)))
 
 
 def _keys(lines: DataFrame, wave: int, waves: int) -> DataFrame:
