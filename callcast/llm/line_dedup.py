@@ -10,8 +10,8 @@ Two things keep the join from pairing everything within a large group:
 - A frequent token is no join key by itself, but together with the token after it. Similar lines have fewer
   differences than shared tokens, so one such pair is intact within twice the usual prefix.
 - A line needs only one earlier match to go. It first tries the earliest line with the same tokens, and the most
-  copied one with the same two sample tokens. That settles almost all of a crowd of copies, and only unsettled lines
-  are paired in the full join.
+  copied one with the same two sample tokens. That settles most of a crowd of copies. Only the unsettled lines
+  go on to the full join, where each meets all its earlier matches.
 """
 
 from functools import reduce
