@@ -1,29 +1,30 @@
-"""Remove lines that repeat an earlier line nearly, by an exact set-similarity join.
+"""Remove lines that repeat an earlier line nearly, by an exact set-similarity join in DataFrame functions.
 
 Each line's tokens are ordered from rare to frequent. Two similar lines must then agree early on, so lines are
 joined on their prefixes only. Length and positional filters (Xiao et al., 2008) and a bitmap filter (Sandes et al.,
 2020) thin the matches inside the join, and what is left is verified on the tokens themselves. No filter can lose a
 pair that reaches the threshold.
 
-Two things keep the join from pairing everything within a large group:
+Three things keep the join from pairing everything within a large group:
 
+- Of lines with the same tokens, only the earliest takes part.
 - A frequent token is no join key by itself, but together with the token after it. Similar lines have fewer
   differences than shared tokens, so one such pair is intact within twice the usual prefix.
-- A line needs only one earlier match to go. It first tries the earliest line with the same tokens, and the most
-  copied one with the same two sample tokens. That settles most of a crowd of copies. Only the unsettled lines
-  go on to the full join, where each meets all its earlier matches.
+- A line needs only one earlier match to go. A semi join first finds the keys at which a line has any candidate.
+  There it tries the key's earliest line, then its next few, and the others only if none of these matched.
 """
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callcast.llm.line_prefixes import describe_lines
-from callcast.llm.tables import WHITE_SPACE, join_summary, one_per_id, release_shuffles, store, texts
+from callcast.llm.line_prefixes import describe_lines, pieces, prefix_keys
+from callcast.llm.tables import one_per_id, release_shuffles, store, texts
 
 _LINE = ["doc_id", "line_no"]
-_FILTERED_BY = ["size", "bits0", "bits1"]
+# So many of a key's earliest lines are tried before all the others.
+_LEADERS = 32
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int = 512, waves: int = 2) -> DataFrame:
@@ -32,7 +33,7 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     A line's tokens are its distinct words in lower case. It is removed if its Jaccard similarity with any earlier
     line is ``percent`` or more, whether or not that line is removed itself. Lines are in the order of ``doc_id``
     and then of their number, from 0. Lines without a word stay. A null text is one empty line. Rows without an id
-    are left out and rows that share one count once.
+    are left out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
 
     The other parameters do not change the result. Tokens count as frequent from about ``frequent_from``
     occurrences, and the join runs in ``waves``, so that only one wave's shuffle is on disk at a time.
@@ -40,112 +41,102 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100.")
     docs = one_per_id(texts(docs))
-    lines = store(describe_lines(docs.withColumn("text", F.lower("text")), percent, frequent_from))
-
-    earliest = F.min(F.struct(*_LINE, *_FILTERED_BY, "samples")).alias("b")
-    originals = store(lines.groupBy("digest").agg(earliest, F.count("*").alias("count")))
-    repeated = originals.where("count > 1").hint("shuffle_hash")
-    copies = store(lines.alias("a").join(repeated, "digest").where(_is_later()).select(_LINE))
-    settled = _verified(_likely_pairs(originals.select("count", "b.*"), percent), docs, percent)
-
-    # A copy finds nothing that its original does not, but other settled lines must still be there to be found.
-    known = copies.withColumn("copy", F.lit(True)).union(settled.withColumn("copy", F.lit(False)))
-    distinct = lines.drop("digest", "samples").join(known.hint("shuffle_hash"), _LINE, "left").where("copy IS NOT TRUE")
-    distinct = store(distinct.withColumn("unsettled", F.isnull("copy")).drop("copy"))
-    joins = _join_rare_keys, _join_frequent_keys
-    candidates = [join(_keys(distinct, wave, waves), percent) for wave in range(waves) for join in joins]
-    removed = known.drop("copy").union(_verified(reduce(DataFrame.union, candidates), docs, percent))
-    return _without(docs, removed)
-
-
-def _may_match(percent: int) -> Column:
-    """The length filter, and the bitmap filter: each bit that differs takes a token that only one line has."""
-    differing = "bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)"
-    return F.expr(
-        f"{100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)"
-        f" AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
-    )
-
-
-def _is_later() -> Column:
-    return F.expr("a.doc_id > b.doc_id OR a.doc_id = b.doc_id AND a.line_no > b.line_no")
-
+    originals = _earliest_of_equals(describe_lines(docs, percent, frequent_from))
+    suspects = _suspects(prefix_keys(originals), percent, frequent_from, waves)
+    return _rebuilt(docs, originals.select(_LINE), _later_matches(suspects, _line_texts(docs, suspects), percent))
 
-def _pairs(joined: DataFrame) -> DataFrame:
-    return joined.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS earlier_doc", "b.line_no AS earlier_line")
 
-
-def _likely_pairs(originals: DataFrame, percent: int) -> DataFrame:
-    """Each line with the most copied line that shares a sample with it, which is the likely centre of a crowd."""
-    sampled = originals.withColumn("sample", F.explode("samples"))
-    centre = F.min(F.struct((-F.col("count")).alias("fewer"), *_LINE, *_FILTERED_BY)).alias("b")
-    centres = sampled.groupBy("sample").agg(centre, F.count("*").alias("lines")).where("lines > 1")
-    return _pairs(join_summary(sampled.alias("a"), centres, "sample").where(_is_later() & _may_match(percent)))
-
-
-def _keys(lines: DataFrame, wave: int, waves: int) -> DataFrame:
-    """A row for each of the lines' keys that falls to one wave."""
-    keys = lines.select("*", F.posexplode("keys").alias("number", "entry"))
-    keys = keys.selectExpr(*_LINE, *_FILTERED_BY, "unsettled", "entry.*", "get(keys, number - 1).key AS previous")
-    return keys.where(F.pmod("key", F.lit(waves)) == wave)
+def _earliest_of_equals(lines: DataFrame) -> DataFrame:
+    """One line for each digest. A later copy matches it, and matches no line that it does not."""
+    earliest = F.min_by(F.struct(*lines.drop("digest").columns), F.struct(*_LINE))
+    return store(lines.groupBy("digest.high", "digest.low").agg(earliest.alias("line")).select("line.*"))
 
 
 def _passes_filters(percent: int) -> Column:
-    """The join condition: a common key, the positional filter and :func:`_may_match`."""
+    """The join condition: a common key, and the bitmap, length and positional filters."""
+    # Each bit that differs takes a token that only one of the lines has.
+    differing = "bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)"
     # At a pair's first common key, each shared token before it is followed by a difference; a lone token has none.
     before = "if(a.key < 0, least(a.place, b.place, (a.place + b.place) DIV 3), 0)"
     overlap = f"{before} + least(a.size - a.place, b.size - b.place)"
-    positional = F.expr(f"{100 + percent} * ({overlap}) >= {percent} * (a.size + b.size)")
-    # Lines that also share the key before have met there, so a pair comes out once for a whole run of keys.
-    is_new = F.expr("(a.previous = b.previous) IS NOT TRUE")
-    return (F.col("a.key") == F.col("b.key")) & _may_match(percent) & positional & is_new
+    return F.expr(
+        "a.key = b.key"
+        f" AND {100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)"
+        f" AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)"
+        f" AND {100 + percent} * ({overlap}) >= {percent} * (a.size + b.size)"
+    )
 
 
-def _join_rare_keys(keys: DataFrame, percent: int) -> DataFrame:
-    """The candidates from the rare tokens. None is hot, so one shuffle serves both sides."""
-    release_shuffles(keys.sparkSession)
-    rare = keys.where("NOT frequent")
-    # Naming the same columns on both sides is what lets them share the shuffle.
-    is_open = F.when(_is_later(), F.col("a.unsettled")).otherwise(F.col("b.unsettled"))
-    joined = rare.alias("a").join(rare.alias("b").hint("merge"), _passes_filters(percent) & is_open & _is_later())
-    return store(_pairs(joined).distinct())
+def _suspects(keys: DataFrame, percent: int, hot_from: int, waves: int) -> DataFrame:
+    """The ``keys`` at which their line may match another, each with the line's ``previous`` such key.
+
+    Hot keys are suspect without a test, so that the semi join only meets groups of bounded size.
+    """
+    rare, frequent = keys.where("NOT frequent").drop("frequent"), store(keys.where("frequent").drop("frequent"))
+    hot = store(frequent.groupBy("key").count().where(F.col("count") >= hot_from)).hint("shuffle_hash")
+    bounded, wave = (rare, store(frequent.join(hot, "key", "left_anti"))), F.pmod("key", F.lit(waves))
+    found = [_with_candidate(part.where(wave == number), percent) for part in bounded for number in range(waves)]
+    suspects = reduce(DataFrame.unionByName, found, frequent.join(hot, "key", "left_semi"))
+    along_line = Window.partitionBy(*_LINE).orderBy(F.col("key") < 0, "place")
+    return store(suspects.withColumn("previous", F.lag("key").over(along_line)))
 
 
-def _join_frequent_keys(keys: DataFrame, percent: int) -> DataFrame:
-    """The candidates from the frequent tokens. Only unsettled lines probe, and Spark can split a hot key."""
+def _with_candidate(keys: DataFrame, percent: int) -> DataFrame:
+    """The ``keys`` that pass the filters with any other line. The condition is symmetric, so one shuffle serves."""
     release_shuffles(keys.sparkSession)
-    probes, index = keys.where("frequent AND unsettled").alias("a"), keys.where("frequent").alias("b").hint("merge")
-    return store(_pairs(probes.join(index, _passes_filters(percent) & _is_later())).distinct())
+    is_other = F.expr("a.doc_id != b.doc_id OR a.line_no != b.line_no")
+    return store(keys.alias("a").join(keys.alias("b").hint("merge"), _passes_filters(percent) & is_other, "left_semi"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The later lines of the ``pairs`` that do reach the threshold."""
-    pairs = store(pairs.distinct())
+def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The text of each of the ``lines``, once."""
     release_shuffles(docs.sparkSession)
-    ends = pairs.selectExpr("stack(2, doc_id, line_no, earlier_doc, earlier_line) AS (doc_id, line_no)")
-    wanted = ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    wanted = lines.select(_LINE).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
     split = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
-    picked = split.withColumn("line_no", F.explode("wanted")).select(*_LINE, F.expr("lines[line_no] AS line"))
-    picked = store(picked.withColumn("line", F.array_except(F.split(F.lower("line"), f"[{WHITE_SPACE}]"), F.lit([""]))))
+    return store(split.withColumn("line_no", F.explode("wanted")).select(*_LINE, F.expr("lines[line_no] AS line")))
+
+
+def _later_matches(suspects: DataFrame, line_texts: DataFrame, percent: int) -> DataFrame:
+    """The lines that match an earlier one. Each step tries more partners, for the lines that are still open."""
+    release_shuffles(suspects.sparkSession)
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(*_LINE))
+    leaders = store(suspects.withColumn("turn", turn).where(F.col("turn") <= _LEADERS))
+    crowds = store(suspects.join(leaders.where(F.col("turn") == _LEADERS).hint("shuffle_hash"), "key", "left_semi"))
+    matched = _verified(_candidates(suspects, leaders.where("turn = 1"), percent), line_texts, percent)
+    for partners in (leaders.where("turn > 1"), crowds):
+        still_open = suspects.join(matched.hint("shuffle_hash"), _LINE, "left_anti")
+        matched = matched.union(_verified(_candidates(still_open, partners, percent), line_texts, percent))
+    return matched
+
+
+def _candidates(keys: DataFrame, partners: DataFrame, percent: int) -> DataFrame:
+    """Each line of ``keys`` with the earlier lines of ``partners`` that pass the filters."""
+    is_later = F.expr("a.doc_id > b.doc_id OR a.doc_id = b.doc_id AND a.line_no > b.line_no")
+    # Lines that also share the key before meet there, so a pair comes out once for a whole run of keys.
+    is_new = F.expr("(a.previous = b.previous) IS NOT TRUE")
+    joined = partners.alias("b").join(keys.alias("a").hint("merge"), _passes_filters(percent) & is_later & is_new)
+    return joined.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS earlier_doc", "b.line_no AS earlier_line").distinct()
+
 
-    both = pairs.join(picked, _LINE)
-    both = both.join(picked.toDF("earlier_doc", "earlier_line", "earlier"), ["earlier_doc", "earlier_line"])
+def _verified(pairs: DataFrame, line_texts: DataFrame, percent: int) -> DataFrame:
+    """The later lines of the ``pairs`` that do reach the threshold."""
+    earlier = line_texts.toDF("earlier_doc", "earlier_line", "earlier")
+    both = pairs.join(line_texts, _LINE).join(earlier, ["earlier_doc", "earlier_line"])
+    tokens = both.select(*_LINE, *(F.array_except(pieces(end), F.lit([""])).alias(end) for end in ("line", "earlier")))
     similar = f"{100 + percent}L * size(array_intersect(line, earlier)) >= {percent}L * (size(line) + size(earlier))"
-    verified = store(both.where(similar).select(_LINE).distinct())
-    release_shuffles(docs.sparkSession)
-    return verified
+    return store(tokens.groupBy(_LINE).agg(F.bool_or(F.expr(similar)).alias("similar")).where("similar").select(_LINE))
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    by_doc = removed.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"))
-    split = docs.join(by_doc.hint("shuffle_hash"), "doc_id", "left").selectExpr(
-        "doc_id", "split(text, '\\n') AS lines", "coalesce(removed_lines, array()) AS removed_lines"
-    )
-    kept = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), n -> lines[n])"
-    return split.selectExpr(
+def _rebuilt(docs: DataFrame, originals: DataFrame, matched: DataFrame) -> DataFrame:
+    """Each document with only those of its lines that are among the ``originals`` and not ``matched``."""
+    release_shuffles(docs.sparkSession)
+    marked = originals.unionByName(matched.toDF("doc_id", "matched_no"), allowMissingColumns=True)
+    kept = F.sort_array(F.array_except(F.collect_list("line_no"), F.collect_list("matched_no")))
+    split = docs.join(marked.groupBy("doc_id").agg(kept.alias("kept")).hint("shuffle_hash"), "doc_id", "left")
+    return split.selectExpr("doc_id", "split(text, '\\n') AS lines", "coalesce(kept, array()) AS kept").selectExpr(
         "doc_id",
-        f"array_join({kept}, '\\n') AS text",
+        "array_join(transform(kept, n -> lines[n]), '\\n') AS text",
         "size(lines) AS n_lines",
-        "size(removed_lines) AS n_removed",
-        "removed_lines",
+        "size(lines) - size(kept) AS n_removed",
+        "array_except(sequence(0, size(lines) - 1), kept) AS removed_lines",
     )

@@ -1,139 +1,124 @@
-"""Order each line's tokens from rare to frequent, and keep what a similarity join needs of them."""
+"""Order each line's tokens from rare to frequent, and derive the keys on which similar lines must meet."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from callcast.llm.arrays import GOLDEN, lists, map_slices, mix, offsets_of, owners, ranges, slices, sums
-from callcast.llm.words import spaced_words
+from callcast.llm.tables import store
 
-# Token counts are kept by hash in a table of one byte per slot, so that 4 MiB are broadcast whatever the corpus.
-COUNT_SLOTS = 2**22
-_PAGES = 256
+# Tokens are counted by hash, in a table of a few slots per document that never exceeds 2**22 slots or 32 MiB.
+_SLOTS_PER_DOCUMENT, _LEAST_SLOT_BITS, _MOST_SLOT_BITS = 4, 16, 22
 # A token's rank is its level, three steps to each doubling of its count, above 56 bits of its hash.
-_LEVELS_PER_DOUBLING, _HASH_BITS = 3, 56
-_SCHEMA = (
-    "doc_id bigint, line_no int, size bigint, bits0 bigint, bits1 bigint, digest struct<high: bigint, low: bigint>, "
-    "samples array<bigint>, keys array<struct<key: bigint, place: bigint, frequent: boolean>>"
-)
+_LEVELS_PER_DOUBLING, _TOP_LEVEL, _HASH_BITS = 3, 127, 56
+_OTHER_SPACES = "\t\v\f\r"
+
+
+def pieces(line: str) -> Column:
+    """A line's words in lower case, and an empty string wherever two spaces meet."""
+    # Looking for single characters and splitting at one are several times faster than any pattern.
+    has_others = F.greatest(*(F.col(line).contains(space) for space in _OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace(line, f"[{_OTHER_SPACES}]", " ")).otherwise(F.col(line))
+    return F.split(F.lower(spaced), " ")
 
 
 def describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFrame:
-    """A row for each line of the texts that has words.
+    """A row for each line of the texts, with what a join at ``percent`` needs of it.
 
     ``size`` counts its distinct tokens, and each of them flips one of the 128 bits in ``bits0`` and ``bits1``.
-    Two lines that match at ``percent`` share one of their ``keys``, each of which has its token's ``place``.
-    Lines with equal tokens have the same ``digest``, and near copies mostly share one of the two ``samples``.
+    Lines with equal tokens have the same ``digest``, except that each line without words has its own.
+    The other columns are for :func:`prefix_keys`.
     """
-    levels = docs.sparkSession.sparkContext.broadcast(_token_levels(docs))
-
-    def describe(rows: pa.RecordBatch) -> dict:
-        lines = pc.split_pattern(rows["text"], "\n")
-        ranks, offsets = _ranked_tokens(lines.flatten(), levels.value)
-        filled = np.flatnonzero(np.diff(offsets))
-        offsets = np.append(offsets[filled], len(ranks))
-        starts, sizes = offsets[:-1], np.diff(offsets)
-        flips, is_upper = np.left_shift(1, ranks & 63), (ranks >> 6) & 1
-        halves = (sums(mix(ranks.view(np.uint64) + salt), offsets).view(np.int64) for salt in (np.uint64(0), GOLDEN))
-        return {
-            "doc_id": rows["doc_id"].take(pc.list_parent_indices(lines).take(filled)),
-            "line_no": ranges(0, lines.value_lengths().to_numpy())[filled].astype(np.int32),
-            "size": sizes,
-            "bits0": np.bitwise_xor.reduceat(flips * (1 - is_upper), starts),
-            "bits1": np.bitwise_xor.reduceat(flips * is_upper, starts),
-            "digest": pa.StructArray.from_arrays(list(halves), ["high", "low"]),
-            "samples": _samples(ranks, offsets, percent),
-            "keys": _keys(ranks, offsets, percent, frequent_from),
-        }
-
-    return map_slices(docs, describe, _SCHEMA)
-
-
-def _level(counts: np.ndarray | int) -> np.ndarray:
-    return np.minimum(np.ceil(_LEVELS_PER_DOUBLING * np.log2(np.maximum(counts, 1))), 127).astype(np.uint8)
-
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    slot_bits = min(max((docs.count() * _SLOTS_PER_DOCUMENT).bit_length(), _LEAST_SLOT_BITS), _MOST_SLOT_BITS)
+    rarity = _token_levels(lines, slot_bits)
+    frequent_level = min(math.ceil(_LEVELS_PER_DOUBLING * math.log2(max(frequent_from, 1))), _TOP_LEVEL)
+    ranked = _with_ranks(lines, rarity.select("levels").scalar(), slot_bits).select(
+        "*",
+        F.size("ranks").cast("bigint").alias("size"),
+        _count_below(frequent_level).alias("n_rare"),
+        _count_below(rarity.select("median").first()[0] or 0).alias("n_lower"),
+    )
+    flips = "aggregate(slice(ranks, {}, {}), 0L, (bits, rank) -> bits ^ shiftleft(1L, hash(rank)))"
+    return _with_key_counts(ranked, percent).selectExpr(
+        "doc_id",
+        "line_no",
+        "size",
+        f"{flips.format(1, 'n_lower')} AS bits0",
+        f"{flips.format('n_lower + 1', 'int(size)')} AS bits1",
+        "n_rare",
+        "n_lone",
+        "first_paired",
+        "n_paired",
+        "slice(ranks, 1, greatest(n_lone, if(n_paired > 0, first_paired + n_paired + 1, 0))) AS prefix",
+        "(if(size > 0, xxhash64(ranks), doc_id) AS high, if(size > 0, xxhash64(size, ranks), line_no) AS low) AS digest",
+    )
+
+
+def prefix_keys(lines: DataFrame) -> DataFrame:
+    """A row for each ``key`` of the described ``lines``. Two lines that match share at least one.
+
+    A key is a lone token or, if negative, a token and the next. ``place`` is the token's position in its line,
+    and ``frequent`` tells whether the token is common enough for the key to be hot.
+    """
+    numbered = lines.where("size > 0").selectExpr("*", "explode(sequence(0, n_lone + n_paired - 1)) AS number")
+    placed = numbered.selectExpr("*", "if(number < n_lone, number, number - n_lone + first_paired) AS place")
+    pair = "xxhash64(prefix[place], get(prefix, place + 1)) | shiftleft(1L, 63)"
+    key = f"if(number < n_lone, prefix[place], {pair}) AS key"
+    return placed.selectExpr(key, "doc_id", "line_no", "size", "bits0", "bits1", "place", "place >= n_rare AS frequent")
 
-def _slots(words: np.ndarray) -> np.ndarray:
-    return words.view(np.int64) & (COUNT_SLOTS - 1)
 
+def _slot(token: Column, slot_bits: int) -> Column:
+    return F.shiftrightunsigned(F.hash(token), 32 - slot_bits)
 
-def _token_levels(docs: DataFrame) -> np.ndarray:
-    """The level of each slot's count over all texts. Every task counts its own, and the pages are added up."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNT_SLOTS, np.uint32)
-        for rows in slices(batches):
-            np.add.at(counts, _slots(spaced_words(rows["text"])[0]), np.uint32(1))
-        yield pa.record_batch({"page": range(_PAGES), "counts": [page.tobytes() for page in np.split(counts, _PAGES)]})
+def _token_levels(lines: DataFrame, slot_bits: int) -> DataFrame:
+    """One row: the ``levels`` of all slots' counts, shifted into place, and the ``median`` level of a token."""
+    tokens = lines.select(F.explode(pieces("line")).alias("token"))
+    seen = tokens.groupBy(_slot(F.col("token"), slot_bits).cast("bigint").alias("slot")).count().hint("shuffle_hash")
+    counts = lines.sparkSession.range(2**slot_bits).toDF("slot").join(seen, "slot", "left").fillna(0)
+    level = f"least(ceil({_LEVELS_PER_DOUBLING} * log2(greatest(count, 1))), {_TOP_LEVEL}) AS level"
+    in_order = f"sort_array(collect_list(shiftleft(slot, {64 - _HASH_BITS}) | level))"
+    return store(
+        counts.selectExpr("*", level).selectExpr(
+            f"transform({in_order}, entry -> shiftleft(entry, {_HASH_BITS})) AS levels",
+            "int(percentile(level, 0.5, count)) AS median",
+        )
+    )
 
-    def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_py(), np.uint32) for rows in batches for part in rows["counts"])
-        total = sum(parts, np.zeros(COUNT_SLOTS // _PAGES, np.int64))
-        yield pa.record_batch({"page": [key[0].as_py()], "levels": [_level(total).tobytes()]})
 
-    counted = docs.select("text").mapInArrow(count, "page bigint, counts binary")
-    pages = counted.groupBy("page").applyInArrow(add_up, "page bigint, levels binary").collect()
-    return np.frombuffer(b"".join(levels for _, levels in sorted(pages)).ljust(COUNT_SLOTS, b"\0"), np.uint8)
+def _with_ranks(lines: DataFrame, levels: Column, slot_bits: int) -> DataFrame:
+    """Each line with its distinct tokens as ascending ``ranks``, which is from rare to frequent."""
 
+    def rank(token: Column, table: Column) -> Column:
+        own = table[_slot(token, slot_bits)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
+        # Only an array that cannot hold nulls is sorted as plain numbers.
+        return F.coalesce(own, F.lit(0).cast("bigint"))
 
-def _sort_each(values: np.ndarray, offsets: np.ndarray) -> None:
-    for start, end in pairwise(offsets.tolist()):
-        values[start:end].sort()
+    # The optimizer folds the column into the lambda, so the table is looked into and never copied into a row.
+    ranks = F.transform(pieces("line"), lambda token: rank(token, F.col("levels")))
+    ranks = F.sort_array(F.array_except(ranks, F.array(rank(F.lit(""), levels))))
+    return lines.withColumn("levels", levels).select("doc_id", "line_no", ranks.alias("ranks"))
 
 
-def _ranked_tokens(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending distinct ranks of each line's words, and the offsets."""
-    words, offsets = spaced_words(lines)
-    hashes = (words >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-    ranks = (levels[_slots(words)].astype(np.int64) << _HASH_BITS) | hashes
-    _sort_each(ranks, offsets)
-    is_new = np.diff(ranks, prepend=-1, append=-1) != 0
-    is_new[offsets] = True
-    return ranks[is_new[:-1]], offsets_of(is_new)[offsets]
+def _count_below(level: int) -> Column:
+    """How many of the ``ranks`` are below ``level``: the place at which its first rank would be sorted in."""
+    first = f"{level << _HASH_BITS}L"
+    return F.expr(f"int(array_position(sort_array(ranks || array({first})), {first})) - 1")
 
 
-def _keys(ranks: np.ndarray, offsets: np.ndarray, percent: int, frequent_from: int) -> pa.ListArray:
-    """Each line's join keys: first those of one token, then those of two neighbours, which are negative.
+def _with_key_counts(lines: DataFrame, percent: int) -> DataFrame:
+    """Add how many tokens are keys alone (``n_lone``), and how many from ``first_paired`` on with the next.
 
     A rare token of the prefix is a key by itself. Lines that share none have spent that much of their allowance
     for differences, which shortens the stretch in which they must share two neighbours. Lines too long for the
-    bitmap filter pair all their tokens. A token that occurs only once is never a key.
+    bitmap filter pair all their tokens.
     """
-    sizes, levels = np.diff(offsets), ranks >> _HASH_BITS
-    spare, twice_spare = sizes * (100 - percent) // 100, 2 * sizes * (100 - percent) // 100
-    n_unique, n_rare = (np.diff(offsets_of(levels < _level(max(count, 2)))[offsets]) for count in (2, frequent_from))
+    spare, twice_spare = (f"int(size * {times * (100 - percent)} DIV 100)" for times in (1, 2))
     # Up to this size matches differ in 36 tokens at most, so that 128 bits tell them from other lines.
     short = 18 * (100 + percent) // max(100 - percent, 1)
-    unshared = np.where(sizes > short, n_unique, n_rare)
-    n_lone = (np.minimum(n_rare, spare + 1) - n_unique) * (sizes * percent <= 100 * short)
-    n_paired = (twice_spare + 1 - 2 * unshared) * (unshared <= spare)
-
-    runs = np.maximum(np.column_stack([n_lone, n_paired]).reshape(-1), 0)
-    lines, paired = np.divmod(owners(offsets_of(runs)), 2)
-    places = ranges(np.column_stack([n_unique, unshared]).reshape(-1), runs)
-    tokens = ranks[offsets[lines] + places]
-    following = ranks.take(offsets[lines] + places + 1, mode="clip") * (places + 1 < sizes[lines])
-    pairs = (mix(tokens.view(np.uint64)).view(np.int64) + following) | np.int64(-(2**63))
-    fields = [np.where(paired, pairs, tokens), places, places >= n_rare[lines]]
-    return lists(pa.StructArray.from_arrays(fields, ["key", "place", "frequent"]), offsets_of(runs)[::2])
-
-
-def _samples(ranks: np.ndarray, offsets: np.ndarray, percent: int) -> pa.ListArray:
-    """For each line, a key of the two tokens that hash lowest and one of the two that hash highest.
-
-    What sets a near copy apart is rare, so they are chosen from the stretch that follows the prefix.
-    """
-    sizes = np.diff(offsets)
-    lengths = sizes * (100 - percent) // 100 + 1
-    hashes = ranks[ranges(offsets[:-1] + lengths - 1, lengths)].view(np.uint64) << np.uint64(64 - _HASH_BITS)
-    offsets = offsets_of(lengths)
-    _sort_each(hashes, offsets)
-    first, last, step = offsets[:-1], offsets[1:] - 1, lengths > 1
-    # With a band of sizes in the key, fragments of a line meet each other and not the whole line.
-    band = (6 * np.log2(sizes)).astype(np.uint64) + np.uint64(1)
-    keys = np.column_stack([mix(hashes[first]) + hashes[first + step], mix(hashes[last]) + hashes[last - step] + band])
-    return lists(keys.view(np.int64).reshape(-1), 2 * np.arange(len(offsets)))
+    return lines.selectExpr(
+        "*",
+        f"if(size * {percent} <= {100 * short}, least(n_rare, {spare} + 1), 0) AS n_lone",
+        f"if(size > {short}, 0, n_rare) AS first_paired",
+    ).selectExpr("*", f"if(first_paired <= {spare}, {twice_spare} + 1 - 2 * first_paired, 0) AS n_paired")
