@@ -25,6 +25,8 @@ from callcast.llm.tables import one_per_id, release_shuffles, store, texts
 _LINE = ["doc_id", "line_no"]
 # So many of a key's earliest lines are tried before all the others.
 _LEADERS = 32
+# A list of keys is broadcast only up to this length, which is 8 MB of keys.
+_BROADCAST_KEYS = 1_000_000
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int = 512, waves: int = 2) -> DataFrame:
@@ -72,15 +74,22 @@ def _suspects(keys: DataFrame, percent: int, hot_from: int, waves: int) -> DataF
 
     Hot keys are suspect without a test, so that the semi join only meets groups of bounded size.
     """
-    rare, frequent = keys.where("NOT frequent").drop("frequent"), store(keys.where("frequent").drop("frequent"))
-    hot = store(frequent.groupBy("key").count().where(F.col("count") >= hot_from)).hint("shuffle_hash")
-    bounded, wave = (rare, store(frequent.join(hot, "key", "left_anti"))), F.pmod("key", F.lit(waves))
-    found = [_with_candidate(part.where(wave == number), percent) for part in bounded for number in range(waves)]
-    suspects = reduce(DataFrame.unionByName, found, frequent.join(hot, "key", "left_semi"))
+    frequent, keys = keys.where("frequent").drop("frequent"), keys.drop("frequent")
+    hot = store(frequent.groupBy("key").count().where(F.col("count") >= hot_from).select("key"))
+    bounded = _filter_keys(keys, hot, "left_anti")
+    found = [_with_candidate(bounded.where(F.pmod("key", F.lit(waves)) == wave), percent) for wave in range(waves)]
+    suspects = reduce(DataFrame.unionByName, found, _filter_keys(frequent, hot, "left_semi"))
     along_line = Window.partitionBy(*_LINE).orderBy(F.col("key") < 0, "place")
     return store(suspects.withColumn("previous", F.lag("key").over(along_line)))
 
 
+def _filter_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with stored keys. With a long list it is a job of its own, so Spark can split hot keys."""
+    if listed.count() <= _BROADCAST_KEYS:
+        return rows.join(F.broadcast(listed), "key", how)
+    return store(rows.join(listed.hint("shuffle_hash"), "key", how))
+
+
 def _with_candidate(keys: DataFrame, percent: int) -> DataFrame:
     """The ``keys`` that pass the filters with any other line. The condition is symmetric, so one shuffle serves."""
     release_shuffles(keys.sparkSession)
@@ -99,12 +108,16 @@ def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
 def _later_matches(suspects: DataFrame, line_texts: DataFrame, percent: int) -> DataFrame:
     """The lines that match an earlier one. Each step tries more partners, for the lines that are still open."""
     release_shuffles(suspects.sparkSession)
-    turn = F.row_number().over(Window.partitionBy("key").orderBy(*_LINE))
-    leaders = store(suspects.withColumn("turn", turn).where(F.col("turn") <= _LEADERS))
-    crowds = store(suspects.join(leaders.where(F.col("turn") == _LEADERS).hint("shuffle_hash"), "key", "left_semi"))
-    matched = _verified(_candidates(suspects, leaders.where("turn = 1"), percent), line_texts, percent)
-    for partners in (leaders.where("turn > 1"), crowds):
-        still_open = suspects.join(matched.hint("shuffle_hash"), _LINE, "left_anti")
+    in_order = Window.partitionBy("key").orderBy(*_LINE)
+    leaders = store(suspects.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= _LEADERS))
+    crowds = store(_filter_keys(suspects, leaders.where(F.col("turn") == _LEADERS).select("key"), "left_semi"))
+
+    def after(turn: int) -> DataFrame:
+        return leaders.where(F.col("turn") > turn).drop("turn").unionByName(crowds)
+
+    matched = _verified(_candidates(after(1), leaders.where("turn = 1"), percent), line_texts, percent)
+    for later, partners in ((after(2), leaders.where("turn > 1")), (crowds, crowds)):
+        still_open = later.join(matched.hint("shuffle_hash"), _LINE, "left_anti")
         matched = matched.union(_verified(_candidates(still_open, partners, percent), line_texts, percent))
     return matched
 
@@ -132,7 +145,9 @@ def _rebuilt(docs: DataFrame, originals: DataFrame, matched: DataFrame) -> DataF
     release_shuffles(docs.sparkSession)
     marked = originals.unionByName(matched.toDF("doc_id", "matched_no"), allowMissingColumns=True)
     kept = F.sort_array(F.array_except(F.collect_list("line_no"), F.collect_list("matched_no")))
-    split = docs.join(marked.groupBy("doc_id").agg(kept.alias("kept")).hint("shuffle_hash"), "doc_id", "left")
+    # A document's lines lie scattered over all tasks, so gathering them before the shuffle would gain nothing.
+    by_doc = marked.repartition("doc_id").groupBy("doc_id").agg(kept.alias("kept"))
+    split = docs.join(by_doc.hint("shuffle_hash"), "doc_id", "left")
     return split.selectExpr("doc_id", "split(text, '\\n') AS lines", "coalesce(kept, array()) AS kept").selectExpr(
         "doc_id",
         "array_join(transform(kept, n -> lines[n]), '\\n') AS text",

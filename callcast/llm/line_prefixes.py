@@ -1,6 +1,7 @@
 """Order each line's tokens from rare to frequent, and derive the keys on which similar lines must meet."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +34,10 @@ def describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFra
     slot_bits = min(max((docs.count() * _SLOTS_PER_DOCUMENT).bit_length(), _LEAST_SLOT_BITS), _MOST_SLOT_BITS)
     rarity = _token_levels(lines, slot_bits)
     frequent_level = min(math.ceil(_LEVELS_PER_DOUBLING * math.log2(max(frequent_from, 1))), _TOP_LEVEL)
-    ranked = _with_ranks(lines, rarity.select("levels").scalar(), slot_bits).select(
-        "*",
-        F.size("ranks").cast("bigint").alias("size"),
-        _count_below(frequent_level).alias("n_rare"),
-        _count_below(rarity.select("median").first()[0] or 0).alias("n_lower"),
-    )
+    bounds = {"n_rare": frequent_level, "n_lower": rarity.select("median").first()[0] or 0}
+    ranked = _in_order(_with_ranks(lines, rarity.select("levels").scalar(), slot_bits), bounds)
     flips = "aggregate(slice(ranks, {}, {}), 0L, (bits, rank) -> bits ^ shiftleft(1L, hash(rank)))"
+    halves = "if(size > 0, xxhash64(ranks), doc_id) AS high, if(size > 0, xxhash64(size, ranks), line_no) AS low"
     return _with_key_counts(ranked, percent).selectExpr(
         "doc_id",
         "line_no",
@@ -51,7 +49,7 @@ def describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFra
         "first_paired",
         "n_paired",
         "slice(ranks, 1, greatest(n_lone, if(n_paired > 0, first_paired + n_paired + 1, 0))) AS prefix",
-        "(if(size > 0, xxhash64(ranks), doc_id) AS high, if(size > 0, xxhash64(size, ranks), line_no) AS low) AS digest",
+        f"({halves}) AS digest",
     )
 
 
@@ -88,7 +86,7 @@ def _token_levels(lines: DataFrame, slot_bits: int) -> DataFrame:
 
 
 def _with_ranks(lines: DataFrame, levels: Column, slot_bits: int) -> DataFrame:
-    """Each line with its distinct tokens as ascending ``ranks``, which is from rare to frequent."""
+    """Each line with the ``ranks`` of its distinct tokens. Rarer tokens have lower ranks."""
 
     def rank(token: Column, table: Column) -> Column:
         own = table[_slot(token, slot_bits)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
@@ -97,14 +95,25 @@ def _with_ranks(lines: DataFrame, levels: Column, slot_bits: int) -> DataFrame:
 
     # The optimizer folds the column into the lambda, so the table is looked into and never copied into a row.
     ranks = F.transform(pieces("line"), lambda token: rank(token, F.col("levels")))
-    ranks = F.sort_array(F.array_except(ranks, F.array(rank(F.lit(""), levels))))
+    ranks = F.array_except(ranks, F.array(rank(F.lit(""), levels)))
     return lines.withColumn("levels", levels).select("doc_id", "line_no", ranks.alias("ranks"))
 
 
-def _count_below(level: int) -> Column:
-    """How many of the ``ranks`` are below ``level``: the place at which its first rank would be sorted in."""
-    first = f"{level << _HASH_BITS}L"
-    return F.expr(f"int(array_position(sort_array(ranks || array({first})), {first})) - 1")
+def _in_order(lines: DataFrame, bounds: dict[str, int]) -> DataFrame:
+    """Sort the ``ranks``, and add their ``size`` and, under each name of ``bounds``, how many are below its level.
+
+    The first rank of each such level is sorted along as a mark, which is cheaper than testing every token.
+    """
+    marks = {level: F.lit(level << _HASH_BITS).cast("bigint") for level in sorted(bounds.values())}
+    marked = lines.withColumn("ranks", F.sort_array(F.concat("ranks", F.array(*marks.values()))))
+    below = {level: F.array_position("ranks", mark) - number for number, (level, mark) in enumerate(marks.items(), 1)}
+    return marked.select(
+        "doc_id",
+        "line_no",
+        (F.size("ranks") - len(marks)).cast("bigint").alias("size"),
+        *(below[level].cast("int").alias(name) for name, level in bounds.items()),
+        reduce(F.array_remove, marks.values(), F.col("ranks")).alias("ranks"),
+    )
 
 
 def _with_key_counts(lines: DataFrame, percent: int) -> DataFrame:

@@ -68,6 +68,16 @@ def test_a_crowd_of_copies_is_not_verified_pair_by_pair(spark, monkeypatch):
     assert sum(verified) < 10 * 3000
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_a_match_deep_within_a_crowd_is_found(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(line_dedup, "_BROADCAST_KEYS", broadcast_keys)
+    shared = " ".join(f"w{n}" for n in range(17))
+    texts = {n: f"{shared} a{n} b{n} c{n}" for n in range(100)} | {100: f"a90\tb90\vz {shared}\r"}
+    rows = removal(made_up.frame(spark, texts.items()), 80, 24, 1)
+    assert rows == slow_removal(texts)
+    assert [doc_id for doc_id, *_, removed in rows if removed] == [100]
+
+
 def test_odd_rows_and_empty_tables(spark, no_docs):
     one_line = made_up.prose(3, 50_000)
     rows = [*made_up.ODD_ROWS, (20, one_line), (21, made_up.edited(one_line, 1, 100))]
