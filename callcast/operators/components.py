@@ -36,6 +36,21 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labelled.selectExpr("node", "coalesce(top, root) AS component"))
 
 
+def spanning_edges(edges: DataFrame, edges_at_once: int = EDGES_PER_TASK) -> DataFrame:
+    """Edges ``a`` and ``b`` with the same components, but fewer than nodes in each run of edges. Needs no shuffle."""
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
+        for batch in batches:
+            run.append(batch)
+            if sum(map(len, run)) >= edges_at_once:
+                yield from _local_roots(run)
+                run = []
+        yield from _local_roots(run)
+
+    return edges.select("a", "b").mapInArrow(collapse, _ROOTS).toDF("b", "a").where("a != b").select("a", "b")
+
+
 def least_roots(count: int, pairs: np.ndarray) -> np.ndarray:
     """Within one task: for each of the nodes 0 to ``count - 1``, the least one that ``pairs`` connect it to."""
     root = np.arange(count)

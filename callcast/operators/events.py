@@ -1,12 +1,14 @@
 """Group calls that are close in place and time into events, without comparing all calls of a crowd.
 
-Space and time are cut into cells so small that any two calls in one cell are linked. Only neighbouring cells
-are left to decide, and their bounding boxes settle nearly all of those (after Gan and Tao, "DBSCAN
-Revisited", 2015). Of the rest, a pair with a small cell is settled by its calls, and a pair of two crowds by
-cutting both into finer cells.
+Space and time are cut into cells so small that any two calls in one cell are linked, and the cells form blocks.
+The calls of quiet blocks are compared directly, in one shuffle of narrow rows.
+
+In and around busy blocks, only neighbouring cells are left to decide, and their bounding boxes settle nearly all
+of those (after Gan and Tao, "DBSCAN Revisited", 2015). Of the rest, a pair with a small cell is settled by its
+calls, and a pair of two crowds by cutting both into finer cells.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,15 +17,17 @@ from pyspark.sql import functions as F
 
 from callcast.functions.clock import MINUTE_MS
 from callcast.functions.geo import mercator_position, usable_position
-from callcast.operators.components import connected_components
+from callcast.operators.components import connected_components, spanning_edges
 from callcast.operators.joins import join_lookup
-from callcast.runtime import materialize
+from callcast.runtime import materialize, materialize_measured, tasks_for
 
 # A cell's side as a share of the reach. Its diagonal is then within reach, and a link spans two cells at most.
 _SIDE, _SPAN = 0.7, 2
 # Neighbours are sought in blocks of cells, which bounds the size of a join group whatever the calls do.
 # Per axis: the cells in a block, and how many cells a link reaches back and ahead.
 _BLOCKS = {"slot": (4, 0, 1), "east": (8, _SPAN, _SPAN), "north": (8, _SPAN, _SPAN)}
+_QUIET_BLOCK_CALLS = 256
+_CALLS_PER_TASK = 500_000
 _SMALL_CELL_CALLS = 16
 _SPLIT = 4
 
@@ -55,6 +59,30 @@ class _Grid:
 
     def links(self, calls: DataFrame) -> DataFrame:
         """Enough edges between incidents to connect every event."""
+        placed = self._in_cells(calls, scale=1).select(*calls.columns, "cell.*")
+        home = _block_key(f"floor({axis} / {size})" for axis, (size, _, _) in _BLOCKS.items())
+        homed = placed.selectExpr("*", home)
+        busy = homed.groupBy("block").count().where(f"count > {_QUIET_BLOCK_CALLS}").select("block")
+        busy, (busy_count,) = materialize_measured(busy, "count(*)")
+        quiet = join_lookup(homed, busy, ["block"], "left_anti", at_most=busy_count).drop("block")
+        edges = self._links_by_call(quiet, tasks_for(calls.sparkSession, calls.count(), _CALLS_PER_TASK))
+        if not busy_count:
+            return edges
+        nearby = join_lookup(_in_blocks(placed, both_ways=True), busy, ["block"], "left_semi", at_most=busy_count)
+        return edges.union(self._links_by_cell(materialize(nearby.select(*calls.columns).distinct())))
+
+    def _links_by_call(self, calls: DataFrame, tasks: int) -> DataFrame:
+        """Two calls meet in the first block that both reach. The join is symmetric, so one shuffle serves both sides.
+
+        Links grow with the square of the calls' density, so they are thinned before they leave their task.
+        """
+        dealt = _in_blocks(calls).select("block", "moved", "incident_id", "x", "y", "t").repartition(tasks, "block")
+        close = f"abs(p.t - q.t) <= {self.window_ms} AND {self._reaches('p.x - q.x', 'p.y - q.y')}"
+        pairs = dealt.alias("p").join(dealt.hint("merge").alias("q"), "block")
+        links = pairs.where(f"p.incident_id < q.incident_id AND (p.moved & q.moved) = 0 AND {close}")
+        return spanning_edges(links.selectExpr("p.incident_id AS a", "q.incident_id AS b"))
+
+    def _links_by_cell(self, calls: DataFrame) -> DataFrame:
         calls = self._in_cells(calls, scale=1)
         boxes = materialize(self._boxes(calls))
         pairs = self._within_reach(self._neighbours(boxes))
@@ -107,7 +135,7 @@ class _Grid:
             blocks = f"sequence(floor(({axis} - {back}) / {size}), floor(({axis} + {ahead}) / {size}))"
             reaching = reaching.selectExpr("*", f"explode({blocks}) AS {axis}_block")
             homes = homes.selectExpr("*", f"floor({axis} / {size}) AS {axis}_block")
-        keyed = (*boxes.columns, f"xxhash64({', '.join(f'{axis}_block' for axis in _BLOCKS)}) AS block")
+        keyed = (*boxes.columns, _block_key(f"{axis}_block" for axis in _BLOCKS))
         return (
             reaching.selectExpr(*keyed)
             .alias("p")
@@ -138,6 +166,25 @@ class _Grid:
         return f"pow({east}, 2) + pow({north}, 2) <= {self.metres**2}D"
 
 
+def _block_key(places: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(places)}) AS block"
+
+
+def _in_blocks(calls: DataFrame, both_ways: bool = False) -> DataFrame:
+    """Each call in its own ``block`` and in those that its links reach ahead, or ``both_ways``.
+
+    ``moved`` has a bit for each axis along which the block is not the call's own.
+    """
+    reaching, moves = calls, []
+    for bit, (axis, (size, _, reach)) in enumerate(_BLOCKS.items()):
+        back = reach if both_ways else 0
+        blocks = f"sequence(floor(({axis} - {back}) / {size}), floor(({axis} + {reach}) / {size}))"
+        reaching = reaching.selectExpr("*", f"explode({blocks}) AS {axis}_block")
+        moves.append(f"if({axis}_block = floor({axis} / {size}), 0, {2**bit})")
+    key = _block_key(f"{axis}_block" for axis in _BLOCKS)
+    return reaching.selectExpr(*calls.columns, key, f"{' + '.join(moves)} AS moved")
+
+
 def _box(prefix: str = "") -> str:
     """A cell's place, its least incident, its number of calls and their bounds, as one struct."""
     cell = ", ".join(prefix + axis for axis in _BLOCKS)

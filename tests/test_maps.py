@@ -8,7 +8,8 @@ import pytest
 
 from callcast.functions.clock import MINUTE_MS
 from callcast.jobs.maps import SKIPPED_BOUNDARIES, load_boundaries
-from callcast.operators.components import connected_components
+from callcast.operators import events
+from callcast.operators.components import connected_components, spanning_edges
 from callcast.operators.events import linked_events
 from callcast.operators.spatial import locate
 from callcast.plans.dashboard_sql import DISTRICT_SUMMARY
@@ -16,6 +17,7 @@ from callcast.plans.maps import district_map_features
 from callcast.sources.dataset import read_table
 from tests.compare import assert_matches_sql, rows_of
 from tests.made_up import bronze, call, collection, feature, frame, ms, position, square
+from tests.stages import finished_stages
 
 
 def least_connected(edges) -> dict[int, int]:
@@ -112,3 +114,34 @@ def test_events_among_crowds_at_the_edge_of_reach_match_comparing_all_pairs(spar
 
     expected = sorted((key, least, members.count(least)) for key, least in event.items())
     assert rows_of(linked_events(bronze(spark, calls + calls[:50]))) == expected
+
+
+@pytest.mark.parametrize("quiet_block_calls", [0, 12, 10**6])
+def test_events_do_not_depend_on_which_blocks_are_busy(spark, monkeypatch, quiet_block_calls):
+    monkeypatch.setattr(events, "_QUIET_BLOCK_CALLS", quiet_block_calls)
+    points = np.random.default_rng(7).uniform((-1100, -1100, 0), (1100, 1100, 160 * MINUTE_MS), (800, 3)).round()
+    calls = [call(key, ms("2024-04-01") + int(t), **position(x, y)) for key, (x, y, t) in enumerate(points.tolist())]
+
+    gaps = points[:, None] - points
+    close = (np.hypot(gaps[..., 0], gaps[..., 1]) <= 100.001) & (abs(gaps[..., 2]) <= 10 * MINUTE_MS)
+    found = linked_events(bronze(spark, calls), metres=100.001).drop("event_size")
+    assert rows_of(found) == sorted(least_connected(np.argwhere(np.triu(close)).tolist()).items())
+
+
+def test_scattered_calls_are_linked_with_little_shuffling(spark):
+    calls = spark.range(0, 100_000, 1, 4).selectExpr(
+        "id AS incident_id",
+        "id * 10000 AS called_at",
+        "-70 + hash(id) / 2e10 AS longitude",
+        "43 + hash(id, 1) / 2e10 AS latitude",
+    )
+    with finished_stages(spark) as stages:
+        assert linked_events(calls).where("event_size > 0").count() == 100_000
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 150 * 100_000
+
+
+def test_spanning_edges_keep_the_components_with_fewer_edges(spark):
+    edges = [(a, b) for first in range(0, 900, 90) for b in range(first, first + 90) for a in range(first, b)]
+    thinned = rows_of(spanning_edges(spark.createDataFrame(edges, "a long, b long").coalesce(1), 15_000))
+    assert len(thinned) < 2 * 900
+    assert least_connected(thinned) == least_connected(edges)
