@@ -55,7 +55,8 @@ class AdditiveModel:
 
         weighted = self._past.T * self._weights
         penalties = np.diag([SLOPE_PENALTY] + [BEND_PENALTY] * len(bends) + [0] * 2 * len(cycles))
-        self._projection = np.linalg.solve(weighted @ self._past + penalties * week / weights.sum(), weighted)
+        # Solving for all steps at once takes OpenBLAS's threaded solver, which can hang in a process that has forked.
+        self._projection = np.linalg.inv(weighted @ self._past + penalties * week / weights.sum()) @ weighted
         self._unit_noise = np.bincount(self._groups, (self._projection**2).sum(axis=1))
 
     def __call__(self, steps: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -1,5 +1,8 @@
 """The fitted forecasts: planted patterns, held-out accuracy and the SQL function."""
 
+import os
+import subprocess
+import sys
 from datetime import UTC, date, datetime
 
 import numpy as np
@@ -143,6 +146,18 @@ def test_the_oldest_value_still_has_its_weight():
     assert additive.AdditiveModel(0, days, days + 1, 1)(np.array([0]), np.array([1e15]))[0, 0] > 1
 
 
+def test_a_long_history_is_fitted_in_a_process_that_has_forked():
+    script = """
+import os
+from callcast.models.additive import AdditiveModel
+for steps, steps_per_day in ((2100, 1), (400, 24), (4400, 24)):
+    os.wait() if os.fork() else os._exit(0)
+    AdditiveModel(0, steps, steps + 1, steps_per_day)
+"""
+    settings = os.environ | {"OPENBLAS_NUM_THREADS": "8", "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, "-c", script], env=settings, timeout=30, check=True)
+
+
 def test_the_trend_bends(spark):
     rise_then_level = planted(spark, "least(id, 12 * 168) / 100", 24 * 168)
     assert values_of(additive.forecast(rise_then_level), "y_forecast") == pytest.approx([20.16] * 145, abs=1)
