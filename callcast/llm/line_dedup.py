@@ -27,6 +27,8 @@ _LINE = ["doc_id", "line_no"]
 _LEADERS = 32
 # A list of keys is broadcast only up to this length, which is 8 MB of keys.
 _BROADCAST_KEYS = 1_000_000
+# A bit filter has 16 bits or more for each value, in entries of 32 bits, until it reaches 2**22 entries or 32 MiB.
+_VALUES_PER_ENTRY, _MOST_ENTRY_BITS = 2, 22
 
 
 def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int = 512, waves: int = 2) -> DataFrame:
@@ -43,17 +45,11 @@ def remove_similar_lines(docs: DataFrame, percent: int = 80, frequent_from: int
     if not 50 < percent <= 100:
         raise ValueError("percent must be above 50 and at most 100.")
     docs = one_per_id(texts(docs))
-    originals = _earliest_of_equals(describe_lines(docs, percent, frequent_from))
-    suspects = _suspects(prefix_keys(originals), percent, frequent_from, waves)
+    originals = store(describe_lines(docs, percent, frequent_from))
+    suspects = _suspects(*prefix_keys(originals), percent, frequent_from, waves)
     return _rebuilt(docs, originals.select(_LINE), _later_matches(suspects, _line_texts(docs, suspects), percent))
 
 
-def _earliest_of_equals(lines: DataFrame) -> DataFrame:
-    """One line for each digest. A later copy matches it, and matches no line that it does not."""
-    earliest = F.min_by(F.struct(*lines.drop("digest").columns), F.struct(*_LINE))
-    return store(lines.groupBy("digest.high", "digest.low").agg(earliest.alias("line")).select("line.*"))
-
-
 def _passes_filters(percent: int) -> Column:
     """The join condition: a common key, and the bitmap, length and positional filters."""
     # Each bit that differs takes a token that only one of the lines has.
@@ -69,20 +65,33 @@ def _passes_filters(percent: int) -> Column:
     )
 
 
-def _suspects(keys: DataFrame, percent: int, hot_from: int, waves: int) -> DataFrame:
-    """The ``keys`` at which their line may match another, each with the line's ``previous`` such key.
+def _suspects(lone: DataFrame, paired: DataFrame, percent: int, hot_from: int, waves: int) -> DataFrame:
+    """The keys at which their line may match another, with its ``turn`` there and its ``previous`` such key.
 
-    Hot keys are suspect without a test, so that the semi join only meets groups of bounded size.
+    Hot keys are suspect without a test, so that the semi join only meets groups of bounded size. The count that
+    finds them also shows that most pairs of tokens are in one line only, and those need not be shuffled again.
     """
-    frequent, keys = keys.where("frequent").drop("frequent"), keys.drop("frequent")
-    hot = store(frequent.groupBy("key").count().where(F.col("count") >= hot_from).select("key"))
-    bounded = _filter_keys(keys, hot, "left_anti")
-    found = [_with_candidate(bounded.where(F.pmod("key", F.lit(waves)) == wave), percent) for wave in range(waves)]
-    suspects = reduce(DataFrame.unionByName, found, _filter_keys(frequent, hot, "left_semi"))
+    release_shuffles(paired.sparkSession)
+    shared = store(paired.groupBy("key").count().where("count > 1"))
+    hot = shared.where(F.col("count") >= hot_from).select("key")
+    # The two kinds of keys never meet. As a union, Spark would shuffle them once for each side of the join.
+    kinds = lone, _filter_keys(paired.where(_may_be_among(shared, "key")), hot, "left_anti")
+    wave = F.pmod("key", F.lit(waves))
+    found = [_with_candidate(keys.where(wave == number), percent) for keys in kinds for number in range(waves)]
+    suspects = reduce(DataFrame.unionByName, found, _with_turns(_filter_keys(paired, hot, "left_semi")))
     along_line = Window.partitionBy(*_LINE).orderBy(F.col("key") < 0, "place")
     return store(suspects.withColumn("previous", F.lag("key").over(along_line)))
 
 
+def _may_be_among(listed: DataFrame, name: str) -> Column:
+    """A test of the column ``name`` by a bit filter, which all its values in the stored table pass, and few others."""
+    n_entries = 2 ** min((listed.count() // _VALUES_PER_ENTRY).bit_length(), _MOST_ENTRY_BITS)
+    entry, bit = F.expr(f"xxhash64({name}) & {n_entries - 1}"), F.expr(f"shiftleft(1L, hash({name}) & 31)")
+    marks = listed.sparkSession.range(n_entries).selectExpr("id", "0L AS bit").union(listed.select(entry, bit))
+    entries = marks.groupBy("id").agg(F.expr("shiftleft(id, 32) | bit_or(bit) AS bits"))
+    return store(entries.selectExpr("sort_array(collect_list(bits)) AS bits")).scalar()[entry].bitwiseAND(bit) != 0
+
+
 def _filter_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """A semi or anti join with stored keys. With a long list it is a job of its own, so Spark can split hot keys."""
     if listed.count() <= _BROADCAST_KEYS:
@@ -90,33 +99,44 @@ def _filter_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return store(rows.join(listed.hint("shuffle_hash"), "key", how))
 
 
+def _turn() -> Column:
+    """A line's position among those with the same key, from 1 for the earliest."""
+    return F.row_number().over(Window.partitionBy("key").orderBy(*_LINE))
+
+
 def _with_candidate(keys: DataFrame, percent: int) -> DataFrame:
-    """The ``keys`` that pass the filters with any other line. The condition is symmetric, so one shuffle serves."""
+    """The ``keys`` that pass the filters with any other line. One shuffle serves both sides and their ``turn``."""
     release_shuffles(keys.sparkSession)
     is_other = F.expr("a.doc_id != b.doc_id OR a.line_no != b.line_no")
-    return store(keys.alias("a").join(keys.alias("b").hint("merge"), _passes_filters(percent) & is_other, "left_semi"))
+    found = keys.alias("a").join(keys.alias("b").hint("merge"), _passes_filters(percent) & is_other, "left_semi")
+    return store(found.withColumn("turn", _turn()))
+
+
+def _with_turns(hot_keys: DataFrame) -> DataFrame:
+    """Add the ``turn``. All lines after the leaders share the next one, so no task has to number a whole hot key."""
+    stored = store(hot_keys)
+    leaders = stored.select("key", *_LINE, _turn().alias("turn")).where(F.col("turn") <= _LEADERS)
+    return stored.join(leaders, ["key", *_LINE], "left").fillna(_LEADERS + 1, "turn")
 
 
-def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The text of each of the ``lines``, once."""
+def _line_texts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The text of each line of the ``suspects``, once. Few documents without such a line are shuffled."""
     release_shuffles(docs.sparkSession)
-    wanted = lines.select(_LINE).distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
-    split = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("lines", F.split("text", "\n"))
+    wanted = store(suspects.where("previous IS NULL").groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted")))
+    joined = docs.where(_may_be_among(wanted, "doc_id")).join(wanted.hint("shuffle_hash"), "doc_id")
+    split = joined.withColumn("lines", F.split("text", "\n"))
     return store(split.withColumn("line_no", F.explode("wanted")).select(*_LINE, F.expr("lines[line_no] AS line")))
 
 
 def _later_matches(suspects: DataFrame, line_texts: DataFrame, percent: int) -> DataFrame:
     """The lines that match an earlier one. Each step tries more partners, for the lines that are still open."""
     release_shuffles(suspects.sparkSession)
-    in_order = Window.partitionBy("key").orderBy(*_LINE)
-    leaders = store(suspects.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") <= _LEADERS))
-    crowds = store(_filter_keys(suspects, leaders.where(F.col("turn") == _LEADERS).select("key"), "left_semi"))
 
     def after(turn: int) -> DataFrame:
-        return leaders.where(F.col("turn") > turn).drop("turn").unionByName(crowds)
+        return suspects.where(F.col("turn") > turn)
 
-    matched = _verified(_candidates(after(1), leaders.where("turn = 1"), percent), line_texts, percent)
-    for later, partners in ((after(2), leaders.where("turn > 1")), (crowds, crowds)):
+    matched = _verified(_candidates(after(1), suspects.where("turn = 1"), percent), line_texts, percent)
+    for later, partners in ((after(2), after(1).where(F.col("turn") <= _LEADERS)), (after(_LEADERS), after(_LEADERS))):
         still_open = later.join(matched.hint("shuffle_hash"), _LINE, "left_anti")
         matched = matched.union(_verified(_candidates(still_open, partners, percent), line_texts, percent))
     return matched
@@ -133,10 +153,12 @@ def _candidates(keys: DataFrame, partners: DataFrame, percent: int) -> DataFrame
 
 def _verified(pairs: DataFrame, line_texts: DataFrame, percent: int) -> DataFrame:
     """The later lines of the ``pairs`` that do reach the threshold."""
-    earlier = line_texts.toDF("earlier_doc", "earlier_line", "earlier")
-    both = pairs.join(line_texts, _LINE).join(earlier, ["earlier_doc", "earlier_line"])
-    tokens = both.select(*_LINE, *(F.array_except(pieces(end), F.lit([""])).alias(end) for end in ("line", "earlier")))
-    similar = f"{100 + percent}L * size(array_intersect(line, earlier)) >= {percent}L * (size(line) + size(earlier))"
+    # The texts keep their column names in both joins, so that one shuffle of them serves.
+    is_earlier = F.expr("b.doc_id = earlier_doc AND b.line_no = earlier_line")
+    joined = pairs.join(line_texts, _LINE).alias("a").join(line_texts.alias("b"), is_earlier)
+    both = joined.selectExpr("a.*", "b.line AS earlier")
+    tokens = both.select(*_LINE, *(F.array_remove(pieces(end), "").alias(end) for end in ("line", "earlier")))
+    similar = f"100L * size(array_intersect(line, earlier)) >= {percent}L * size(array_union(line, earlier))"
     return store(tokens.groupBy(_LINE).agg(F.bool_or(F.expr(similar)).alias("similar")).where("similar").select(_LINE))
 
 

@@ -1,17 +1,16 @@
 """Order each line's tokens from rare to frequent, and derive the keys on which similar lines must meet."""
 
 import math
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callcast.llm.tables import store
-
 # Tokens are counted by hash, in a table of a few slots per document that never exceeds 2**22 slots or 32 MiB.
 _SLOTS_PER_DOCUMENT, _LEAST_SLOT_BITS, _MOST_SLOT_BITS = 4, 16, 22
 # A token's rank is its level, three steps to each doubling of its count, above 56 bits of its hash.
 _LEVELS_PER_DOUBLING, _TOP_LEVEL, _HASH_BITS = 3, 127, 56
+# Sorted along with each line's tokens, a mark divides them in two, which is cheaper than testing every token.
+_MARK = "0L"
 _OTHER_SPACES = "\t\v\f\r"
 
 
@@ -24,95 +23,107 @@ def pieces(line: str) -> Column:
 
 
 def describe_lines(docs: DataFrame, percent: int, frequent_from: int) -> DataFrame:
-    """A row for each line of the texts, with what a join at ``percent`` needs of it.
+    """A row for the earliest line with each set of tokens, with what a join at ``percent`` needs of it.
 
-    ``size`` counts its distinct tokens, and each of them flips one of the 128 bits in ``bits0`` and ``bits1``.
-    Lines with equal tokens have the same ``digest``, except that each line without words has its own.
-    The other columns are for :func:`prefix_keys`.
+    A later copy matches that line, and matches no line that it does not. Each line without words has its own row.
+    ``size`` counts the distinct tokens, and each of them flips one of the 128 bits in ``bits0`` and ``bits1``.
+    Two lines that match share at least one key: a rare token in ``lone``, or a token and the next in ``paired``.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     slot_bits = min(max((docs.count() * _SLOTS_PER_DOCUMENT).bit_length(), _LEAST_SLOT_BITS), _MOST_SLOT_BITS)
-    rarity = _token_levels(lines, slot_bits)
     frequent_level = min(math.ceil(_LEVELS_PER_DOUBLING * math.log2(max(frequent_from, 1))), _TOP_LEVEL)
-    bounds = {"n_rare": frequent_level, "n_lower": rarity.select("median").first()[0] or 0}
-    ranked = _in_order(_with_ranks(lines, rarity.select("levels").scalar(), slot_bits), bounds)
-    flips = "aggregate(slice(ranks, {}, {}), 0L, (bits, rank) -> bits ^ shiftleft(1L, hash(rank)))"
-    halves = "if(size > 0, xxhash64(ranks), doc_id) AS high, if(size > 0, xxhash64(size, ranks), line_no) AS low"
-    return _with_key_counts(ranked, percent).selectExpr(
+    lines = _earliest_of_equals(_hashed_lines(docs))
+    # Counting and ranking are one query, so both read the same shuffle and the texts are split into words only once.
+    levels = _token_levels(lines, slot_bits, frequent_level).scalar()
+    ranked = _with_key_counts(_with_ranks(_with_bits(lines), levels, slot_bits, frequent_level), percent)
+    neighbours = "slice(stretch, 1, n_paired), slice(stretch, 2, n_paired)"
+    return ranked.selectExpr("*", "slice(ranks, first_paired + 1, n_paired + 1) AS stretch").selectExpr(
         "doc_id",
         "line_no",
         "size",
-        f"{flips.format(1, 'n_lower')} AS bits0",
-        f"{flips.format('n_lower + 1', 'int(size)')} AS bits1",
-        "n_rare",
-        "n_lone",
+        "bits0",
+        "bits1",
+        "slice(ranks, 1, n_lone) AS lone",
         "first_paired",
-        "n_paired",
-        "slice(ranks, 1, greatest(n_lone, if(n_paired > 0, first_paired + n_paired + 1, 0))) AS prefix",
-        f"({halves}) AS digest",
+        f"zip_with({neighbours}, (token, next) -> xxhash64(token, next) | shiftleft(1L, 63)) AS paired",
     )
 
 
-def prefix_keys(lines: DataFrame) -> DataFrame:
-    """A row for each ``key`` of the described ``lines``. Two lines that match share at least one.
+def prefix_keys(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lone and the paired keys of the described ``lines``, with a row for each ``key``.
 
-    A key is a lone token or, if negative, a token and the next. ``place`` is the token's position in its line,
-    and ``frequent`` tells whether the token is common enough for the key to be hot.
+    Paired keys are negative, and only they can be hot. ``place`` is the position of the key's token in its line.
     """
-    numbered = lines.where("size > 0").selectExpr("*", "explode(sequence(0, n_lone + n_paired - 1)) AS number")
-    placed = numbered.selectExpr("*", "if(number < n_lone, number, number - n_lone + first_paired) AS place")
-    pair = "xxhash64(prefix[place], get(prefix, place + 1)) | shiftleft(1L, 63)"
-    key = f"if(number < n_lone, prefix[place], {pair}) AS key"
-    return placed.selectExpr(key, "doc_id", "line_no", "size", "bits0", "bits1", "place", "place >= n_rare AS frequent")
 
+    def listed(keys: str) -> DataFrame:
+        numbered = lines.selectExpr("*", f"posexplode({keys}) AS (number, key)")
+        place = "if(key < 0, first_paired + number, number) AS place"
+        return numbered.selectExpr("key", "doc_id", "line_no", "size", "bits0", "bits1", place)
 
-def _slot(token: Column, slot_bits: int) -> Column:
-    return F.shiftrightunsigned(F.hash(token), 32 - slot_bits)
-
-
-def _token_levels(lines: DataFrame, slot_bits: int) -> DataFrame:
-    """One row: the ``levels`` of all slots' counts, shifted into place, and the ``median`` level of a token."""
-    tokens = lines.select(F.explode(pieces("line")).alias("token"))
-    seen = tokens.groupBy(_slot(F.col("token"), slot_bits).cast("bigint").alias("slot")).count().hint("shuffle_hash")
-    counts = lines.sparkSession.range(2**slot_bits).toDF("slot").join(seen, "slot", "left").fillna(0)
-    level = f"least(ceil({_LEVELS_PER_DOUBLING} * log2(greatest(count, 1))), {_TOP_LEVEL}) AS level"
-    in_order = f"sort_array(collect_list(shiftleft(slot, {64 - _HASH_BITS}) | level))"
-    return store(
-        counts.selectExpr("*", level).selectExpr(
-            f"transform({in_order}, entry -> shiftleft(entry, {_HASH_BITS})) AS levels",
-            "int(percentile(level, 0.5, count)) AS median",
-        )
+    return listed("lone"), listed("paired")
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each line with its ``tokens``: the hashes of its distinct words and the mark, sorted."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes = F.array_except(F.transform(pieces("line"), lambda word: F.xxhash64(word)), F.array(F.xxhash64(F.lit(""))))
+    return lines.select("doc_id", "line_no", F.sort_array(F.concat(hashes, F.array(F.expr(_MARK)))).alias("tokens"))
+
+
+def _earliest_of_equals(lines: DataFrame) -> DataFrame:
+    """Of the ``lines`` with the same words only the earliest, and all that have none."""
+    digested = lines.selectExpr(
+        "*",
+        "if(size(tokens) > 1, xxhash64(tokens), doc_id) AS high",
+        "if(size(tokens) > 1, xxhash64(size(tokens), tokens), line_no) AS low",
     )
+    turn = F.row_number().over(Window.partitionBy("high", "low").orderBy("doc_id", "line_no"))
+    return digested.withColumn("turn", turn).where("turn = 1").select(lines.columns)
 
 
-def _with_ranks(lines: DataFrame, levels: Column, slot_bits: int) -> DataFrame:
-    """Each line with the ``ranks`` of its distinct tokens. Rarer tokens have lower ranks."""
+def _with_bits(lines: DataFrame) -> DataFrame:
+    """Add the ``size``, and the bits that the tokens on either side of the mark flip."""
+    middle = f"int(array_position(tokens, {_MARK}))"
+    # As columns the halves are cut in generated code. Cut within a function with a lambda, all tokens would be boxed.
+    halved = lines.selectExpr(
+        "*", f"slice(tokens, 1, {middle} - 1) AS half0", f"slice(tokens, {middle} + 1, size(tokens)) AS half1"
+    )
+    flips = "aggregate(half{0}, 0L, (bits, token) -> bits ^ shiftleft(1L, hash(token))) AS bits{0}"
+    return halved.selectExpr(*lines.columns, "bigint(size(half0) + size(half1)) AS size", *map(flips.format, (0, 1)))
 
-    def rank(token: Column, table: Column) -> Column:
-        own = table[_slot(token, slot_bits)].bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - _HASH_BITS))
-        # Only an array that cannot hold nulls is sorted as plain numbers.
-        return F.coalesce(own, F.lit(0).cast("bigint"))
 
-    # The optimizer folds the column into the lambda, so the table is looked into and never copied into a row.
-    ranks = F.transform(pieces("line"), lambda token: rank(token, F.col("levels")))
-    ranks = F.array_except(ranks, F.array(rank(F.lit(""), levels)))
-    return lines.withColumn("levels", levels).select("doc_id", "line_no", ranks.alias("ranks"))
+def _slot(token: Column, slot_bits: int) -> Column:
+    return F.shiftrightunsigned(token, 64 - slot_bits)
 
 
-def _in_order(lines: DataFrame, bounds: dict[str, int]) -> DataFrame:
-    """Sort the ``ranks``, and add their ``size`` and, under each name of ``bounds``, how many are below its level.
+def _token_levels(lines: DataFrame, slot_bits: int, frequent_level: int) -> DataFrame:
+    """One array: for each slot, the bits that turn the top of its tokens' hashes into the level of its count.
 
-    The first rank of each such level is sorted along as a mark, which is cheaper than testing every token.
+    The mark's slot has ``frequent_level``, so that the mark ranks between the rare and the frequent tokens.
     """
-    marks = {level: F.lit(level << _HASH_BITS).cast("bigint") for level in sorted(bounds.values())}
-    marked = lines.withColumn("ranks", F.sort_array(F.concat("ranks", F.array(*marks.values()))))
-    below = {level: F.array_position("ranks", mark) - number for number, (level, mark) in enumerate(marks.items(), 1)}
-    return marked.select(
-        "doc_id",
-        "line_no",
-        (F.size("ranks") - len(marks)).cast("bigint").alias("size"),
-        *(below[level].cast("int").alias(name) for name, level in bounds.items()),
-        reduce(F.array_remove, marks.values(), F.col("ranks")).alias("ranks"),
+    tokens = lines.select(F.explode("tokens").alias("token"))
+    seen = tokens.groupBy(_slot(F.col("token"), slot_bits).alias("slot")).count().hint("shuffle_hash")
+    counts = lines.sparkSession.range(2**slot_bits).toDF("slot").join(seen, "slot", "left")
+    counted = f"least(ceil({_LEVELS_PER_DOUBLING} * log2(greatest(count, 1))), {_TOP_LEVEL})"
+    change = f"if(slot = 0, {frequent_level}, {counted}) ^ shiftright(slot, {slot_bits + _HASH_BITS - 64})"
+    in_order = f"sort_array(collect_list(shiftleft(slot, {64 - _HASH_BITS}) | ({change})))"
+    return counts.selectExpr(f"transform({in_order}, entry -> shiftleft(entry, {_HASH_BITS}))")
+
+
+def _with_ranks(lines: DataFrame, levels: Column, slot_bits: int, frequent_level: int) -> DataFrame:
+    """Add the tokens' sorted ``ranks`` and how many are rare (``n_rare``). Rarer tokens rank lower."""
+
+    def rank(token: Column) -> Column:
+        # The optimizer folds the column into the lambda, so the table is looked into and never copied into a row.
+        own = F.col("levels")[_slot(token, slot_bits)].bitwiseXOR(token)
+        # Only an array that cannot hold nulls is sorted as plain numbers.
+        return F.coalesce(own, F.lit(0).cast("bigint"))
+
+    marked = lines.withColumn("levels", levels).withColumn("ranks", F.sort_array(F.transform("tokens", rank)))
+    mark = f"{frequent_level << _HASH_BITS}L"
+    return marked.selectExpr(
+        *lines.columns,
+        f"int(array_position(ranks, {mark})) - 1 AS n_rare",
+        f"array_remove(ranks, {mark}) AS ranks",
     )
 
 

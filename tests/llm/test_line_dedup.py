@@ -3,9 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from callcast.llm import line_dedup, queries
+from callcast.llm import line_dedup, line_prefixes, queries
+from callcast.llm.tables import store
 from tests.llm import made_up
+from tests.stages import finished_stages
 
 
 def slow_removal(texts: dict, percent: int = 80) -> list[tuple]:
@@ -78,6 +81,66 @@ def test_a_match_deep_within_a_crowd_is_found(spark, monkeypatch, broadcast_keys
     assert [doc_id for doc_id, *_, removed in rows if removed] == [100]
 
 
+@pytest.mark.parametrize("frequent_from", [24, 10**6])
+def test_matches_on_either_side_of_a_crowds_last_leader_are_found(spark, frequent_from):
+    shared = " ".join(f"w{n}" for n in range(17))
+    # In each crowd only the two shorter lines match: the last one, and the one at the given turn.
+    texts = {}
+    for group, turn in enumerate([1, 2, 32, 33, 34]):
+        words = shared.replace("w", f"g{group}w")
+        texts |= {100 * group + n: f"{words} a{group}x{n} b{group}x{n} c{group}x{n}" for n in range(1, 40)}
+        texts |= {100 * group + n: f"{words} a{group}x{n} b{group}x{n}" for n in (turn, 40)}
+    rows = removal(made_up.frame(spark, texts.items()), 80, frequent_from, 1)
+    assert rows == slow_removal(texts)
+    assert [doc_id for doc_id, *_, removed in rows if removed] == [40, 140, 240, 340, 440]
+
+
+def test_counting_and_ranking_split_each_line_once(spark, monkeypatch):
+    splits, pieces = spark.sparkContext.accumulator(0), line_prefixes.pieces
+
+    @F.udf("array<string>")
+    def counted(words):
+        splits.add(1)
+        return words
+
+    monkeypatch.setattr(line_prefixes, "pieces", lambda line: counted(pieces(line)))
+    docs = made_up.frame(spark, [(n, made_up.prose(n, 30)) for n in range(200)])
+    assert store(line_prefixes.describe_lines(docs, 80, 512)).count() == 200
+    assert splits.value == 200
+
+
+def test_unrelated_texts_are_shuffled_once_and_few_of_their_keys_are_joined(spark, monkeypatch):
+    draw, joined, join = random.Random(1), [], line_dedup._with_candidate
+
+    def counting(keys, *arguments):
+        joined.append(keys.count())
+        return join(keys, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_with_candidate", counting)
+    texts = {n: " ".join(draw.randbytes(50).hex() for _ in range(250)) for n in range(200)}
+    docs = store(made_up.frame(spark, texts.items()))
+    with finished_stages(spark) as stages:
+        assert removal(docs) == [(n, text, 1, 0, []) for n, text in texts.items()]
+    assert sum(stage.shuffleWriteBytes() > sum(map(len, texts.values())) / 2 for stage in stages) <= 1
+    assert sum(joined) < len(texts)
+
+
+def test_both_sides_of_the_semi_join_share_one_shuffle(spark, monkeypatch):
+    shuffled, joined, join = [], [], line_dedup._with_candidate
+
+    def counting(keys, *arguments):
+        with finished_stages(spark) as stages:
+            found = join(keys, *arguments)
+        shuffled.append(sum(stage.shuffleWriteRecords() for stage in stages))
+        joined.append(keys.count())
+        return found
+
+    monkeypatch.setattr(line_dedup, "_with_candidate", counting)
+    removal(made_up.frame(spark, [(n, made_up.prose(n // 2, 20 + n)) for n in range(200)]))
+    assert shuffled == joined
+    assert all(joined)
+
+
 def test_odd_rows_and_empty_tables(spark, no_docs):
     one_line = made_up.prose(3, 50_000)
     rows = [*made_up.ODD_ROWS, (20, one_line), (21, made_up.edited(one_line, 1, 100))]
